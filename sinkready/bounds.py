@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 10_000
 MAX_BROADCAST_ROWS = 500_000
@@ -24,6 +29,13 @@ def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS)
     return collected
 
 
+def metadata_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A DataFrame of rows derived from such metadata. Passing them as Arrow starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if they are few; otherwise a join with them shuffles."""
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows

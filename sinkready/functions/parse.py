@@ -9,6 +9,7 @@ does ``from_json``, which unlike a variant keeps map entries in order, produce t
 from __future__ import annotations
 
 from collections.abc import Callable
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -23,6 +24,14 @@ from sinkready.functions.temporal import TEMPORALS, TIMES, declared_type, from_m
 from sinkready.settings import Dialect, is_nested
 
 
+class Members(Enum):
+    """Which members an object may have to count as a struct."""
+
+    EXACT = auto()  # all of the struct's and no others, as a conversion writes them
+    KNOWN = auto()  # optional ones may be absent
+    ANY = auto()  # unknown ones are ignored too, as a consumer of an evolving topic must
+
+
 def from_text(column: str, field: T.StructField, dialect: Dialect) -> Column:
     """Decode a column of converted text; the inverse of ``to_text``.
 
@@ -32,18 +41,11 @@ def from_text(column: str, field: T.StructField, dialect: Dialect) -> Column:
     return F.expr(parse_sql(sql.identifier(column), field, dialect))
 
 
-def parse_sql(text: Sql, field: T.StructField, dialect: Dialect, *, exact_members: bool = True) -> Sql:
-    """The expression behind :func:`from_text`.
-
-    Without ``exact_members`` an object may omit optional members and hold unknown ones, as the
-    payloads of evolving producers do.
-    """
+def parse_sql(text: Sql, field: T.StructField, dialect: Dialect, members: Members = Members.EXACT) -> Sql:
+    """The expression behind :func:`from_text`."""
     if dialect is Dialect.SHELL:
-        return sql.bind(
-            extended_sql(text),
-            lambda extended: parse_sql(extended, field, Dialect.EXTENDED, exact_members=exact_members),
-        )
-    reader = _Reader(dialect, exact_members)
+        return sql.bind(extended_sql(text), lambda extended: parse_sql(extended, field, Dialect.EXTENDED, members))
+    reader = _Reader(dialect, members)
     data_type = declared_type(field)
     document_type = T.MapType(T.StringType(), data_type, field.nullable) if dialect.wrapped else data_type
 
@@ -71,9 +73,9 @@ class _Encoding(NamedTuple):
 class _Reader:
     """The three walks over a type that reading needs: check, parse and decode."""
 
-    def __init__(self, dialect: Dialect, exact_members: bool):
+    def __init__(self, dialect: Dialect, members: Members):
         self.dialect = dialect
-        self.exact_members = exact_members
+        self.members = members
 
     def fits(self, variant: Sql, data_type: T.DataType, nullable: bool) -> Sql:
         """True if the variant is of the type, else false or NULL. A NULL variant is an absent member."""
@@ -130,12 +132,11 @@ class _Reader:
         return sql.bind(as_object(variant), lambda members: check(members, data_type))
 
     def _members_fit(self, members: Sql, struct: T.StructType) -> Sql:
-        checks = [f"size({members}) = {len(struct)}" if self.exact_members else f"{members} IS NOT NULL"]
-        for field in struct:
-            member = f"{members}[{sql.literal(field.name)}]"
-            if self.exact_members:
-                checks.append(f"{member} IS NOT NULL")
-            checks.append(self.fits(member, declared_type(field), field.nullable))
+        checks = [f"size({members}) = {len(struct)}" if self.members is Members.EXACT else f"{members} IS NOT NULL"]
+        if self.members is not Members.ANY:
+            known = f"array({', '.join(map(sql.literal, struct.names))})"
+            checks.append(f"size(array_except(map_keys({members}), {known})) = 0")
+        checks += [self.fits(f"{members}[{sql.literal(f.name)}]", declared_type(f), f.nullable) for f in struct]
         return " AND ".join(checks)
 
     def _entries_fit(self, members: Sql, mapping: T.MapType) -> Sql:
@@ -154,7 +155,7 @@ def _leaf_fits(variant: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
         decodes = f"{encoding.decode(wire)} IS NOT NULL"
         if encoding.wire_type is None:
             return decodes
-        return f"({_Reader(Dialect.PLAIN, True).fits(variant, encoding.wire_type, False)} AND {decodes})"
+        return f"({_Reader(Dialect.PLAIN, Members.EXACT).fits(variant, encoding.wire_type, False)} AND {decodes})"
     match data_type:
         case T.IntegralType():
             return f"({kind_is(variant, 'BIGINT')} AND try_cast({variant} AS {data_type.simpleString()}) IS NOT NULL)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinkready.operators.flatten import flatten_value
@@ -34,13 +34,14 @@ def with_excluded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert inside each value. Headers and key, shown here by its site, stay nested."""
     converted = stringify_value(read_table(spark, data_dir, "keyed_records"), "msg_value")
-    return converted.select(*_POSITION, "msg_ts", "headers", F.col("msg_key.site").alias("key_site"), "msg_value")
+    key_site = F.col("msg_key.site").alias("key_site")
+    return converted.select(*_POSITION, "msg_ts", "headers", key_site, _all_optional(converted, "msg_value"))
 
 
 def key_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert inside each key, as plain JSON. Headers and value stay nested."""
     converted = stringify_key(read_table(spark, data_dir, "keyed_records"), "msg_key", PLAIN_JSON)
-    return converted.select(*_POSITION, "msg_ts", "headers", "msg_key", "msg_value")
+    return converted.select(*_POSITION, "msg_ts", "headers", _all_optional(converted, "msg_key"), "msg_value")
 
 
 def tombstones_kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,8 @@ def second_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert rows that were converted upstream: a text stays, unless it is included and so quoted again."""
     rows = read_table(spark, data_dir, "nested_rows").select("row_id", "title", "grid", "by_name")
     return stringify(stringify(rows, PLAIN_JSON), include="by_name")
+
+
+def _all_optional(messages: DataFrame, column: str) -> Column:
+    """A struct column without required members, which Arrow clients refuse under a NULL struct."""
+    return F.col(column).cast(messages.schema[column].dataType.toNullable())

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sinkready.sources.files import read_stream, replay
+from sinkready.sources.registry import Registry
+
 _ENVELOPE = "msg_offset BIGINT, msg_partition BIGINT, msg_ts TIMESTAMP_LTZ"
 
 ENTITY = """
@@ -49,3 +52,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, or else under the one in its files."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_registry(spark: SparkSession, data_dir: str) -> Registry:
+    return Registry(read_table(spark, data_dir, "topic_schemas"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
+    """A stored topic as a stream, in about that many batches."""
+    if batches > 1:
+        return replay(spark, table_path(data_dir, name), SCHEMAS[name], batches)
+    return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])

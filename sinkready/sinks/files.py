@@ -1,10 +1,11 @@
-"""Flat tables as folders of Parquet or CSV files. Each writer returns the rows as they are stored."""
+"""Flat tables as folders of Parquet or CSV files."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,20 +27,31 @@ _CSV_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
-    """Write a flat Parquet table. ``mode`` is Spark's save mode; by default the folder must be new."""
+    """Write a flat Parquet table and return it as stored. Under the default save mode the folder must be new."""
     require_flat(rows).write.partitionBy(*partition_by).mode(mode).parquet(path)
-    return _read_as(rows, path)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several flat tables side by side, each to ``<folder>/<name>``."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, require_flat(rows), f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, storage.write_all(spark, writes)))
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partition folders for which there are ``rows``; other files are not touched."""
-    writer = require_flat(rows).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer = require_flat(rows).write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
-    return _read_as(rows, path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table with its partition columns in their declared place and type; it may be empty."""
+    return spark.read.schema(schema).parquet(path).select(*map(identifier, schema.names))
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV files that lose nothing, in place of an earlier export.
+    """Write CSV files that lose nothing, in place of an earlier export, and return them read back.
 
     A folder that holds anything other than an export is refused rather than replaced.
     """
@@ -56,7 +68,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     # Spark reads a missing value as its null marker and then drops whatever equals the marker. The
     # default marker would take the empty strings with it, so this one occurs in no data.
     return spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema)
-
-
-def _read_as(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(identifier, rows.columns))

@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """The tables on which whole jobs are tested. TEST_DATA_SET picks another set than sf0.01."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
 @pytest.fixture
