@@ -1,0 +1 @@
+"""Expressions on single columns: values to text, and text back to values."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sinkready.functions import sql
@@ -10,6 +12,11 @@ from sinkready.functions.sql import Sql
 from sinkready.settings import Dialect
 
 
+def sort_maps(field: T.StructField) -> Column:
+    """A top-level column with the entries of every map inside it ascending by key."""
+    return F.expr(_sort_maps(sql.identifier(field.name), field.dataType))
+
+
 def canonical_text(value: Sql, field: T.StructField) -> Sql:
     """The plain text of a value, with the entries of every map ascending by key."""
     return text_sql(_sort_maps(value, field.dataType), field, Dialect.PLAIN)

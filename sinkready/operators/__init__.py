@@ -1,0 +1 @@
+"""Operations on DataFrames, from the conversion itself to whole loads."""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from sinkready.functions import sql
 from sinkready.functions.maps import canonical_text
+from sinkready.functions.parse import parse_sql
 from sinkready.functions.render import text_sql
 from sinkready.messages import position
 from sinkready.operators.flatten import flatten_key
@@ -35,6 +36,24 @@ def lossy_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return rows.select(key, F.inline(F.expr(listed))).where(F.col("hits") > 0)
 
 
+def round_trip_losses(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per converted column: how many ``texts`` there are, and how many read back as an ``altered`` value."""
+    dialect = settings.dialect
+
+    def is_altered(field: T.StructField) -> sql.Sql:
+        value = sql.identifier(field.name)
+        read_back = sql.bind(text_sql(value, field, dialect), lambda text: parse_sql(text, field, dialect))
+        return sql.bind(read_back, lambda back: f"{back} IS NULL OR NOT {_same(f'{back}.value', value, field.dataType)}")
+
+    fields = [field for field in rows.schema if settings.converts(field)]
+    checked = rows.selectExpr(*(f"{is_altered(field)} AS _{i}" for i, field in enumerate(fields)))
+    figures = (
+        f"({sql.literal(field.name)} AS column_name, count(*) AS texts, count_if(_{i}) AS altered)"
+        for i, field in enumerate(fields)
+    )
+    return checked.selectExpr(f"array({', '.join(figures)}) AS _figures").select(F.inline("_figures"))
+
+
 def split_keys(messages: DataFrame) -> DataFrame:
     """The keys that occur with their map entries in several orders, and so would get several sink rows.
 
@@ -78,6 +97,23 @@ def frequent_keys(messages: DataFrame, min_share: float, settings: Settings = DE
     )
 
 
+def _same(left: sql.Sql, right: sql.Sql, data_type: T.DataType) -> sql.Sql:
+    """Whether two values are equal, NULLs included. Spark does not compare maps by itself."""
+    match data_type:
+        case T.StructType():
+            pairs = zip(sql.members(left, data_type), sql.members(right, data_type), data_type)
+            parts = " AND ".join(["true", *(_same(a, b, field.dataType) for a, b, field in pairs)])
+        case T.MapType():
+            values = _same(f"map_values({left})", f"map_values({right})", T.ArrayType(data_type.valueType))
+            parts = f"map_keys({left}) = map_keys({right}) AND {values}"
+        case T.ArrayType():
+            pair = sql.function(lambda a, b: _same(a, b, data_type.elementType), arity=2)
+            parts = f"size({left}) = size({right}) AND NOT array_contains(zip_with({left}, {right}, {pair}), false)"
+        case _:
+            return f"({left} <=> {right})"
+    return f"IF({left} IS NULL OR {right} IS NULL, {left} IS NULL AND {right} IS NULL, {parts})"
+
+
 def _hits(value: sql.Sql, data_type: T.DataType) -> dict[str, sql.Sql]:
     """Per risk that the type runs: how many values inside ``value`` run it."""
     match data_type:

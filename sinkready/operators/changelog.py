@@ -56,17 +56,24 @@ def reject_keyless(messages: DataFrame, key: str, path: str) -> None:
     KeyedTable(messages.sparkSession, path, position(messages)).apply(stringify(keyless, _REJECT_SETTINGS))
 
 
-def adopt_sink(rows: DataFrame, path: str) -> VersionedTable:
-    """Copy a sink that an earlier load left into a table to merge into, unless that was done before."""
-    table = VersionedTable(rows.sparkSession, path)
+def merge_into_copy(sink: DataFrame, messages: DataFrame, key: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge a topic into ``<output>/table``, which starts as a copy of a sink that an earlier load left.
+
+    The merged table is a new version, so a failure leaves the old one whole. Messages without a key
+    go to ``<output>/rejects``.
+    """
+    spark = sink.sparkSession
+    table = VersionedTable(spark, f"{output}/table")
     if not table.exists():
         no_message = {column: F.lit(None).cast("bigint") for column in MESSAGE_ORDER}
-        table.replace(rows.withColumns({**no_message, "origin": F.lit("kept")}))
-    return table
+        table.replace(sink.withColumns({**no_message, "origin": F.lit("kept")}))
+    merge = partial(table.replace, merge_changes(table.read(), messages, key, settings))
+    storage.write_all(spark, [merge, partial(reject_keyless, messages, key, f"{output}/rejects")])
+    return table.read()
 
 
 def merge_changes(sink: DataFrame, messages: DataFrame, key: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of an adopted sink after each key's latest message has been applied.
+    """The rows of such a copy after each key's latest message has been applied.
 
     A written row records its dialect, its message's position and its ``origin``: ``inserted``,
     ``updated``, or ``kept`` while no message has touched it. A row whose message is no later than

@@ -16,7 +16,7 @@ class NotFlatError(ValueError):
 
 def flatten_key(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace ``msg_key`` with its converted fields, which are all NULL for a NULL key."""
-    return spread(stringify_key(messages, "msg_key", settings), "msg_key")
+    return unnest(stringify_key(messages, "msg_key", settings), "msg_key")
 
 
 def flatten_value(messages: DataFrame, settings: Settings = DEFAULTS, *, mark_tombstones: bool = False) -> DataFrame:
@@ -27,10 +27,10 @@ def flatten_value(messages: DataFrame, settings: Settings = DEFAULTS, *, mark_to
     if mark_tombstones:
         envelope = [identifier(column) for column in messages.columns if column != "msg_value"]
         messages = messages.select(*envelope, F.isnull("msg_value").alias("tombstone"), "msg_value")
-    return spread(stringify_value(messages, "msg_value", settings), "msg_value")
+    return unnest(stringify_value(messages, "msg_value", settings), "msg_value")
 
 
-def spread(rows: DataFrame, *structs: str) -> DataFrame:
+def unnest(rows: DataFrame, *structs: str) -> DataFrame:
     """Replace each of the named struct columns with its members, in place."""
     return rows.select(*(identifier(column) + (".*" if column in structs else "") for column in rows.columns))
 

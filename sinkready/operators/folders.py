@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sinkready.messages import position
 from sinkready.operators.chain import Chain
-from sinkready.operators.flatten import spread
+from sinkready.operators.flatten import unnest
 from sinkready.operators.stringify import stringify
 from sinkready.settings import Settings
 from sinkready.sinks.files import write_table
-from sinkready.sources.files import read_json_lines
+from sinkready.sources.files import read_json_lines, read_parquet
 
 
 def convert_json_lines(spark: SparkSession, source: str, schema: StructType | str, settings: Settings, output: str) -> DataFrame:
@@ -21,15 +21,10 @@ def convert_json_lines(spark: SparkSession, source: str, schema: StructType | st
     return write_table(stringify(read_json_lines(spark, source, schema), settings), output)
 
 
-def load_with_chain(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    settings_file: str | Path,
-    envelope: Sequence[str] = ("topic", "msg_partition", "msg_offset"),
-) -> DataFrame:
-    """Convert a stored topic as a settings file says, into one table of ``envelope``, key and value fields."""
+def load_with_chain(spark: SparkSession, source: str, output: str, settings_file: str | Path) -> DataFrame:
+    """Convert a stored topic as a settings file says, into one table of position, key and value fields."""
     chain = Chain.from_file(settings_file)
-    messages = chain.apply(spark.read.parquet(source).select(*envelope, "msg_key", "msg_value"))
-    structs = [side for side in ("msg_key", "msg_value") if isinstance(messages.schema[side].dataType, StructType)]
-    return write_table(spread(messages, *structs), output)
+    stored = read_parquet(spark, source)
+    sides = [stored.schema[name] for name in ("msg_key", "msg_value") if name in stored.columns]
+    messages = chain.apply(stored.select(*position(stored), *(side.name for side in sides)))
+    return write_table(unnest(messages, *(side.name for side in sides if isinstance(side.dataType, StructType))), output)

@@ -1,0 +1,8 @@
+"""Ready-made jobs over a folder of tables, each a function of ``(spark, data_dir)``.
+
+They bind the operators to the tables of :mod:`sinkready.plans.tables`, and are the place to start
+from for a job on other tables. One that writes also takes ``output``; without it, it writes to a
+new folder under ``spark.checkpoint.dir``.
+
+Beside each module, ``<module>_sql`` states in DuckDB SQL what its jobs return.
+"""

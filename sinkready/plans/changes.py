@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinkready.operators.changelog import CurrentState, adopt_sink, merge_changes, reject_keyless
+from sinkready.functions.maps import sort_maps
+from sinkready.operators.changelog import CurrentState, merge_into_copy
 from sinkready.operators.flatten import keep_fields
 from sinkready.operators.history import changed_fields, versions
 from sinkready.plans.tables import read_table
@@ -24,21 +25,21 @@ def sink_upsert_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 def topic_key_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the table of each device's latest reading, with the converted nested key as its primary key."""
+    return _latest_readings(read_table(spark, data_dir, "keyed_records"), output or new_folder(spark, "devices"))
+
+
+def canonical_key_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the same table with each key's tags sorted, so that a device has one row however it orders them."""
     messages = read_table(spark, data_dir, "keyed_records")
-    readings = keep_fields(messages.select("topic", "msg_key", "msg_partition", "msg_offset", "msg_value"), "note", "seq")
-    state = CurrentState(spark, output or new_folder(spark, "devices"), readings.schema, "msg_key")
-    state.apply(readings)
-    return state.read()
+    canonical = messages.withColumn("msg_key", sort_maps(messages.schema["msg_key"]))
+    return _latest_readings(canonical, output or new_folder(spark, "devices"))
 
 
 def sink_merge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the entity topic into a stored copy of the existing sink, and say where each row came from."""
-    output = output or new_folder(spark, "merged")
-    messages = read_table(spark, data_dir, "entity_records")
-    table = adopt_sink(read_table(spark, data_dir, "sink_entities"), f"{output}/table")
-    reject_keyless(messages, "entity_id", f"{output}/rejects")
-    table.replace(merge_changes(table.read(), messages, "entity_id", PLAIN_JSON))
-    return table.read().drop("loaded_at", "msg_partition", "msg_offset")
+    sink, messages = read_table(spark, data_dir, "sink_entities"), read_table(spark, data_dir, "entity_records")
+    merged = merge_into_copy(sink, messages, "entity_id", output or new_folder(spark, "merged"), PLAIN_JSON)
+    return merged.drop("loaded_at", "msg_partition", "msg_offset")
 
 
 def changed_fields_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,3 +53,10 @@ def sink_history_load(spark: SparkSession, data_dir: str, output: str | None = N
     """Load a row for each version of an entity's title, attributes and holder, with the offsets it spans."""
     tracked = keep_fields(read_table(spark, data_dir, "entity_records"), "title", "attrs", "holder")
     return write_table(versions(tracked, "entity_id", PLAIN_JSON), output or new_folder(spark, "history"))
+
+
+def _latest_readings(messages: DataFrame, output: str) -> DataFrame:
+    readings = keep_fields(messages, "note", "seq").select("topic", "msg_key", "msg_partition", "msg_offset", "msg_value")
+    state = CurrentState(messages.sparkSession, output, readings.schema, "msg_key")
+    state.apply(readings)
+    return state.read()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinkready.operators.audits import frequent_keys, lossy_values, split_keys
+from sinkready.operators.audits import frequent_keys, lossy_values, round_trip_losses, split_keys
 from sinkready.operators.daily import with_utc_day
 from sinkready.operators.flatten import live_values
 from sinkready.operators.profiles import distinct_texts, fit_size_model, size_by_dialect, size_quantiles
 from sinkready.plans.tables import read_table
-from sinkready.settings import PLAIN_JSON, Dialect
+from sinkready.settings import PLAIN_JSON, Dialect, Settings
 
 
 def dialect_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,11 @@ def lossy_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lossy_values(read_table(spark, data_dir, "typed_rows"), "row_id", columns)
 
 
+def round_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a source is retired: how many values of each nested column extended text would not give back."""
+    return round_trip_losses(read_table(spark, data_dir, "nested_rows", spread=True), Settings(mode="EXTENDED"))
+
+
 def key_text_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device keys whose tags come in changing order, and which would split into several sink rows."""
     return split_keys(read_table(spark, data_dir, "keyed_records"))
@@ -51,4 +56,4 @@ def frequent_key_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live_values(read_table(spark, data_dir, "entity_records"))
+    return live_values(read_table(spark, data_dir, "entity_records", spread=True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinkready.sources.files import read_stream, replay
+from sinkready.sources.files import read_parquet, read_stream, replay
 from sinkready.sources.registry import Registry
 
 _ENVELOPE = "msg_offset BIGINT, msg_partition BIGINT, msg_ts TIMESTAMP_LTZ"
@@ -30,6 +30,23 @@ SCHEMAS = {
     "raw_messages": f"{_ENVELOPE}, topic STRING, msg_key STRING, schema_id BIGINT, payload STRING",
     "avro_messages": f"{_ENVELOPE}, schema_id BIGINT, payload BINARY",
     "inline_messages": f"{_ENVELOPE}, envelope STRING",
+    "typed_rows": """
+        row_id BIGINT, f_bool BOOLEAN, f_int8 TINYINT, f_int16 SMALLINT, f_int32 INT, f_int64 BIGINT,
+        f_float32 FLOAT, f_float64 DOUBLE, f_string STRING, f_bytes BINARY, f_decimal DECIMAL(12, 2),
+        f_wide DECIMAL(38, 10), f_date DATE, f_time_ms INT, f_ts TIMESTAMP_LTZ, f_local_ts TIMESTAMP_NTZ,
+        f_micros BIGINT, l_bool ARRAY<BOOLEAN>, l_float64 ARRAY<DOUBLE>, l_string ARRAY<STRING>,
+        l_bytes ARRAY<BINARY>, l_decimal ARRAY<DECIMAL(12, 2)>, l_date ARRAY<DATE>, l_time_ms ARRAY<INT>,
+        l_ts ARRAY<TIMESTAMP_LTZ>
+    """,
+    "nested_rows": f"""
+        row_id BIGINT, title STRING, detail STRUCT<{DETAIL}>,
+        tree STRUCT<
+            caption: STRING, core: STRUCT<numbers: ARRAY<INT>, digest: BINARY>, slots: MAP<INT, STRUCT<n: INT>>
+        >,
+        grid ARRAY<ARRAY<INT>>, bundles ARRAY<STRUCT<code: STRING, counts: MAP<STRING, ARRAY<BIGINT>>>>,
+        by_name MAP<STRING, STRING>, by_slot MAP<INT, STRUCT<n: INT>>, by_flag MAP<BOOLEAN, INT>,
+        by_day MAP<DATE, INT>
+    """,
     "sink_entities": """
         entity_id BIGINT, id STRING, title STRING, sub_elements STRING, flags STRING, attrs STRING,
         holder STRING, text_form STRING, wrapper_name STRING, loaded_at TIMESTAMP_LTZ
@@ -48,10 +65,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, or else under the one in its files."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name), spread=spread)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:

@@ -26,7 +26,7 @@ _POSITION = ("topic", "msg_partition", "msg_offset")
 
 def avro_topic_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the payments topic from Avro and load all its versions into one flat, typed table."""
-    messages = read_table(spark, data_dir, "avro_messages").withColumn("topic", F.lit("payments"))
+    messages = read_table(spark, data_dir, "avro_messages", spread=True).withColumn("topic", F.lit("payments"))
     output = output or new_folder(spark, "payments")
     table = load_topic(messages, read_registry(spark, data_dir), "payments", output, DEFAULTS, decode_avro, [TOMBSTONE])
     return table.drop("topic", "msg_ts", "version_no")
@@ -34,7 +34,7 @@ def avro_topic_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def schema_versions_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the shipments topic, whose versions interleave, into one table with the columns of all."""
-    messages, registry = read_table(spark, data_dir, "raw_messages"), read_registry(spark, data_dir)
+    messages, registry = read_table(spark, data_dir, "raw_messages", spread=True), read_registry(spark, data_dir)
     table = load_topic(messages, registry, "shipments", output or new_folder(spark, "shipments"), PLAIN_JSON)
     fields = ("id", "carrier", "priority", "parcels", "address", "marks")
     return table.select("msg_partition", "msg_offset", "version_no", *fields)
@@ -42,7 +42,7 @@ def schema_versions_load(spark: SparkSession, data_dir: str, output: str | None
 
 def inline_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load self-describing messages into a table per distinct schema, and list their fields as stored."""
-    messages = read_table(spark, data_dir, "inline_messages")
+    messages = read_table(spark, data_dir, "inline_messages", spread=True)
     schemas = carried_schemas(messages)
     opened = open_envelopes(distinct_messages(messages))
     with split_into_tables(opened, "schema_id", {schema.schema_id: [schema] for schema in schemas}) as outputs:
@@ -52,7 +52,7 @@ def inline_schema_load(spark: SparkSession, data_dir: str, output: str | None =
 
 def registry_topic_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Republish every delivery of the JSON topics with a flat record, or as it is if it has no schema or value."""
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = read_table(spark, data_dir, "raw_messages", spread=True)
     schemas = all_schemas(read_registry(spark, data_dir).used_by(messages))
     stored = republish(messages, schemas, output or new_folder(spark, "republished"), PLAIN_JSON)
     return stored.where(F.col("destination") != "dead").select(*_POSITION, "msg_ts", "msg_key", "payload")
@@ -60,7 +60,7 @@ def registry_topic_republish(spark: SparkSession, data_dir: str, output: str | N
 
 def dead_letter_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert, pass on or set aside each message, and return its outcome and a dead letter's payload."""
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = read_table(spark, data_dir, "raw_messages", spread=True)
     schemas = all_schemas(read_registry(spark, data_dir).used_by(messages))
     stored = republish(distinct_messages(messages), schemas, output or new_folder(spark, "routed"))
     dead_payload = F.when(F.col("destination") == "dead", F.col("payload")).alias("dead_payload")
@@ -69,7 +69,7 @@ def dead_letter_split(spark: SparkSession, data_dir: str, output: str | None = N
 
 def strict_load_until_failure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load without skipping errors, and return where each partition stopped."""
-    messages, registry = read_table(spark, data_dir, "raw_messages"), read_registry(spark, data_dir)
+    messages, registry = read_table(spark, data_dir, "raw_messages", spread=True), read_registry(spark, data_dir)
     progress = load_until_failure(messages, registry, output or new_folder(spark, "strict"))
     return progress.select("topic", "msg_partition", "halt_offset", "loaded", "waiting", "last_loaded")
 
@@ -77,7 +77,7 @@ def strict_load_until_failure(spark: SparkSession, data_dir: str, output: str |
 def configured_connectors_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every valid connector over its topic with its own settings, and list the texts it wrote."""
     connectors = read_connectors(read_table(spark, data_dir, "connector_settings"))
-    messages, registry = read_table(spark, data_dir, "raw_messages"), read_registry(spark, data_dir)
+    messages, registry = read_table(spark, data_dir, "raw_messages", spread=True), read_registry(spark, data_dir)
     return converted_texts(run_connectors(connectors, messages, registry, output or new_folder(spark, "connectors")))
 
 

@@ -1,0 +1 @@
+"""Where flat rows go: Parquet and CSV folders, tables that change over time, and databases."""

@@ -1,0 +1 @@
+"""Where records and their schemas come from: files, Kafka frames, a registry, or the messages."""

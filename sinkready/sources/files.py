@@ -1,15 +1,30 @@
-"""Nested records in files, read in one go or as a stream, always under a declared schema."""
+"""Nested records in files, read in one go or as a stream."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sinkready import storage
+from sinkready.functions.sql import identifier
+
+# Spark splits files no finer than 4 MiB, while far less compressed input is worth a task here.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
 
-_MAX_ROWS_PER_CUT_FILE = 50_000
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None, *, spread: bool = False) -> DataFrame:
+    """A Parquet table, under a declared schema or else the one in its files.
+
+    ``spread`` is for jobs that do much per row. It deals out, by its first column, a table that is
+    too small for Spark to split among the cores. A larger table is never shuffled.
+    """
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if spread:
+        size = _size_in_bytes(rows)
+        if size < _SMALLEST_SPLIT_BYTES * spark.sparkContext.defaultParallelism and (tasks := _tasks(spark, size)) > 1:
+            return rows.repartition(tasks, identifier(rows.columns[0]))
+    return rows
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -28,16 +43,23 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_
 
 
 def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int) -> DataFrame:
-    """Catch up on a stored topic in about ``batches`` steps, with progress recorded after each.
+    """Catch up on a stored topic in at least ``batches`` steps, with progress recorded after each.
 
-    The topic is read in place. Only one that lies in too few files for that is first cut into more.
+    The topic is read in place. Only one that lies in too few files for that is first dealt into more.
     """
-    stored = spark.read.schema(schema).parquet(path)
+    stored = read_parquet(spark, path, schema)
     files = len(stored.inputFiles())
     if files < batches:
-        rows = max(stored.count(), 1)
-        files = batches * math.ceil(rows / batches / _MAX_ROWS_PER_CUT_FILE)
+        files = batches * _tasks(spark, _size_in_bytes(stored) // batches)
         path = storage.new_folder(spark, "replay")
-        stored.write.option("maxRecordsPerFile", math.ceil(rows / files)).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return read_stream(spark, path, schema, max(files // batches, 1))
+        stored.repartition(files).write.parquet(path)
+    return read_stream(spark, path, schema, files // batches)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The size of a table's files, from the listing that Spark has made already."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def _tasks(spark: SparkSession, size: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))

@@ -1,0 +1 @@
+"""Structured Streaming loads that can be stopped, or fail, at any point and be started again."""
