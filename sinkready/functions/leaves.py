@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-from sinkready.functions.sql import Sql, case, enclose, literal
+from sinkready.functions.sql import Sql, enclose, function, literal
 from sinkready.functions.temporal import TEMPORALS, TIMES, to_millis, utc_options
 from sinkready.settings import Dialect
 
@@ -136,16 +136,20 @@ def _shortest_digits(value: Sql, data_type: T.DataType) -> Sql:
     """A finite number in the fewest digits that read back as the same value.
 
     A cast gives that for everyday magnitudes. Before Java 19 it adds needless digits to some very
-    small and very large ones (2e23 becomes 1.9999999999999998E23), so those are rounded to ever
-    more digits until they read back.
+    small and very large ones: 2e23 becomes 1.9999999999999998E23. For those, roundings to ever more
+    digits are tried until one reads back. Subnormal numbers are left to the cast.
     """
     if isinstance(data_type, T.FloatType):
         least_normal, small, large, decimals = 2.0**-126, 2.0**-27, 2.0**25, (5, 6, 7, 8)
     else:
         least_normal, small, large, decimals = 2.0**-1022, 2.0**-24, 2.0**54, (14, 15, 16)
-    *shorter, longest = [f"format_string('%.{count}e', CAST({value} AS DOUBLE))" for count in decimals]
-    shorter.append(f"regexp_replace({longest}, '5e', 'e')")  # a tie may have to be rounded down
-    rounded = case(((f"CAST({text} AS {data_type.simpleString()}) = {value}", text) for text in shorter), longest)
+    *nearest, longest = [f"format_string('%.{count}e', CAST({value} AS DOUBLE))" for count in decimals]
+    # At a tie or a power of two, the neighbour on the far side may read back while the nearest does not.
+    mantissa = f"CAST(substring_index({longest}, 'e', 1) AS DECIMAL(18, 16))"
+    exponent = f"substring_index({longest}, 'e', -1)"
+    neighbours = [f"concat({side}({mantissa}, {decimals[-2]}), 'e', {exponent})" for side in ("floor", "ceil")]
+    reads_back = function(lambda text: f"CAST({text} AS {data_type.simpleString()}) = {value}")
+    shortest = f"filter(array({', '.join([*nearest, *neighbours, longest])}), {reads_back})[0]"
     padding = literal(r"(\.\d+?)0*e\+?(-?)0*")
     extreme = f"abs({value}) >= {large}D OR (abs({value}) <= {small}D AND abs({value}) >= {least_normal}D)"
-    return f"IF({extreme}, regexp_replace({rounded}, {padding}, '$1E$2'), CAST({value} AS STRING))"
+    return f"IF({extreme}, regexp_replace({shortest}, {padding}, '$1E$2'), CAST({value} AS STRING))"

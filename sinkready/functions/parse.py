@@ -154,7 +154,7 @@ def _leaf_fits(variant: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
         wire = f"try_cast({variant} AS {sql.type_name(encoding.wire_type or T.StringType())})"
         decodes = f"{encoding.decode(wire)} IS NOT NULL"
         if encoding.wire_type is None:
-            return decodes
+            return f"((NOT {kind_is(variant, 'STRING')} OR {wire} IN ('NaN', 'Infinity', '-Infinity')) AND {decodes})"
         return f"({_Reader(Dialect.PLAIN, Members.EXACT).fits(variant, encoding.wire_type, False)} AND {decodes})"
     match data_type:
         case T.IntegralType():

@@ -103,7 +103,9 @@ def _spaced(separator: str, dialect: Dialect) -> str:
 
 
 def _member_name(name: str, dialect: Dialect) -> str:
-    return json.dumps(name, ensure_ascii=False) + _spaced(":", dialect)
+    # Spark writes the hex digits of an escape in upper case, and Python in lower.
+    escaped = (json.dumps(character, ensure_ascii=False)[1:-1] for character in name)
+    return '"' + "".join(text[:2] + text[2:].upper() for text in escaped) + '"' + _spaced(":", dialect)
 
 
 def _is_native(data_type: T.DataType, dialect: Dialect) -> bool:

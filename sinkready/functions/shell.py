@@ -19,6 +19,7 @@ _TOKENS = (
     r'NumberDecimal\("[^"\\]*+"\)',
     r'new BinData\(0, *+"[^"\\]*+"\)',
     r'ISODate\("[0-9-]++T[0-9:.]++Z"\)',
+    r"new Date\(-?\d++\)",
     r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+",
     r"NaN|-?Infinity",
 )
@@ -52,6 +53,7 @@ def _rewrite(piece: Sql) -> Sql:
             (f"startswith({piece}, 'NumberDecimal(')", fill(tags.decimal, quoted)),
             (f"startswith({piece}, 'new BinData(')", fill(tags.binary, sql.enclose('"', quoted, '"'))),
             (f"startswith({piece}, 'ISODate(')", fill(tags.epoch_millis, millis)),
+            (f"startswith({piece}, 'new Date(')", fill(tags.epoch_millis, digits)),
             (f"{piece} RLIKE '^-?[0-9]+$'", fill(tags.int32, piece)),
             (f"{piece} RLIKE '^(-?[0-9]|NaN|-?Infinity)'", fill(tags.finite, piece)),
         ]

@@ -56,6 +56,8 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     A folder that holds anything other than an export is refused rather than replaced.
     """
     spark = rows.sparkSession
+    if len(rows.columns) == 1 and rows.schema[0].nullable:
+        raise ValueError("a NULL in the only column would be a blank line, which CSV readers skip; add a column")
     foreign = [name for name in storage.children(spark, path) if not _CSV_EXPORT_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a CSV export")

@@ -22,6 +22,8 @@ _BASE_TYPES = {
     "enum": T.StringType(),
 }
 
+_NAMED_TYPES = ("record", "enum", "fixed")
+
 # Other logical types, such as the microsecond and local timestamps, stay the numbers they are.
 _LOGICAL_TYPES = {("int", "date"): T.DateType(), ("long", "timestamp-millis"): T.TimestampType()}
 
@@ -31,8 +33,8 @@ class SchemaError(ValueError):
 
 
 def resolve(text: str) -> dict:
-    """A schema with every type written in place as an object; a union has the type ``union``."""
-    return _resolve(json.loads(text), {})
+    """A schema with full names and every type written in place as an object; a union has the type ``union``."""
+    return _resolve(json.loads(text), {}, "")
 
 
 def to_field(schema: dict, name: str = "value") -> T.StructField:
@@ -46,7 +48,8 @@ def to_field(schema: dict, name: str = "value") -> T.StructField:
         branches = [branch for branch in schema["branches"] if branch["type"] != "null"]
         optional = len(branches) < len(schema["branches"])
         if len(branches) > 1:
-            members = [_optional(to_field(branch, branch.get("name", branch["type"]))) for branch in branches]
+            names = [branch.get("name", branch["type"]).rpartition(".")[2] for branch in branches]
+            members = [_optional(to_field(branch, member)) for branch, member in zip(branches, names)]
             return T.StructField(name, T.StructType(members), optional)
         field = to_field(branches[0] if branches else {"type": "null"}, name)
         return _optional(field) if optional else field
@@ -84,30 +87,36 @@ def with_string_fields(text: str, names: Collection[str]) -> str:
     return json.dumps(record)
 
 
-def _resolve(node: object, named: dict[str, dict]) -> dict:
+def _resolve(node: object, named: dict[str, dict], namespace: str) -> dict:
     if isinstance(node, list):
-        return {"type": "union", "branches": [_resolve(branch, named) for branch in node]}
+        return {"type": "union", "branches": [_resolve(branch, named, namespace) for branch in node]}
     schema = {"type": node} if isinstance(node, str) else dict(node)
     kind = schema["type"]
     if not isinstance(kind, str):
-        return _resolve(kind, named)
+        return _resolve(kind, named, namespace)
+    if kind in _NAMED_TYPES:
+        schema["name"] = _full_name(schema["name"], schema.pop("namespace", namespace))
+        namespace = schema["name"].rpartition(".")[0]
     if kind == "record":
-        schema["fields"] = [{**field, "type": _resolve(field["type"], named)} for field in schema["fields"]]
+        schema["fields"] = [{**field, "type": _resolve(field["type"], named, namespace)} for field in schema["fields"]]
     elif kind == "array":
-        schema["items"] = _resolve(schema["items"], named)
+        schema["items"] = _resolve(schema["items"], named, namespace)
     elif kind == "map":
-        schema["values"] = _resolve(schema["values"], named)
+        schema["values"] = _resolve(schema["values"], named, namespace)
     elif kind not in _BASE_TYPES:
-        definition = named.get(kind) or named.get(kind.rpartition(".")[2])
+        definition = named.get(_full_name(kind, namespace)) or named.get(kind)
         if definition is None:
             raise SchemaError(f"the type {kind!r} is undefined or contains itself")
         return definition
-    if "name" in schema:
-        full_name = ".".join(filter(None, (schema.get("namespace"), schema["name"])))
-        named[full_name] = named[full_name.rpartition(".")[2]] = schema
+    if kind in _NAMED_TYPES:
+        named[schema["name"]] = schema
     return schema
 
 
+def _full_name(name: str, namespace: str | None) -> str:
+    return f"{namespace}.{name}" if namespace and "." not in name else name
+
+
 def _leaf_type(schema: dict) -> T.DataType:
     kind, logical = schema["type"], schema.get("logicalType")
     if logical == "decimal" and kind in ("bytes", "fixed"):

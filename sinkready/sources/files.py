@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sinkready import storage
 from sinkready.functions.sql import identifier
@@ -12,6 +13,8 @@ from sinkready.functions.sql import identifier
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 
+_LINE_HASH = "_line_hash"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None, *, spread: bool = False) -> DataFrame:
     """A Parquet table, under a declared schema or else the one in its files.
@@ -28,8 +31,20 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """One record per line. Members outside the schema are ignored; an unreadable line fails the job."""
-    return spark.read.json(path, schema, mode="FAILFAST", encoding="UTF-8", lineSep="\n", allowSingleQuotes=False)
+    """One record per line that is not blank. Unknown members are ignored; an unreadable line fails the job.
+
+    Spark's JSON source would drop whatever follows a line's first value. Here each line is parsed
+    as the first of two array elements, and the second, which holds the line's hash, must follow it.
+    """
+    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    marked = ArrayType(StructType([*record, StructField(_LINE_HASH, LongType())]))
+    pair = F.concat(F.lit("["), "value", F.lit(f',{{"{_LINE_HASH}":'), F.xxhash64("value").cast("string"), F.lit("}]"))
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    parsed = lines.withColumn("pair", F.from_json(pair, marked, {"mode": "FAILFAST", "allowSingleQuotes": "false"}))
+    first, second = F.get("pair", 0), F.get("pair", 1)
+    is_whole = first.isNotNull() & (second[_LINE_HASH] == F.xxhash64("value"))
+    checked = F.when(is_whole, F.array(first)).otherwise(F.raise_error(F.concat(F.lit("unreadable line: "), "value")))
+    return parsed.select(F.inline(checked)).drop(_LINE_HASH)
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:

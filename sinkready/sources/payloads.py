@@ -14,10 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from sinkready.functions.parse import Members, parse_sql
-from sinkready.functions.sql import Sql
+from sinkready.functions.sql import Sql, type_name
 from sinkready.settings import Dialect
 from sinkready.sources import avro_binary
 from sinkready.sources.avro_binary import decode_batch
@@ -41,8 +41,8 @@ def decode_avro(messages: DataFrame, schemas: Sequence[MessageSchema]) -> tuple[
     if not schemas:
         return messages, []
     resolved = [(schema.schema_id, resolve(schema.text)) for schema in schemas]
-    datums = [StructType([StructField("value", schema.root.dataType)]) for schema in schemas]
-    result_type = StructType([StructField(f"_{i}", datum) for i, datum in enumerate(datums)]).toNullable()
+    datums = (f"_{i} STRUCT<value: {type_name(schema.root.dataType)}>" for i, schema in enumerate(schemas))
+    result_type = StructType.fromDDL(", ".join(datums))
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)

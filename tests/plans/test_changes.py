@@ -1,6 +1,9 @@
 from itertools import groupby
 
+import pytest
+
 from sinkready.plans import changes
+from tests import model
 from tests.helpers import assert_rows, load, timelines
 from tests.plans.expected import ENTITY_FIELDS, ENTITY_TEXTS, POSITION, flat_messages
 
@@ -15,12 +18,17 @@ def test_sink_upsert_load(spark, data_dir):
     assert_rows(changes.sink_upsert_load(spark, data_dir), expected, columns)
 
 
-def test_topic_key_upsert(spark, data_dir):
-    messages = flat_messages(data_dir, "keyed_records", "relaxed")
-    by_key = timelines(messages, lambda m: m["msg_key"] and (m["topic"], m["device"], m["site"], m["tags"]))
+@pytest.mark.parametrize("job, arrange", [(changes.topic_key_upsert, list), (changes.canonical_key_upsert, sorted)])
+def test_upsert_by_converted_key(spark, data_dir, job, arrange):
+    tags = load(data_dir, "keyed_records")[1].field("msg_key").type.field("tags")
+    messages = [message for message in flat_messages(data_dir, "keyed_records", "relaxed") if message["msg_key"]]
+    for message in messages:
+        entries = message["msg_key"]["tags"]
+        message["tags"] = model.text_of(entries and arrange(entries), tags, "relaxed")
+    by_key = timelines(messages, lambda m: (m["topic"], m["device"], m["site"], m["tags"]))
     expected = [history[-1] for history in by_key.values() if not history[-1]["tombstone"]]
     columns = f"topic string, device string, site string, tags string, {POSITION}, note string, seq bigint"
-    assert_rows(changes.topic_key_upsert(spark, data_dir), expected, columns)
+    assert_rows(job(spark, data_dir), expected, columns)
 
 
 def test_sink_merge_changes(spark, data_dir):

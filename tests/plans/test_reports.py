@@ -75,6 +75,14 @@ def test_lossy_value_audit(spark, data_dir):
     assert_rows(reports.lossy_value_audit(spark, data_dir), expected, columns)
 
 
+def test_round_trip_audit_finds_only_the_instants_between_milliseconds(spark, data_dir):
+    rows, schema = load(data_dir, "nested_rows")
+    instants = [row["detail"]["seen"] for row in rows if row["detail"] and row["detail"]["seen"]]
+    altered = {"detail": sum(instant.microsecond % 1000 != 0 for instant in instants)}
+    expected = [{"column_name": name, "texts": len(rows), "altered": altered.get(name, 0)} for name in schema.names[2:]]
+    assert_rows(reports.round_trip_audit(spark, data_dir), expected, "column_name string, texts bigint, altered bigint")
+
+
 def test_key_text_split_audit(spark, data_dir):
     tags = load(data_dir, "keyed_records")[1].field("msg_key").type.field("tags")
 
