@@ -14,7 +14,9 @@ def whole_value(text: Sql) -> Sql:
     """
     mark = f"CAST(xxhash64({text}) AS STRING)"
     elements = as_array(f"try_parse_json(concat('[', {text}, ',', {mark}, ']'))")
-    return bind(elements, lambda pair: f"IF(size({pair}) = 2 AND CAST(get({pair}, 1) AS STRING) = {mark}, {pair}[0], NULL)")
+    return bind(
+        elements, lambda pair: f"IF(size({pair}) = 2 AND CAST(get({pair}, 1) AS STRING) = {mark}, {pair}[0], NULL)"
+    )
 
 
 def as_array(variant: Sql) -> Sql:

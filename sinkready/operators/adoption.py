@@ -62,7 +62,9 @@ def adopt(messages: DataFrame, output: str, tolerance: float = 0.02) -> DataFram
         topic: [MessageSchema(number, T.StructField("value", record, False), topic)]
         for number, (topic, record) in enumerate(proposals.items(), start=1)
     }
-    labelled = messages.withColumn("schema_id", _per_topic({t: str(s[0].schema_id) for t, s in schemas.items()}, "BIGINT"))
+    labelled = messages.withColumn(
+        "schema_id", _per_topic({t: str(s[0].schema_id) for t, s in schemas.items()}, "BIGINT")
+    )
     decode = partial(decode_json, members=Members.KNOWN)
     with split_into_tables(labelled, "topic", schemas, _WithVariants(PLAIN_WRITER), decode, [TOMBSTONE]) as outputs:
         stored = write_tables(outputs, output)
@@ -70,7 +72,9 @@ def adopt(messages: DataFrame, output: str, tolerance: float = 0.02) -> DataFram
     loaded = [stored[table_name(topic)].select("topic", F.lit(True).alias("fits")) for topic in schemas]
     placed = reduce(DataFrame.union, loaded, stored[DEAD_LETTERS].select("topic", F.lit(False).alias("fits")))
     ddl = _per_topic({topic: sql.literal(sql.type_name(record)) for topic, record in proposals.items()}, "STRING")
-    counts = placed.groupBy("topic").agg(F.count_if("fits").alias("loaded"), F.count_if(~F.col("fits")).alias("quarantined"))
+    counts = placed.groupBy("topic").agg(
+        F.count_if("fits").alias("loaded"), F.count_if(~F.col("fits")).alias("quarantined")
+    )
     return counts.select("topic", ddl.alias("proposed_schema"), "loaded", "quarantined")
 
 
@@ -120,7 +124,9 @@ class _Shape:
 
     def _usual_members(self, path: str) -> dict[str, str]:
         least = self.tolerance * self.kinds[path]["object"]
-        return {name: inner for name, inner in sorted(self.member_paths[path].items()) if self.kinds[inner].total() > least}
+        return {
+            name: inner for name, inner in sorted(self.member_paths[path].items()) if self.kinds[inner].total() > least
+        }
 
     def _nearly_all(self, part: int, whole: int) -> bool:
         return part >= (1 - self.tolerance) * whole

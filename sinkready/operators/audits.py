@@ -43,7 +43,9 @@ def round_trip_losses(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     def is_altered(field: T.StructField) -> sql.Sql:
         value = sql.identifier(field.name)
         read_back = sql.bind(text_sql(value, field, dialect), lambda text: parse_sql(text, field, dialect))
-        return sql.bind(read_back, lambda back: f"{back} IS NULL OR NOT {_same(f'{back}.value', value, field.dataType)}")
+        return sql.bind(
+            read_back, lambda back: f"{back} IS NULL OR NOT {_same(f'{back}.value', value, field.dataType)}"
+        )
 
     fields = [field for field in rows.schema if settings.converts(field)]
     checked = rows.selectExpr(*(f"{is_altered(field)} AS _{i}" for i, field in enumerate(fields)))
@@ -127,7 +129,10 @@ def _hits(value: sql.Sql, data_type: T.DataType) -> dict[str, sql.Sql]:
             return _hits(f"map_values({value})", T.ArrayType(data_type.valueType))
         case T.ArrayType():
             inner = _hits("_item", data_type.elementType)
-            return {risk: f"ifnull(aggregate({value}, 0, (_sum, _item) -> _sum + {hits}), 0)" for risk, hits in inner.items()}
+            return {
+                risk: f"ifnull(aggregate({value}, 0, (_sum, _item) -> _sum + {hits}), 0)"
+                for risk, hits in inner.items()
+            }
         case T.LongType():
             risk, condition = "unsafe_integer", f"{value} < -{MAX_SAFE_INTEGER} OR {value} > {MAX_SAFE_INTEGER}"
         case T.FloatType() | T.DoubleType():

@@ -56,7 +56,9 @@ def reject_keyless(messages: DataFrame, key: str, path: str) -> None:
     KeyedTable(messages.sparkSession, path, position(messages)).apply(stringify(keyless, _REJECT_SETTINGS))
 
 
-def merge_into_copy(sink: DataFrame, messages: DataFrame, key: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_into_copy(
+    sink: DataFrame, messages: DataFrame, key: str, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge a topic into ``<output>/table``, which starts as a copy of a sink that an earlier load left.
 
     The merged table is a new version, so a failure leaves the old one whole. Messages without a key

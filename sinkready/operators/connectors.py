@@ -91,7 +91,11 @@ def run_connectors(connectors: Sequence[Connector], messages: DataFrame, registr
         route(distinct_messages(consumed), all_schemas(used), form)
         .select("*", F.posexplode(F.expr(names)).alias("_index", "connector"))
         .withColumns(
-            {"payload": F.coalesce(own["json"], "payload"), "converted_fields": own["converted"], "destination": destination()}
+            {
+                "payload": F.coalesce(own["json"], "payload"),
+                "converted_fields": own["converted"],
+                "destination": destination(),
+            }
         )
         .drop("record", "_index")
     )
@@ -112,7 +116,9 @@ def converted_texts(delivered: DataFrame) -> DataFrame:
         F.from_json("payload", "MAP<STRING, STRING>").alias("fields"),
         F.from_json("converted_fields", "ARRAY<STRING>").alias("names"),
     )
-    texts = F.transform("names", lambda name: F.struct(name.alias("field_name"), F.col("fields")[name].alias("json_text")))
+    texts = F.transform(
+        "names", lambda name: F.struct(name.alias("field_name"), F.col("fields")[name].alias("json_text"))
+    )
     return records.select(*identity, F.inline(texts))
 
 
@@ -132,7 +138,9 @@ def dry_run(connectors: Sequence[Connector], messages: DataFrame, registry: Regi
     preview = metadata_frame(messages.sparkSession, rows, columns)
     counts = count_messages(messages.where(F.col("topic").isin(topics) & F.isnotnull("payload")), "topic", "schema_id")
     return preview.join(counts, ["topic", "schema_id"], "left").select(
-        "connector", "schema_id", "dialect", "converted_fields", "nested_left", F.zeroifnull("messages").alias("messages")
+        "connector", "schema_id", "dialect", "converted_fields", "nested_left", F.zeroifnull("messages").alias(
+            "messages"
+        )
     )
 
 

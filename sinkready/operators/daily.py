@@ -22,7 +22,9 @@ def load_days(messages: DataFrame, path: str, settings: Settings = DEFAULTS) ->
     return write_table(_day_rows(messages, settings), path, partition_by=["msg_day"])
 
 
-def backfill_days(messages: DataFrame, path: str, first: dt.date, last: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
+def backfill_days(
+    messages: DataFrame, path: str, first: dt.date, last: dt.date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Reload the days from ``first`` to ``last`` inclusive, and return the whole table as stored.
 
     Only that range is read. A day for which there are no messages any more keeps its stored rows.

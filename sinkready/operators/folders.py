@@ -16,7 +16,9 @@ from sinkready.sinks.files import write_table
 from sinkready.sources.files import read_json_lines, read_parquet
 
 
-def convert_json_lines(spark: SparkSession, source: str, schema: StructType | str, settings: Settings, output: str) -> DataFrame:
+def convert_json_lines(
+    spark: SparkSession, source: str, schema: StructType | str, settings: Settings, output: str
+) -> DataFrame:
     """Convert JSON-lines files of a declared schema to flat Parquet files, and return their rows."""
     return write_table(stringify(read_json_lines(spark, source, schema), settings), output)
 
@@ -27,4 +29,6 @@ def load_with_chain(spark: SparkSession, source: str, output: str, settings_file
     stored = read_parquet(spark, source)
     sides = [stored.schema[name] for name in ("msg_key", "msg_value") if name in stored.columns]
     messages = chain.apply(stored.select(*position(stored), *(side.name for side in sides)))
-    return write_table(unnest(messages, *(side.name for side in sides if isinstance(side.dataType, StructType))), output)
+    return write_table(
+        unnest(messages, *(side.name for side in sides if isinstance(side.dataType, StructType))), output
+    )

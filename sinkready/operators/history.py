@@ -20,7 +20,9 @@ from sinkready.settings import DEFAULTS, Settings
 SLICE_ROWS = 50_000
 
 
-def changed_fields(messages: DataFrame, key: str, settings: Settings = DEFAULTS, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def changed_fields(
+    messages: DataFrame, key: str, settings: Settings = DEFAULTS, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """The messages that change their key's converted row, as flat rows. The others need no write.
 
     ``change`` is ``insert``, ``update`` or ``delete``. For an update, ``changed`` names the fields

@@ -15,7 +15,9 @@ from sinkready.sinks.files import write_tables
 from sinkready.storage import staged
 
 
-def load_with_overflow(messages: DataFrame, output: str, width: int, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+def load_with_overflow(
+    messages: DataFrame, output: str, width: int, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
     """Write each message that has a value to the tables ``main`` and ``overflow``, and return both."""
     texts = [field.name for field in messages.schema["msg_value"].dataType if settings.converts(field)]
     with staged(flatten_value(distinct_messages(messages.where(F.isnotnull("msg_value"))), settings)) as rows:

@@ -29,7 +29,9 @@ def text_bytes(record: StructType, settings: Settings = DEFAULTS) -> Column:
 def size_by_dialect(records: DataFrame, dialects: Sequence[Dialect], settings: Settings = DEFAULTS) -> DataFrame:
     """Per converted field and dialect: the number of texts, their total and their greatest length."""
     pairs = [(field, dialect) for field in _converted(records.schema, settings) for dialect in dialects]
-    texts = records.select(*(to_text(f, dialect, settings.wrapper).alias(f"_{i}") for i, (f, dialect) in enumerate(pairs)))
+    texts = records.select(
+        *(to_text(f, dialect, settings.wrapper).alias(f"_{i}") for i, (f, dialect) in enumerate(pairs))
+    )
     figures = [
         F.struct(
             F.lit(field.name).alias("field_name"),

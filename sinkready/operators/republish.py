@@ -20,7 +20,9 @@ from sinkready.sources.registry import MessageSchema, Registry, all_schemas
 _LOG = ["topic", "msg_partition"]
 
 
-def republish(messages: DataFrame, schemas: Sequence[MessageSchema], output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def republish(
+    messages: DataFrame, schemas: Sequence[MessageSchema], output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Convert what can be converted and set the failures aside; return all messages as stored.
 
     One write files every message under ``<output>/messages/destination=<d>/topic=<t>``, where ``d``
@@ -39,14 +41,21 @@ def republish(messages: DataFrame, schemas: Sequence[MessageSchema], output: str
 def flat_schemas(spark: SparkSession, schemas: Sequence[MessageSchema], settings: Settings) -> DataFrame:
     """A registry table for the converted messages, under the ids of their original schemas."""
     rows = [
-        (s.schema_id, s.topic, s.version_no, with_string_fields(s.text, [f.name for f in s.record if settings.converts(f)]))
+        (
+            s.schema_id,
+            s.topic,
+            s.version_no,
+            with_string_fields(s.text, [f.name for f in s.record if settings.converts(f)]),
+        )
         for s in schemas
         if s.record is not None
     ]
     return metadata_frame(spark, rows, "schema_id BIGINT, topic STRING, version_no INT, schema_text STRING")
 
 
-def load_until_failure(messages: DataFrame, registry: Registry, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_until_failure(
+    messages: DataFrame, registry: Registry, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load each partition up to its first failing message, into ``<output>/messages``.
 
     The result, stored in ``<output>/progress``, has a row per partition: ``halt_offset`` and its

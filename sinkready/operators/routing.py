@@ -99,7 +99,9 @@ def _route(messages: DataFrame, schemas: Sequence[MessageSchema], form: RecordFo
         def judged(decoded: sql.Sql) -> sql.Sql:
             value = f"{decoded}.value"
             fitting = result(NOT_STRUCT) if schema.record is None else result(CONVERTED, form.build(value, schema))
-            return sql.case([(f"{decoded} IS NULL", result(MALFORMED)), (f"{value} IS NULL", result(TOMBSTONE))], fitting)
+            return sql.case(
+                [(f"{decoded} IS NULL", result(MALFORMED)), (f"{value} IS NULL", result(TOMBSTONE))], fitting
+            )
 
         return f"schema_id = {schema.schema_id}", sql.bind(datum, judged)
 

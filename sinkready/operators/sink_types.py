@@ -55,7 +55,9 @@ def column_types(registry: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
     typed = F.coalesce(F.get(F.filter("branches", lambda branch: branch["base"] != "null"), 0), F.col("branches")[0])
     name = F.col("field_name")
-    converted = (typed["base"].isin("record", "array", "map") | name.isin(*settings.include)) & ~name.isin(*settings.exclude)
+    converted = (
+        typed["base"].isin("record", "array", "map") | name.isin(*settings.include)
+    ) & ~name.isin(*settings.exclude)
     own_type = F.when(typed["logical"].isin(*LOGICAL_SINK_TYPES), _lookup(LOGICAL_SINK_TYPES)[typed["logical"]])
     own_type = own_type.otherwise(_lookup(BASE_SINK_TYPES)[typed["base"]])
     return branches.select(

@@ -56,7 +56,9 @@ def sink_history_load(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _latest_readings(messages: DataFrame, output: str) -> DataFrame:
-    readings = keep_fields(messages, "note", "seq").select("topic", "msg_key", "msg_partition", "msg_offset", "msg_value")
+    readings = keep_fields(messages, "note", "seq").select(
+        "topic", "msg_key", "msg_partition", "msg_offset", "msg_value"
+    )
     state = CurrentState(messages.sparkSession, output, readings.schema, "msg_key")
     state.apply(readings)
     return state.read()

@@ -49,7 +49,9 @@ def sink_child_rows(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def sink_attr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attribute keys the sink's entities use, how often, and with how many different values."""
-    usage = map_key_usage(read_table(spark, data_dir, "sink_entities", spread=True), StructType.fromDDL(ENTITY)["attrs"])
+    usage = map_key_usage(
+        read_table(spark, data_dir, "sink_entities", spread=True), StructType.fromDDL(ENTITY)["attrs"]
+    )
     return usage.withColumnsRenamed({"key": "attr_key", "rows": "entities"})
 
 

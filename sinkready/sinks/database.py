@@ -87,7 +87,9 @@ class DatabaseTable:
             bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             bounds.next()
             low, high = bounds.getLong(1), bounds.getLong(2)
-        return reader.load(partitionColumn=integers[-1], lowerBound=low, upperBound=high, numPartitions=self.connections)
+        return reader.load(
+            partitionColumn=integers[-1], lowerBound=low, upperBound=high, numPartitions=self.connections
+        )
 
     def _create(self, rows: DataFrame) -> None:
         if not self._exists():
@@ -106,7 +108,9 @@ class DatabaseTable:
         indexed = [f.name for f in rows.schema if f.name in (*self.key, _COPY) and isinstance(f.dataType, StringType)]
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, numPartitions=self.connections)
         if indexed:
-            writer.option("createTableColumnTypes", ", ".join(f"{identifier(name)} {KEY_TEXT_TYPE}" for name in indexed))
+            writer.option(
+                "createTableColumnTypes", ", ".join(f"{identifier(name)} {KEY_TEXT_TYPE}" for name in indexed)
+            )
         writer.options(**self.options).mode("append").save()
 
     def _index(self, table: str, kind: str) -> str:

@@ -81,7 +81,10 @@ def with_string_fields(text: str, names: Collection[str]) -> str:
         return schema["type"] if len(schema) == 1 else schema
 
     record["fields"] = [
-        {"name": field["name"], "type": "string"} if field["name"] in names else {**field, "type": written(field["type"])}
+        {"name": field["name"], "type": "string"} if field["name"] in names else {
+            **field,
+            "type": written(field["type"]),
+        }
         for field in resolve(text)["fields"]
     ]
     return json.dumps(record)

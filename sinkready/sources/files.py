@@ -16,7 +16,9 @@ _BYTES_WORTH_A_TASK = 128 * 2**10
 _LINE_HASH = "_line_hash"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None, *, spread: bool = False) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, spread: bool = False
+) -> DataFrame:
     """A Parquet table, under a declared schema or else the one in its files.
 
     ``spread`` is for jobs that do much per row. It deals out, by its first column, a table that is
@@ -47,7 +49,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return parsed.select(F.inline(checked)).drop(_LINE_HASH)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Parquet files as a stream: those at ``path`` now, and those that are added later."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

@@ -33,7 +33,9 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     """Add ``payload`` and, as ``schema_id``, a hash of the schema, as if there were a registry."""
     is_whole = F.expr(f"{as_object(whole_value('envelope'))} IS NOT NULL")
     opened = F.struct(_schema_id(_member("schema")).alias("schema_id"), _member("payload").alias("payload"))
-    unopened = F.struct(F.lit(_UNOPENED.schema_id).cast("bigint").alias("schema_id"), F.col("envelope").alias("payload"))
+    unopened = F.struct(
+        F.lit(_UNOPENED.schema_id).cast("bigint").alias("schema_id"), F.col("envelope").alias("payload")
+    )
     contents = F.when(is_whole, opened).when(F.isnotnull("envelope"), unopened)
     return messages.withColumn("_contents", contents).select(*messages.columns, "_contents.*")
 

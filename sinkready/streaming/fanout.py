@@ -34,7 +34,9 @@ class TopicTables:
         It is asked for every batch, so a new version adds its columns without a restart, and
         without a rewrite of earlier rows.
         """
-        return for_each_batch(messages, lambda batch, number: self.append(batch, number, lookup(batch)), self.output, trigger)
+        return for_each_batch(
+            messages, lambda batch, number: self.append(batch, number, lookup(batch)), self.output, trigger
+        )
 
     def append(self, messages: DataFrame, batch_id: int, schemas: Mapping[str, Sequence[MessageSchema]]) -> None:
         """Write one batch. Doing it again completes the outputs that lack it and leaves the others."""

@@ -2,7 +2,9 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
@@ -30,8 +32,20 @@ def assert_rows(frame, expected, columns):
     assert_same_rows(rows_of(frame), list(expected), schema.names)
 
 
+def assert_matches_sql(frame, statement, data_dir):
+    """The DataFrame has the columns and rows that DuckDB computes from the same tables."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+        result = database.sql(statement)
+        assert frame.columns == result.columns
+        assert_same_rows(rows_of(frame), [dict(zip(frame.columns, row)) for row in result.fetchall()], frame.columns)
+
+
 def assert_same_rows(actual, expected, names):
-    got, wanted = (Counter(tuple(_comparable(row[name]) for name in names) for row in rows) for rows in (actual, expected))
+    got, wanted = (
+        Counter(tuple(_comparable(row[name]) for name in names) for row in rows) for rows in (actual, expected)
+    )
     surplus, missing = sorted(got - wanted), sorted(wanted - got)
     assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus and {len(missing)} missing rows"
     assert wanted, "the comparison saw no rows"
@@ -60,5 +74,5 @@ def timelines(messages, key=lambda message: message["entity_id"]):
 
 def _comparable(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
-        value = value.astimezone(dt.timezone.utc)
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return repr(value)

@@ -112,7 +112,9 @@ def convert(record, fields, dialect="relaxed", wrapper="", include=(), exclude=(
     if record is None:
         return {field.name: None for field in fields}
     return {
-        f.name: text_of(record.get(f.name), f, dialect, wrapper) if converts(f, include, exclude) else record.get(f.name)
+        f.name: text_of(
+            record.get(f.name), f, dialect, wrapper
+        ) if converts(f, include, exclude) else record.get(f.name)
         for f in fields
     }
 

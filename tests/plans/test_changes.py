@@ -12,14 +12,16 @@ def entity_timelines(data_dir, dialect="plain"):
     return timelines(flat_messages(data_dir, "entity_records", dialect))
 
 
-def test_sink_upsert_load(spark, data_dir):
-    expected = [history[-1] for history in entity_timelines(data_dir, "relaxed").values() if not history[-1]["tombstone"]]
+def test_sink_upsert_load(result_of, data_dir):
+    expected = [
+        history[-1] for history in entity_timelines(data_dir, "relaxed").values() if not history[-1]["tombstone"]
+    ]
     columns = f"entity_id bigint, {POSITION}, msg_ts timestamp, {ENTITY_FIELDS}"
-    assert_rows(changes.sink_upsert_load(spark, data_dir), expected, columns)
+    assert_rows(result_of(changes.sink_upsert_load), expected, columns)
 
 
 @pytest.mark.parametrize("job, arrange", [(changes.topic_key_upsert, list), (changes.canonical_key_upsert, sorted)])
-def test_upsert_by_converted_key(spark, data_dir, job, arrange):
+def test_upsert_by_converted_key(result_of, data_dir, job, arrange):
     tags = load(data_dir, "keyed_records")[1].field("msg_key").type.field("tags")
     messages = [message for message in flat_messages(data_dir, "keyed_records", "relaxed") if message["msg_key"]]
     for message in messages:
@@ -28,20 +30,20 @@ def test_upsert_by_converted_key(spark, data_dir, job, arrange):
     by_key = timelines(messages, lambda m: (m["topic"], m["device"], m["site"], m["tags"]))
     expected = [history[-1] for history in by_key.values() if not history[-1]["tombstone"]]
     columns = f"topic string, device string, site string, tags string, {POSITION}, note string, seq bigint"
-    assert_rows(job(spark, data_dir), expected, columns)
+    assert_rows(result_of(job), expected, columns)
 
 
-def test_sink_merge_changes(spark, data_dir):
+def test_sink_merge_changes(result_of, data_dir):
     sink = {row["entity_id"]: {**row, "origin": "kept"} for row in load(data_dir, "sink_entities")[0]}
     for entity, (*_, latest) in entity_timelines(data_dir).items():
         origin = "updated" if sink.pop(entity, None) else "inserted"
         if not latest["tombstone"]:
             sink[entity] = {**latest, "text_form": "plain", "wrapper_name": None, "origin": origin}
     columns = f"entity_id bigint, {ENTITY_FIELDS}, text_form string, wrapper_name string, origin string"
-    assert_rows(changes.sink_merge_changes(spark, data_dir), sink.values(), columns)
+    assert_rows(result_of(changes.sink_merge_changes), sink.values(), columns)
 
 
-def test_changed_fields_feed(spark, data_dir):
+def test_changed_fields_feed(result_of, data_dir):
     expected = []
     for history in entity_timelines(data_dir).values():
         for before, message in zip([{"tombstone": True}, *history], history):
@@ -51,10 +53,10 @@ def test_changed_fields_feed(spark, data_dir):
                 changed = ",".join(name for name in ("id", "title", *ENTITY_TEXTS) if before[name] != message[name])
                 expected += [{**message, "change": "update", "changed": changed}] if changed else []
     columns = f"{POSITION}, entity_id bigint, change string, changed string"
-    assert_rows(changes.changed_fields_feed(spark, data_dir), expected, columns)
+    assert_rows(result_of(changes.changed_fields_feed), expected, columns)
 
 
-def test_sink_history_load(spark, data_dir):
+def test_sink_history_load(result_of, data_dir):
     expected = []
     for history in entity_timelines(data_dir).values():
         runs = [list(run) for _, run in groupby(history, lambda m: (m["title"], m["attrs"], m["holder"]))]
@@ -65,4 +67,4 @@ def test_sink_history_load(spark, data_dir):
             expected.append({**run[0], **span, "version_no": number, "messages": len(run), "deleted": deleted})
     columns = "entity_id bigint, version_no bigint, from_offset bigint, to_offset bigint, messages bigint"
     columns += ", deleted boolean, title string, attrs string, holder string"
-    assert_rows(changes.sink_history_load(spark, data_dir), expected, columns)
+    assert_rows(result_of(changes.sink_history_load), expected, columns)

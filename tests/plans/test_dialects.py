@@ -43,11 +43,11 @@ def rows_with_times(data_dir, table):
         (dialects.plain_timestamp, "typed_rows", "f_ts f_local_ts f_micros l_ts", "plain", ""),
     ],
 )
-def test_columns_become_their_texts(spark, data_dir, job, table, columns, dialect, wrapper):
+def test_columns_become_their_texts(result_of, data_dir, job, table, columns, dialect, wrapper):
     rows, schema = rows_with_times(data_dir, table)
     names = columns.split()
     expected = [{**row, **{n: model.text_of(row[n], schema.field(n), dialect, wrapper) for n in names}} for row in rows]
-    assert_rows(job(spark, data_dir), expected, "row_id bigint, " + ", ".join(f"{name} string" for name in names))
+    assert_rows(result_of(job), expected, "row_id bigint, " + ", ".join(f"{name} string" for name in names))
 
 
 @pytest.mark.parametrize(
@@ -57,7 +57,7 @@ def test_columns_become_their_texts(spark, data_dir, job, table, columns, dialec
         (dialects.wrapped_temporals, "f_date f_time_ms f_ts f_local_ts"),
     ],
 )
-def test_a_row_for_each_wrapped_mode(spark, data_dir, job, columns):
+def test_a_row_for_each_wrapped_mode(result_of, data_dir, job, columns):
     rows, schema = rows_with_times(data_dir, "typed_rows")
     names = columns.split()
     expected = [
@@ -65,4 +65,4 @@ def test_a_row_for_each_wrapped_mode(spark, data_dir, job, columns):
         for row in rows
         for mode in ("RELAXED", "EXTENDED", "SHELL")
     ]
-    assert_rows(job(spark, data_dir), expected, "row_id bigint, mode string, " + ", ".join(f"{n} string" for n in names))
+    assert_rows(result_of(job), expected, "row_id bigint, mode string, " + ", ".join(f"{n} string" for n in names))

@@ -14,19 +14,23 @@ def entities(data_dir, dialect):
     return [message for message in flat_messages(data_dir, "entity_records", dialect) if not message["tombstone"]]
 
 
-def test_dialect_size_profile(spark, data_dir):
+def test_dialect_size_profile(result_of, data_dir):
     expected = []
     for dialect in ("plain", "relaxed", "extended"):
         rows = entities(data_dir, dialect)
         for name in ENTITY_TEXTS:
             sizes = [len(row[name].encode()) for row in rows]
-            figures = {"total_bytes": sum(sizes), "max_bytes": max(sizes), "max_chars": max(len(row[name]) for row in rows)}
+            figures = {
+                "total_bytes": sum(sizes),
+                "max_bytes": max(sizes),
+                "max_chars": max(len(row[name]) for row in rows),
+            }
             expected.append({"field_name": name, "dialect": dialect, "texts": len(rows), **figures})
     columns = "field_name string, dialect string, texts bigint, total_bytes bigint, max_bytes bigint, max_chars bigint"
-    assert_rows(reports.dialect_size_profile(spark, data_dir), expected, columns)
+    assert_rows(result_of(reports.dialect_size_profile), expected, columns)
 
 
-def test_text_size_quantiles(spark, data_dir):
+def test_text_size_quantiles(result_of, data_dir):
     rows = entities(data_dir, "relaxed")
     expected = []
     for name in ENTITY_TEXTS:
@@ -34,12 +38,12 @@ def test_text_size_quantiles(spark, data_dir):
         quantiles = {f"p{percent}": sizes[math.ceil(len(sizes) * percent / 100) - 1] for percent in (50, 90, 99)}
         expected.append({"field_name": name, "texts": len(sizes), **quantiles})
     columns = "field_name string, texts bigint, p50 bigint, p90 bigint, p99 bigint"
-    assert_rows(reports.text_size_quantiles(spark, data_dir), expected, columns)
+    assert_rows(result_of(reports.text_size_quantiles), expected, columns)
 
 
-def test_distinct_texts_estimate(spark, data_dir):
+def test_distinct_texts_estimate(result_of, data_dir):
     days = grouped(entities(data_dir, "plain"), lambda row: row["msg_ts"] and row["msg_ts"].date())
-    estimates = reports.distinct_texts_estimate(spark, data_dir)
+    estimates = result_of(reports.distinct_texts_estimate)
     assert estimates.schema.simpleString() == "struct<msg_day:date,field_name:string,texts:bigint,distinct_texts:bigint>"
     assert {(r["msg_day"], r["field_name"]): (r["texts"], r["distinct_texts"]) for r in rows_of(estimates)} == {
         (day, name): (len(rows), pytest.approx(len({row[name] for row in rows}), rel=0.03, abs=1))
@@ -48,16 +52,18 @@ def test_distinct_texts_estimate(spark, data_dir):
     }
 
 
-def test_text_size_model(spark, data_dir):
+def test_text_size_model(result_of, data_dir):
     rows = entities(data_dir, "relaxed")
     features = np.array([[1, *(len(row["msg_value"][name] or ()) for name in ENTITY_TEXTS[:3])] for row in rows])
     coefficients, (squared_error,), _, _ = np.linalg.lstsq(features, [text_bytes(row) for row in rows])
-    (fit,) = rows_of(reports.text_size_model(spark, data_dir))
+    (fit,) = rows_of(result_of(reports.text_size_model))
     assert list(fit) == ["row_count", "intercept", "per_element", "per_flag", "per_attr", "rmse"]
-    assert list(fit.values()) == pytest.approx([len(rows), *coefficients, math.sqrt(squared_error / len(rows))], rel=1e-9)
+    assert list(fit.values()) == pytest.approx(
+        [len(rows), *coefficients, math.sqrt(squared_error / len(rows))], rel=1e-9
+    )
 
 
-def test_lossy_value_audit(spark, data_dir):
+def test_lossy_value_audit(result_of, data_dir):
     checks = {
         "unsafe_integer": (["f_int64"], lambda value: abs(value) >= 2**53),
         "non_finite": (["f_float32", "f_float64", "l_float64"], lambda value: not math.isfinite(value)),
@@ -72,18 +78,18 @@ def test_lossy_value_audit(spark, data_dir):
                 if hits := sum(at_risk(value) for value in values if value is not None):
                     expected.append({**row, "column_name": name, "risk": risk, "hits": hits})
     columns = "row_id bigint, column_name string, risk string, hits int"
-    assert_rows(reports.lossy_value_audit(spark, data_dir), expected, columns)
+    assert_rows(result_of(reports.lossy_value_audit), expected, columns)
 
 
-def test_round_trip_audit_finds_only_the_instants_between_milliseconds(spark, data_dir):
+def test_round_trip_audit_finds_only_the_instants_between_milliseconds(result_of, data_dir):
     rows, schema = load(data_dir, "nested_rows")
     instants = [row["detail"]["seen"] for row in rows if row["detail"] and row["detail"]["seen"]]
     altered = {"detail": sum(instant.microsecond % 1000 != 0 for instant in instants)}
     expected = [{"column_name": name, "texts": len(rows), "altered": altered.get(name, 0)} for name in schema.names[2:]]
-    assert_rows(reports.round_trip_audit(spark, data_dir), expected, "column_name string, texts bigint, altered bigint")
+    assert_rows(result_of(reports.round_trip_audit), expected, "column_name string, texts bigint, altered bigint")
 
 
-def test_key_text_split_audit(spark, data_dir):
+def test_key_text_split_audit(result_of, data_dir):
     tags = load(data_dir, "keyed_records")[1].field("msg_key").type.field("tags")
 
     def sorted_tags(message):
@@ -97,12 +103,16 @@ def test_key_text_split_audit(spark, data_dir):
         if (spellings := len({message["tags"] for message in same})) > 1
     ]
     columns = "topic string, device string, site string, tags string, spellings bigint, messages bigint"
-    assert_rows(reports.key_text_split_audit(spark, data_dir), expected, columns)
+    assert_rows(result_of(reports.key_text_split_audit), expected, columns)
 
 
-def test_frequent_key_texts(spark, data_dir):
+def test_frequent_key_texts(result_of, data_dir):
     names = ("device", "site", "tags")
-    writes = Counter(tuple(m[n] for n in names) for m in flat_messages(data_dir, "keyed_records", "plain") if m["msg_key"])
-    expected = [{**dict(zip(names, key)), "writes": count} for key, count in writes.items() if count * 100 >= writes.total()]
+    writes = Counter(
+        tuple(m[n] for n in names) for m in flat_messages(data_dir, "keyed_records", "plain") if m["msg_key"]
+    )
+    expected = [
+        {**dict(zip(names, key)), "writes": count} for key, count in writes.items() if count * 100 >= writes.total()
+    ]
     columns = "device string, site string, tags string, writes bigint"
-    assert_rows(reports.frequent_key_texts(spark, data_dir), expected, columns)
+    assert_rows(result_of(reports.frequent_key_texts), expected, columns)

@@ -51,28 +51,30 @@ def archived(data_dir, form):
     return [row for row in load(data_dir, "archived_texts")[0] if row["text_form"] == form]
 
 
-def test_extended_recover_records(spark, data_dir):
+def test_extended_recover_records(result_of, data_dir):
     detail = load(data_dir, "nested_rows")[1].field("detail").type
     expected = []
     for row in archived(data_dir, "extended"):
         if row["field_name"] == "detail":
             value = untagged(unwrapped(row["stored_text"]), detail)
             outcome = "unreadable" if value is NOT_JSON else "empty" if value is None else "recovered"
-            expected.append({**row, "outcome": outcome, **(value if outcome == "recovered" else dict.fromkeys(detail.names))})
+            expected.append(
+                {**row, "outcome": outcome, **(value if outcome == "recovered" else dict.fromkeys(detail.names))}
+            )
     columns = "text_id bigint, outcome string, ok boolean, qty int, serial bigint, ratio double, price decimal(12,2)"
     columns += ", note string, digest binary, due date, seen timestamp"
-    assert_rows(stored.extended_recover_records(spark, data_dir), expected, columns)
+    assert_rows(result_of(stored.extended_recover_records), expected, columns)
 
 
-def test_extended_recover_schema(spark, data_dir):
+def test_extended_recover_schema(result_of, data_dir):
     documents = [(row["field_name"], unwrapped(row["stored_text"])) for row in archived(data_dir, "extended")]
     names = ("field_name", "path", "kind", "occurrences", "texts")
     expected = [dict(zip(names, row)) for row in census([d for d in documents if d[1] is not NOT_JSON], TAGS)]
     columns = "field_name string, path string, kind string, occurrences bigint, texts bigint"
-    assert_rows(stored.extended_recover_schema(spark, data_dir), expected, columns)
+    assert_rows(result_of(stored.extended_recover_schema), expected, columns)
 
 
-def test_archived_shell_to_extended(spark, data_dir):
+def test_archived_shell_to_extended(result_of, data_dir):
     def rewrite(match):
         token, inner = match[0], (match[2] or "").strip('"')
         if token.startswith('"'):
@@ -90,19 +92,19 @@ def test_archived_shell_to_extended(spark, data_dir):
     for row in rows:
         text = re.sub(tokens, rewrite, row["stored_text"] or "")
         row["extended_text"] = text if isinstance(model.strict_json(text), dict) else None
-    assert_rows(stored.archived_shell_to_extended(spark, data_dir), rows, "text_id bigint, extended_text string")
+    assert_rows(result_of(stored.archived_shell_to_extended), rows, "text_id bigint, extended_text string")
 
 
-def test_sink_dialect_migration(spark, data_dir):
+def test_sink_dialect_migration(result_of, data_dir):
     rows, record = decoded_sink(data_dir)
     for row in rows:
         row["unreadable"] = sum(row[name] is NOT_JSON for name in ENTITY_TEXTS)
         for name in ENTITY_TEXTS:
             row[name] = None if row[name] is NOT_JSON else model.text_of(row[name], record.field(name), "plain")
-    assert_rows(stored.sink_dialect_migration(spark, data_dir), rows, f"entity_id bigint, {ENTITY_FIELDS}, unreadable int")
+    assert_rows(result_of(stored.sink_dialect_migration), rows, f"entity_id bigint, {ENTITY_FIELDS}, unreadable int")
 
 
-def test_sink_child_rows(spark, data_dir):
+def test_sink_child_rows(result_of, data_dir):
     expected = [
         {**row, "element_no": number, "is_null": not e, "element_id": e and e["id"], "element_value": e and e["value"]}
         for row in decoded_sink(data_dir)[0]
@@ -110,21 +112,27 @@ def test_sink_child_rows(spark, data_dir):
         for number, e in enumerate(row["sub_elements"], start=1)
     ]
     columns = "entity_id bigint, element_no int, is_null boolean, element_id string, element_value int"
-    assert_rows(stored.sink_child_rows(spark, data_dir), expected, columns)
+    assert_rows(result_of(stored.sink_child_rows), expected, columns)
 
 
-def test_sink_attr_counts(spark, data_dir):
-    entries = [entry for row in decoded_sink(data_dir)[0] if isinstance(row["attrs"], dict) for entry in row["attrs"].items()]
+def test_sink_attr_counts(result_of, data_dir):
+    entries = [
+        entry for row in decoded_sink(data_dir)[0] if isinstance(row["attrs"], dict) for entry in row["attrs"].items()
+    ]
     expected = []
     for key, own in grouped(entries, lambda entry: entry[0]).items():
         values = [value for _, value in own]
-        counts = {"entities": len(values), "null_values": values.count(None), "distinct_values": len(set(values) - {None})}
+        counts = {
+            "entities": len(values),
+            "null_values": values.count(None),
+            "distinct_values": len(set(values) - {None}),
+        }
         expected.append({"attr_key": key, **counts})
     columns = "attr_key string, entities bigint, null_values bigint, distinct_values bigint"
-    assert_rows(stored.sink_attr_counts(spark, data_dir), expected, columns)
+    assert_rows(result_of(stored.sink_attr_counts), expected, columns)
 
 
-def test_sink_reconcile(spark, data_dir):
+def test_sink_reconcile(result_of, data_dir):
     sink = {row["entity_id"]: row for row in decoded_sink(data_dir)[0]}
     verdicts = dict.fromkeys(sink, ("sink_only", None))
     for entity, (*_, latest) in timelines(load(data_dir, "entity_records")[0]).items():
@@ -136,4 +144,4 @@ def test_sink_reconcile(spark, data_dir):
         differing = ",".join(name for name in value if value[name] != row[name])
         verdicts[entity] = ("differs", differing) if differing else ("equal", None)
     expected = [{"entity_id": entity, "verdict": v, "differing": d} for entity, (v, d) in verdicts.items()]
-    assert_rows(stored.sink_reconcile(spark, data_dir), expected, "entity_id bigint, verdict string, differing string")
+    assert_rows(result_of(stored.sink_reconcile), expected, "entity_id bigint, verdict string, differing string")

@@ -78,7 +78,7 @@ def options_of(connector):
     }
 
 
-def test_avro_topic_load(spark, data_dir):
+def test_avro_topic_load(result_of, data_dir):
     schemas = {key: schema for key, schema in registry(data_dir).items() if schema["topic"] == "payments"}
     expected = []
     for message in distinct(load(data_dir, "avro_messages")[0]):
@@ -92,17 +92,19 @@ def test_avro_topic_load(spark, data_dir):
                 expected.append({**message, "payer": None, **model.convert(record, schema["root"].type)})
     columns = f"{POSITION}, schema_id bigint, id string, amount decimal(12,2), booked date, made_at timestamp"
     columns += ", seen_micros bigint, stage string, digest binary, legs string, meta string, payer string"
-    assert_rows(topics.avro_topic_load(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.avro_topic_load), expected, columns)
 
 
-def test_schema_versions_load(spark, data_dir):
-    expected = version_rows(distinct(judged_messages(data_dir)), "shipments", ["carrier", "priority", "address", "marks"])
+def test_schema_versions_load(result_of, data_dir):
+    expected = version_rows(
+        distinct(judged_messages(data_dir)), "shipments", ["carrier", "priority", "address", "marks"]
+    )
     columns = f"{POSITION}, version_no int, id string, carrier string, priority int"
     columns += ", parcels string, address string, marks string"
-    assert_rows(topics.schema_versions_load(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.schema_versions_load), expected, columns)
 
 
-def test_inline_schema_load(spark, data_dir):
+def test_inline_schema_load(result_of, data_dir):
     expected = []
     for message in distinct(load(data_dir, "inline_messages")[0]):
         envelope = model.strict_json(message["envelope"])
@@ -117,28 +119,28 @@ def test_inline_schema_load(spark, data_dir):
                 listed = {"field_no": number, "field_name": field.name, "converted": model.converts(field)}
                 expected.append({**message, **listed, "field_text": text})
     columns = f"{POSITION}, field_no int, field_name string, converted boolean, field_text string"
-    assert_rows(topics.inline_schema_load(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.inline_schema_load), expected, columns)
 
 
-def test_registry_topic_republish(spark, data_dir):
+def test_registry_topic_republish(result_of, data_dir):
     expected = [m for m in judged_messages(data_dir) if m["outcome"] in ("converted", "tombstone", "schemaless")]
     for message in expected:
         if message["outcome"] == "converted":
             flat = model.convert(message["value"], message["schema"]["root"].type, "plain")
             message["payload"] = model.json_of(flat, pa.map_(pa.string(), pa.string()), "plain")
     columns = f"topic string, {POSITION}, msg_ts timestamp, msg_key string, payload string"
-    assert_rows(topics.registry_topic_republish(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.registry_topic_republish), expected, columns)
 
 
-def test_dead_letter_split(spark, data_dir):
+def test_dead_letter_split(result_of, data_dir):
     dead = ("unknown_schema", "malformed", "not_struct")
     messages = distinct(judged_messages(data_dir))
     expected = [{**m, "dead_payload": m["payload"] if m["outcome"] in dead else None} for m in messages]
     columns = f"topic string, {POSITION}, schema_id bigint, outcome string, dead_payload string"
-    assert_rows(topics.dead_letter_split(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.dead_letter_split), expected, columns)
 
 
-def test_strict_load_until_failure(spark, data_dir):
+def test_strict_load_until_failure(result_of, data_dir):
     expected = []
     for log in grouped(distinct(judged_messages(data_dir)), lambda m: (m["topic"], m["msg_partition"])).values():
         failing = [m["msg_offset"] for m in log if m["outcome"] not in ("converted", "tombstone", "schemaless")]
@@ -147,10 +149,10 @@ def test_strict_load_until_failure(spark, data_dir):
         counts = {"loaded": len(loaded), "waiting": len(log) - len(loaded)}
         expected.append({**log[0], **counts, "halt_offset": halt, "last_loaded": max(loaded, default=None)})
     columns = "topic string, msg_partition bigint, halt_offset bigint, loaded bigint, waiting bigint, last_loaded bigint"
-    assert_rows(topics.strict_load_until_failure(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.strict_load_until_failure), expected, columns)
 
 
-def test_configured_connectors_run(spark, data_dir):
+def test_configured_connectors_run(result_of, data_dir):
     messages = [m for m in distinct(judged_messages(data_dir)) if m["outcome"] == "converted"]
     expected = []
     for connector in load(data_dir, "connector_settings")[0]:
@@ -162,11 +164,13 @@ def test_configured_connectors_run(spark, data_dir):
                 names = [f.name for f in record if model.converts(f, options["include"], options["exclude"])]
                 expected += [{**connector, **message, "field_name": name, "json_text": flat[name]} for name in names]
     columns = f"connector string, {POSITION}, field_name string, json_text string"
-    assert_rows(topics.configured_connectors_run(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.configured_connectors_run), expected, columns)
 
 
 def test_connector_dry_run(spark, data_dir):
-    counts = Counter((m["topic"], m["schema_id"]) for m in distinct(judged_messages(data_dir)) if m["payload"] is not None)
+    counts = Counter(
+        (m["topic"], m["schema_id"]) for m in distinct(judged_messages(data_dir)) if m["payload"] is not None
+    )
     records = [schema for schema in registry(data_dir).values() if pa.types.is_struct(schema["root"].type)]
     expected = []
     for connector in load(data_dir, "connector_settings")[0]:
@@ -187,8 +191,8 @@ def test_connector_dry_run(spark, data_dir):
     assert_rows(preview, expected, columns + ", messages bigint")
 
 
-def test_sink_column_types(spark, data_dir):
-    rows = rows_of(topics.sink_column_types(spark, data_dir))
+def test_sink_column_types(result_of, data_dir):
+    rows = rows_of(result_of(topics.sink_column_types))
     schemas = registry(data_dir)
     records = {key: schema["root"].type for key, schema in schemas.items() if pa.types.is_struct(schema["root"].type)}
     assert sorted((r["schema_id"], r["field_no"], r["field_name"], r["converted"]) for r in rows) == sorted(
@@ -196,7 +200,11 @@ def test_sink_column_types(spark, data_dir):
         for key, record in records.items()
         for number, field in enumerate(record, start=1)
     )
-    ledger = {r["field_name"]: (r["sink_type"], r["is_nullable"]) for r in rows if schemas[r["schema_id"]]["topic"] == "ledger"}
+    ledger = {
+        r["field_name"]: (r["sink_type"], r["is_nullable"])
+        for r in rows
+        if schemas[r["schema_id"]]["topic"] == "ledger"
+    }
     assert ledger == {
         "nothing": ("NULL", True),
         "share": ("FLOAT4", False),
@@ -213,12 +221,12 @@ def test_sink_column_types(spark, data_dir):
     }
 
 
-def test_schemaless_path_census(spark, data_dir):
+def test_schemaless_path_census(result_of, data_dir):
     messages = [m for m in distinct(judged_messages(data_dir)) if m["outcome"] == "schemaless"]
     names = ("topic", "path", "kind", "occurrences", "messages")
     expected = [dict(zip(names, row)) for row in census((m["topic"], m["value"]) for m in messages)]
     columns = "topic string, path string, kind string, occurrences bigint, messages bigint"
-    assert_rows(topics.schemaless_path_census(spark, data_dir), expected, columns)
+    assert_rows(result_of(topics.schemaless_path_census), expected, columns)
 
 
 def test_schemaless_adoption_loads_payloads_without_loss_or_quarantines_them(spark, data_dir, folder):

@@ -24,7 +24,9 @@ def java_encoding(spark, schema, datum):
     """A datum, given in Avro's JSON encoding, as the Avro library inside Spark writes it in binary."""
     avro = spark._jvm.org.apache.avro
     parsed = avro.Schema.Parser().parse(json.dumps(schema))
-    value = avro.generic.GenericDatumReader(parsed).read(None, avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(datum)))
+    value = avro.generic.GenericDatumReader(parsed).read(
+        None, avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(datum))
+    )
     output = spark._jvm.java.io.ByteArrayOutputStream()
     encoder = avro.io.EncoderFactory.get().blockingBinaryEncoder(output, None)
     avro.generic.GenericDatumWriter(parsed).write(value, encoder)
@@ -43,7 +45,11 @@ def test_every_type_decodes_from_kafka_records(spark, folder):
         "raw": ("bytes", "\x00\xff", b"\x00\xff"),
         "text": ("string", "é😀", "é😀"),
         "stage": (STAGE, "PAID", "PAID"),
-        "total": (logical("fixed", "decimal", name="Total", size=2, precision=4, scale=2), "\xff\x00", Decimal("-2.56")),
+        "total": (
+            logical("fixed", "decimal", name="Total", size=2, precision=4, scale=2),
+            "\xff\x00",
+            Decimal("-2.56"),
+        ),
         "day": (logical("int", "date"), -1, dt.date(1969, 12, 31)),
         "at": (logical("long", "timestamp-millis"), 1500, dt.datetime(1970, 1, 1, 0, 0, 1, 500_000, dt.timezone.utc)),
         "micros": (logical("long", "timestamp-micros"), 1500, 1500),
@@ -57,9 +63,13 @@ def test_every_type_decodes_from_kafka_records(spark, folder):
     payload = java_encoding(spark, schema, {name: datum for name, (_, datum, _) in fields.items()})
     values = [b"\x00\x00\x00\x00\x01" + payload, None, b"no header", b"\x00\xff\xff\xff\xff"]
     columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = spark.createDataFrame([(None, value, "t", 0, offset, None) for offset, value in enumerate(values)], columns)
+    records = spark.createDataFrame(
+        [(None, value, "t", 0, offset, None) for offset, value in enumerate(values)], columns
+    )
 
-    (row,) = rows_of(load_topic(from_kafka(records), registry(spark, ("t", schema)), "t", folder, PLAIN_JSON, decode_avro))
+    (row,) = rows_of(
+        load_topic(from_kafka(records), registry(spark, ("t", schema)), "t", folder, PLAIN_JSON, decode_avro)
+    )
     assert {name: row[name] for name in fields} == {name: value for name, (_, _, value) in fields.items()}
     assert tuples_of(spark.read.parquet(f"{folder}/passed"), "msg_offset", "payload") == [(1, None), (2, b"no header")]
     assert tuples_of(spark.read.parquet(f"{folder}/dead"), "schema_id", "reason") == [(2**32 - 1, "unknown_schema")]
@@ -81,7 +91,11 @@ def test_a_payload_must_be_exactly_one_datum(spark):
         (logical("long", "timestamp-millis"), [b"\x02", b"\xfe" + b"\xff" * 8 + b"\x01"]),
     ]
     schemas = registry(spark, *(("t", record(v=kind)) for kind, _ in cases)).versions_of("t")
-    sent = [(number, payload, i == 0) for number, (_, payloads) in enumerate(cases, start=1) for i, payload in enumerate(payloads)]
+    sent = [
+        (number, payload, i == 0)
+        for number, (_, payloads) in enumerate(cases, start=1)
+        for i, payload in enumerate(payloads)
+    ]
     messages = undecoded(spark, *(("t", number, payload) for number, payload, _ in sent), payload_type="BINARY")
     outcomes = dict(tuples_of(convert_payloads(messages, schemas, PLAIN_JSON, decode_avro), "msg_offset", "outcome"))
     assert outcomes == {offset: "converted" if whole else "malformed" for offset, (_, _, whole) in enumerate(sent)}

@@ -32,7 +32,9 @@ def test_current_state_ignores_arrival_order_and_repeats(spark, folder):
 def test_a_merge_is_repeatable_and_a_failed_one_leaves_the_table_whole(spark, folder):
     rows = [(entity, "old", "[cut", "relaxed", "value", dt.datetime(2024, 1, 1)) for entity in (1, 2, 3)]
     sink = spark.createDataFrame(rows, SINK)  # the damaged text is made up for the test
-    messages = topic(spark, (1, 0, 1, None), (2, 0, 2, ("b", [2])), (4, 0, 3, ("d", None)), (5, 0, 4, None), (None, 0, 5, None))
+    messages = topic(
+        spark, (1, 0, 1, None), (2, 0, 2, ("b", [2])), (4, 0, 3, ("d", None)), (5, 0, 4, None), (None, 0, 5, None)
+    )
 
     first = tuples_of(merge_into_copy(sink, messages, "entity_id", folder, PLAIN_JSON))
     assert [(*row[:5], row[-1]) for row in first] == [
@@ -40,7 +42,9 @@ def test_a_merge_is_repeatable_and_a_failed_one_leaves_the_table_whole(spark, fo
         (3, "old", "[cut", "relaxed", "value", "kept"),
         (4, "d", "null", "plain", None, "inserted"),
     ]
-    failing = messages.withColumn("msg_offset", F.when(F.col("msg_offset") == 3, F.raise_error("lost")).otherwise(F.col("msg_offset")))
+    failing = messages.withColumn(
+        "msg_offset", F.when(F.col("msg_offset") == 3, F.raise_error("lost")).otherwise(F.col("msg_offset"))
+    )
     with pytest.raises(PySparkException, match="lost"):
         merge_into_copy(sink, failing, "entity_id", folder, PLAIN_JSON)
     assert tuples_of(VersionedTable(spark, f"{folder}/table").read()) == first

@@ -23,7 +23,22 @@ def read(spark, texts, type_name, dialect=Dialect.PLAIN, members=Members.EXACT,
 
 
 def test_only_one_complete_strict_value_is_readable(spark):
-    damaged = [None, "", " ", "[1", "[1] x", "[1]]", "[1],[2]", "[1],2]", "[1,]", "[01]", "[+1]", "[NaN]", "['1']", "﻿[1]"]
+    damaged = [
+        None,
+        "",
+        " ",
+        "[1",
+        "[1] x",
+        "[1]]",
+        "[1],[2]",
+        "[1],2]",
+        "[1,]",
+        "[01]",
+        "[+1]",
+        "[NaN]",
+        "['1']",
+        "﻿[1]",
+    ]
     expected = {" [ 1 ,\n-0 ] ": [1, 0], "null": None, "[]": [], **dict.fromkeys(damaged, UNREADABLE)}
     assert read(spark, expected, "array<int>") == expected
 
@@ -102,7 +117,17 @@ def test_shell_tokens_are_rewritten_outside_strings_only(spark):
         '{"a": new BinData(0, "")}': '{"a": {"$binary": {"base64": "", "subType": "00"}}}',
         '{"a": ISODate("1969-12-31T23:59:59.999Z")}': '{"a": {"$date": {"$numberLong": "-1"}}}',
         f'{{"a": {long_string}}}': f'{{"a": {long_string}}}',
-        **dict.fromkeys([None, "", "[1]", '{"a": NumberLong(7', '{"a": "b', '{"a": 1} 2', '{"a": ISODate("2024-13-01T00:00:00.000Z")}']),
+        **dict.fromkeys(
+            [
+                None,
+                "",
+                "[1]",
+                '{"a": NumberLong(7',
+                '{"a": "b',
+                '{"a": 1} 2',
+                '{"a": ISODate("2024-13-01T00:00:00.000Z")}',
+            ]
+        ),
     }
     rows = spark.createDataFrame([(text,) for text in expected], "text STRING")
     assert dict(rows.select("text", shell_to_extended("text")).collect()) == expected

@@ -19,7 +19,9 @@ LEAVES = {
     pa.int32(): st.integers(-(2**31), 2**31 - 1),
     pa.int64(): st.integers(-(2**63), 2**63 - 1),
     pa.float32(): st.floats(-(2.0**50), 2.0**50, width=32, allow_subnormal=False),
-    pa.float64(): st.floats(-(2.0**50), 2.0**50, allow_subnormal=False) | st.sampled_from(["nan", "inf", "-inf"]).map(float),
+    pa.float64(): st.floats(
+        -(2.0**50), 2.0**50, allow_subnormal=False
+    ) | st.sampled_from(["nan", "inf", "-inf"]).map(float),
     pa.decimal128(30, 8): st.decimals(-(10**19), 10**19, places=8),
     pa.string(): st.text(max_size=8) | st.text('",:[]{}\\ ', max_size=4),
     pa.binary(): st.binary(max_size=70),
@@ -52,7 +54,9 @@ def values_of(arrow_type):
     return st.integers(0, 5).flatmap(lambda roll: st.none() if roll == 5 else values)
 
 
-COLUMNS = TYPES.flatmap(lambda t: st.lists(values_of(t), min_size=6, max_size=12).map(lambda values: pa.array(values, t)))
+COLUMNS = TYPES.flatmap(
+    lambda t: st.lists(values_of(t), min_size=6, max_size=12).map(lambda values: pa.array(values, t))
+)
 
 
 @settings(

@@ -32,7 +32,10 @@ def inner_texts(rows):
         ("42S", "42"),
         ("-9223372036854775808L", "-9223372036854775808"),
         ("3.14F", "3.14"),
-        ("array(3.14D, -0.0D, 1e7D, 2.5e-4D, double('NaN'), double('-inf'))", '[3.14,-0.0,1.0E7,2.5E-4,"NaN","-Infinity"]'),
+        (
+            "array(3.14D, -0.0D, 1e7D, 2.5e-4D, double('NaN'), double('-inf'))",
+            '[3.14,-0.0,1.0E7,2.5E-4,"NaN","-Infinity"]',
+        ),
         ("'foobar'", '"foobar"'),
         ("''", '""'),
         ("'[a]'", '"[a]"'),
@@ -119,13 +122,18 @@ def test_declared_times_of_day(spark):
     assert text(rows, Dialect.PLAIN) == '["00:00","03:14","03:14:15","03:14:00.120","23:59:59.999",null]'
     inner = StructType([StructField("at", IntegerType(), metadata=TIME_OF_DAY), StructField("n", IntegerType())])
     nested = spark.createDataFrame([((60000, 60000),)], StructType([StructField("v", inner)]))
-    assert inner_texts(nested)[:2] == ['{"at":"00:01","n":60000}', '{"at": {"$date": "1970-01-01T00:01:00Z"}, "n": 60000}']
+    assert inner_texts(nested)[:2] == [
+        '{"at":"00:01","n":60000}',
+        '{"at": {"$date": "1970-01-01T00:01:00Z"}, "n": 60000}',
+    ]
 
 
 def test_time_type(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.timeType.enabled", "true")
-    assert text(session.sql("SELECT array(TIME'03:14:15.120999', TIME'08:05:00') AS v"), Dialect.PLAIN) == '["03:14:15.120","08:05"]'
+    assert text(
+        session.sql("SELECT array(TIME'03:14:15.120999', TIME'08:05:00') AS v"), Dialect.PLAIN
+    ) == '["03:14:15.120","08:05"]'
 
 
 @pytest.mark.parametrize("width", [np.float32, np.float64])

@@ -55,7 +55,12 @@ def test_each_message_gets_the_first_outcome_that_applies(messages, schemas, sch
     routed = route(messages, schemas.versions_of("a", "b/c"), form, schemas_per_pass=schemas_per_pass)
     rows = sorted(routed.collect(), key=lambda row: row.msg_offset)
     assert [row.outcome for row in rows] == [message[3] for message in MESSAGES]
-    assert [row.record for row in rows[:4]] == ['{"id":7,"tags":"[1]"}', None, None, '{"id":8,"place":"null","topic":null}']
+    assert [row.record for row in rows[:4]] == [
+        '{"id":7,"tags":"[1]"}',
+        None,
+        None,
+        '{"id":8,"place":"null","topic":null}',
+    ]
     assert "Python" not in physical_plan(routed) and "Exchange" not in physical_plan(routed)
 
 
@@ -83,7 +88,11 @@ def test_a_strict_load_writes_nothing_from_the_first_failure_on(spark, messages,
 
 def test_a_topic_table_has_the_columns_of_all_versions(spark, messages, schemas, folder):
     table = load_topic(messages, schemas, "a", folder, PLAIN_JSON)
-    assert table.dtypes[4:] == [("version_no", "int"), ("id", "bigint"), *((name, "string") for name in ("tags", "place", "topic_"))]
+    assert table.dtypes[4:] == [
+        ("version_no", "int"),
+        ("id", "bigint"),
+        *((name, "string") for name in ("tags", "place", "topic_")),
+    ]
     assert tuples_of(table, "version_no", "id", "tags", "place") == [(1, 7, "[1]", None), (2, 8, None, "null")]
     assert tuples_of(spark.read.parquet(f"{folder}/passed"), "payload") == [(" free text ",), (None,)]
     assert spark.read.parquet(f"{folder}/dead").count() == 6
@@ -96,24 +105,43 @@ def test_a_schema_of_another_topic_gets_columns_of_its_own(messages, schemas):
 
 
 def test_valid_connectors_run_and_the_others_are_reported(spark, messages, schemas, folder):
-    rows = [("007", "a", None, "odd", "w", "id", "tags"), ("x=1/y", "a", "mjson", *[None] * 4), ("bad", "a", "xml", *[None] * 4)]
+    rows = [
+        ("007", "a", None, "odd", "w", "id", "tags"),
+        ("x=1/y", "a", "mjson", *[None] * 4),
+        ("bad", "a", "xml", *[None] * 4),
+    ]
     with pytest.warns(UnknownModeWarning, match="007"), pytest.warns(InvalidConnectorWarning, match="bad"):
         connectors = read_connectors(metadata_frame(spark, rows, SCHEMAS["connector_settings"]))
     delivered = run_connectors(connectors, messages, schemas, folder)
     assert tuples_of(delivered.groupBy("connector", "destination").count()) == [
-        (name, destination, count) for name in ("007", "x=1/y") for destination, count in [("converted", 3), ("dead", 5), ("passed", 2)]
+        (name, destination, count) for name in ("007", "x=1/y") for destination, count in [
+            ("converted", 3),
+            ("dead", 5),
+            ("passed", 2),
+        ]
+    ]
+    assert tuples_of(converted_texts(delivered).where("msg_offset = 0"), "connector", "json_text") == [
+        ("007", '{"w": 7}'),
+        ("x=1/y", "[1]"),
+    ]
+    assert tuples_of(delivered.where("msg_offset = 0 AND connector = '007'"), "payload") == [
+        ('{"id":"{\\"w\\": 7}","tags":[1]}',)
     ]
-    assert tuples_of(converted_texts(delivered).where("msg_offset = 0"), "connector", "json_text") == [("007", '{"w": 7}'), ("x=1/y", "[1]")]
-    assert tuples_of(delivered.where("msg_offset = 0 AND connector = '007'"), "payload") == [('{"id":"{\\"w\\": 7}","tags":[1]}',)]
     assert tuples_of(spark.read.parquet(f"{folder}/invalid_connectors"), "connector") == [("bad",)]
 
 
 def test_inline_schemas(spark):
     def struct(**fields):
-        return {"type": "struct", "optional": False, "fields": [{**kind, "field": name} for name, kind in fields.items()]}
+        return {
+            "type": "struct",
+            "optional": False,
+            "fields": [{**kind, "field": name} for name, kind in fields.items()],
+        }
 
     text = {"type": "string", "optional": True}
-    flat, nested, odd = struct(at=text), struct(at=struct(city=text)), struct(**{"a": text, "A": text, "": text, "msg_offset": text})
+    flat, nested, odd = struct(at=text), struct(at=struct(city=text)), struct(
+        **{"a": text, "A": text, "": text, "msg_offset": text}
+    )
     envelopes = [
         json.dumps({"schema": flat, "payload": {"at": "here"}}),
         json.dumps({"payload": {}, "schema": flat}, indent=2),
@@ -133,18 +161,30 @@ def test_inline_schemas(spark):
     with split_into_tables(open_envelopes(messages), "schema_id", carried) as outputs:
         passed, dead = outputs.pop("passed"), outputs.pop("dead")
         assert len(outputs) == 3
-        assert tuples_of(field_rows(messages, list(outputs.values())), "msg_offset", "field_no", "field_name", "field_text") == [
+        assert tuples_of(
+            field_rows(messages, list(outputs.values())), "msg_offset", "field_no", "field_name", "field_text"
+        ) == [
             (0, 1, "at", "here"),
             (1, 1, "at", None),
             (2, 1, "at", '{"at": {"city": "X"}}'),
             *((3, number, name, str(number)) for number, name in enumerate(["a", "A", "", "msg_offset"], start=1)),
         ]
         assert tuples_of(passed, "msg_offset", "envelope") == [(offset, envelopes[offset]) for offset in (4, 5, 6)]
-        assert dict(tuples_of(dead, "msg_offset", "reason")) == {7: "malformed", 8: "malformed", 9: "unknown_schema", 10: "not_struct"}
+        assert dict(tuples_of(dead, "msg_offset", "reason")) == {
+            7: "malformed",
+            8: "malformed",
+            9: "unknown_schema",
+            10: "not_struct",
+        }
 
 
 def test_column_types_follow_the_field_lists(spark):
-    fields = record(id="int", day=["null", {"type": "int", "logicalType": "date"}], tags=array("int"), odd={"type": "long", "logicalType": "x"})
+    fields = record(
+        id="int",
+        day=["null", {"type": "int", "logicalType": "date"}],
+        tags=array("int"),
+        odd={"type": "long", "logicalType": "x"},
+    )
     types = column_types(registry(spark, ("a", fields), ("a", "long")).table, Settings(include="id", exclude="tags"))
     assert tuples_of(types, "field_no", "converted", "sink_type", "is_nullable") == [
         (1, True, "TEXT", False),

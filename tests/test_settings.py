@@ -59,7 +59,9 @@ def test_settings_files(tmp_path, text):
     assert Chain.from_file(tmp_path / "settings").steps == STEPS
 
 
-@pytest.mark.parametrize("change", [{"transforms": ""}, {"transforms": "keys,other"}, {"transforms.keys.type": "header"}])
+@pytest.mark.parametrize(
+    "change", [{"transforms": ""}, {"transforms": "keys,other"}, {"transforms.keys.type": "header"}]
+)
 def test_incomplete_chains_are_refused(change):
     with pytest.raises(SettingsError):
         Chain.from_properties({**PROPERTIES, **change})

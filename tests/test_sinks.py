@@ -16,7 +16,25 @@ from sinkready.sinks.tables import AppendTable, KeyedTable
 from tests.helpers import tuples_of
 from tests.topic import topic
 
-AWKWARD = [None, "", "null", " ", " a ", '"', '""', "a,b", "\\", '\\"', "\n", "\r", "a\r\nb", "\0", "#x", "﻿x", "é😀" * 40_000]
+AWKWARD = [
+    None,
+    "",
+    "null",
+    " ",
+    " a ",
+    '"',
+    '""',
+    "a,b",
+    "\\",
+    '\\"',
+    "\n",
+    "\r",
+    "a\r\nb",
+    "\0",
+    "#x",
+    "﻿x",
+    "é😀" * 40_000,
+]
 
 
 def files_in(folder):
@@ -54,7 +72,9 @@ def test_a_csv_export_spares_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("line", ['{"id": 1, "tags": [', '{"id": "x"}', '{"id": 1} and more', "[]", "7", "null", "{},{}"])
+@pytest.mark.parametrize(
+    "line", ['{"id": 1, "tags": [', '{"id": "x"}', '{"id": 1} and more', "[]", "7", "null", "{},{}"]
+)
 def test_an_unreadable_json_line_fails_the_job(spark, tmp_path, folder, line):
     (tmp_path / "in.json").write_text('{"id": 0}\n' + line)  # the damaged line is made up for the test
     with pytest.raises(Exception, match="MALFORMED_RECORD|unreadable line"):
@@ -98,7 +118,12 @@ def test_a_keyed_table_is_rewritten_only_now_and_then(spark, folder):
     table.apply(spark.range(5_000).withColumn("version", F.lit(0)))
     for version in (1, 2, 3):
         table.apply(spark.sql(f"SELECT {version}L AS id, {version} AS version, {version == 2} AS tombstone"))
-    assert [name.partition("-")[2] for name in storage.children(spark, folder)] == ["snapshot", "delta", "delta", "snapshot"]
+    assert [name.partition("-")[2] for name in storage.children(spark, folder)] == [
+        "snapshot",
+        "delta",
+        "delta",
+        "snapshot",
+    ]
     assert len(table.obsolete_folders()) == 3
     table.apply(spark.sql("SELECT 2L AS id, 1 AS version"))
     assert tuples_of(table.read().where("id < 4")) == [(0, 0), (1, 1), (3, 3)]

@@ -40,7 +40,9 @@ def crash_after(write, stream, folder):
 
 def test_a_restart_with_new_settings_leaves_earlier_rows_as_written(spark, arrive, folder):
     for offset, settings in enumerate([PLAIN_JSON, Settings(mode="EXTENDED")]):
-        append_to_files(flatten_value(arrive(topic(spark, (1, 0, offset, ("a", [7])))), settings), folder).awaitTermination()
+        append_to_files(
+            flatten_value(arrive(topic(spark, (1, 0, offset, ("a", [7])))), settings), folder
+        ).awaitTermination()
     assert tuples_of(spark.read.parquet(f"{folder}/table"), "tags") == [("[7]",), ('{"tags": [{"$numberInt": "7"}]}',)]
 
 
@@ -88,15 +90,24 @@ def test_a_new_version_adds_columns_and_a_replay_doubles_no_output(spark, arrive
 
     first = arrive(undecoded(spark, ("a", 1, '{"id": 1}'), ("a", None, "text"), ("a", 9, "{}")))
     crash_after(lambda batch, number: tables.append(batch, number, old.used_by(batch)), first, folder)
-    tables.start(arrive(undecoded(spark, ("a", 2, '{"id": 5000000000}'), ("a", 1, '{"id": 3}'))), new.used_by).awaitTermination()
-
-    assert tuples_of(tables.table("a"), "id", "version_no", "tags") == [(1, 1, None), (3, 1, None), (5_000_000_000, 2, "null")]
+    tables.start(
+        arrive(undecoded(spark, ("a", 2, '{"id": 5000000000}'), ("a", 1, '{"id": 3}'))), new.used_by
+    ).awaitTermination()
+
+    assert tuples_of(tables.table("a"), "id", "version_no", "tags") == [
+        (1, 1, None),
+        (3, 1, None),
+        (5_000_000_000, 2, "null"),
+    ]
     assert tuples_of(tables.volumes()) == [("a", "dead", 1, 0, 0), ("a", "passed", 1, 0, 0), ("a", "table", 3, 1, 4)]
 
 
 def test_hourly_figures_take_in_late_rows_after_a_restart(spark, arrive, folder):
     monitor = VolumeMonitor(spark, folder, PLAIN_JSON)
-    for messages in ([(1, 0, 10, ("a", [1])), (1, 0, 9_000_000, None)], [(1, 0, 3_599, ("a", [1, 2])), (1, 0, -1, None)]):
+    for messages in (
+        [(1, 0, 10, ("a", [1])), (1, 0, 9_000_000, None)],
+        [(1, 0, 3_599, ("a", [1, 2])), (1, 0, -1, None)],
+    ):
         at = F.timestamp_seconds(F.nullif("msg_offset", F.lit(-1)))
         monitor.start(arrive(topic(spark, *messages).withColumn("msg_ts", at))).awaitTermination()
     figures = monitor.read().withColumn("hour_start", F.unix_seconds("hour_start"))
@@ -105,7 +116,9 @@ def test_hourly_figures_take_in_late_rows_after_a_restart(spark, arrive, folder)
 
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, folder, files):
-    topic(spark, *((1, 0, offset, None) for offset in range(70))).repartition(files).write.parquet(str(tmp_path / "stored"))
+    topic(
+        spark, *((1, 0, offset, None) for offset in range(70))
+    ).repartition(files).write.parquet(str(tmp_path / "stored"))
     sizes = []
     stream = replay(spark, str(tmp_path / "stored"), COLUMNS, batches=3)
     for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), folder).awaitTermination()

@@ -86,7 +86,10 @@ def test_converted_fields_are_required_and_others_keep_their_schema(spark):
 def test_a_tombstone_differs_from_a_struct_of_nulls(spark):
     messages = spark.createDataFrame([(None,), ((None, None),)], "msg_value STRUCT<id: INT, tags: ARRAY<INT>>")
     assert stringify_value(messages, "msg_value").collect() == [(None,), ((None, '{"tags": null}'),)]
-    assert flatten_value(messages, mark_tombstones=True).collect() == [(True, None, None), (False, None, '{"tags": null}')]
+    assert flatten_value(messages, mark_tombstones=True).collect() == [
+        (True, None, None),
+        (False, None, '{"tags": null}'),
+    ]
 
 
 def test_a_payload_that_is_no_struct_fails_unless_it_is_null(spark):
@@ -115,7 +118,9 @@ def test_a_flat_sink_refuses_an_excluded_nested_column(spark):
 
 
 def test_filters_and_pruning_reach_the_scan_without_shuffle_or_python(spark, folder):
-    spark.createDataFrame([(1, ("a", ["x"], [2.0]))], "n INT, value STRUCT<id: STRING, a: ARRAY<STRING>, b: ARRAY<DOUBLE>>").write.parquet(folder)
+    spark.createDataFrame(
+        [(1, ("a", ["x"], [2.0]))], "n INT, value STRUCT<id: STRING, a: ARRAY<STRING>, b: ARRAY<DOUBLE>>"
+    ).write.parquet(folder)
     converted = stringify_value(spark.read.parquet(folder), mode="EXTENDED")
     plan = physical_plan(converted.where("n = 1").select("value.a"))
     assert "EqualTo(n,1)" in plan
