@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-from sinkready.functions.sql import Sql, enclose, function, literal
+from sinkready.functions.sql import Sql, enclose, function, literal, unless_null
 from sinkready.functions.temporal import TEMPORALS, TIMES, to_millis, utc_options
 from sinkready.settings import Dialect
 
@@ -102,7 +102,12 @@ def json_scalar(value: Sql, options: Sql | None = None) -> Sql:
     text = f"to_json(array({value}), {options})" if options else f"to_json(array({value}))"
     # The writer takes only containers. Counting from the end drops the closing bracket without
     # asking for the length, which would write the text twice, and is faster than trimming.
-    return f"IF({value} IS NULL, NULL, substr(substr({text}, {-(2**31 - 1)}, {2**31 - 2}), 2))"
+    return unless_null(value, f"substr(substr({text}, {-(2**31 - 1)}, {2**31 - 2}), 2)")
+
+
+def significant_digits(number: Sql) -> Sql:
+    """The digits of a decimal, or of its text, without sign, exponent and the zeros at both ends."""
+    return f"btrim(translate(substring_index(upper(CAST({number} AS STRING)), 'E', 1), '+-.', ''), '0')"
 
 
 def _either(condition: Sql, yes: Sql, no: Sql) -> Sql:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from enum import Enum, auto
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from sinkready.functions import sql
 from sinkready.functions.json_values import as_array, as_object, kind_is, whole_value
+from sinkready.functions.leaf_encodings import Encoding, from_spelling, payload_encoding, text_encoding
 from sinkready.functions.shell import extended_sql
 from sinkready.functions.sql import Sql
-from sinkready.functions.temporal import TEMPORALS, TIMES, declared_type, from_millis
+from sinkready.functions.temporal import declared_type
 from sinkready.settings import Dialect, is_nested
 
 
@@ -38,45 +39,45 @@ def from_text(column: str, field: T.StructField, dialect: Dialect) -> Column:
     The result is ``struct<value>``, or NULL if the text is NULL, cut short or not of the field's
     type. A readable null thus stays apart from an unreadable text. Any wrapper name is accepted.
     """
-    return F.expr(parse_sql(sql.identifier(column), field, dialect))
+    return F.expr(parse_text(sql.identifier(column), field, dialect))
 
 
-def parse_sql(text: Sql, field: T.StructField, dialect: Dialect, members: Members = Members.EXACT) -> Sql:
+def parse_text(text: Sql, field: T.StructField, dialect: Dialect) -> Sql:
     """The expression behind :func:`from_text`."""
     if dialect is Dialect.SHELL:
-        return sql.bind(extended_sql(text), lambda extended: parse_sql(extended, field, Dialect.EXTENDED, members))
-    reader = _Reader(dialect, members)
-    data_type = declared_type(field)
-    document_type = T.MapType(T.StringType(), data_type, field.nullable) if dialect.wrapped else data_type
+        return sql.bind(extended_sql(text), lambda extended: parse_text(extended, field, Dialect.EXTENDED))
+    return _Reader(partial(text_encoding, dialect=dialect), Members.EXACT).read(text, field, dialect.wrapped)
 
-    def readable(document: Sql) -> Sql:
-        if dialect.wrapped:
-            return f"size({as_object(document)}) = 1 AND {reader.fits(document, document_type, False)}"
-        return f"{document} IS NOT NULL AND {reader.fits(document, document_type, field.nullable)}"
 
-    # The brackets let from_json take a bare scalar too.
-    wire_type = sql.type_name(T.ArrayType(reader.wire_type(document_type)))
-    wire = f"from_json({sql.enclose('[', text, ']')}, {sql.literal(wire_type)})[0]"
-    if dialect.wrapped:
-        wire = f"map_values({wire})[0]"
-    value = wire if reader.is_direct(data_type) else sql.bind(wire, lambda parsed: reader.decode(parsed, data_type))
-    return f"IF({sql.bind(whole_value(text), readable)}, named_struct('value', {value}), NULL)"
-
-
-class _Encoding(NamedTuple):
-    """How a leaf that JSON has no kind for is written, and how to get its value or else NULL."""
-
-    wire_type: T.DataType | None  # None: any JSON value, handed to decode as its text
-    decode: Callable[[Sql], Sql]
+def parse_payload(text: Sql, field: T.StructField, members: Members = Members.ANY) -> Sql:
+    """The same for the JSON that a producer wrote for a schema."""
+    return _Reader(payload_encoding, members).read(text, field, wrapped=False)
 
 
 class _Reader:
     """The three walks over a type that reading needs: check, parse and decode."""
 
-    def __init__(self, dialect: Dialect, members: Members):
-        self.dialect = dialect
+    def __init__(self, encoding_of: Callable[[T.DataType], Encoding | None], members: Members):
+        self.encoding_of = encoding_of
         self.members = members
 
+    def read(self, text: Sql, field: T.StructField, wrapped: bool) -> Sql:
+        data_type = declared_type(field)
+        document_type = T.MapType(T.StringType(), data_type, field.nullable) if wrapped else data_type
+
+        def readable(document: Sql) -> Sql:
+            if wrapped:
+                return f"size({as_object(document)}) = 1 AND {self.fits(document, document_type, False)}"
+            return f"{document} IS NOT NULL AND {self.fits(document, document_type, field.nullable)}"
+
+        # The brackets let from_json take a bare scalar too.
+        wire_type = sql.type_name(T.ArrayType(self.wire_type(document_type)))
+        wire = f"from_json({sql.enclose('[', text, ']')}, {sql.literal(wire_type)})[0]"
+        if wrapped:
+            wire = f"map_values({wire})[0]"
+        value = wire if self.is_direct(data_type) else sql.bind(wire, lambda parsed: self.decode(parsed, data_type))
+        return f"IF({sql.bind(whole_value(text), readable)}, named_struct('value', {value}), NULL)"
+
     def fits(self, variant: Sql, data_type: T.DataType, nullable: bool) -> Sql:
         """True if the variant is of the type, else false or NULL. A NULL variant is an absent member."""
         present = self._fits_present(variant, data_type)
@@ -91,7 +92,7 @@ class _Reader:
                 return T.ArrayType(self.wire_type(data_type.elementType))
             case T.MapType():
                 return T.MapType(T.StringType(), self.wire_type(data_type.valueType))
-        encoding = _encoding(data_type, self.dialect)
+        encoding = self.encoding_of(data_type)
         return data_type if encoding is None else encoding.wire_type or T.StringType()
 
     def is_direct(self, data_type: T.DataType) -> bool:
@@ -103,7 +104,7 @@ class _Reader:
                 return self.is_direct(data_type.elementType)
             case T.MapType():
                 return isinstance(data_type.keyType, T.StringType) and self.is_direct(data_type.valueType)
-        return _encoding(data_type, self.dialect) is None
+        return self.encoding_of(data_type) is None
 
     def decode(self, wire: Sql, data_type: T.DataType) -> Sql:
         """The value of something read under its wire type."""
@@ -117,14 +118,15 @@ class _Reader:
             case T.ArrayType():
                 return f"transform({wire}, {sql.function(lambda item: self.decode(item, data_type.elementType))})"
             case T.MapType():
-                key = sql.function(lambda name, _: _from_spelling(name, data_type.keyType), arity=2)
+                key = sql.function(lambda name, _: from_spelling(name, data_type.keyType), arity=2)
                 value = sql.function(lambda _, item: self.decode(item, data_type.valueType), arity=2)
                 return f"transform_keys(transform_values({wire}, {value}), {key})"
-        return _encoding(data_type, self.dialect).decode(wire)
+        return self.encoding_of(data_type).decode(wire)
 
     def _fits_present(self, variant: Sql, data_type: T.DataType) -> Sql:
         if not is_nested(data_type):
-            return _leaf_fits(variant, data_type, self.dialect)
+            encoding = self.encoding_of(data_type)
+            return _encoded_leaf_fits(variant, encoding) if encoding else _plain_leaf_fits(variant, data_type)
         if isinstance(data_type, T.ArrayType):
             element = sql.function(lambda item: self.fits(item, data_type.elementType, data_type.containsNull))
             return f"forall({as_array(variant)}, {element})"
@@ -144,23 +146,16 @@ class _Reader:
         values_fit = f"forall(map_values({members}), {value})"
         if isinstance(mapping.keyType, T.StringType):
             return values_fit
-        keys = f"transform(map_keys({members}), {sql.function(lambda name: _from_spelling(name, mapping.keyType))})"
+        keys = f"transform(map_keys({members}), {sql.function(lambda name: from_spelling(name, mapping.keyType))})"
         return f"{values_fit} AND size(array_except({keys}, array(NULL))) = size({members})"
 
 
-def _leaf_fits(variant: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
-    encoding = _encoding(data_type, dialect)
-    if encoding is not None:
-        wire = f"try_cast({variant} AS {sql.type_name(encoding.wire_type or T.StringType())})"
-        decodes = f"{encoding.decode(wire)} IS NOT NULL"
-        if encoding.wire_type is None:
-            return f"((NOT {kind_is(variant, 'STRING')} OR {wire} IN ('NaN', 'Infinity', '-Infinity')) AND {decodes})"
-        return f"({_Reader(Dialect.PLAIN, Members.EXACT).fits(variant, encoding.wire_type, False)} AND {decodes})"
+def _plain_leaf_fits(variant: Sql, data_type: T.DataType) -> Sql:
     match data_type:
         case T.IntegralType():
             return f"({kind_is(variant, 'BIGINT')} AND try_cast({variant} AS {data_type.simpleString()}) IS NOT NULL)"
         case T.DecimalType():
-            exact = _from_spelling(f"CAST({variant} AS STRING)", data_type)
+            exact = from_spelling(f"CAST({variant} AS STRING)", data_type)
             return f"(NOT {kind_is(variant, 'STRING')} AND {exact} IS NOT NULL)"
         case T.BooleanType():
             return kind_is(variant, "BOOLEAN")
@@ -171,67 +166,10 @@ def _leaf_fits(variant: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
     return kind_is(variant, "STRING")
 
 
-def _encoding(data_type: T.DataType, dialect: Dialect) -> _Encoding | None:
-    """None for the leaves that ``from_json`` reads exactly as the dialect writes them."""
-    if isinstance(data_type, (T.BinaryType, *TEMPORALS)) and not dialect.wrapped:
-        return _Encoding(T.StringType(), lambda text: _from_spelling(text, data_type))
-    if isinstance(data_type, TEMPORALS):
-        return _date_encoding(data_type, dialect)
-
-    def number(text: Sql) -> Sql:
-        return _from_spelling(text, data_type)
-
-    match data_type:
-        case T.BinaryType():
-            wire_type = _object({"$binary": _object({"base64": T.StringType(), "subType": T.StringType()})})
-            return _Encoding(wire_type, lambda wire: _from_spelling(f"({wire}).`$binary`.base64", data_type))
-        case T.IntegralType() if dialect is Dialect.EXTENDED:
-            return _tagged("$numberLong" if isinstance(data_type, T.LongType) else "$numberInt", number)
-        case T.DecimalType():
-            return _tagged("$numberDecimal", number) if dialect.wrapped else None
-        case T.FractionalType() if dialect is Dialect.EXTENDED:
-            return _tagged("$numberDouble", number)
-        case T.FractionalType():
-            return _Encoding(None, lambda text: number(f"coalesce(get_json_object({text}, '$.$numberDouble'), {text})"))
-    return None
-
-
-def _date_encoding(data_type: T.DataType, dialect: Dialect) -> _Encoding:
-    def at(millis: Sql) -> Sql:
-        return sql.bind(millis, lambda bound: from_millis(bound, data_type))
-
-    if dialect is Dialect.EXTENDED:
-        wire_type = _object({"$date": _object({"$numberLong": T.StringType()})})
-        return _Encoding(wire_type, lambda wire: at(f"try_cast(({wire}).`$date`.`$numberLong` AS BIGINT)"))
-
-    def counted_or_iso(text: Sql) -> Sql:
-        counted = f"try_cast(get_json_object({text}, '$.$date.$numberLong') AS BIGINT)"
-        iso = f"unix_millis(try_cast(get_json_object({text}, '$.$date') AS TIMESTAMP_LTZ))"
-        return at(f"coalesce({counted}, {iso})")
-
-    return _Encoding(None, counted_or_iso)
-
-
-def _tagged(tag: str, decode: Callable[[Sql], Sql]) -> _Encoding:
-    return _Encoding(_object({tag: T.StringType()}), lambda wire: decode(f"({wire}).{sql.identifier(tag)}"))
-
-
-def _object(members: dict[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(name, data_type, False) for name, data_type in members.items()])
-
-
-def _from_spelling(text: Sql, data_type: T.DataType) -> Sql:
-    """A leaf from its plain spelling without quotes, as map keys and tags hold it; NULL if it is none."""
-    if isinstance(data_type, TEMPORALS) and not isinstance(data_type, T.DateType):
-        if isinstance(data_type, TIMES):
-            text = f"concat('1970-01-01T', {text}, IF(length({text}) = 5, ':00Z', 'Z'))"
-        millis = f"unix_millis(try_cast({text} AS TIMESTAMP_LTZ))"
-        return sql.bind(millis, lambda bound: from_millis(bound, data_type))
-    value = f"try_cast({text} AS {data_type.simpleString()})"
-    match data_type:
-        case T.BinaryType():
-            return f"try_to_binary({text}, 'base64')"
-        case T.DecimalType(precision=precision, scale=scale):
-            unrounded = f"try_cast({text} AS DECIMAL(38, {38 - precision + scale}))"
-            return f"IF({value} = {unrounded}, {value}, NULL)"
-    return value
+def _encoded_leaf_fits(variant: Sql, encoding: Encoding) -> Sql:
+    wire = f"try_cast({variant} AS {sql.type_name(encoding.wire_type or T.StringType())})"
+    if encoding.wire_type is None:
+        has_shape = f"(NOT {kind_is(variant, 'STRING')} OR {wire} IN ('NaN', 'Infinity', '-Infinity'))"
+    else:
+        has_shape = _Reader(lambda _: None, Members.EXACT).fits(variant, encoding.wire_type, False)
+    return f"({has_shape} AND {encoding.decode(wire)} IS NOT NULL)"

@@ -63,7 +63,7 @@ def _text(value: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
         if dialect.wrapped:
             text = f"replace(replace({text}, ',', ', '), ':', ': ')"
     elif isinstance(data_type, T.StructType):
-        text = _struct_text(value, data_type, dialect)
+        return f"IF({value} IS NULL, 'null', {_struct_text(value, data_type, dialect)})"
     elif isinstance(data_type, T.ArrayType):
         text = _array_text(value, data_type, dialect)
     else:
@@ -77,7 +77,7 @@ def _struct_text(value: Sql, struct: T.StructType, dialect: Dialect) -> Sql:
         opening = _spaced(",", dialect) if parts else "{"
         parts.append(sql.literal(opening + _member_name(field.name, dialect)))
         parts.append(_text(member, declared_type(field), dialect))
-    return sql.unless_null(value, sql.concat(*parts, "'}'"))
+    return sql.concat(*parts, "'}'")
 
 
 def _array_text(value: Sql, array: T.ArrayType, dialect: Dialect) -> Sql:

@@ -24,7 +24,7 @@ from sinkready.sources.payloads import decode_json
 from sinkready.sources.registry import MessageSchema
 
 MAX_TYPED_DEPTH = 4
-MAX_PATHS_PER_TOPIC = 2_000
+MAX_PATHS_PER_TOPIC = 1_000  # up to here, Spark ranks within each task before it shuffles
 _MAX_PATHS = 500_000
 
 _LEAF_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sinkready.functions import sql
+from sinkready.functions.leaves import significant_digits
 from sinkready.functions.maps import canonical_text
-from sinkready.functions.parse import parse_sql
+from sinkready.functions.parse import parse_text
 from sinkready.functions.render import text_sql
 from sinkready.messages import position
 from sinkready.operators.flatten import flatten_key
@@ -42,7 +43,7 @@ def round_trip_losses(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     def is_altered(field: T.StructField) -> sql.Sql:
         value = sql.identifier(field.name)
-        read_back = sql.bind(text_sql(value, field, dialect), lambda text: parse_sql(text, field, dialect))
+        read_back = sql.bind(text_sql(value, field, dialect), lambda text: parse_text(text, field, dialect))
         return sql.bind(
             read_back, lambda back: f"{back} IS NULL OR NOT {_same(f'{back}.value', value, field.dataType)}"
         )
@@ -140,8 +141,7 @@ def _hits(value: sql.Sql, data_type: T.DataType) -> dict[str, sql.Sql]:
         case T.TimestampType() | T.TimestampNTZType():
             risk, condition = "sub_millisecond", f"unix_micros(CAST({value} AS TIMESTAMP_LTZ)) % 1000 != 0"
         case T.DecimalType() if data_type.precision > MAX_DECIMAL_DIGITS:
-            digits = f"btrim(translate(substring_index(CAST({value} AS STRING), 'E', 1), '-.', ''), '0')"
-            risk, condition = "wide_decimal", f"length({digits}) > {MAX_DECIMAL_DIGITS}"
+            risk, condition = "wide_decimal", f"length({significant_digits(value)}) > {MAX_DECIMAL_DIGITS}"
         case _:
             return {}
     return {risk: f"IF({condition}, 1, 0)"}

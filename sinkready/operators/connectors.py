@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,10 @@ from sinkready.settings import Settings, SettingsError, is_nested
 from sinkready.sinks.files import write_table
 from sinkready.sources.registry import MessageSchema, Registry, all_schemas
 
+_PREVIEW = """
+    connector STRING, topic STRING, schema_id BIGINT, dialect STRING, converted_fields STRING, nested_left STRING
+"""
+
 
 class InvalidConnectorWarning(UserWarning):
     """A connector's settings cannot be used, so it does not run."""
@@ -58,47 +62,12 @@ def run_connectors(connectors: Sequence[Connector], messages: DataFrame, registr
     decoded once, however many connectors consume its topic.
     """
     spark = messages.sparkSession
-    by_topic: dict[str, list[Connector]] = {}
+    consumers: dict[str, list[Connector]] = {}
     for connector in connectors:
         if connector.settings:
-            by_topic.setdefault(connector.topic, []).append(connector)
-    consumed = messages.where(F.col("topic").isin(*by_topic))
-    used = registry.used_by(consumed)
-
-    def records(value: sql.Sql, schema: MessageSchema) -> sql.Sql:
-        """The record of each connector of the message's topic, in the order of their names."""
-
-        def record(connector: Connector) -> sql.Sql:
-            converted = sql.literal(json.dumps(connector.converted_fields(schema)))
-            return sql.named_struct([("json", flat_json(value, schema, connector.settings)), ("converted", converted)])
-
-        return sql.case(
-            (f"topic = {sql.literal(topic)}", f"array({', '.join(map(record, by_topic[topic]))})")
-            for topic, schemas in used.items()
-            if schema in schemas
-        )
-
-    names = sql.case(
-        (
-            (f"topic = {sql.literal(topic)}", f"array({', '.join(sql.literal(c.name) for c in consumers)})")
-            for topic, consumers in by_topic.items()
-        ),
-        otherwise="CAST(NULL AS ARRAY<STRING>)",
-    )
-    form = RecordForm("ARRAY<STRUCT<json: STRING, converted: STRING>>", records)
-    own = F.col("record")[F.col("_index")]
-    delivered = (
-        route(distinct_messages(consumed), all_schemas(used), form)
-        .select("*", F.posexplode(F.expr(names)).alias("_index", "connector"))
-        .withColumns(
-            {
-                "payload": F.coalesce(own["json"], "payload"),
-                "converted_fields": own["converted"],
-                "destination": destination(),
-            }
-        )
-        .drop("record", "_index")
-    )
+            consumers.setdefault(connector.topic, []).append(connector)
+    consumed = messages.where(F.col("topic").isin(*consumers))
+    delivered = _deliver(distinct_messages(consumed), consumers, registry.used_by(consumed))
     invalid = [(c.name, c.topic, c.problem) for c in connectors if not c.settings]
     report = metadata_frame(spark, invalid, "connector STRING, topic STRING, problem STRING")
     writes = [
@@ -116,10 +85,8 @@ def converted_texts(delivered: DataFrame) -> DataFrame:
         F.from_json("payload", "MAP<STRING, STRING>").alias("fields"),
         F.from_json("converted_fields", "ARRAY<STRING>").alias("names"),
     )
-    texts = F.transform(
-        "names", lambda name: F.struct(name.alias("field_name"), F.col("fields")[name].alias("json_text"))
-    )
-    return records.select(*identity, F.inline(texts))
+    texts = "transform(names, name -> (name AS field_name, fields[name] AS json_text))"
+    return records.selectExpr(*identity, f"inline({texts})")
 
 
 def dry_run(connectors: Sequence[Connector], messages: DataFrame, registry: Registry) -> DataFrame:
@@ -134,13 +101,34 @@ def dry_run(connectors: Sequence[Connector], messages: DataFrame, registry: Regi
             if schema and connector.settings:
                 fields = (",".join(connector.converted_fields(schema)), ",".join(connector.nested_left(schema)))
             rows.append((connector.name, connector.topic, schema and schema.schema_id, dialect, *fields))
-    columns = "connector STRING, topic STRING, schema_id BIGINT, dialect STRING, converted_fields STRING, nested_left STRING"
-    preview = metadata_frame(messages.sparkSession, rows, columns)
+    preview = metadata_frame(messages.sparkSession, rows, _PREVIEW)
     counts = count_messages(messages.where(F.col("topic").isin(topics) & F.isnotnull("payload")), "topic", "schema_id")
-    return preview.join(counts, ["topic", "schema_id"], "left").select(
-        "connector", "schema_id", "dialect", "converted_fields", "nested_left", F.zeroifnull("messages").alias(
-            "messages"
-        )
+    counted = preview.join(counts, ["topic", "schema_id"], "left").fillna(0, ["messages"])
+    return counted.select("connector", "schema_id", "dialect", "converted_fields", "nested_left", "messages")
+
+
+def _deliver(
+    messages: DataFrame, consumers: Mapping[str, Sequence[Connector]], used: Mapping[str, Sequence[MessageSchema]]
+) -> DataFrame:
+    """A row per message and connector of its topic. Records and names are two arrays in the same order."""
+
+    def per_connector(topics: Iterable[str], item: Callable[[Connector], sql.Sql]) -> sql.Sql:
+        return sql.case((f"topic = {sql.literal(t)}", f"array({', '.join(map(item, consumers[t]))})") for t in topics)
+
+    def records(value: sql.Sql, schema: MessageSchema) -> sql.Sql:
+        def record(connector: Connector) -> sql.Sql:
+            converted = sql.literal(json.dumps(connector.converted_fields(schema)))
+            return sql.named_struct([("json", flat_json(value, schema, connector.settings)), ("converted", converted)])
+
+        return per_connector([topic for topic in used if schema in used[topic]], record)
+
+    names = F.expr(per_connector(consumers, lambda connector: sql.literal(connector.name))).cast("array<string>")
+    own = F.col("record")[F.col("_index")]
+    return (
+        route(messages, all_schemas(used), RecordForm("ARRAY<STRUCT<json: STRING, converted: STRING>>", records))
+        .select("*", destination().alias("destination"), F.posexplode(names).alias("_index", "connector"))
+        .withColumns({"payload": F.coalesce(own["json"], "payload"), "converted_fields": own["converted"]})
+        .drop("record", "_index")
     )
 
 

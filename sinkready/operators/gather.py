@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sinkready.bounds import hot_keys
@@ -43,12 +43,13 @@ def _in_one_piece(items: DataFrame, key: str) -> DataFrame:
 
 
 def _in_stretches(items: DataFrame, key: str) -> DataFrame:
-    def joined_by(order: str):
+    def joined_by(order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, "_text")))["_text"], ",")
 
-    counted = items.groupBy(key, "_item").count().repartitionByRange(key, "_item")
-    text = to_text(counted.schema["_item"], Dialect.PLAIN)
-    copies = F.concat(text, F.repeat(F.concat(F.lit(","), text), (F.col("count") - 1).cast("int")))
+    # The text is made first, because grouping turns -0.0 into 0.0.
+    written = items.withColumn("_text", to_text(items.schema["_item"], Dialect.PLAIN))
+    counted = written.groupBy(key, "_item", "_text").count().repartitionByRange(key, "_item")
+    copies = F.expr("concat(_text, repeat(concat(',', _text), int(count - 1)))")
     return (
         counted.select(key, "_item", F.spark_partition_id().alias("_range"), copies.alias("_text"))
         .groupBy(key, "_range")

@@ -17,11 +17,11 @@ from sinkready.messages import MESSAGE_ORDER, position
 from sinkready.operators.stringify import stringify_value
 from sinkready.settings import DEFAULTS, Settings
 
-SLICE_ROWS = 50_000
+BUSY_ROWS = 20_000  # a key with more rows is cut into slices
 
 
 def changed_fields(
-    messages: DataFrame, key: str, settings: Settings = DEFAULTS, slice_rows: int = SLICE_ROWS
+    messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """The messages that change their key's converted row, as flat rows. The others need no write.
 
@@ -32,7 +32,7 @@ def changed_fields(
     fields = messages.schema["msg_value"].dataType.names
     differing = [F.when(~value[name].eqNullSafe(previous[name]), name) for name in fields]
     return (
-        _Timeline(messages, key, settings, slice_rows)
+        _Timeline(messages, key, settings, busy_rows)
         .rows.where(_is_change())
         .select(
             "msg_partition",
@@ -45,14 +45,14 @@ def changed_fields(
     )
 
 
-def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """A history table: one flat row per run of consecutive messages with an equal converted value.
 
     ``version_no`` counts a key's runs from 1, and ``messages`` is a run's length. It held from
     ``from_offset`` until ``to_offset``, which is NULL while it still holds. ``deleted`` says
     whether a tombstone ended it.
     """
-    timeline = _Timeline(messages, key, settings, slice_rows)
+    timeline = _Timeline(messages, key, settings, busy_rows)
     within = timeline.within
     numbered = timeline.rows.withColumns(
         {"_n": F.row_number().over(within), "_size": F.count("*").over(_whole(within))}
@@ -79,15 +79,15 @@ def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, slice
 class _Timeline:
     """The distinct, keyed messages in ``rows``, converted and each with its ``_previous`` value."""
 
-    def __init__(self, messages: DataFrame, key: str, settings: Settings, slice_rows: int):
+    def __init__(self, messages: DataFrame, key: str, settings: Settings, busy_rows: int):
         self.key = key
-        self.hot = hot_keys(messages, key, slice_rows)
+        self.hot = hot_keys(messages, key, busy_rows)
         self.is_hot = F.col(key).isin(list(self.hot))
         self.within = Window.partitionBy(key, "_slice").orderBy(*MESSAGE_ORDER)
         self.across = Window.partitionBy(key).orderBy("_slice")
 
-        # The square root keeps both the slices and their number small for the very largest keys.
-        width = max(slice_rows, math.isqrt(max(self.hot.values(), default=0)))
+        # The square root keeps both the slices and their number small, however large a key is.
+        width = math.isqrt(max(self.hot.values(), default=1))
         identity = [key, *position(messages)]
         distinct = messages.where(F.isnotnull(key)).select(*identity, "msg_value").dropDuplicates(identity)
         sliced = stringify_value(distinct, "msg_value", settings).withColumn(

@@ -47,7 +47,7 @@ def resume_load(messages: DataFrame, committed: DataFrame, output: str, settings
     batch_id = offsets.version()
 
     table.append(flatten_value(distinct_messages(pending(messages, start)), settings, mark_tombstones=True), batch_id)
-    appended = table.read_batch(batch_id)
+    appended = table.read(batch_id)
     reached = appended.select(*_log_columns(start), (F.col("msg_offset") + 1).alias("next_offset"))
     offsets.replace(_furthest(start, reached))
     return appended

@@ -75,6 +75,19 @@ def convert_payloads(
     return routed.withColumns({"payload": payload, "destination": destination()}).drop("record")
 
 
+def convert_keys(
+    messages: DataFrame, schemas: Sequence[MessageSchema], settings: Settings, decode: Decoder = decode_json
+) -> DataFrame:
+    """The same for ``msg_key``, by its ``key_schema_id``; it adds ``key_outcome`` and ``key_destination``."""
+    pairs = {"payload": "msg_key", **{name: f"key_{name}" for name in ("schema_id", "outcome", "destination")}}
+    other_side = pairs | {key: value for value, key in pairs.items()}
+
+    def swap_sides(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(other_side.get(name, name) for name in rows.columns))
+
+    return swap_sides(convert_payloads(swap_sides(messages), schemas, settings, decode))
+
+
 def destination() -> Column:
     outcome = F.col("outcome")
     return F.when(outcome == CONVERTED, "converted").when(outcome.isin(*PASSED), "passed").otherwise("dead")

@@ -27,7 +27,9 @@ TOPIC_KEY_UPSERT = _latest_readings("keyed_records")
 
 CANONICAL_KEY_UPSERT = _latest_readings(
     """(
-        SELECT * REPLACE (struct_update(msg_key, tags := map_from_entries(list_sort(map_entries(msg_key.tags)))) AS msg_key)
+        SELECT * REPLACE (
+            struct_update(msg_key, tags := map_from_entries(list_sort(map_entries(msg_key.tags)))) AS msg_key
+        )
         FROM keyed_records WHERE msg_key IS NOT NULL
     )"""
 )

@@ -28,7 +28,8 @@ def distinct_messages(table: str, position: str = POSITION) -> str:
 
 
 def latest(rows: str, key: str) -> str:
-    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY msg_offset DESC, msg_partition DESC) = 1)"
+    newest_first = f"PARTITION BY {key} ORDER BY msg_offset DESC, msg_partition DESC"
+    return f"(FROM {rows} QUALIFY row_number() OVER ({newest_first}) = 1)"
 
 
 LATEST_ENTITIES = latest("entity_records WHERE entity_id IS NOT NULL", "entity_id")
@@ -115,7 +116,8 @@ def json_values(documents: str, is_leaf: str = "false") -> str:
         SELECT source, document, path || child.step, child.node FROM (
             SELECT *, unnest(CASE json_type(node)
                 WHEN 'ARRAY' THEN [{{'step': '[]', 'node': item}} FOR item IN node::JSON[]]
-                WHEN 'OBJECT' THEN [{{'step': '.' || m.key, 'node': m.value}} FOR m IN map_entries(node::MAP(TEXT, JSON))]
+                WHEN 'OBJECT'
+                    THEN [{{'step': '.' || m.key, 'node': m.value}} FOR m IN map_entries(node::MAP(TEXT, JSON))]
             END) AS child
             FROM visited WHERE NOT ({is_leaf})
         )

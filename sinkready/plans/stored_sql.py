@@ -21,7 +21,9 @@ def _only_member(text: str) -> str:
 def _stored_json(column: str) -> str:
     untagged = rf"""regexp_replace({column}, '({f.JSON_STRING})|\{{"\$numberInt": "(-?\d+)"\}}', '\1\2', 'g')"""
     return f"""CASE text_form
-        WHEN 'plain' THEN try_cast({column} AS JSON) WHEN 'relaxed' THEN {_only_member(column)} ELSE {_only_member(untagged)}
+        WHEN 'plain' THEN try_cast({column} AS JSON)
+        WHEN 'relaxed' THEN {_only_member(column)}
+        ELSE {_only_member(untagged)}
     END"""
 
 
@@ -75,7 +77,9 @@ FROM {_SINK}
 SINK_CHILD_ROWS = f"""
 SELECT entity_id, element_no::INT AS element_no, element IS NULL AS is_null,
     element.id AS element_id, element.value AS element_value
-FROM (SELECT entity_id, unnest(sub_elements) AS element, generate_subscripts(sub_elements, 1) AS element_no FROM {_SINK})
+FROM (
+    SELECT entity_id, unnest(sub_elements) AS element, generate_subscripts(sub_elements, 1) AS element_no FROM {_SINK}
+)
 """
 
 SINK_ATTR_COUNTS = f"""

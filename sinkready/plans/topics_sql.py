@@ -37,7 +37,8 @@ WITH RECURSIVE messages AS (
         WHEN 'VARCHAR' THEN kind = 'string'
         WHEN 'BOOLEAN' THEN kind = 'boolean'
         WHEN 'DOUBLE' THEN false
-        ELSE (kind = 'int' AND try_cast(node AS INT) IS NOT NULL) OR (kind = 'long' AND try_cast(node AS BIGINT) IS NOT NULL)
+        ELSE (kind = 'int' AND try_cast(node AS INT) IS NOT NULL)
+            OR (kind = 'long' AND try_cast(node AS BIGINT) IS NOT NULL)
     END) AS fits
     FROM (SELECT *, {_without_null("declared")} AS typed, {_KIND} AS kind FROM pairs) GROUP BY ALL
 )
@@ -58,12 +59,16 @@ SELECT schema_id, topic, field_no::INT AS field_no, field ->> 'name' AS field_na
 FROM topic_schemas, unnest((schema_text -> 'fields')::JSON[]) WITH ORDINALITY AS fields(field, field_no)
 """
 
-DEAD_LETTER_SPLIT = f"SELECT {_POSITION}, schema_id, outcome, if(fails, payload, NULL) AS dead_payload FROM ({_OUTCOMES})"
+DEAD_LETTER_SPLIT = f"""
+SELECT {_POSITION}, schema_id, outcome, if(fails, payload, NULL) AS dead_payload FROM ({_OUTCOMES})
+"""
 
 STRICT_LOAD_UNTIL_FAILURE = f"""
 SELECT topic, msg_partition, min(msg_offset) FILTER (fails) AS halt_offset, count(*) FILTER (NOT halted) AS loaded,
     count(*) FILTER (halted) AS waiting, max(msg_offset) FILTER (NOT halted) AS last_loaded
-FROM (SELECT *, bool_or(fails) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS halted FROM ({_OUTCOMES}))
+FROM (
+    SELECT *, bool_or(fails) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS halted FROM ({_OUTCOMES})
+)
 GROUP BY ALL
 """
 
@@ -108,7 +113,8 @@ SELECT topic AS source, ({f.POSITION}) AS document, try_cast(payload AS JSON) AS
 FROM {_MESSAGES} WHERE schema_id IS NULL AND payload IS NOT NULL
 """
 # DuckDB also accepts non-finite numbers and trailing commas.
-_IS_STRICT = rf"node IS NOT NULL AND NOT regexp_matches(regexp_replace(node, '{f.JSON_STRING}', '0', 'g'), '(?i)nan|inf|,\s*[]}}]')"
+_WITHOUT_STRINGS = f"regexp_replace(node, '{f.JSON_STRING}', '0', 'g')"
+_IS_STRICT = rf"node IS NOT NULL AND NOT regexp_matches({_WITHOUT_STRINGS}, '(?i)nan|inf|,\s*[]}}]')"
 
 SCHEMALESS_PATH_CENSUS = f"""
 SELECT source AS topic, path, kind, count(*) AS occurrences, count(DISTINCT document) AS messages

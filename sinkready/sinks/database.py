@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
@@ -77,8 +78,7 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table, read in parallel by ranges of the key's last integer column, if it has one."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, fetchsize=1000)
-        table = reader.options(**self.options).load()
+        table = self._load()
         integers = [name for name in self.key if isinstance(table.schema[name].dataType, IntegralType)]
         if not integers:
             return table
@@ -87,7 +87,7 @@ class DatabaseTable:
             bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             bounds.next()
             low, high = bounds.getLong(1), bounds.getLong(2)
-        return reader.load(
+        return self._load(
             partitionColumn=integers[-1], lowerBound=low, upperBound=high, numPartitions=self.connections
         )
 
@@ -97,13 +97,16 @@ class DatabaseTable:
             self._execute(self._index(self.name, "UNIQUE INDEX"))
 
     def _exists(self) -> bool:
-        with self._statement() as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+        try:
+            self._load()
+        except (AnalysisException, Py4JJavaError):
+            return False  # any other cause of the error comes up again when the table is created
         return True
 
+    def _load(self, **partitioning) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, fetchsize=1000)
+        return reader.options(**self.options).load(**partitioning)
+
     def _write(self, rows: DataFrame, table: str) -> None:
         indexed = [f.name for f in rows.schema if f.name in (*self.key, _COPY) and isinstance(f.dataType, StringType)]
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, numPartitions=self.connections)

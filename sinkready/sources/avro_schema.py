@@ -66,6 +66,12 @@ def to_field(schema: dict, name: str = "value") -> T.StructField:
     return T.StructField(name, _leaf_type(schema), kind == "null", metadata)
 
 
+def decimal_type(precision: int, scale: int) -> T.DecimalType:
+    if not 0 <= scale <= precision <= 38:
+        raise SchemaError(f"Spark has no decimal of precision {precision} and scale {scale}")
+    return T.DecimalType(precision, scale)
+
+
 def with_string_fields(text: str, names: Collection[str]) -> str:
     """The text of a record schema in which the named fields are required strings."""
     record = json.loads(text)
@@ -123,9 +129,7 @@ def _full_name(name: str, namespace: str | None) -> str:
 def _leaf_type(schema: dict) -> T.DataType:
     kind, logical = schema["type"], schema.get("logicalType")
     if logical == "decimal" and kind in ("bytes", "fixed"):
-        if schema["precision"] > 38:
-            raise SchemaError(f"decimals hold at most 38 digits, not {schema['precision']}")
-        return T.DecimalType(schema["precision"], schema.get("scale", 0))
+        return decimal_type(schema["precision"], schema.get("scale", 0))
     return _LOGICAL_TYPES.get((kind, logical), _BASE_TYPES[kind])
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from sinkready.bounds import collect_metadata
 from sinkready.functions.json_values import as_object, whole_value
+from sinkready.functions.temporal import TIME_OF_DAY
+from sinkready.sources.avro_schema import decimal_type
 from sinkready.sources.registry import MessageSchema
 
 # The primitive type names that an inline schema uses.
@@ -25,6 +27,12 @@ _PRIMITIVES = {
     "bytes": T.BinaryType(),
 }
 
+# The schema names by which it marks a primitive as a logical type.
+_DECIMAL = "org.apache.kafka.connect.data.Decimal"
+_DATE = "org.apache.kafka.connect.data.Date"
+_TIME = "org.apache.kafka.connect.data.Time"
+_TIMESTAMP = "org.apache.kafka.connect.data.Timestamp"
+
 # An envelope that cannot be opened is given this schema, which no payload fits.
 _UNOPENED = MessageSchema(0, T.StructField("value", T.NullType(), False))
 
@@ -63,15 +71,24 @@ def _schema_id(text: Column) -> Column:
 
 
 def _to_field(schema: dict, name: str) -> T.StructField:
+    metadata = None
     match schema["type"]:
         case "struct":
             data_type = T.StructType([_to_field(field, str(field["field"])) for field in schema["fields"]])
         case "array":
             item = _to_field(schema["items"], name)
-            data_type = T.ArrayType(item.dataType, item.nullable)
-        case "map":
+            data_type, metadata = T.ArrayType(item.dataType, item.nullable), item.metadata
+        case "map" if schema["keys"]["type"] == "string":
             item = _to_field(schema["values"], name)
-            data_type = T.MapType(_PRIMITIVES[schema["keys"]["type"]], item.dataType, item.nullable)
+            data_type, metadata = T.MapType(T.StringType(), item.dataType, item.nullable), item.metadata
+        case "bytes" if schema.get("name") == _DECIMAL:
+            data_type = decimal_type(38, int(schema["parameters"]["scale"]))
+        case "int32" if schema.get("name") == _DATE:
+            data_type = T.DateType()
+        case "int32" if schema.get("name") == _TIME:
+            data_type, metadata = T.IntegerType(), dict(TIME_OF_DAY)
+        case "int64" if schema.get("name") == _TIMESTAMP:
+            data_type = T.TimestampType()
         case primitive:
             data_type = _PRIMITIVES[primitive]
-    return T.StructField(name, data_type, bool(schema.get("optional")))
+    return T.StructField(name, data_type, bool(schema.get("optional")), metadata)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Registry-aware producers start a value with a zero byte and the schema's id in four bytes.
-_IS_FRAMED = "length(value) >= 5 AND substr(value, 1, 1) = X'00'"
-
 
 def from_kafka(records: DataFrame, *, text: bool = False) -> DataFrame:
-    """Give Kafka records the envelope of :mod:`sinkready.messages`, with the schema id taken off the value.
+    """Give Kafka records the envelope of :mod:`sinkready.messages`.
 
-    A value without that header has no ``schema_id``, and so passes as schemaless. Payloads stay
-    bytes, as Avro needs them, or with ``text`` become strings, for JSON.
+    Registry-aware producers start a key or value with a zero byte and the schema's id in four
+    bytes. That header is taken off, into ``key_schema_id`` and ``schema_id``; without it a side is
+    schemaless. Keys and payloads stay bytes, as Avro needs them, or with ``text`` become strings.
     """
     kind = "STRING" if text else "BINARY"
     return records.selectExpr(
@@ -20,7 +18,20 @@ def from_kafka(records: DataFrame, *, text: bool = False) -> DataFrame:
         "CAST(partition AS BIGINT) AS msg_partition",
         "offset AS msg_offset",
         "timestamp AS msg_ts",
-        f"CAST(key AS {kind}) AS msg_key",
-        f"IF({_IS_FRAMED}, CAST(conv(hex(substr(value, 2, 4)), 16, 10) AS BIGINT), NULL) AS schema_id",
-        f"CAST(IF({_IS_FRAMED}, substr(value, 6), value) AS {kind}) AS payload",
+        f"{_schema_id('key')} AS key_schema_id",
+        f"CAST({_body('key')} AS {kind}) AS msg_key",
+        f"{_schema_id('value')} AS schema_id",
+        f"CAST({_body('value')} AS {kind}) AS payload",
     )
+
+
+def _has_header(side: str) -> str:
+    return f"length({side}) >= 5 AND substr({side}, 1, 1) = X'00'"
+
+
+def _schema_id(side: str) -> str:
+    return f"IF({_has_header(side)}, CAST(conv(hex(substr({side}, 2, 4)), 16, 10) AS BIGINT), NULL)"
+
+
+def _body(side: str) -> str:
+    return f"IF({_has_header(side)}, substr({side}, 6), {side})"

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sinkready.functions.parse import Members, parse_sql
+from sinkready.functions.parse import Members, parse_payload
 from sinkready.functions.sql import Sql, type_name
-from sinkready.settings import Dialect
 from sinkready.sources import avro_binary
 from sinkready.sources.avro_binary import decode_batch
 from sinkready.sources.avro_schema import resolve
@@ -33,7 +32,7 @@ def decode_json(
     messages: DataFrame, schemas: Sequence[MessageSchema], members: Members = Members.ANY
 ) -> tuple[DataFrame, list[Sql]]:
     """Payloads in plain JSON. By default optional members may be absent, and unknown ones are ignored."""
-    return messages, [parse_sql("payload", schema.root, Dialect.PLAIN, members) for schema in schemas]
+    return messages, [parse_payload("payload", schema.root, members) for schema in schemas]
 
 
 def decode_avro(messages: DataFrame, schemas: Sequence[MessageSchema]) -> tuple[DataFrame, list[Sql]]:

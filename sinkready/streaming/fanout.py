@@ -11,7 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sinkready import storage
 from sinkready.functions.sql import identifier
-from sinkready.operators.flat_tables import DEAD_LETTERS, PASSED_ON, TABLES, converted_columns, split_into_tables, table_name
+from sinkready.operators.flat_tables import (
+    DEAD_LETTERS,
+    PASSED_ON,
+    TABLES,
+    converted_columns,
+    split_into_tables,
+    table_name,
+)
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import AppendTable
 from sinkready.sources.registry import MessageSchema

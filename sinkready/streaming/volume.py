@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sinkready.operators.profiles import text_bytes
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import KeyedTable
-from sinkready.streaming.control import UNTIL_CAUGHT_UP, Trigger, stream_writer
+from sinkready.streaming.control import UNTIL_CAUGHT_UP, Trigger, state_partitions, stream_writer
+
+# Each task sends on one row per hour, so a few stores suffice for any volume.
+_STATE_STORES = 4
 
 
 def hourly_volume(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +45,8 @@ class VolumeMonitor:
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         writer = stream_writer(hourly_volume(messages, self.settings), self.output, trigger).outputMode("update")
-        return writer.foreachBatch(lambda hours, _: self.table.apply(hours)).start()
+        with state_partitions(messages.sparkSession, _STATE_STORES):
+            return writer.foreachBatch(lambda hours, _: self.table.apply(hours)).start()
 
     def read(self) -> DataFrame:
         return self.table.read()

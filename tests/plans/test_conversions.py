@@ -45,7 +45,8 @@ def test_key_in_place(result_of, data_dir):
     for row in rows:
         row["msg_key"] = row["msg_key"] and model.convert(row["msg_key"], schema.field("msg_key").type, "plain")
     columns = f"{ENVELOPE}, {HEADERS}, msg_key struct<device:string,site:string,tags:string>"
-    columns += ", msg_value struct<note:string,seq:bigint,counters:array<bigint>,firmware:struct<major:int,build:string>>"
+    columns += ", msg_value struct<note:string,seq:bigint,counters:array<bigint>,"
+    columns += "firmware:struct<major:int,build:string>>"
     assert_rows(result_of(conversions.key_in_place), rows, columns)
 
 

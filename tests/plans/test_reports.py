@@ -44,7 +44,7 @@ def test_text_size_quantiles(result_of, data_dir):
 def test_distinct_texts_estimate(result_of, data_dir):
     days = grouped(entities(data_dir, "plain"), lambda row: row["msg_ts"] and row["msg_ts"].date())
     estimates = result_of(reports.distinct_texts_estimate)
-    assert estimates.schema.simpleString() == "struct<msg_day:date,field_name:string,texts:bigint,distinct_texts:bigint>"
+    assert [type_name for _, type_name in estimates.dtypes] == ["date", "string", "bigint", "bigint"]
     assert {(r["msg_day"], r["field_name"]): (r["texts"], r["distinct_texts"]) for r in rows_of(estimates)} == {
         (day, name): (len(rows), pytest.approx(len({row[name] for row in rows}), rel=0.03, abs=1))
         for day, rows in days.items()

@@ -148,7 +148,8 @@ def test_strict_load_until_failure(result_of, data_dir):
         loaded = [m["msg_offset"] for m in log if halt is None or m["msg_offset"] < halt]
         counts = {"loaded": len(loaded), "waiting": len(log) - len(loaded)}
         expected.append({**log[0], **counts, "halt_offset": halt, "last_loaded": max(loaded, default=None)})
-    columns = "topic string, msg_partition bigint, halt_offset bigint, loaded bigint, waiting bigint, last_loaded bigint"
+    columns = "topic string, msg_partition bigint, halt_offset bigint, loaded bigint, waiting bigint"
+    columns += ", last_loaded bigint"
     assert_rows(result_of(topics.strict_load_until_failure), expected, columns)
 
 

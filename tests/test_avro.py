@@ -4,15 +4,16 @@ from decimal import Decimal
 
 import pytest
 
-from sinkready import PLAIN_JSON
+from sinkready import PLAIN_JSON, Settings
 from sinkready.operators.flat_tables import load_topic
-from sinkready.operators.routing import convert_payloads
+from sinkready.operators.routing import convert_keys, convert_payloads
 from sinkready.sources.avro_schema import SchemaError, resolve, with_string_fields
 from sinkready.sources.kafka import from_kafka
 from sinkready.sources.payloads import decode_avro
 from tests.helpers import rows_of, tuples_of
 from tests.schemas import array, record, registry, undecoded
 
+KAFKA_COLUMNS = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 STAGE = {"type": "enum", "name": "Stage", "namespace": "shop", "symbols": ["OPEN", "PAID"]}
 
 
@@ -62,9 +63,8 @@ def test_every_type_decodes_from_kafka_records(spark, folder):
     schema = record(**{name: kind for name, (kind, _, _) in fields.items()})
     payload = java_encoding(spark, schema, {name: datum for name, (_, datum, _) in fields.items()})
     values = [b"\x00\x00\x00\x00\x01" + payload, None, b"no header", b"\x00\xff\xff\xff\xff"]
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = spark.createDataFrame(
-        [(None, value, "t", 0, offset, None) for offset, value in enumerate(values)], columns
+        [(None, value, "t", 0, offset, None) for offset, value in enumerate(values)], KAFKA_COLUMNS
     )
 
     (row,) = rows_of(
@@ -75,6 +75,20 @@ def test_every_type_decodes_from_kafka_records(spark, folder):
     assert tuples_of(spark.read.parquet(f"{folder}/dead"), "schema_id", "reason") == [(2**32 - 1, "unknown_schema")]
 
 
+def test_keys_and_values_convert_each_by_their_own_schema_and_settings(spark):
+    schemas = registry(spark, ("t", record(ids=array("int"))), ("t", record(on=array("boolean")))).versions_of("t")
+    key, value = b"\x00\x00\x00\x00\x01" + b"\x02\x0e\x00", b"\x00\x00\x00\x00\x02" + b"\x02\x01\x00"
+    sides = [(key, value), (key, None), (b"plain key", value)]
+    records = spark.createDataFrame([(*pair, "t", 0, offset, None) for offset, pair in enumerate(sides)], KAFKA_COLUMNS)
+    values = convert_payloads(from_kafka(records), schemas, Settings(wrapper="v"), decode_avro)
+    both = convert_keys(values, schemas, PLAIN_JSON, decode_avro)
+    assert tuples_of(both, "msg_offset", "key_outcome", "msg_key", "outcome", "payload") == [
+        (0, "converted", b'{"ids":"[7]"}', "converted", b'{"on":"{\\"v\\": [true]}"}'),
+        (1, "converted", b'{"ids":"[7]"}', "tombstone", None),
+        (2, "schemaless", b"plain key", "converted", b'{"on":"{\\"v\\": [true]}"}'),
+    ]
+
+
 def test_a_payload_must_be_exactly_one_datum(spark):
     # Each payload after the first of its type is damaged on purpose, for the test.
     cases = [

@@ -71,10 +71,10 @@ def test_changes_and_versions_of_one_key(spark):
 
 
 @pytest.mark.parametrize("operator", [changed_fields, versions])
-@pytest.mark.parametrize("slice_rows", [1, 7, 60])
-def test_slicing_busy_keys_changes_no_result(spark, operator, slice_rows):
-    messages = topic(spark, *random_messages(700, seed=slice_rows))
-    whole, sliced = operator(messages, "entity_id"), operator(messages, "entity_id", slice_rows=slice_rows)
+@pytest.mark.parametrize("count, busy_rows", [(30, 1), (700, 7), (700, 250)])
+def test_slicing_busy_keys_changes_no_result(spark, operator, count, busy_rows):
+    messages = topic(spark, *random_messages(count, seed=busy_rows))
+    whole, sliced = operator(messages, "entity_id"), operator(messages, "entity_id", busy_rows=busy_rows)
     assert "Join" in physical_plan(sliced) and "Join" not in physical_plan(whole)
     assert sliced.dtypes == whole.dtypes
     assert tuples_of(sliced) == tuples_of(whole)

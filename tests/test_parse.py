@@ -1,3 +1,4 @@
+import base64
 import datetime as dt
 from decimal import Decimal
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from sinkready import Dialect, declare_times, from_text, to_text
-from sinkready.functions.parse import Members, parse_sql
+from sinkready.functions.parse import Members, parse_payload
 from sinkready.functions.shell import shell_to_extended
 from tests.helpers import rows_of
 
@@ -15,10 +16,12 @@ UNREADABLE = "unreadable"
 # The damaged and ill-typed texts in this module are made up for the tests.
 
 
-def read(spark, texts, type_name, dialect=Dialect.PLAIN, members=Members.EXACT, nullable=True):
+def read(spark, texts, type_name, dialect=Dialect.PLAIN, members=None, nullable=True):
+    """Each text's value, read as converted text or, under a policy for ``members``, as a payload."""
     field = StructField("v", DataType.fromDDL(type_name), nullable)
     rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
-    parsed = rows_of(rows.select("text", F.expr(parse_sql("text", field, dialect, members)).alias("parsed")))
+    column = F.expr(parse_payload("text", field, members)) if members else from_text("text", field, dialect)
+    parsed = rows_of(rows.select("text", column.alias("parsed")))
     return {row["text"]: row["parsed"]["value"] if row["parsed"] else UNREADABLE for row in parsed}
 
 
@@ -73,6 +76,16 @@ def test_member_policies(spark, members, readable):
     assert list(values.values()) == [{"a": 1, "b": None}] * readable + [UNREADABLE] * (len(texts) - readable)
 
 
+def test_payload_decimals_are_numbers_or_unscaled_bytes(spark):
+    def encoded(unscaled):
+        raw = unscaled.to_bytes(unscaled.bit_length() // 8 + 1, "big", signed=True)
+        return f'"{base64.b64encode(raw).decode()}"'
+
+    expected = {encoded(unscaled): Decimal(f"{unscaled}E-2") for unscaled in (0, -1, 128, -129, 10**38 - 1, 1 - 10**38)}
+    expected |= {"7.3": Decimal("7.30"), **dict.fromkeys(['""', '"!"', "true", "7.305", encoded(10**38)], UNREADABLE)}
+    assert read(spark, expected, "decimal(38,2)", members=Members.ANY) == expected
+
+
 def test_wrapped_texts_have_one_member_and_the_right_tags(spark):
     wrong = [
         "{}",

@@ -8,7 +8,7 @@ from sinkready.operators.connectors import InvalidConnectorWarning, converted_te
 from sinkready.operators.flat_tables import field_rows, load_topic, split_into_tables, table_name
 from sinkready.operators.offsets import pending
 from sinkready.operators.republish import load_until_failure, republish
-from sinkready.operators.routing import RecordForm, flat_json, route
+from sinkready.operators.routing import RecordForm, convert_payloads, flat_json, route
 from sinkready.operators.sink_types import column_types
 from sinkready.plans.tables import SCHEMAS
 from sinkready.sources.inline import carried_schemas, open_envelopes
@@ -178,6 +178,22 @@ def test_inline_schemas(spark):
         }
 
 
+def test_inline_logical_types_are_written_as_dates_and_decimals(spark):
+    bases = {"Decimal": "bytes", "Date": "int32", "Time": "int32", "Timestamp": "int64"}
+    fields = [
+        {"field": name, "type": base, "name": f"org.apache.kafka.connect.data.{name}", "parameters": {"scale": "2"}}
+        for name, base in bases.items()
+    ]
+    schema = {"type": "struct", "fields": [{"field": "inner", "type": "struct", "fields": fields}]}
+    payload = {"inner": {"Decimal": "AaQ=", "Date": 19226, "Time": 11655000, "Timestamp": 1661138055000}}
+    envelope = json.dumps({"schema": schema, "payload": payload})
+    messages = metadata_frame(spark, [(0, 0, envelope)], "msg_partition BIGINT, msg_offset BIGINT, envelope STRING")
+    converted = convert_payloads(open_envelopes(messages), carried_schemas(messages), PLAIN_JSON).first().payload
+    assert json.loads(converted) == {
+        "inner": '{"Decimal":4.20,"Date":"2022-08-22","Time":"03:14:15","Timestamp":"2022-08-22T03:14:15Z"}'
+    }
+
+
 def test_column_types_follow_the_field_lists(spark):
     fields = record(
         id="int",

@@ -133,7 +133,7 @@ def test_an_append_table_hides_and_repairs_an_unfinished_batch(spark, folder):
     table = AppendTable(spark, folder)
     table.append(spark.sql("SELECT 1 AS a"), 0)
     unfinished = spark.sql("SELECT -1 AS a").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{folder}/batch-{1:010}")
+    unfinished.parquet(f"{folder}/batch-0000000001-attempt-00000")
     assert tuples_of(table.read()) == [(1,)]
     for _ in range(2):
         table.append(spark.sql("SELECT 2 AS a, 'new' AS b"), 1)

@@ -61,7 +61,7 @@ def test_repeats_are_recognised_across_batches_crashes_and_blocks(spark, arrive,
         return OnceOnlyLog(spark, folder, block_offsets=10)
 
     log().start(rows(1, 1, 15, 25)).awaitTermination()
-    crash_after(log().insert, rows(15, 16, 35), folder)
+    crash_after(lambda batch, _: log().insert(batch), rows(15, 16, 35), folder)
     stream = rows(1, 2, 16, 35)
     log().start(stream).awaitTermination()
     log().start(rows(25)).awaitTermination()

@@ -7,7 +7,7 @@ from sinkready import NotFlatError, Settings, flat_schema, flatten_value, string
 from sinkready.operators.flatten import require_flat
 from tests.helpers import physical_plan
 
-PRIMITIVES = "boolean BOOLEAN, i8 TINYINT, i16 SMALLINT, i32 INT, i64 BIGINT, f32 FLOAT, f64 DOUBLE, text STRING, raw BINARY"
+PRIMITIVES = "boolean BOOLEAN, i8 BYTE, i16 SHORT, i32 INT, i64 LONG, f32 FLOAT, f64 DOUBLE, text STRING, raw BINARY"
 PRIMITIVE_ROW = (True, 8, 2, 3, 4, 1.0, 2.0, "TestString", b"TestBytes")
 NESTED = "array ARRAY<BOOLEAN>, map MAP<STRING, STRING>, record STRUCT<name: STRING, age: TINYINT>"
 NESTED_ROW = ([True, False], {"key": "value"}, ("John", 42))
