@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-from sinkready.functions.sql import Sql, enclose, function, literal, unless_null
+from sinkready.functions.sql import Sql, bind, enclose, function, unless_null
 from sinkready.functions.temporal import TEMPORALS, TIMES, to_millis, utc_options
 from sinkready.settings import Dialect
 
@@ -148,13 +148,15 @@ def _shortest_digits(value: Sql, data_type: T.DataType) -> Sql:
         least_normal, small, large, decimals = 2.0**-126, 2.0**-27, 2.0**25, (5, 6, 7, 8)
     else:
         least_normal, small, large, decimals = 2.0**-1022, 2.0**-24, 2.0**54, (14, 15, 16)
-    *nearest, longest = [f"format_string('%.{count}e', CAST({value} AS DOUBLE))" for count in decimals]
-    # At a tie or a power of two, the neighbour on the far side may read back while the nearest does not.
-    mantissa = f"CAST(substring_index({longest}, 'e', 1) AS DECIMAL(18, 16))"
-    exponent = f"substring_index({longest}, 'e', -1)"
-    neighbours = [f"concat({side}({mantissa}, {decimals[-2]}), 'e', {exponent})" for side in ("floor", "ceil")]
-    reads_back = function(lambda text: f"CAST({text} AS {data_type.simpleString()}) = {value}")
-    shortest = f"filter(array({', '.join([*nearest, *neighbours, longest])}), {reads_back})[0]"
-    padding = literal(r"(\.\d+?)0*e\+?(-?)0*")
+    *nearest, longest = [f"format_string('%.{count}e', double({value}))" for count in decimals]
+
+    def first_that_reads_back(full: Sql) -> Sql:
+        # At a tie or a power of two, the neighbour on the far side may read back while the nearest does not.
+        mantissa, exponent = f"CAST(split_part({full}, 'e', 1) AS DECIMAL(18, 16))", f"split_part({full}, 'e', 2)"
+        neighbours = [f"concat({side}({mantissa}, {decimals[-2]}), 'e', {exponent})" for side in ("floor", "ceil")]
+        reads_back = function(lambda text: f"CAST({text} AS {data_type.simpleString()}) = {value}")
+        return f"filter(array({', '.join([*nearest, *neighbours, full])}), {reads_back})[0]"
+
+    shortest = f"regexp_replace({bind(longest, first_that_reads_back)}, '([.][0-9]+?)0*e[+]?(-?)0*', '$1E$2')"
     extreme = f"abs({value}) >= {large}D OR (abs({value}) <= {small}D AND abs({value}) >= {least_normal}D)"
-    return f"IF({extreme}, regexp_replace({shortest}, {padding}, '$1E$2'), CAST({value} AS STRING))"
+    return f"IF({extreme}, {shortest}, CAST({value} AS STRING))"

@@ -21,6 +21,7 @@ from sinkready.settings import Dialect, is_nested
 
 _SMALL_INTEGERS = {T.ByteType, T.ShortType, T.IntegerType}
 _BARE = {T.BooleanType, T.LongType, *_SMALL_INTEGERS}
+_FLOATS = {T.FloatType, T.DoubleType}
 
 # The leaves that to_json spells right. Wrapped dialects add their spaces to its output afterwards,
 # so strings, which may hold separators of their own, are not among theirs.
@@ -48,90 +49,98 @@ def to_text(field: T.StructField, dialect: Dialect = Dialect.RELAXED, wrapper: s
 
 def text_sql(value: Sql, field: T.StructField, dialect: Dialect, wrapper: str = "") -> Sql:
     """The expression behind :func:`to_text`, for a value that ``field`` describes."""
-    _require_json_form(field.dataType, dialect, field.name)
-    text = _text(value, declared_type(field), dialect)
-    if dialect.wrapped:
-        return sql.enclose("{" + _member_name(wrapper or field.name, dialect), text, "}")
-    return text
-
-
-def _text(value: Sql, data_type: T.DataType, dialect: Dialect) -> Sql:
-    if not is_nested(data_type):
-        text = leaf_text(value, data_type, dialect)
-    elif _is_native(data_type, dialect):
+    writer = _Writer(dialect, try_floats=dialect is Dialect.PLAIN)
+    writer.require_json_form(field.dataType, field.name)
+    text = writer.text(value, declared_type(field))
+    return sql.enclose("{" + writer.member_name(wrapper or field.name), text, "}") if dialect.wrapped else text
+
+
+class _Writer:
+    def __init__(self, dialect: Dialect, try_floats: bool):
+        self.dialect = dialect
+        self.try_floats = try_floats
+        self.native_leaves = _NATIVE_LEAVES[dialect]
+        self.comma, self.colon = (", ", ": ") if dialect.wrapped else (",", ":")
+
+    def text(self, value: Sql, data_type: T.DataType) -> Sql:
+        if not is_nested(data_type):
+            return _or_null(leaf_text(value, data_type, self.dialect))
+        if self._holds_only(self.native_leaves, data_type):
+            return self._native(value)
+        if self.try_floats and self._holds_only(self.native_leaves | _FLOATS, data_type):
+            return self._native_unless_long_floats(value, data_type)
+        if isinstance(data_type, T.StructType):
+            return self._struct(value, data_type)
+        return self._array(value, data_type) if isinstance(data_type, T.ArrayType) else self._map(value, data_type)
+
+    def member_name(self, name: str) -> str:
+        # Spark writes the hex digits of an escape in upper case, and Python in lower.
+        escaped = (json.dumps(character, ensure_ascii=False)[1:-1] for character in name)
+        return '"' + "".join(text[:2] + text[2:].upper() for text in escaped) + '"' + self.colon
+
+    def require_json_form(self, data_type: T.DataType, path: str) -> None:
+        match data_type:
+            case T.StructType():
+                for field in data_type:
+                    self.require_json_form(field.dataType, f"{path}.{field.name}")
+            case T.ArrayType():
+                self.require_json_form(data_type.elementType, f"{path}[]")
+            case T.MapType(keyType=key) if not isinstance(key, LEAVES):
+                raise NoJsonFormError(f"{path} has keys of type {key.simpleString()}, which cannot name JSON members")
+            case T.MapType():
+                self.require_json_form(data_type.valueType, f"{path}.*")
+            case _ if not isinstance(data_type, (*LEAVES, *self.native_leaves)):
+                type_name = data_type.simpleString()
+                raise NoJsonFormError(f"{path} has type {type_name}, which has no {self.dialect.value} JSON form")
+
+    def _native(self, value: Sql) -> Sql:
         text = f"to_json({value}, map('ignoreNullFields', 'false'))"
-        if dialect.wrapped:
-            text = f"replace(replace({text}, ',', ', '), ':', ': ')"
-    elif isinstance(data_type, T.StructType):
-        return f"IF({value} IS NULL, 'null', {_struct_text(value, data_type, dialect)})"
-    elif isinstance(data_type, T.ArrayType):
-        text = _array_text(value, data_type, dialect)
-    else:
-        text = _map_text(value, data_type, dialect)
+        return _or_null(f"replace(replace({text}, ',', ', '), ':', ': ')" if self.dialect.wrapped else text)
+
+    def _native_unless_long_floats(self, value: Sql, data_type: T.DataType) -> Sql:
+        """Only a float with many digits and an exponent can have too many, so only such rows are redone."""
+        redone = _Writer(self.dialect, try_floats=False).text(value, data_type)
+        return sql.bind(
+            self._native(
+                value
+            ), lambda text: f"IF(contains({text}, 'E') AND {text} RLIKE '[0-9]{{6}}E', {redone}, {text})"
+        )
+
+    def _struct(self, value: Sql, struct: T.StructType) -> Sql:
+        parts = []
+        for field, member in zip(struct, sql.members(value, struct)):
+            parts.append(sql.literal((self.comma if parts else "{") + self.member_name(field.name)))
+            parts.append(self.text(member, declared_type(field)))
+        return f"IF({value} IS NULL, 'null', {sql.concat(*parts, sql.literal('}'))})"
+
+    def _array(self, value: Sql, array: T.ArrayType) -> Sql:
+        element = sql.function(lambda item: self.text(item, array.elementType))
+        return self._listed("[", f"transform({value}, {element})", "]")
+
+    def _map(self, value: Sql, mapping: T.MapType) -> Sql:
+        def entry(key: Sql, item: Sql) -> Sql:
+            name = key_text(key, mapping.keyType)
+            return sql.concat(name, sql.literal(self.colon), self.text(item, mapping.valueType))
+
+        return self._listed("{", f"map_values(transform_values({value}, {sql.function(entry, arity=2)}))", "}")
+
+    def _listed(self, opening: str, texts: Sql, closing: str) -> Sql:
+        return _or_null(sql.enclose(opening, f"array_join({texts}, {sql.literal(self.comma)})", closing))
+
+    def _holds_only(self, leaves: set[type], data_type: T.DataType) -> bool:
+        """Whether the type has just these leaves, and only names that ``_native`` writes right."""
+        match data_type:
+            case T.StructType():
+                if self.dialect.wrapped and any("," in name or ":" in name for name in data_type.names):
+                    return False
+                return all(self._holds_only(leaves, declared_type(field)) for field in data_type)
+            case T.ArrayType():
+                return self._holds_only(leaves, data_type.elementType)
+            case T.MapType():
+                keys = leaves & {*_BARE, *STRINGS}
+                return type(data_type.keyType) in keys and self._holds_only(leaves, data_type.valueType)
+        return type(data_type) in leaves
+
+
+def _or_null(text: Sql) -> Sql:
     return f"coalesce({text}, 'null')"
-
-
-def _struct_text(value: Sql, struct: T.StructType, dialect: Dialect) -> Sql:
-    parts = []
-    for field, member in zip(struct, sql.members(value, struct)):
-        opening = _spaced(",", dialect) if parts else "{"
-        parts.append(sql.literal(opening + _member_name(field.name, dialect)))
-        parts.append(_text(member, declared_type(field), dialect))
-    return sql.concat(*parts, "'}'")
-
-
-def _array_text(value: Sql, array: T.ArrayType, dialect: Dialect) -> Sql:
-    element = sql.function(lambda item: _text(item, array.elementType, dialect))
-    return sql.enclose("[", _joined(f"transform({value}, {element})", dialect), "]")
-
-
-def _map_text(value: Sql, mapping: T.MapType, dialect: Dialect) -> Sql:
-    def entry(key: Sql, item: Sql) -> Sql:
-        colon = sql.literal(_spaced(":", dialect))
-        return sql.concat(key_text(key, mapping.keyType), colon, _text(item, mapping.valueType, dialect))
-
-    entries = f"map_values(transform_values({value}, {sql.function(entry, arity=2)}))"
-    return sql.enclose("{", _joined(entries, dialect), "}")
-
-
-def _joined(texts: Sql, dialect: Dialect) -> Sql:
-    return f"array_join({texts}, {sql.literal(_spaced(',', dialect))})"
-
-
-def _spaced(separator: str, dialect: Dialect) -> str:
-    return separator + " " if dialect.wrapped else separator
-
-
-def _member_name(name: str, dialect: Dialect) -> str:
-    # Spark writes the hex digits of an escape in upper case, and Python in lower.
-    escaped = (json.dumps(character, ensure_ascii=False)[1:-1] for character in name)
-    return '"' + "".join(text[:2] + text[2:].upper() for text in escaped) + '"' + _spaced(":", dialect)
-
-
-def _is_native(data_type: T.DataType, dialect: Dialect) -> bool:
-    match data_type:
-        case T.StructType():
-            if dialect.wrapped and any("," in name or ":" in name for name in data_type.names):
-                return False
-            return all(_is_native(declared_type(field), dialect) for field in data_type)
-        case T.ArrayType():
-            return _is_native(data_type.elementType, dialect)
-        case T.MapType(keyType=key):
-            native_key = type(key) in _BARE or (isinstance(key, STRINGS) and not dialect.wrapped)
-            return native_key and _is_native(data_type.valueType, dialect)
-    return type(data_type) in _NATIVE_LEAVES[dialect]
-
-
-def _require_json_form(data_type: T.DataType, dialect: Dialect, path: str) -> None:
-    match data_type:
-        case T.StructType():
-            for field in data_type:
-                _require_json_form(field.dataType, dialect, f"{path}.{field.name}")
-        case T.ArrayType():
-            _require_json_form(data_type.elementType, dialect, f"{path}[]")
-        case T.MapType(keyType=key) if not isinstance(key, LEAVES):
-            raise NoJsonFormError(f"{path} has keys of type {key.simpleString()}, which cannot name JSON members")
-        case T.MapType():
-            _require_json_form(data_type.valueType, dialect, f"{path}.*")
-        case _ if not isinstance(data_type, LEAVES) and not _is_native(data_type, dialect):
-            raise NoJsonFormError(f"{path} has type {data_type.simpleString()}, which has no {dialect.value} JSON form")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sinkready import storage
 from sinkready.functions.sql import identifier
 from sinkready.messages import MESSAGE_ORDER, distinct_messages, latest_per_key, position
-from sinkready.operators.flatten import flatten_key, flatten_value
+from sinkready.operators.flatten import flatten_key, flatten_value, member_columns
 from sinkready.operators.stringify import stringify, stringify_value
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import KeyedTable, VersionedTable
@@ -33,7 +33,7 @@ class CurrentState:
         self.output = output
         self.key = key
         self.settings = settings
-        key_columns = schema[key].dataType.names if key == "msg_key" else [key]
+        key_columns = member_columns(schema, key) if key == "msg_key" else [key]
         topic = ["topic"] if "topic" in schema.names else []
         self.table = KeyedTable(spark, f"{output}/table", [*topic, *key_columns])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sinkready.functions.sql import identifier
 from sinkready.operators.stringify import stringify_key, stringify_value
@@ -30,9 +31,18 @@ def flatten_value(messages: DataFrame, settings: Settings = DEFAULTS, *, mark_to
     return unnest(stringify_value(messages, "msg_value", settings), "msg_value")
 
 
-def unnest(rows: DataFrame, *structs: str) -> DataFrame:
-    """Replace each of the named struct columns with its members, in place."""
-    return rows.select(*(identifier(column) + (".*" if column in structs else "") for column in rows.columns))
+def unnest(rows: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column with its members, in place, under the names of :func:`member_columns`."""
+    at = rows.columns.index(struct)
+    before, after = rows.columns[:at], rows.columns[at + 1 :]
+    spread = rows.select(*map(identifier, before), f"{identifier(struct)}.*", *map(identifier, after))
+    return spread.toDF(*before, *member_columns(rows.schema, struct), *after)
+
+
+def member_columns(schema: StructType, struct: str) -> list[str]:
+    """The members' names. One that is taken, like an ``id`` in both key and value, gets the struct's as a prefix."""
+    taken = {name.casefold() for name in schema.names}
+    return [f"{struct}_{name}" if name.casefold() in taken else name for name in schema[struct].dataType.names]
 
 
 def keep_fields(messages: DataFrame, *fields: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,5 @@ def load_with_chain(spark: SparkSession, source: str, output: str, settings_file
     stored = read_parquet(spark, source)
     sides = [stored.schema[name] for name in ("msg_key", "msg_value") if name in stored.columns]
     messages = chain.apply(stored.select(*position(stored), *(side.name for side in sides)))
-    return write_table(
-        unnest(messages, *(side.name for side in sides if isinstance(side.dataType, StructType))), output
-    )
+    structs = [side.name for side in sides if isinstance(side.dataType, StructType)]
+    return write_table(reduce(unnest, structs, messages), output)

@@ -25,14 +25,17 @@ def republish(
 ) -> DataFrame:
     """Convert what can be converted and set the failures aside; return all messages as stored.
 
-    One write files every message under ``<output>/messages/destination=<d>/topic=<t>``, where ``d``
-    is ``converted``, ``passed`` or ``dead``, so none can be lost or land twice. ``outcome`` gives a
-    dead letter's reason. ``<output>/schemas`` has the Avro schemas of the flat records.
+    A single write files the messages, so none can be lost or land twice::
+
+        <output>/messages/quarantined=false/topic=<topic>/destination=<converted|passed>
+        <output>/messages/quarantined=true/topic=<topic>/destination=dead
+
+    A dead letter's ``outcome`` is its reason. ``<output>/schemas`` has the flat records' Avro schemas.
     """
     spark = messages.sparkSession
-    converted = convert_payloads(messages, schemas, settings)
+    filed = convert_payloads(messages, schemas, settings).withColumn("quarantined", F.col("outcome").isin(*FAILED))
     writes = [
-        partial(write_table, converted, f"{output}/messages", partition_by=["destination", "topic"]),
+        partial(write_table, filed, f"{output}/messages", partition_by=["quarantined", "topic", "destination"]),
         partial(write_table, flat_schemas(spark, schemas, settings), f"{output}/schemas"),
     ]
     return storage.write_all(spark, writes)[0]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,9 @@ from sinkready.functions.sql import Sql
 from sinkready.functions.temporal import TIME_OF_DAY
 from sinkready.settings import DEFAULTS, Settings
 
+# Each withField nests the ones before it, and a long chain of them would exhaust the stack.
+_MAX_FIELD_UPDATES = 32
+
 
 def stringify(rows: DataFrame, settings: Settings = DEFAULTS, **options) -> DataFrame:
     """Replace each top-level struct, array and map column with its JSON text.
@@ -53,7 +56,9 @@ def stringify_value(
     if schemaless or isinstance(data_type, (T.VariantType, T.NullType)):
         return messages
     if isinstance(data_type, T.StructType):
-        return messages.withColumn(column, _flat_struct(column, data_type, settings))
+        if sql.has_twins(data_type.names) or sum(map(settings.converts, data_type)) > _MAX_FIELD_UPDATES:
+            return _rebuild_struct(messages, column, data_type, settings)
+        return _update_struct(messages, column, data_type, settings)
     payload = F.col(sql.identifier(column))
     problem = f"only structs can be converted, but {column} is of type {data_type.simpleString()}"
     return messages.withColumn(column, F.when(payload.isNull(), payload).otherwise(F.raise_error(problem)))
@@ -89,17 +94,27 @@ def _flat_value(value: Sql, field: T.StructField, settings: Settings) -> Sql:
     return text_sql(value, field, settings.dialect, settings.wrapper) if settings.converts(field) else value
 
 
-def _flat_struct(column: str, record: T.StructType, settings: Settings) -> Column:
-    # withField keeps a NULL struct NULL and lets filters on the other members reach the scan.
-    # It addresses members by name, so twins go by their numbers meanwhile.
-    twins = sql.has_twins(record.names)
-    working = sql.numbered(record) if twins else record
+def _update_struct(messages: DataFrame, column: str, record: T.StructType, settings: Settings) -> DataFrame:
+    # withField keeps a NULL struct NULL, and lets filters and pruning on the other members reach the scan.
     source = sql.identifier(column)
-    flat = F.col(source).cast(working) if twins else F.col(source)
-    for name, field, member in zip(working.names, record, flat_members(source, record, settings)):
+    flat = F.col(source)
+    for field, member in zip(record, flat_members(source, record, settings)):
         if settings.converts(field):
-            flat = flat.withField(sql.identifier(name), F.expr(member))
-    return flat.cast(flat_schema(record, settings)) if twins else flat
+            flat = flat.withField(sql.identifier(field.name), F.expr(member))
+    return messages.withColumn(column, flat)
+
+
+def _rebuild_struct(messages: DataFrame, column: str, record: T.StructType, settings: Settings) -> DataFrame:
+    source, numbered = sql.identifier(column), sql.numbered(record)
+
+    def rebuilt(value: Sql) -> Sql:
+        members = zip(sql.members(value, numbered), record)
+        return sql.named_struct((field.name, _flat_value(member, field, settings)) for member, field in members)
+
+    # Inside the lambda the struct is known not to be NULL, so its required members stay required.
+    flat = F.expr(f"get(transform(array_compact(array({source})), {sql.function(rebuilt)}), 0)")
+    renamed = messages.withColumn(column, F.col(source).cast(numbered))
+    return renamed.withColumn(column, flat.cast(flat_schema(record, settings)))
 
 
 def _override(settings: Settings, options: dict) -> Settings:

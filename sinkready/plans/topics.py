@@ -55,7 +55,7 @@ def registry_topic_republish(spark: SparkSession, data_dir: str, output: str | N
     messages = read_table(spark, data_dir, "raw_messages", spread=True)
     schemas = all_schemas(read_registry(spark, data_dir).used_by(messages))
     stored = republish(messages, schemas, output or new_folder(spark, "republished"), PLAIN_JSON)
-    return stored.where(F.col("destination") != "dead").select(*_POSITION, "msg_ts", "msg_key", "payload")
+    return stored.where(~F.col("quarantined")).select(*_POSITION, "msg_ts", "msg_key", "payload")
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def dead_letter_split(spark: SparkSession, data_dir: str, output: str | None = N
     messages = read_table(spark, data_dir, "raw_messages", spread=True)
     schemas = all_schemas(read_registry(spark, data_dir).used_by(messages))
     stored = republish(distinct_messages(messages), schemas, output or new_folder(spark, "routed"))
-    dead_payload = F.when(F.col("destination") == "dead", F.col("payload")).alias("dead_payload")
+    dead_payload = F.when(F.col("quarantined"), F.col("payload")).alias("dead_payload")
     return stored.select(*_POSITION, "schema_id", "outcome", dead_payload)
 
 

@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from sinkready import storage
 from sinkready.functions.sql import identifier
 from sinkready.operators.flatten import require_flat
 
-# RFC 4180 with every value quoted, except that a NULL is nothing at all.
+# RFC 4180. A NULL is nothing at all, and an empty string is a pair of quotes.
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,6 +23,9 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _CSV_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
@@ -53,7 +57,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files that lose nothing, in place of an earlier export, and return them read back.
 
-    A folder that holds anything other than an export is refused rather than replaced.
+    Bytes are written in hex. A folder that holds anything but an export is refused, not replaced.
     """
     spark = rows.sparkSession
     if len(rows.columns) == 1 and rows.schema[0].nullable:
@@ -61,12 +65,21 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     foreign = [name for name in storage.children(spark, path) if not _CSV_EXPORT_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a CSV export")
-    require_flat(rows).write.options(**_CSV_OPTIONS).mode("overwrite").csv(path)
+    printable = require_flat(rows).withColumns({name: F.hex(identifier(name)) for name in _binary(rows.schema)})
+    printable.write.options(**_CSV_OPTIONS).mode("overwrite").csv(path)
     return read_csv(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`export_csv` wrote."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    in_hex = _binary(schema)
+    stored = StructType([StructField(field.name, StringType()) if field.name in in_hex else field for field in schema])
     # Spark reads a missing value as its null marker and then drops whatever equals the marker. The
     # default marker would take the empty strings with it, so this one occurs in no data.
-    return spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema)
+    rows = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, stored)
+    return rows.withColumns({name: F.unhex(identifier(name)) for name in in_hex})
+
+
+def _binary(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, BinaryType)]

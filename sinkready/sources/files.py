@@ -56,9 +56,9 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern, and only a pattern can name a single file.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    if storage.is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only as a pattern
+    return reader.parquet(path)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int) -> DataFrame:

@@ -60,6 +60,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing this folder."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -29,6 +29,14 @@ def test_current_state_ignores_arrival_order_and_repeats(spark, folder):
     assert rejected_offsets(spark, folder) == [(8,)]
 
 
+def test_key_and_value_may_have_a_field_of_the_same_name(spark, folder):
+    messages = topic(spark, (1, 0, 1, ("old", [])), (1, 0, 2, ("new", [])))
+    keyed = messages.withColumn("msg_key", F.struct(F.array("entity_id").alias("name"))).drop("entity_id")
+    state = CurrentState(spark, folder, keyed.schema, "msg_key", PLAIN_JSON)
+    state.apply(keyed)
+    assert tuples_of(state.read(), "name", "msg_value_name") == [("[1]", "new")]
+
+
 def test_a_merge_is_repeatable_and_a_failed_one_leaves_the_table_whole(spark, folder):
     rows = [(entity, "old", "[cut", "relaxed", "value", dt.datetime(2024, 1, 1)) for entity in (1, 2, 3)]
     sink = spark.createDataFrame(rows, SINK)  # the damaged text is made up for the test

@@ -36,6 +36,8 @@ def inner_texts(rows):
             "array(3.14D, -0.0D, 1e7D, 2.5e-4D, double('NaN'), double('-inf'))",
             '[3.14,-0.0,1.0E7,2.5E-4,"NaN","-Infinity"]',
         ),
+        ("map('1234567E', array(2e23D, 1.5D))", '{"1234567E":[2.0E23,1.5]}'),
+        ("array(float(33554448), float(8.41e9))", "[3.355445E7,8.41E9]"),
         ("'foobar'", '"foobar"'),
         ("''", '""'),
         ("'[a]'", '"[a]"'),

@@ -13,7 +13,7 @@ from sinkready.operators.overflow import load_with_overflow
 from sinkready.sinks.database import DatabaseTable, default_url
 from sinkready.sinks.files import export_csv, write_table
 from sinkready.sinks.tables import AppendTable, KeyedTable
-from tests.helpers import tuples_of
+from tests.helpers import assert_same_rows, rows_of, tuples_of
 from tests.topic import topic
 
 AWKWARD = [
@@ -58,6 +58,15 @@ def test_csv_reads_back_exactly_and_replaces_an_earlier_export(spark, folder):
     assert tuples_of(export_csv(rows, folder)) == tuples_of(rows)
 
 
+def test_csv_keeps_the_columns_that_were_not_converted(spark, folder):
+    rows = spark.sql(
+        """SELECT raw, timestamp_micros(-1) AS at, TIMESTAMP_NTZ'2024-03-10 02:30:00.000001' AS local,
+            DATE'1582-10-10' AS day, double('NaN') AS ratio, 0.1F AS share, CAST(1e-10 AS DECIMAL(38, 10)) AS tiny
+        FROM VALUES (X'00FF0A'), (X''), (NULL) t(raw)"""
+    )
+    assert_same_rows(rows_of(export_csv(rows, folder)), rows_of(rows), rows.columns)
+
+
 def test_a_lone_csv_column_is_exported_only_if_it_cannot_be_null(spark, folder):
     rows = spark.createDataFrame([(text,) for text in AWKWARD], "a STRING")
     with pytest.raises(ValueError, match="blank line"):

@@ -64,19 +64,25 @@ def test_lists_match_whole_names_literally(convert):
     assert converted == ('{"a": 1}', 2, 3, '{"c.d": 4}', '{"c": {"d": "x", "D": 5}}', '{"q\\"`z": [6]}')
 
 
+def test_a_record_may_have_a_thousand_nested_fields(convert):
+    columns = ", ".join(f"c{i} ARRAY<INT>" for i in range(1000))
+    assert convert(tuple([i] for i in range(1000)), columns) == tuple(f'{{"c{i}": [{i}]}}' for i in range(1000))
+
+
 def test_null_fields_become_text(convert):
     assert convert((None, None, None), NESTED) == ('{"array": null}', '{"map": null}', '{"record": null}')
 
 
-def test_converted_fields_are_required_and_others_keep_their_schema(spark):
+@pytest.mark.parametrize("second", ["note", "ID"], ids=["distinct names", "twins"])
+def test_converted_fields_are_required_and_others_keep_their_schema(spark, second):
     record = T.StructType(
         [
             T.StructField("id", T.LongType(), False, {"comment": "primary key"}),
-            T.StructField("note", T.StringType(), True),
+            T.StructField(second, T.StringType(), True),
             T.StructField("tags", T.ArrayType(T.StringType()), True, {"comment": "nested"}),
         ]
     )
-    expected = T.StructType([record["id"], record["note"], T.StructField("tags", T.StringType(), False)])
+    expected = T.StructType([record["id"], record[second], T.StructField("tags", T.StringType(), False)])
     messages = spark.createDataFrame([], T.StructType([T.StructField("value", record)]))
     assert flat_schema(record) == expected
     assert stringify(spark.createDataFrame([], record)).schema == expected
