@@ -134,12 +134,15 @@ class _Reader:
         return sql.bind(as_object(variant), lambda members: check(members, data_type))
 
     def _members_fit(self, members: Sql, struct: T.StructType) -> Sql:
-        checks = [f"size({members}) = {len(struct)}" if self.members is Members.EXACT else f"{members} IS NOT NULL"]
-        if self.members is not Members.ANY:
-            known = f"array({', '.join(map(sql.literal, struct.names))})"
-            checks.append(f"size(array_except(map_keys({members}), {known})) = 0")
-        checks += [self.fits(f"{members}[{sql.literal(f.name)}]", declared_type(f), f.nullable) for f in struct]
-        return " AND ".join(checks)
+        values = [f"{members}[{sql.literal(name)}]" for name in struct.names]
+        present = " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in values)])
+        has_right_members = {
+            Members.EXACT: f"size({members}) = {len(struct)} AND {present} = {len(struct)}",
+            Members.KNOWN: f"size({members}) = {present}",
+            Members.ANY: f"{members} IS NOT NULL",
+        }
+        fitting = (self.fits(value, declared_type(field), field.nullable) for value, field in zip(values, struct))
+        return " AND ".join([has_right_members[self.members], *fitting])
 
     def _entries_fit(self, members: Sql, mapping: T.MapType) -> Sql:
         value = sql.function(lambda item: self.fits(item, mapping.valueType, mapping.valueContainsNull))

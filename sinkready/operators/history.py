@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sinkready.bounds import hot_keys
-from sinkready.messages import MESSAGE_ORDER, position
+from sinkready.messages import MESSAGE_ORDER, latest_per_key
 from sinkready.operators.stringify import stringify_value
 from sinkready.settings import DEFAULTS, Settings
 
@@ -54,9 +54,8 @@ def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_
     """
     timeline = _Timeline(messages, key, settings, busy_rows)
     within = timeline.within
-    numbered = timeline.rows.withColumns(
-        {"_n": F.row_number().over(within), "_size": F.count("*").over(_whole(within))}
-    )
+    numbered = timeline.rows.withColumn("_n", F.dense_rank().over(within))
+    numbered = numbered.withColumn("_size", F.max("_n").over(_whole(within)))
     changes = numbered.where(_is_change()).withColumns(
         {"_end": F.lead(_mark()).over(within), "version_no": F.count("msg_value").over(_so_far(within))}
     )
@@ -77,10 +76,14 @@ def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_
 
 
 class _Timeline:
-    """The distinct, keyed messages in ``rows``, converted and each with its ``_previous`` value."""
+    """The keyed messages in ``rows``, converted, each with its ``_slice`` and its ``_previous`` value.
+
+    Redeliveries need no shuffle of their own: they sort next to their message, and so are no change.
+    """
 
     def __init__(self, messages: DataFrame, key: str, settings: Settings, busy_rows: int):
         self.key = key
+        self.settings = settings
         self.hot = hot_keys(messages, key, busy_rows)
         self.is_hot = F.col(key).isin(list(self.hot))
         self.within = Window.partitionBy(key, "_slice").orderBy(*MESSAGE_ORDER)
@@ -88,25 +91,27 @@ class _Timeline:
 
         # The square root keeps both the slices and their number small, however large a key is.
         width = math.isqrt(max(self.hot.values(), default=1))
-        identity = [key, *position(messages)]
-        distinct = messages.where(F.isnotnull(key)).select(*identity, "msg_value").dropDuplicates(identity)
-        sliced = stringify_value(distinct, "msg_value", settings).withColumn(
-            "_slice", F.when(self.is_hot, F.expr(f"msg_offset DIV {width}")).otherwise(0)
+        slice_no = F.when(self.is_hot, F.expr(f"msg_offset DIV {width}")).otherwise(0).alias("_slice")
+        sliced = messages.where(F.isnotnull(key)).select(key, *MESSAGE_ORDER, "msg_value", slice_no)
+        self.rows = self._linked_across_slices(sliced) if self.hot else self._linked(sliced)
+
+    def _linked(self, sliced: DataFrame) -> DataFrame:
+        converted = stringify_value(sliced, "msg_value", self.settings)
+        return converted.withColumn("_previous", F.lag("msg_value").over(self.within))
+
+    def _linked_across_slices(self, sliced: DataFrame) -> DataFrame:
+        busy = sliced.where(self.is_hot)
+        last_of_slice = stringify_value(latest_per_key(busy, [self.key, "_slice"]), "msg_value", self.settings)
+        before = last_of_slice.select(self.key, "_slice", F.lag("msg_value").over(self.across).alias("_before"))
+        # A key may be busy with copies of one message, which no slicing would part.
+        thinned = sliced.where(~self.is_hot).union(busy.dropDuplicates([self.key, *MESSAGE_ORDER]))
+        return (
+            self._linked(thinned)
+            .withColumn("_opens_slice", self.is_hot & (F.row_number().over(self.within) == 1))
+            .join(before, [self.key, "_slice"], "left")
+            .withColumn("_previous", F.expr("IF(_opens_slice, _before, _previous)"))
+            .drop("_opens_slice", "_before")
         )
-        self.rows = sliced.withColumn("_previous", F.lag("msg_value").over(self.within))
-        if self.hot:
-            opens_slice = F.row_number().over(self.within) == 1
-            self.rows = (
-                self.rows.withColumn("_opens_slice", opens_slice)
-                .join(self._value_before_slice(sliced), [key, "_slice"], "left")
-                .withColumn("_previous", F.when(F.col("_opens_slice"), F.col("_before")).otherwise(F.col("_previous")))
-                .drop("_opens_slice", "_before")
-            )
-
-    def _value_before_slice(self, sliced: DataFrame) -> DataFrame:
-        last = F.max_by("msg_value", F.struct(*MESSAGE_ORDER)).alias("_last")
-        slices = sliced.where(self.is_hot).groupBy(self.key, "_slice").agg(last)
-        return slices.select(self.key, "_slice", F.lag("_last").over(self.across).alias("_before"))
 
 
 def _across_slices(timeline: _Timeline, numbered: DataFrame) -> DataFrame:
@@ -150,9 +155,9 @@ def _no_end(count: Column) -> Column:
     return F.struct((count + 1).alias("n"), F.lit(None).cast("bigint").alias("offset"), F.lit(False).alias("tombstone"))
 
 
-def _so_far(window):
+def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
