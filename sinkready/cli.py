@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sinkready.operators.flatten import NotFlatError
@@ -36,8 +37,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (SettingsError, NotFlatError, FileExistsError) as problem:
+    except (SettingsError, NotFlatError, OSError) as problem:
         parser.error(str(problem))
+    except AnalysisException as problem:
+        parser.error(str(problem).splitlines()[0])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job and show the start of its result")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="where the job writes; a report is stored there as Parquet")
+    run.add_argument("--output", help="the job's folder; a job without files stores its result there as Parquet")
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sinkready.bounds import collect_metadata
+from sinkready.bounds import broadcast_if_small, collect_metadata, metadata_frame
 from sinkready.functions import sql
 from sinkready.functions.parse import Members
 from sinkready.operators.census import path_census
@@ -21,7 +21,7 @@ from sinkready.operators.routing import TOMBSTONE
 from sinkready.settings import PLAIN_WRITER, Settings
 from sinkready.sinks.files import write_tables
 from sinkready.sources.payloads import decode_json
-from sinkready.sources.registry import MessageSchema
+from sinkready.sources.registry import MessageSchema, all_schemas
 
 MAX_TYPED_DEPTH = 4
 MAX_PATHS_PER_TOPIC = 1_000  # up to here, Spark ranks within each task before it shuffles
@@ -56,29 +56,36 @@ def adopt(messages: DataFrame, output: str, tolerance: float = 0.02) -> DataFram
     Nested and variant fields become plain JSON text. A payload with a member that the schema lacks
     is quarantined rather than loaded in part. The result has a row per topic with its
     ``proposed_schema``, NULL if there is none, and the numbers ``loaded`` and ``quarantined``.
+    The proposals are also stored, in ``<output>/schemas``.
     """
-    proposals = propose_schemas(messages, tolerance)
     schemas = {
         topic: [MessageSchema(number, T.StructField("value", record, False), topic)]
-        for number, (topic, record) in enumerate(proposals.items(), start=1)
+        for number, (topic, record) in enumerate(propose_schemas(messages, tolerance).items(), start=1)
     }
-    labelled = messages.withColumn(
-        "schema_id", _per_topic({t: str(s[0].schema_id) for t, s in schemas.items()}, "BIGINT")
+    proposals = metadata_frame(
+        messages.sparkSession,
+        [(s.topic, s.schema_id, sql.type_name(s.record), s.record.json()) for s in all_schemas(schemas)],
+        "topic STRING, schema_id BIGINT, proposed_schema STRING, schema_json STRING",
     )
+    ids = broadcast_if_small(proposals.select("topic", "schema_id"))
+    labelled = messages.drop("schema_id").join(ids, "topic", "left")
     decode = partial(decode_json, members=Members.KNOWN)
     with split_into_tables(labelled, "topic", schemas, _WithVariants(PLAIN_WRITER), decode, [TOMBSTONE]) as outputs:
-        stored = write_tables(outputs, output)
-
-    loaded = [stored[table_name(topic)].select("topic", F.lit(True).alias("fits")) for topic in schemas]
-    placed = reduce(DataFrame.union, loaded, stored[DEAD_LETTERS].select("topic", F.lit(False).alias("fits")))
-    ddl = _per_topic({topic: sql.literal(sql.type_name(record)) for topic, record in proposals.items()}, "STRING")
-    counts = placed.groupBy("topic").agg(
-        F.count_if("fits").alias("loaded"), F.count_if(~F.col("fits")).alias("quarantined")
+        stored = write_tables({**outputs, "schemas": proposals}, output)
+
+    loaded = [stored[table_name(topic)].selectExpr("topic", "true AS fits") for topic in schemas]
+    return (
+        reduce(DataFrame.union, loaded, stored[DEAD_LETTERS].selectExpr("topic", "false AS fits"))
+        .groupBy("topic")
+        .agg(F.count_if("fits").alias("loaded"), F.count_if(~F.col("fits")).alias("quarantined"))
+        .join(proposals, "topic", "left")
+        .select("topic", "proposed_schema", "loaded", "quarantined")
     )
-    return counts.select("topic", ddl.alias("proposed_schema"), "loaded", "quarantined")
 
 
 class _WithVariants(Settings):
+    """Settings that convert variant fields too, as a flat sink has no type for them either."""
+
     def converts(self, field: T.StructField) -> bool:
         return isinstance(field.dataType, T.VariantType) or super().converts(field)
 
@@ -130,7 +137,3 @@ class _Shape:
 
     def _nearly_all(self, part: int, whole: int) -> bool:
         return part >= (1 - self.tolerance) * whole
-
-
-def _per_topic(values: dict[str, sql.Sql], type_name: sql.Sql):
-    return F.expr(sql.case((f"topic = {sql.literal(topic)}", value) for topic, value in values.items())).cast(type_name)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sinkready import storage
 from sinkready.functions.sql import identifier
 from sinkready.messages import MESSAGE_ORDER, distinct_messages, latest_per_key, position
-from sinkready.operators.flatten import flatten_key, flatten_value, member_columns
+from sinkready.operators.flatten import flatten_key, flatten_value, member_columns, text_form_columns
 from sinkready.operators.stringify import stringify, stringify_value
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import KeyedTable, VersionedTable
@@ -80,21 +80,23 @@ def merge_changes(sink: DataFrame, messages: DataFrame, key: str, settings: Sett
     A written row records its dialect, its message's position and its ``origin``: ``inserted``,
     ``updated``, or ``kept`` while no message has touched it. A row whose message is no later than
     the one it came from stays exactly as it is, so merging the same topic again changes nothing.
+    Fields that the sink lacks become new columns. Deletes leave no trace, so successive merges must
+    follow the topic's order; :class:`CurrentState` has no such need.
     """
     latest = latest_per_key(messages.where(F.isnotnull(key)).select(key, *MESSAGE_ORDER, "msg_value"), [key])
     change = stringify_value(latest, "msg_value", settings).select(
         key, F.struct(*MESSAGE_ORDER).alias("_position"), F.col("msg_value").alias("_value")
     )
+    fields = change.schema["_value"].dataType
+    sink = sink.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in sink.columns})
     columns = [column for column in sink.columns if column != key]
     stored = sink.select(key, F.struct(*map(identifier, columns)).alias("_stored"))
     old, new, at = F.col("_stored"), F.col("_value"), F.col("_position")
 
-    wrapper = settings.wrapper if settings.dialect.wrapped else ""
     written = {
-        **{name: new[name] for name in messages.schema["msg_value"].dataType.names},
+        **{name: new[name] for name in fields.names},
         **{name: at[name] for name in MESSAGE_ORDER},
-        "text_form": F.lit(settings.dialect.value),
-        "wrapper_name": F.lit(wrapper or None).cast("string"),
+        **text_form_columns(settings),
         "loaded_at": F.current_timestamp(),
         "origin": F.when(old.isNull(), "inserted").otherwise("updated"),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,12 @@ def live_values(messages: DataFrame, *envelope: str) -> DataFrame:
     return messages.where(F.col("msg_value").isNotNull()).select(*envelope, "msg_value.*")
 
 
+def text_form_columns(settings: Settings) -> dict[str, Column]:
+    """The columns by which a sink row says how its texts were written."""
+    wrapper = settings.wrapper if settings.dialect.wrapped else ""
+    return {"text_form": F.lit(settings.dialect.value), "wrapper_name": F.lit(wrapper or None).cast("string")}
+
+
 def require_flat(rows: DataFrame) -> DataFrame:
     """Refuse rows that still have a nested column, before anything is written."""
     nested = [field.name for field in rows.schema if is_nested(field.dataType)]

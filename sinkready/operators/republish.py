@@ -43,16 +43,11 @@ def republish(
 
 def flat_schemas(spark: SparkSession, schemas: Sequence[MessageSchema], settings: Settings) -> DataFrame:
     """A registry table for the converted messages, under the ids of their original schemas."""
-    rows = [
-        (
-            s.schema_id,
-            s.topic,
-            s.version_no,
-            with_string_fields(s.text, [f.name for f in s.record if settings.converts(f)]),
-        )
-        for s in schemas
-        if s.record is not None
-    ]
+
+    def flat_text(schema: MessageSchema) -> str:
+        return with_string_fields(schema.text, [field.name for field in schema.record if settings.converts(field)])
+
+    rows = [(s.schema_id, s.topic, s.version_no, flat_text(s)) for s in schemas if s.record is not None]
     return metadata_frame(spark, rows, "schema_id BIGINT, topic STRING, version_no INT, schema_text STRING")
 
 

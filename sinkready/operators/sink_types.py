@@ -39,7 +39,8 @@ BASE_SINK_TYPES = {
 def column_types(registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per record schema and top-level field, with its ``sink_type`` and nullability.
 
-    A converted field is required ``TEXT``. The type is NULL for a field that no column can hold.
+    A converted field is required ``TEXT``. The type is NULL for a field that no column can hold,
+    and for one that only names a type defined elsewhere.
     """
     fields = registry.selectExpr(
         "schema_id",
@@ -53,11 +54,11 @@ def column_types(registry: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     branches = fields.withColumn(
         "branches", F.transform(F.expr(f"coalesce({as_array('declared')}, array(declared))"), _base_and_logical)
     )
-    typed = F.coalesce(F.get(F.filter("branches", lambda branch: branch["base"] != "null"), 0), F.col("branches")[0])
+    not_null = F.filter("branches", lambda branch: branch["base"] != "null")
+    typed = F.coalesce(F.get(not_null, 0), F.col("branches")[0])
+    is_nested = typed["base"].isin("record", "array", "map") | (F.size(not_null) > 1)
     name = F.col("field_name")
-    converted = (
-        typed["base"].isin("record", "array", "map") | name.isin(*settings.include)
-    ) & ~name.isin(*settings.exclude)
+    converted = (is_nested | name.isin(*settings.include)) & ~name.isin(*settings.exclude)
     own_type = F.when(typed["logical"].isin(*LOGICAL_SINK_TYPES), _lookup(LOGICAL_SINK_TYPES)[typed["logical"]])
     own_type = own_type.otherwise(_lookup(BASE_SINK_TYPES)[typed["base"]])
     return branches.select(

@@ -37,7 +37,8 @@ def sink_dialect_migration(spark: SparkSession, data_dir: str, output: str | Non
     """Rewrite the entity sink, which was filled under changing settings, as plain JSON throughout."""
     texts = [field for field in StructType.fromDDL(ENTITY) if PLAIN_JSON.converts(field)]
     sink = read_table(spark, data_dir, "sink_entities", spread=True)
-    return migrate(sink, "entity_id", texts, output or new_folder(spark, "migrated"), PLAIN_JSON).drop("loaded_at")
+    migrated = migrate(sink, "entity_id", texts, output or new_folder(spark, "migrated"), PLAIN_JSON)
+    return migrated.drop("text_form", "wrapper_name", "loaded_at")
 
 
 def sink_child_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

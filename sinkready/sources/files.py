@@ -13,6 +13,7 @@ from sinkready.functions.sql import identifier
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 
+_BATCH_BYTES_PER_CORE = 2**30
 _LINE_HASH = "_line_hash"
 
 
@@ -52,10 +53,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files as a stream: those at ``path`` now, and those that are added later."""
+    """Parquet files as a stream: those at ``path`` now, and those that are added later.
+
+    A backlog comes in batches of bounded size, so that a failure costs one batch and not all of it.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if storage.is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only as a pattern
     return reader.parquet(path)

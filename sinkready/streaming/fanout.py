@@ -21,6 +21,7 @@ from sinkready.operators.flat_tables import (
 )
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import AppendTable
+from sinkready.sources.payloads import Decoder, decode_json
 from sinkready.sources.registry import MessageSchema
 from sinkready.streaming.control import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
@@ -30,10 +31,11 @@ SchemaLookup = Callable[[DataFrame], Mapping[str, Sequence[MessageSchema]]]
 class TopicTables:
     """A flat table per topic under ``output``, beside the messages passed on and the dead letters."""
 
-    def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS, decode: Decoder = decode_json):
         self.spark = spark
         self.output = output
         self.settings = settings
+        self.decode = decode
 
     def start(self, messages: DataFrame, lookup: SchemaLookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Load the stream. ``lookup`` gives a batch's schemas by topic, as ``Registry.used_by`` does.
@@ -47,7 +49,7 @@ class TopicTables:
 
     def append(self, messages: DataFrame, batch_id: int, schemas: Mapping[str, Sequence[MessageSchema]]) -> None:
         """Write one batch. Doing it again completes the outputs that lack it and leaves the others."""
-        with split_into_tables(messages, "topic", schemas, self.settings) as outputs:
+        with split_into_tables(messages, "topic", schemas, self.settings, self.decode) as outputs:
             writes = [partial(self._table(name).append, rows, batch_id) for name, rows in outputs.items()]
             storage.write_all(self.spark, writes)
 

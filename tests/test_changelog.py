@@ -60,6 +60,12 @@ def test_a_merge_is_repeatable_and_a_failed_one_leaves_the_table_whole(spark, fo
     assert rejected_offsets(spark, folder) == [(5,)]
 
 
+def test_a_merge_adds_the_columns_that_the_sink_lacks(spark, folder):
+    sink = spark.createDataFrame([(1, "old"), (2, "old")], "entity_id BIGINT, name STRING")
+    merged = merge_into_copy(sink, topic(spark, (2, 0, 0, ("new", [1]))), "entity_id", folder, PLAIN_JSON)
+    assert tuples_of(merged, "entity_id", "name", "tags") == [(1, "old", None), (2, "new", "[1]")]
+
+
 def test_changes_and_versions_of_one_key(spark):
     values = [None, ("a", [1]), ("a", [1]), ("a", None), (None, []), None, None, (None, []), (None, [])]
     messages = topic(spark, *((1, 0, offset, value) for offset, value in enumerate(values)))

@@ -200,6 +200,7 @@ def test_column_types_follow_the_field_lists(spark):
         day=["null", {"type": "int", "logicalType": "date"}],
         tags=array("int"),
         odd={"type": "long", "logicalType": "x"},
+        either=["null", "int", "string"],
     )
     types = column_types(registry(spark, ("a", fields), ("a", "long")).table, Settings(include="id", exclude="tags"))
     assert tuples_of(types, "field_no", "converted", "sink_type", "is_nullable") == [
@@ -207,6 +208,7 @@ def test_column_types_follow_the_field_lists(spark):
         (2, False, "DATE", True),
         (3, False, None, False),
         (4, False, "INT8", False),
+        (5, True, "TEXT", False),
     ]
 
 

@@ -7,6 +7,8 @@ from sinkready.operators.changelog import CurrentState
 from sinkready.sinks.database import DatabaseTable, default_url
 from sinkready.sinks.tables import AppendTable
 from sinkready.sources.files import read_stream, replay
+from sinkready.sources.kafka import from_kafka
+from sinkready.sources.payloads import decode_avro
 from sinkready.streaming.control import for_each_batch
 from sinkready.streaming.fanout import TopicTables
 from sinkready.streaming.loads import OnceOnlyLog, append_to_files, upsert_current_state, upsert_into_database
@@ -102,6 +104,17 @@ def test_a_new_version_adds_columns_and_a_replay_doubles_no_output(spark, arrive
     assert tuples_of(tables.volumes()) == [("a", "dead", 1, 0, 0), ("a", "passed", 1, 0, 0), ("a", "table", 3, 1, 4)]
 
 
+def test_avro_records_from_kafka_stream_into_their_table(spark, arrive, folder):
+    records = spark.sql(
+        """SELECT binary(NULL) AS key, X'0000000001020E00' AS value, 'a' AS topic, 0 AS partition, 5L AS offset,
+        timestamp_millis(0) AS timestamp"""
+    )
+    tables = TopicTables(spark, folder, decode=decode_avro)
+    schemas = registry(spark, ("a", record(ids=array("int"))))
+    tables.start(from_kafka(arrive(records)), schemas.used_by).awaitTermination()
+    assert tuples_of(tables.table("a"), "msg_offset", "ids") == [(5, '{"ids": [7]}')]
+
+
 def test_hourly_figures_take_in_late_rows_after_a_restart(spark, arrive, folder):
     monitor = VolumeMonitor(spark, folder, PLAIN_JSON)
     for messages in (
