@@ -1,9 +1,9 @@
 """Read JSON text back into typed values, strictly and with built-in expressions only.
 
 ``from_json`` alone is too forgiving to decide whether a text is of a type: it ignores trailing
-text, takes any value for a string and salvages parts of damaged records. So the text is first
-parsed as a variant, which keeps the kind of every value, and checked against the type. Only then
-does ``from_json``, which unlike a variant keeps map entries in order, produce the value.
+text, takes any value for a string and salvages parts of damaged records. So the text is also
+parsed as a variant, which keeps the kind of every value, and that is checked against the type. The
+value still comes from ``from_json``, which unlike a variant keeps map entries in order.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sinkready.functions import sql
 from sinkready.functions.json_values import as_array, as_object, kind_is, whole_value
 from sinkready.functions.leaf_encodings import Encoding, from_spelling, payload_encoding, text_encoding
+from sinkready.functions.render import text_sql
 from sinkready.functions.shell import extended_sql
 from sinkready.functions.sql import Sql
 from sinkready.functions.temporal import declared_type
@@ -46,37 +47,60 @@ def parse_text(text: Sql, field: T.StructField, dialect: Dialect) -> Sql:
     """The expression behind :func:`from_text`."""
     if dialect is Dialect.SHELL:
         return sql.bind(extended_sql(text), lambda extended: parse_text(extended, field, Dialect.EXTENDED))
-    return _Reader(partial(text_encoding, dialect=dialect), Members.EXACT).read(text, field, dialect.wrapped)
+    reader = _Reader(partial(text_encoding, dialect=dialect), Members.EXACT, dialect.wrapped)
+
+    def checked(value: Sql) -> Sql:
+        readable = f"{_writes_back(text, value, field, dialect)} OR {reader.is_readable(text, field)}"
+        return f"IF({readable}, named_struct('value', {value}), NULL)"
+
+    return sql.bind(reader.value(text, field), checked)
 
 
 def parse_payload(text: Sql, field: T.StructField, members: Members = Members.ANY) -> Sql:
     """The same for the JSON that a producer wrote for a schema."""
-    return _Reader(payload_encoding, members).read(text, field, wrapped=False)
+    reader = _Reader(payload_encoding, members)
+    return f"IF({reader.is_readable(text, field)}, named_struct('value', {reader.value(text, field)}), NULL)"
+
+
+def _writes_back(text: Sql, value: Sql, field: T.StructField, dialect: Dialect) -> Sql:
+    """Whether the value converts to the very text it was read from, under any simple wrapper name.
+
+    That settles nearly all stored texts at a fraction of the full check's cost. It would not notice
+    a null where a value is required, so such types always get the full check.
+    """
+    if T.StructType([field]) != T.StructType([field]).toNullable():
+        return "false"
+    if dialect.wrapped:
+        text = f"""regexp_replace({text}, '^[{{]"[0-9A-Za-z_]*"', '{{"v"')"""
+    return f"{text} = {text_sql(value, field, dialect, 'v')}"
 
 
 class _Reader:
     """The three walks over a type that reading needs: check, parse and decode."""
 
-    def __init__(self, encoding_of: Callable[[T.DataType], Encoding | None], members: Members):
+    def __init__(self, encoding_of: Callable[[T.DataType], Encoding | None], members: Members, wrapped: bool = False):
         self.encoding_of = encoding_of
         self.members = members
+        self.wrapped = wrapped
 
-    def read(self, text: Sql, field: T.StructField, wrapped: bool) -> Sql:
+    def is_readable(self, text: Sql, field: T.StructField) -> Sql:
         data_type = declared_type(field)
-        document_type = T.MapType(T.StringType(), data_type, field.nullable) if wrapped else data_type
-
-        def readable(document: Sql) -> Sql:
-            if wrapped:
-                return f"size({as_object(document)}) = 1 AND {self.fits(document, document_type, False)}"
-            return f"{document} IS NOT NULL AND {self.fits(document, document_type, field.nullable)}"
-
+        if not self.wrapped:
+            return sql.bind(
+                whole_value(text), lambda v: f"{v} IS NOT NULL AND {self.fits(v, data_type, field.nullable)}"
+            )
+        wrapper = T.MapType(T.StringType(), data_type, field.nullable)
+        return sql.bind(as_object(whole_value(text)), lambda m: f"size({m}) = 1 AND {self._entries_fit(m, wrapper)}")
+
+    def value(self, text: Sql, field: T.StructField) -> Sql:
+        """The value of a readable text. Any other text gives some value too, and never an error."""
+        data_type = declared_type(field)
+        wire_type = self.wire_type(T.MapType(T.StringType(), data_type) if self.wrapped else data_type)
         # The brackets let from_json take a bare scalar too.
-        wire_type = sql.type_name(T.ArrayType(self.wire_type(document_type)))
-        wire = f"from_json({sql.enclose('[', text, ']')}, {sql.literal(wire_type)})[0]"
-        if wrapped:
-            wire = f"map_values({wire})[0]"
-        value = wire if self.is_direct(data_type) else sql.bind(wire, lambda parsed: self.decode(parsed, data_type))
-        return f"IF({sql.bind(whole_value(text), readable)}, named_struct('value', {value}), NULL)"
+        wire = f"get(from_json({sql.enclose('[', text, ']')}, {sql.literal(sql.type_name(T.ArrayType(wire_type)))}), 0)"
+        if self.wrapped:
+            wire = f"get(map_values({wire}), 0)"
+        return wire if self.is_direct(data_type) else sql.bind(wire, lambda parsed: self.decode(parsed, data_type))
 
     def fits(self, variant: Sql, data_type: T.DataType, nullable: bool) -> Sql:
         """True if the variant is of the type, else false or NULL. A NULL variant is an absent member."""
@@ -120,7 +144,8 @@ class _Reader:
             case T.MapType():
                 key = sql.function(lambda name, _: from_spelling(name, data_type.keyType), arity=2)
                 value = sql.function(lambda _, item: self.decode(item, data_type.valueType), arity=2)
-                return f"transform_keys(transform_values({wire}, {value}), {key})"
+                decoded = f"transform_keys(transform_values({wire}, {value}), {key})"
+                return f"IF({_keys_fit(wire, data_type.keyType)}, {decoded}, NULL)"
         return self.encoding_of(data_type).decode(wire)
 
     def _fits_present(self, variant: Sql, data_type: T.DataType) -> Sql:
@@ -146,11 +171,15 @@ class _Reader:
 
     def _entries_fit(self, members: Sql, mapping: T.MapType) -> Sql:
         value = sql.function(lambda item: self.fits(item, mapping.valueType, mapping.valueContainsNull))
-        values_fit = f"forall(map_values({members}), {value})"
-        if isinstance(mapping.keyType, T.StringType):
-            return values_fit
-        keys = f"transform(map_keys({members}), {sql.function(lambda name: from_spelling(name, mapping.keyType))})"
-        return f"{values_fit} AND size(array_except({keys}, array(NULL))) = size({members})"
+        return f"forall(map_values({members}), {value}) AND {_keys_fit(members, mapping.keyType)}"
+
+
+def _keys_fit(members: Sql, key_type: T.DataType) -> Sql:
+    """Whether an object's names spell as many different keys of the type."""
+    if isinstance(key_type, T.StringType):
+        return "true"
+    keys = f"transform(map_keys({members}), {sql.function(lambda name: from_spelling(name, key_type))})"
+    return f"size(array_except({keys}, array(NULL))) = size({members})"
 
 
 def _plain_leaf_fits(variant: Sql, data_type: T.DataType) -> Sql:

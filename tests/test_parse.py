@@ -1,5 +1,6 @@
 import base64
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -144,3 +145,23 @@ def test_shell_tokens_are_rewritten_outside_strings_only(spark):
     }
     rows = spark.createDataFrame([(text,) for text in expected], "text STRING")
     assert dict(rows.select("text", shell_to_extended("text")).collect()) == expected
+
+
+@pytest.mark.parametrize("dialect", [Dialect.PLAIN, Dialect.RELAXED, Dialect.EXTENDED])
+def test_a_text_with_one_character_changed_is_unreadable_or_means_what_it_says(spark, dialect):
+    rows = spark.sql(
+        "SELECT array(named_struct('s', 'a', 'm', map('k', array(1L, NULL)), 'n', map(1, true, 2, NULL)), NULL) AS v"
+    )
+    field = rows.schema["v"]
+    whole = rows.select(to_text(field, dialect)).first()[0]
+    changed = {whole[:i] + other + whole[i + 1 :] for i in range(len(whole)) for other in ["", *'[]{}",:1 ']}
+    texts = spark.createDataFrame([(text,) for text in changed | {whole[:i] for i in range(len(whole))}], "text STRING")
+    readable = texts.withColumn("read", from_text("text", field, dialect)).where("read IS NOT NULL")
+    pairs = readable.selectExpr("text", "read.value AS v").select("text", to_text(field, dialect)).collect()
+
+    def meaning(text):
+        document = json.loads(text)
+        return list(document.values()) if dialect.wrapped else document
+
+    assert 1 < len(pairs) < len(changed) / 4
+    assert [meaning(text) for text, _ in pairs] == [meaning(rewritten) for _, rewritten in pairs]
