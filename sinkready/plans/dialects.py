@@ -124,4 +124,5 @@ def _in_each_mode(rows: DataFrame, *columns: str) -> DataFrame:
         F.struct(F.lit(mode).alias("mode"), *(to_text(rows.schema[column], dialect) for column in columns))
         for mode, dialect in MODES.items()
     ]
-    return rows.select("row_id", F.inline(F.array(*per_mode)))
+    # The lambda keeps all these conversions out of one generated method, which the JVM would not compile.
+    return rows.select("row_id", F.inline(F.transform(F.array(*per_mode), lambda row: row)))

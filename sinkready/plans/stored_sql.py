@@ -99,3 +99,22 @@ SELECT entity_id, verdict, if(verdict = 'differs', unequal, NULL) AS differing F
     FROM {_SINK} FULL JOIN {f.LATEST_ENTITIES} USING (entity_id)
 )
 """
+
+_SHELL_TOKENS = rf"""(?s){f.JSON_STRING}|(?:Number\w+|ISODate|new BinData)\([^)]*\)|NaN|-?Infinity|-?\d[\d.eE+-]*|."""
+_QUOTED = """split_part(t, '"', 2)"""
+_REWRITTEN = rf"""CASE
+    WHEN t LIKE 'NumberLong(%' THEN {f.number_long("regexp_extract(t, '-?[0-9]+')")}
+    WHEN t LIKE 'NumberDecimal(%' THEN {f.tagged("numberDecimal", _QUOTED)}
+    WHEN t LIKE 'new BinData(%' THEN '{{"$binary": {{"base64": "' || {_QUOTED} || '", "subType": "00"}}}}'
+    WHEN t LIKE 'ISODate(%' THEN '{{"$date": ' || {f.number_long(f"epoch_ms({_QUOTED}::TIMESTAMP)")} || '}}'
+    WHEN regexp_full_match(t, '-?\d+') THEN {f.number_int("t")}
+    WHEN regexp_matches(t, '^(-?\d|NaN|-?Infinity)') THEN {f.tagged("numberDouble", "t")}
+    ELSE t
+END"""
+
+ARCHIVED_SHELL_TO_EXTENDED = f"""
+SELECT text_id, if(json_type(try_cast(joined AS JSON)) = 'OBJECT', joined, NULL) AS extended_text FROM (
+    SELECT *, array_to_string([{_REWRITTEN} FOR t IN regexp_extract_all(stored_text, '{_SHELL_TOKENS}')], '') AS joined
+    FROM archived_texts WHERE text_form = 'shell'
+)
+"""
