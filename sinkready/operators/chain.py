@@ -12,6 +12,7 @@ The file is a connector configuration, as JSON or as ``name=value`` lines::
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,7 +31,9 @@ PROPERTY_NAMES = {
     "include": "include.field.names",
     "exclude": "exclude.field.names",
 }
-SIDES = ("key", "value")
+
+# A step's type is its side, or the name of a converter class for that side, as a connector has it.
+_STEP_TYPE = re.compile(r"(key|value)|[\w.]*(key|value)\w*converter")
 
 
 class Step(NamedTuple):
@@ -69,8 +72,8 @@ class Chain:
 
 
 def _step(properties: Mapping[str, str | None], prefix: str) -> Step:
-    side = (properties.get(prefix + "type") or "").lower()
-    if side not in SIDES:
-        raise SettingsError(f"{prefix}type must be one of {', '.join(SIDES)}")
+    step_type = _STEP_TYPE.fullmatch((properties.get(prefix + "type") or "").lower())
+    if not step_type:
+        raise SettingsError(f"{prefix}type must be key or value")
     given = {setting: properties.get(prefix + name) for setting, name in PROPERTY_NAMES.items()}
-    return Step(side, Settings.with_defaults(**given))
+    return Step(step_type[1] or step_type[2], Settings.with_defaults(**given))

@@ -10,7 +10,7 @@ PROPERTIES = {
     "transforms": "keys, values",
     "transforms.keys.type": "key",
     "transforms.keys.json.writer": "mjson",
-    "transforms.values.type": "Value",
+    "transforms.values.type": "org.example.keystone.NestedValueConverter",
     "transforms.values.json.writer.output.mode": "SHELL",
     "transforms.values.json.string.field.name": "a=b",
     "transforms.values.include.field.names": "n, m",
@@ -60,7 +60,7 @@ def test_settings_files(tmp_path, text):
 
 
 @pytest.mark.parametrize(
-    "change", [{"transforms": ""}, {"transforms": "keys,other"}, {"transforms.keys.type": "header"}]
+    "change", [{"transforms": ""}, {"transforms": "keys,other"}, {"transforms.keys.type": "org.example.Mask$Key"}]
 )
 def test_incomplete_chains_are_refused(change):
     with pytest.raises(SettingsError):
