@@ -33,7 +33,9 @@ def gather_children(
         texts = _in_one_piece(items.where(~is_crowded), key).union(_in_stretches(many, key))
     else:
         texts = _in_one_piece(items, key)
-    return parents.join(texts, key, "left").withColumn(name, F.coalesce("_text", F.lit("null"))).drop("_text")
+    # The texts are partitioned by the key already, and far larger than Spark would guess from their source.
+    joined = parents.join(texts.hint("merge"), key, "left")
+    return joined.withColumn(name, F.coalesce("_text", F.lit("null"))).drop("_text")
 
 
 def _in_one_piece(items: DataFrame, key: str) -> DataFrame:

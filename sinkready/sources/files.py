@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sinkready import storage
-from sinkready.functions.sql import identifier
 
 # Spark splits files no finer than 4 MiB, while far less compressed input is worth a task here.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -22,14 +21,14 @@ def read_parquet(
 ) -> DataFrame:
     """A Parquet table, under a declared schema or else the one in its files.
 
-    ``spread`` is for jobs that do much per row. It deals out, by its first column, a table that is
-    too small for Spark to split among the cores. A larger table is never shuffled.
+    ``spread`` is for jobs that do much per row. It deals out evenly a table that is too small
+    for Spark to split among the cores. A larger table is never shuffled.
     """
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if spread:
         size = _size_in_bytes(rows)
         if size < _SMALLEST_SPLIT_BYTES * spark.sparkContext.defaultParallelism and (tasks := _tasks(spark, size)) > 1:
-            return rows.repartition(tasks, identifier(rows.columns[0]))
+            return rows.repartition(tasks)
     return rows
 
 
@@ -61,7 +60,7 @@ def read_stream(
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     if storage.is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only as a pattern
     return reader.parquet(path)
@@ -73,14 +72,19 @@ def replay(spark: SparkSession, path: str, schema: StructType | str, batches: in
     The topic is read in place. Only one that lies in too few files for that is first dealt into more.
     """
     stored = read_parquet(spark, path, schema)
-    files = len(stored.inputFiles())
+    files, size = len(stored.inputFiles()), _size_in_bytes(stored)
+    batches = max(batches, size // _batch_bytes(spark))
     if files < batches:
-        files = batches * _tasks(spark, _size_in_bytes(stored) // batches)
+        files = batches * _tasks(spark, size // batches)
         path = storage.new_folder(spark, "replay")
         stored.repartition(files).write.parquet(path)
     return read_stream(spark, path, schema, files // batches)
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The size of a table's files, from the listing that Spark has made already."""
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
