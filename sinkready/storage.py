@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,6 +79,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written the ending of their real format."""
+    file_system, path = _locate(spark, folder)
+    names = [name for name in children(spark, folder) if name.endswith(old)]
+
+    def rename(name: str) -> None:
+        if not file_system.rename(path.suffix(f"/{name}"), path.suffix(f"/{name.removesuffix(old)}{new}")):
+            raise OSError(f"could not rename {folder}/{name}")
+
+    write_all(spark, (partial(rename, name) for name in names))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
