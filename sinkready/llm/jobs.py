@@ -71,7 +71,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str, output: str | None = None)
     """
     output = output or storage.new_folder(spark, "warc")
     write_warc(table(spark, sf_dir, "pages"), output)
-    records = read_warc(spark, output)
+    records = read_warc(spark, output).where(~F.col("record_type").eqNullSafe("metadata"))
     damage = F.raise_error(F.concat_ws(": ", "file", "offset", "error"))
     return records.select(
         F.when(F.isnull("error"), _page_id("record_id")).otherwise(damage).alias("page_id"),
