@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 
@@ -9,6 +11,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def log_losses(margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, margins) - targets * margins
+
+
 def fit_ridge(
     features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float, prior: np.ndarray
 ) -> np.ndarray:
@@ -18,8 +24,7 @@ def fit_ridge(
     """
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty / 2 * np.sum((weights - prior) ** 2)
+        return counts @ log_losses(features @ weights, targets) + penalty / 2 * np.sum((weights - prior) ** 2)
 
     weights = prior.astype(np.float64)
     for _ in range(100):
@@ -35,19 +40,22 @@ def fit_ridge(
     return weights
 
 
-def fit_sparse(features: np.ndarray, targets: np.ndarray, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept under an L1 penalty, by accelerated proximal gradient descent.
+def sparse_path(
+    features: np.ndarray, targets: np.ndarray, penalties: Iterable[float], steps: int = 150
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Weights and intercept under each of several falling L1 penalties, by accelerated proximal gradient descent.
 
     Features that only happen to go with the targets get no weight at all, so they cannot add up
-    over a long text.
+    over a long text. Each fit starts from the one before.
     """
-    means = features.mean(axis=0)
+    means, targets = features.mean(axis=0), targets.astype(features.dtype)
     centred = np.column_stack([features - means, np.ones(len(features), features.dtype)])
     rate = 4 / float(np.linalg.eigvalsh(centred.T @ centred)[-1])
-    shrink = np.append(np.full(len(means), rate * penalty), 0).astype(features.dtype)
-    weights = ahead = np.zeros(centred.shape[1], features.dtype)
-    for step in range(steps):
-        moved = ahead - rate * ((sigmoid(centred @ ahead) - targets.astype(features.dtype)) @ centred)
-        previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
-        ahead = weights + step / (step + 3) * (weights - previous)
-    return weights[:-1], float(weights[-1] - weights[:-1] @ means)
+    weights = np.zeros(centred.shape[1], features.dtype)
+    for penalty in penalties:
+        shrink, ahead = np.append(np.full(len(means), rate * penalty), 0).astype(features.dtype), weights
+        for step in range(steps):
+            moved = ahead - rate * ((sigmoid(centred @ ahead) - targets) @ centred)
+            previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+            ahead = weights + step / (step + 3) * (weights - previous)
+        yield weights[:-1].astype(np.float64), float(weights[-1] - weights[:-1] @ means)

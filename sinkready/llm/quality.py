@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sinkready.bounds import MAX_BROADCAST_ROWS
 from sinkready.llm.batches import chunks, code_points, distinct_sorted, is_repeated, ngram_hashes, word_hashes
 from sinkready.llm.frames import with_fields
-from sinkready.llm.logistic import fit_ridge, fit_sparse, sigmoid
+from sinkready.llm.logistic import fit_ridge, log_losses, sigmoid, sparse_path
 from sinkready.storage import staged
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,6 +30,7 @@ _WHITE_SPACE = list(b" \t\n\v\f\r")
 _BUCKET_BITS = 24
 _CHARACTERS_AT_ONCE = 2**18
 _CALIBRATION_SHARE = 4
+_PENALTIES = np.array([0.3, 0.1, 0.03, 0.01])
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Thresholds:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_quality: float = 0.5
-    max_toxicity: float = 0.8
+    max_toxicity: float = 0.7
 
     def fails_base(self, n_words, n_repeat_words):
         return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
@@ -60,15 +61,15 @@ def train_quality(
     docs: DataFrame,
     labels: DataFrame,
     thresholds: Thresholds = Thresholds(),
-    max_training_rows: int = 6_000,
-    features_per_label: int = 512,
+    max_training_rows: int = 8_000,
+    features_per_label: int = 768,
 ) -> list[Classifier]:
     """Fit a classifier for each of the 0/1 columns ``quality`` and ``toxic`` that ``labels`` has.
 
     They learn from at most ``max_training_rows`` labelled documents, chosen by a hash of their ids,
-    and of those from the ones that pass the counting rules. A quarter is held out for Platt scaling.
-    Null labels and ids are ignored, and of conflicting labels the greater counts. A label that is
-    not seen with both values gets no classifier.
+    and of those from the ones that pass the counting rules. A quarter is held out, for Platt
+    scaling and to choose the penalty. Null labels and ids are ignored, and of conflicting labels the
+    greater counts. A label that is not seen with both values gets no classifier.
     """
     if max_training_rows > MAX_BROADCAST_ROWS:
         raise ValueError(f"max_training_rows must not exceed {MAX_BROADCAST_ROWS}")
@@ -237,7 +238,10 @@ def _fit(label: str, buckets: np.ndarray, counts: np.ndarray, table: pa.Table) -
     is_known, is_held_out = ~np.isnan(targets), table["held_out"].to_numpy()
     fitted, held_out = is_known & ~is_held_out, is_known & is_held_out
 
-    weights, intercept = fit_sparse(features[fitted], targets[fitted], penalty=0.01 * np.sqrt(fitted.sum()))
-    margins = np.column_stack([features[held_out] @ weights + intercept, np.ones(held_out.sum())])
-    slope, offset = fit_ridge(margins, targets[held_out], margins[:, 1], penalty=1.0, prior=np.array([1.0, 0.0]))
-    return Classifier(label, buckets, slope * weights.astype(np.float64), slope * intercept + offset)
+    fits = []
+    for weights, intercept in sparse_path(features[fitted], targets[fitted], _PENALTIES * np.sqrt(fitted.sum())):
+        margins = np.column_stack([features[held_out] @ weights + intercept, np.ones(held_out.sum())])
+        slope, offset = fit_ridge(margins, targets[held_out], margins[:, 1], penalty=1.0, prior=np.array([1.0, 0.0]))
+        loss = log_losses(margins @ [slope, offset], targets[held_out]).sum()
+        fits.append((loss, Classifier(label, buckets, slope * weights, slope * intercept + offset)))
+    return min(reversed(fits), key=lambda fit: fit[0])[1]

@@ -7,3 +7,9 @@ import pytest
 def small_data_dir():
     """Tables small enough for brute force."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """Tables with enough labels to show each language's insults."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
