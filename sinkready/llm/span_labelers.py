@@ -87,8 +87,11 @@ def _is_ssn(span: str) -> bool:
     return "000" < area < "900" and area != "666" and group != "00" and serial != "0000"
 
 
-def _looks_random(span: str) -> bool:
-    return len(set(span)) >= 10 and 0 < len(_digits(span)) < len(span)
+def _looks_random(span: str) -> bool | None:
+    """Hexadecimal digits are as likely a checksum or an identifier as a key."""
+    if len(set(span)) < 8 or len(_digits(span)) == len(span):
+        return False
+    return None if set(span.lower()) <= set("0123456789abcdef-") else True
 
 
 def _known_mailbox(span: str) -> int:
