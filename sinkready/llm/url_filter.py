@@ -205,9 +205,12 @@ def _segmented(addresses: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _naive_bayes(addresses: DataFrame) -> DataFrame:
-    """Each address with the posterior of ``blocked``. A word in a host and in a path are different tokens."""
+    """Each address with the posterior of ``blocked``. A word in a host and in a path are different tokens.
+
+    A token counts once per address, so stuffing a name with a harmless word gains nothing.
+    """
     tokens = F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
-    uses = addresses.select("address", "blocked", F.explode(tokens).alias("token"))
+    uses = addresses.select("address", "blocked", F.explode(F.array_distinct(tokens)).alias("token"))
     by_class = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
     counts = uses.where("blocked IS NOT NULL").groupBy("token").agg(*by_class)
     vocabulary, bad_tokens, good_tokens = counts.select(F.count("*"), F.sum("bad"), F.sum("good")).first()
