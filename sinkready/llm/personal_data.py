@@ -73,7 +73,7 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
     """How often each labeler is right when it votes, and the probability that each row of votes marks personal data.
 
     Labelers are taken to err independently and to be no worse than chance. The share of true
-    candidates is kept within a fifth of a half, so that it never outweighs a labeler's lone vote.
+    candidates is kept near a half, so that it never outweighs a labeler's lone vote.
     """
     reliability, share = _PRIOR_RELIABILITY, 0.5
     for _ in range(200):
@@ -81,7 +81,7 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
         right = (counts * posterior) @ (votes > 0) + (counts * (1 - posterior)) @ (votes < 0)
         estimate = (right + _PRIOR_CANDIDATES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_CANDIDATES)
         reliability = np.clip(estimate, 0.5, 0.999)
-        share = np.clip((counts @ posterior + _PRIOR_CANDIDATES / 2) / (counts.sum() + _PRIOR_CANDIDATES), 0.3, 0.7)
+        share = np.clip((counts @ posterior + _PRIOR_CANDIDATES / 2) / (counts.sum() + _PRIOR_CANDIDATES), 0.4, 0.6)
     return reliability, posterior
 
 

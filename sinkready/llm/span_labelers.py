@@ -50,7 +50,6 @@ class Kind(NamedTuple):
     gazetteer: Callable[[str], int]
     cues: frozenset[str]
     is_base: bool = False
-    needs_cue: bool = False
 
 
 class Candidate(NamedTuple):
@@ -194,7 +193,6 @@ KINDS = (
         _looks_random,
         lambda span: int(span.startswith(_KEY_PREFIXES)),
         frozenset("apikey auth bearer key passwd password secret token".split()),
-        needs_cue=True,
     ),
     Kind(
         "name",
@@ -230,7 +228,7 @@ def _context_vote(kind: Kind, text: str, start: int) -> int:
             return 1
         if word in _IMPERSONAL_CUES:
             return -1
-    return -kind.needs_cue
+    return 0
 
 
 def _edge(neighbour: str) -> int:
