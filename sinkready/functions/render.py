@@ -133,6 +133,8 @@ class _Writer:
             case T.StructType():
                 if self.dialect.wrapped and any("," in name or ":" in name for name in data_type.names):
                     return False
+                if sql.has_variables(data_type.names):
+                    return False
                 return all(self._holds_only(leaves, declared_type(field)) for field in data_type)
             case T.ArrayType():
                 return self._holds_only(leaves, data_type.elementType)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -41,8 +41,18 @@ def type_name(data_type: DataType) -> Sql:
     return data_type.simpleString()
 
 
-def concat(*parts: Sql) -> Sql:
-    return f"concat({', '.join(parts)})"
+def parts(data_type: DataType) -> Iterator[DataType]:
+    """A type, and the types of all members, elements and map values within it."""
+    yield data_type
+    match data_type:
+        case StructType(fields=fields):
+            yield from itertools.chain.from_iterable(parts(field.dataType) for field in fields)
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            yield from parts(inner)
+
+
+def concat(*pieces: Sql) -> Sql:
+    return f"concat({', '.join(pieces)})"
 
 
 def enclose(before: str, text: Sql, after: str) -> Sql:
@@ -75,9 +85,13 @@ def bind(value: Sql, body: Callable[[Sql], Sql]) -> Sql:
     return f"transform(array({value}), {function(body)})[0]"
 
 
-def has_twins(names: Sequence[str]) -> bool:
-    """Whether Spark, which ignores case by default, would confuse two of these names."""
-    return len({name.casefold() for name in names}) < len(names)
+def needs_positions(names: Sequence[str]) -> bool:
+    """Whether SQL text cannot refer to these names: Spark ignores case, and substitutes variables."""
+    return len({name.casefold() for name in names}) < len(names) or has_variables(names)
+
+
+def has_variables(names: Sequence[str]) -> bool:
+    return any("${" in name for name in names)
 
 
 def numbered(struct: StructType) -> StructType:
@@ -87,7 +101,7 @@ def numbered(struct: StructType) -> StructType:
 
 def members(value: Sql, struct: StructType) -> list[Sql]:
     """Each member of a struct value, in order, whatever the names are."""
-    if has_twins(struct.names):
+    if needs_positions(struct.names):
         struct = numbered(struct)
         value = f"CAST({value} AS {type_name(struct)})"
     return [f"({value}).{identifier(name)}" for name in struct.names]

@@ -32,14 +32,12 @@ def stringify(rows: DataFrame, settings: Settings = DEFAULTS, **options) -> Data
     """
     settings = _override(settings, options)
     schema = rows.schema
-    if sql.has_twins(schema.names):
+    is_renamed = sql.needs_positions(schema.names)
+    if is_renamed:
         rows = rows.toDF(*sql.numbered(schema).names)
-    return rows.selectExpr(
-        *(
-            f"{_flat_value(sql.identifier(column), field, settings)} AS {sql.identifier(field.name)}"
-            for column, field in zip(rows.columns, schema)
-        )
-    )
+    columns = zip(map(sql.identifier, rows.columns), schema)
+    flat = rows.selectExpr(*(f"{_flat_value(column, field, settings)} AS {column}" for column, field in columns))
+    return flat.toDF(*schema.names) if is_renamed else flat
 
 
 def stringify_value(
@@ -55,8 +53,12 @@ def stringify_value(
     data_type = messages.schema[column].dataType
     if schemaless or isinstance(data_type, (T.VariantType, T.NullType)):
         return messages
+    if sql.has_variables([column]):
+        numbered = messages.toDF(*sql.numbered(messages.schema).names)
+        converted = stringify_value(numbered, numbered.columns[messages.columns.index(column)], settings)
+        return converted.toDF(*messages.columns)
     if isinstance(data_type, T.StructType):
-        if sql.has_twins(data_type.names) or sum(map(settings.converts, data_type)) > _MAX_FIELD_UPDATES:
+        if sql.needs_positions(data_type.names) or sum(map(settings.converts, data_type)) > _MAX_FIELD_UPDATES:
             return _rebuild_struct(messages, column, data_type, settings)
         return _update_struct(messages, column, data_type, settings)
     payload = F.col(sql.identifier(column))
@@ -85,9 +87,13 @@ def flat_schema(record: T.StructType, settings: Settings = DEFAULTS) -> T.Struct
     )
 
 
-def flat_members(value: Sql, record: T.StructType, settings: Settings) -> list[Sql]:
-    """The members of a struct value after conversion, in the order of :func:`flat_schema`."""
-    return [_flat_value(member, field, settings) for member, field in zip(sql.members(value, record), record)]
+def flat_members(value: Sql, record: T.StructType, *steps: Settings) -> list[Sql]:
+    """The members of a struct value after one conversion or several, in the order of :func:`flat_schema`."""
+    members = sql.members(value, record)
+    for settings in steps:
+        members = [_flat_value(member, field, settings) for member, field in zip(members, record)]
+        record = flat_schema(record, settings)
+    return members
 
 
 def _flat_value(value: Sql, field: T.StructField, settings: Settings) -> Sql:

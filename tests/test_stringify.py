@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sinkready import NotFlatError, Settings, flat_schema, flatten_value, stringify, stringify_key, stringify_value
@@ -134,3 +135,10 @@ def test_filters_and_pruning_reach_the_scan_without_shuffle_or_python(spark, fol
     flat = stringify(spark.read.parquet(folder).select("value.*")).where("id = 'a'").select("a")
     assert "EqualTo(value.id,a)" in physical_plan(flat)
     assert "ReadSchema: struct<value:struct<id:string,a:array<string>>>" in physical_plan(flat)
+
+
+def test_names_that_look_like_variables_are_taken_literally(spark):
+    rows = spark.range(1).select(F.struct(F.col("id").alias("${y}")).alias("${x}"), F.col("id").alias("${env:HOME}"))
+    expected = {"${x}": '{"${x}": {"${y}": 0}}', "${env:HOME}": 0}
+    assert stringify(rows).first().asDict() == expected
+    assert stringify_value(rows.select(F.struct("*").alias("${v}")), "${v}").first()["${v}"].asDict() == expected
