@@ -148,15 +148,27 @@ def _shortest_digits(value: Sql, data_type: T.DataType) -> Sql:
         least_normal, small, large, decimals = 2.0**-126, 2.0**-27, 2.0**25, (5, 6, 7, 8)
     else:
         least_normal, small, large, decimals = 2.0**-1022, 2.0**-24, 2.0**54, (14, 15, 16)
-    *nearest, longest = [f"format_string('%.{count}e', double({value}))" for count in decimals]
 
     def first_that_reads_back(full: Sql) -> Sql:
-        # At a tie or a power of two, the neighbour on the far side may read back while the nearest does not.
-        mantissa, exponent = f"CAST(split_part({full}, 'e', 1) AS DECIMAL(18, 16))", f"split_part({full}, 'e', 2)"
-        neighbours = [f"concat({side}({mantissa}, {decimals[-2]}), 'e', {exponent})" for side in ("floor", "ceil")]
-        reads_back = function(lambda text: f"CAST({text} AS {data_type.simpleString()}) = {value}")
-        return f"filter(array({', '.join([*nearest, *neighbours, full])}), {reads_back})[0]"
-
-    shortest = f"regexp_replace({bind(longest, first_that_reads_back)}, '([.][0-9]+?)0*e[+]?(-?)0*', '$1E$2')"
+        mantissa, exponent = f"CAST(split_part({full}, 'e', 1) AS DECIMAL(38, 36))", f"int(split_part({full}, 'e', 2))"
+        # At a power of two, the neighbour on the far side may read back while the nearest does not.
+        *shorter, longest = [("bround", count) for count in decimals]
+        roundings = [*shorter, ("floor", decimals[-2]), ("ceil", decimals[-2]), longest]
+        rounded = f"array({', '.join(f'{name}({mantissa}, {count})' for name, count in roundings)})"
+        spelt = function(lambda m: f"IF({m} < 10, concat({m}, 'E', {exponent}), concat('1.0E', {exponent} + 1))")
+        reads_back = function(lambda text: f"CAST({text} AS {data_type.simpleString()}) = abs({value})")
+        return f"filter(transform({rounded}, {spelt}), {reads_back})[0]"
+
+    digits = bind(_many_digits(f"double(abs({value}))"), first_that_reads_back)
+    shortest = f"concat(IF({value} < 0, '-', ''), regexp_replace({digits}, '([.][0-9]+?)0*E', '$1E'))"
     extreme = f"abs({value}) >= {large}D OR (abs({value}) <= {small}D AND abs({value}) >= {least_normal}D)"
     return f"IF({extreme}, {shortest}, CAST({value} AS STRING))"
+
+
+def _many_digits(positive: Sql) -> Sql:
+    """A double in scientific notation. Java's own digits are already rounded, so large integers are spelt exactly."""
+    high, low = (f"CAST(bigint({positive} {operation} {2.0**62}D) AS DECIMAL(19))" for operation in "/%")
+    exact = bind(
+        f"string({high} * {2**62} + {low})", lambda n: f"concat(left({n}, 1), '.', substr({n}, 2), 'e', length({n}) - 1)"
+    )
+    return f"IF({positive} >= {2.0**53}D AND {positive} < 1e37D, {exact}, format_string('%.20e', {positive}))"

@@ -18,10 +18,8 @@ LEAVES = {
     pa.int8(): st.integers(-128, 127),
     pa.int32(): st.integers(-(2**31), 2**31 - 1),
     pa.int64(): st.integers(-(2**63), 2**63 - 1),
-    pa.float32(): st.floats(-(2.0**50), 2.0**50, width=32, allow_subnormal=False),
-    pa.float64(): st.floats(
-        -(2.0**50), 2.0**50, allow_subnormal=False
-    ) | st.sampled_from(["nan", "inf", "-inf"]).map(float),
+    pa.float32(): st.floats(width=32, allow_subnormal=False),
+    pa.float64(): st.floats(allow_subnormal=False),
     pa.decimal128(30, 8): st.decimals(-(10**19), 10**19, places=8),
     pa.string(): st.text(max_size=8) | st.text('",:[]{}\\ ', max_size=4),
     pa.binary(): st.binary(max_size=70),

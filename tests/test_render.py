@@ -141,12 +141,13 @@ def test_time_type(spark):
 @pytest.mark.parametrize("width", [np.float32, np.float64])
 def test_floats_take_the_fewest_digits_that_read_back(spark, width):
     info, random = np.finfo(width), np.random.default_rng(7)
-    exponents = [np.arange(info.minexp, info.maxexp), random.uniform(20, 90, 3000), random.uniform(info.minexp, 0, 500)]
+    anywhere = random.uniform(info.minexp, info.maxexp, 20_000)
+    exponents = [np.arange(info.minexp, info.maxexp), random.uniform(20, 90, 20_000), anywhere]
     values = np.concatenate([*(2.0**powers for powers in exponents), [2e23, -1e23, info.max]]).astype(width)
     rows = spark.createDataFrame(pa.table({"v": values}))
     for value, row in zip(values, rows_of(rows.select(to_text(rows.schema[0], Dialect.PLAIN)))):
         assert width(row["v"]) == value
-        assert len(row["v"]) == len(model.float_digits(value, single=width is np.float32)), row["v"]
+        assert row["v"] == model.float_digits(value, single=width is np.float32)
 
 
 def test_every_control_character_is_escaped(spark):
