@@ -7,8 +7,10 @@ module is sent to them with the job and must not import the rest of the package.
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+import re
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 
@@ -24,6 +26,14 @@ TAG_KINDS = {
 COUNTS_SCHEMA = "source STRING, path STRING, kind STRING, occurrences BIGINT, documents BIGINT, members BIGINT"
 
 
+_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[^"\[\]{}]+|.', re.DOTALL)
+_LAYER = 200
+
+
+class _Long:
+    """Stands for a 64-bit integer that a double may not hold."""
+
+
 class _NotJson:
     """Stands for a text that is not exactly one strict JSON value."""
 
@@ -34,7 +44,9 @@ _KINDS = {
     str: "string",
     bool: "boolean",
     int: "integer",
+    _Long: "long",
     float: "number",
+    Decimal: "wide",
     type(None): "null",
     _NotJson: "not_json",
 }
@@ -42,14 +54,17 @@ _KINDS = {
 
 def count_paths(batches: Iterator[pa.RecordBatch], extended: bool, detailed: bool) -> Iterator[pa.RecordBatch]:
     """Reduce each batch of (source, text) to its counts per source, path and kind."""
-    decoder = json.JSONDecoder(parse_int=_integer if detailed else float, parse_constant=_refuse)
+    numbers = {"parse_int": _integer, "parse_float": _fraction} if detailed else {"parse_int": float}
+    decoder = json.JSONDecoder(**numbers, parse_constant=_refuse)
     for batch in batches:
         tallies = defaultdict(lambda: (Counter(), Counter(), Counter()))
         for source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             try:
                 value = decoder.decode(text)
-            except (ValueError, RecursionError):
+            except ValueError:
                 value = _NotJson()
+            except RecursionError:
+                value = _decode_in_layers(text, numbers)
             if extended:
                 if not isinstance(value, dict) or len(value) != 1:
                     continue
@@ -68,6 +83,28 @@ def count_paths(batches: Iterator[pa.RecordBatch], extended: bool, detailed: boo
             yield pa.record_batch(columns, ["source", "path", "kind", "occurrences", "documents", "members"])
 
 
+def _decode_in_layers(text: str, numbers: dict) -> object:
+    """Decode a very deep text from the inside out. In each layer, NaN marks the place of a finished deeper one."""
+
+    def finish() -> object:
+        tokens, inner = layers.pop()
+        return json.loads("".join(tokens), **numbers, parse_constant=lambda _: inner.popleft())
+
+    layers, depth = [([], deque())], 0
+    try:
+        for token in _TOKEN.findall(text):
+            if token in ("[", "{") and (depth := depth + 1) % _LAYER == 0:
+                layers[-1][0].append(" NaN ")
+                layers.append(([], deque()))
+            layers[-1][0].append(token)
+            if token in ("]", "}") and (depth := depth - 1) % _LAYER == _LAYER - 1:
+                value = finish()
+                layers[-1][1].append(value)
+        return finish() if len(layers) == 1 else _NotJson()
+    except (ValueError, IndexError):
+        return _NotJson()
+
+
 def _walk(root: object, extended: bool, detailed: bool, members: Counter) -> list[tuple[str, str]]:
     found = []
     waiting = [("$", root)]
@@ -86,8 +123,17 @@ def _walk(root: object, extended: bool, detailed: bool, members: Counter) -> lis
     return found
 
 
-def _integer(digits: str) -> int | float:
-    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
+def _integer(digits: str) -> object:
+    if len(digits) > 20 or not -(2**63) <= int(digits) < 2**63:
+        return Decimal(digits)
+    return int(digits) if abs(int(digits)) <= 2**53 else _Long()
+
+
+def _fraction(digits: str) -> float | Decimal:
+    """A float if the number survives being stored as one."""
+    number = float(digits)
+    is_exact = len(digits.lower().partition("e")[2]) < 9 and Decimal(repr(number)) == Decimal(digits)
+    return number if is_exact else Decimal()
 
 
 def _refuse(constant: str) -> None:

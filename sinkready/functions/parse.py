@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sinkready.functions import sql
+from sinkready.functions.json_limits import with_long_keys, within_limits
 from sinkready.functions.json_values import as_array, as_object, kind_is, whole_value
 from sinkready.functions.leaf_encodings import Encoding, from_spelling, payload_encoding, text_encoding
 from sinkready.functions.render import text_sql
@@ -49,17 +50,35 @@ def parse_text(text: Sql, field: T.StructField, dialect: Dialect) -> Sql:
         return sql.bind(extended_sql(text), lambda extended: parse_text(extended, field, Dialect.EXTENDED))
     reader = _Reader(partial(text_encoding, dialect=dialect), Members.EXACT, dialect.wrapped)
 
-    def checked(value: Sql) -> Sql:
-        readable = f"{_writes_back(text, value, field, dialect)} OR {reader.is_readable(text, field)}"
-        return f"IF({readable}, named_struct('value', {value}), NULL)"
+    def parsed(usable: Sql) -> Sql:
+        def checked(value: Sql) -> Sql:
+            readable = f"{_writes_back(usable, value, field, dialect)} OR {reader.is_readable(usable, field)}"
+            return f"IF({readable}, named_struct('value', {value}), NULL)"
 
-    return sql.bind(reader.value(text, field), checked)
+        return sql.bind(reader.value(usable, field), checked)
 
+    return _beyond_limits(parsed, text, field)
 
-def parse_payload(text: Sql, field: T.StructField, members: Members = Members.ANY) -> Sql:
-    """The same for the JSON that a producer wrote for a schema."""
-    reader = _Reader(payload_encoding, members)
-    return f"IF({reader.is_readable(text, field)}, named_struct('value', {reader.value(text, field)}), NULL)"
+
+def parse_payload(text: Sql, field: T.StructField, members: Members = Members.ANY, *, pairs: bool = False) -> Sql:
+    """The same for the JSON that a producer wrote for a schema.
+
+    With ``pairs``, a map whose keys are not strings is written as an array of ``[key, value]``.
+    """
+    reader = _Reader(payload_encoding, members, pairs=pairs)
+
+    def parsed(usable: Sql) -> Sql:
+        return f"IF({reader.is_readable(usable, field)}, named_struct('value', {reader.value(usable, field)}), NULL)"
+
+    return _beyond_limits(parsed, text, field)
+
+
+def _beyond_limits(parse: Callable[[Sql], Sql], text: Sql, field: T.StructField) -> Sql:
+    """Parse a text that may exceed the parser's limits. A variant would show the rewriting, so it gets none."""
+    if any(isinstance(part, T.VariantType) for part in sql.parts(field.dataType)):
+        return parse(text)
+    result_type = T.StructType([T.StructField("value", field.dataType)])
+    return with_long_keys(sql.bind(within_limits(text), parse), result_type, text)
 
 
 def _writes_back(text: Sql, value: Sql, field: T.StructField, dialect: Dialect) -> Sql:
@@ -78,10 +97,17 @@ def _writes_back(text: Sql, value: Sql, field: T.StructField, dialect: Dialect)
 class _Reader:
     """The three walks over a type that reading needs: check, parse and decode."""
 
-    def __init__(self, encoding_of: Callable[[T.DataType], Encoding | None], members: Members, wrapped: bool = False):
+    def __init__(
+        self,
+        encoding_of: Callable[[T.DataType], Encoding | None],
+        members: Members,
+        wrapped: bool = False,
+        pairs: bool = False,
+    ):
         self.encoding_of = encoding_of
         self.members = members
         self.wrapped = wrapped
+        self.pairs = pairs
 
     def is_readable(self, text: Sql, field: T.StructField) -> Sql:
         data_type = declared_type(field)
@@ -114,6 +140,8 @@ class _Reader:
                 return T.StructType([T.StructField(f.name, self.wire_type(declared_type(f))) for f in data_type])
             case T.ArrayType():
                 return T.ArrayType(self.wire_type(data_type.elementType))
+            case T.MapType() if self._is_in_pairs(data_type):
+                return T.ArrayType(T.ArrayType(T.StringType()))
             case T.MapType():
                 return T.MapType(T.StringType(), self.wire_type(data_type.valueType))
         encoding = self.encoding_of(data_type)
@@ -141,6 +169,8 @@ class _Reader:
                 return sql.unless_null(wire, rebuilt)
             case T.ArrayType():
                 return f"transform({wire}, {sql.function(lambda item: self.decode(item, data_type.elementType))})"
+            case T.MapType() if self._is_in_pairs(data_type):
+                return self._decode_pairs(wire, data_type)
             case T.MapType():
                 key = sql.function(lambda name, _: from_spelling(name, data_type.keyType), arity=2)
                 value = sql.function(lambda _, item: self.decode(item, data_type.valueType), arity=2)
@@ -148,6 +178,34 @@ class _Reader:
                 return f"IF({_keys_fit(wire, data_type.keyType)}, {decoded}, NULL)"
         return self.encoding_of(data_type).decode(wire)
 
+    def _is_in_pairs(self, data_type: T.DataType) -> bool:
+        return self.pairs and isinstance(data_type, T.MapType) and not isinstance(data_type.keyType, T.StringType)
+
+    def _decode_pairs(self, wire: Sql, mapping: T.MapType) -> Sql:
+        """Key and value differ in type, so both were read as text: a string's content, or any other value's JSON."""
+
+        def each(place: int, data_type: T.DataType) -> Sql:
+            def read(pair: Sql) -> Sql:
+                text = f"get({pair}, {place})"
+                if self.wire_type(data_type) == T.StringType():
+                    return self.decode(text, data_type)
+                if self.wire_type(data_type) == T.VariantType():
+                    return self.decode(f"coalesce({whole_value(text)}, CAST({text} AS VARIANT))", data_type)
+                return self.value(text, T.StructField("value", data_type))
+
+            return f"transform({wire}, {sql.function(read)})"
+
+        values = each(1, mapping.valueType)
+        return sql.bind(each(0, mapping.keyType), lambda keys: f"IF({_are_keys(keys)}, map_from_arrays({keys}, {values}), NULL)")
+
+    def _pairs_fit(self, pairs: Sql, mapping: T.MapType) -> Sql:
+        def fits(pair: Sql) -> Sql:
+            key = self.fits(f"get({pair}, 0)", mapping.keyType, False)
+            return f"size({pair}) = 2 AND {key} AND {self.fits(f'get({pair}, 1)', mapping.valueType, mapping.valueContainsNull)}"
+
+        keys = f"transform({pairs}, {sql.function(lambda pair: f'to_json(get({pair}, 0))')})"
+        return f"forall({pairs}, {sql.function(fits)}) AND {sql.bind(keys, _are_keys)}"
+
     def _fits_present(self, variant: Sql, data_type: T.DataType) -> Sql:
         if not is_nested(data_type):
             encoding = self.encoding_of(data_type)
@@ -155,12 +213,14 @@ class _Reader:
         if isinstance(data_type, T.ArrayType):
             element = sql.function(lambda item: self.fits(item, data_type.elementType, data_type.containsNull))
             return f"forall({as_array(variant)}, {element})"
+        if self._is_in_pairs(data_type):
+            return sql.bind(f"try_cast({variant} AS ARRAY<ARRAY<VARIANT>>)", lambda pairs: self._pairs_fit(pairs, data_type))
         check = self._members_fit if isinstance(data_type, T.StructType) else self._entries_fit
         return sql.bind(as_object(variant), lambda members: check(members, data_type))
 
     def _members_fit(self, members: Sql, struct: T.StructType) -> Sql:
         values = [f"{members}[{sql.literal(name)}]" for name in struct.names]
-        present = " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in values)])
+        present = f"size(array_intersect(map_keys({members}), array({', '.join(map(sql.literal, struct.names))})))"
         has_right_members = {
             Members.EXACT: f"size({members}) = {len(struct)} AND {present} = {len(struct)}",
             Members.KNOWN: f"size({members}) = {present}",
@@ -182,6 +242,10 @@ def _keys_fit(members: Sql, key_type: T.DataType) -> Sql:
     return f"size(array_except({keys}, array(NULL))) = size({members})"
 
 
+def _are_keys(values: Sql) -> Sql:
+    return f"size(array_except({values}, array(NULL))) = size({values})"
+
+
 def _plain_leaf_fits(variant: Sql, data_type: T.DataType) -> Sql:
     match data_type:
         case T.IntegralType():

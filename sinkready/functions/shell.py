@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sinkready.functions import sql
+from sinkready.functions.json_limits import within_limits
 from sinkready.functions.json_values import as_object, whole_value
 from sinkready.functions.leaves import NOTATIONS, fill
 from sinkready.functions.sql import Sql
@@ -32,7 +33,11 @@ def shell_to_extended(column: str) -> Column:
     The result is NULL unless it is one complete JSON object.
     """
     rewritten = extended_sql(sql.identifier(column))
-    return F.expr(sql.bind(rewritten, lambda text: sql.unless_null(as_object(whole_value(text)), text)))
+    return F.expr(sql.bind(rewritten, lambda text: sql.unless_null(sql.bind(within_limits(text), _members), text)))
+
+
+def _members(text: Sql) -> Sql:
+    return as_object(whole_value(text))
 
 
 def extended_sql(text: Sql) -> Sql:

@@ -21,8 +21,9 @@ def path_census(rows: DataFrame, by: str, column: str, *, extended: bool = False
     ``members`` the members of the objects. A text that is not JSON counts once, as ``not_json``.
 
     With ``extended``, the texts are wrapped Extended JSON: the wrapper is taken off, a type tag is
-    one value of its own kind, and other texts are skipped. ``detailed`` tells 64-bit integers from
-    other numbers, and writes names as JSON strings, which keeps ``a.b`` apart from ``b`` inside ``a``.
+    one value of its own kind, and other texts are skipped. ``detailed`` writes names as JSON
+    strings, which keeps ``a.b`` apart from ``b`` inside ``a``. It also sorts numbers by what holds
+    them: a bigint or a double (``integer``), only a bigint (``long``), a double (``number``) or neither (``wide``).
 
     The texts are read once and reduced where they lie; only counts are shuffled.
     """
