@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -22,14 +20,15 @@ from sinkready.settings import PLAIN_WRITER, Settings
 from sinkready.sinks.files import write_tables
 from sinkready.sources.payloads import decode_json
 from sinkready.sources.registry import MessageSchema, all_schemas
+from sinkready.storage import staged
 
-MAX_TYPED_DEPTH = 4
-MAX_PATHS_PER_TOPIC = 1_000  # up to here, Spark ranks within each task before it shuffles
+# Spark's analyser gives up on types that are nested much deeper. A variant holds such a part whole.
+_DEEPEST_TYPE = 32
 _MAX_PATHS = 500_000
 
-_LEAF_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "integer": T.LongType(), "number": T.DoubleType()}
-_NAME = r'"(?:[^"\\]|\\.)*"'
-_MEMBER_PATH = re.compile(rf"(?P<parent>\$(?:\[\]|\.{_NAME})*)\.(?P<name>{_NAME})")
+_LEAF_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "long": T.LongType(), "number": T.DoubleType()}
+_STEP = r'(?:\[\]|\."[^"\\]*+(?:\\.[^"\\]*+)*+")'
+_PARENT = rf"^(\$(?:{_STEP}(?!\z))*+){_STEP}\z"
 
 
 def propose_schemas(messages: DataFrame, tolerance: float = 0.02) -> dict[str, T.StructType]:
@@ -37,16 +36,30 @@ def propose_schemas(messages: DataFrame, tolerance: float = 0.02) -> dict[str, T
 
     A place gets the kind that all but ``tolerance`` of its values have, and an object gets the
     members that more than ``tolerance`` of its values hold, so that strays do not shape the schema.
-    A place with no such kind, with ever new members, or below ``MAX_TYPED_DEPTH`` becomes a variant,
-    which holds any JSON whole. A member is required if it is never null or absent.
+    A place with no such kind, with ever new members, or with numbers that no one type holds exactly
+    becomes a variant, which holds any JSON whole. A member is required if it is never null or absent.
+
+    The census stays in Spark. Level by level, only the usual members of typed containers are fetched.
     """
     census = path_census(messages, "topic", "payload", detailed=True)
-    by_weight = Window.partitionBy("topic").orderBy(F.desc("documents"), "path", "kind")
-    common = census.withColumn("_rank", F.row_number().over(by_weight)).where(F.col("_rank") <= MAX_PATHS_PER_TOPIC)
-    by_topic = defaultdict(list)
-    for row in collect_metadata(common, "common paths", _MAX_PATHS):
-        by_topic[row.topic].append(row)
-    records = {topic: _Shape(rows, tolerance).record("$") for topic, rows in sorted(by_topic.items())}
+    census = census.withColumn("_values", F.sum("occurrences").over(Window.partitionBy("topic", "path")))
+    shapes: dict[str, _Shape] = defaultdict(lambda: _Shape(tolerance))
+    with staged(census.withColumn("parent", F.regexp_extract("path", _PARENT, 1))) as census:
+        level = census.where("path = '$'")
+        for depth in range(_DEEPEST_TYPE + 1):
+            rows = collect_metadata(level, "usual members", _MAX_PATHS)
+            for row in rows:
+                shapes[row.topic].add(row)
+            containers = [
+                (row.topic, row.path, tolerance * row.occurrences if row.kind == "object" else 0.0)
+                for row in rows
+                if shapes[row.topic].is_typed(row.path, row.kind) and (not depth or shapes[row.topic].is_open(row.parent))
+            ]
+            if not containers:
+                break
+            wanted = metadata_frame(messages.sparkSession, containers, "topic STRING, parent STRING, _least DOUBLE")
+            level = census.join(wanted, ["topic", "parent"]).where("_values > _least")
+    records = {topic: shape.record("$") for topic, shape in sorted(shapes.items())}
     return {topic: record for topic, record in records.items() if record.fields}
 
 
@@ -93,47 +106,61 @@ class _WithVariants(Settings):
 class _Shape:
     """The census of one topic, read as a type."""
 
-    def __init__(self, census: Iterable[Row], tolerance: float):
+    def __init__(self, tolerance: float):
         self.tolerance = tolerance
         self.kinds: dict[str, Counter] = defaultdict(Counter)
         self.member_count: Counter = Counter()
+        self.usual_count: Counter = Counter()
         self.member_paths: dict[str, dict[str, str]] = defaultdict(dict)
-        for row in census:
-            self.kinds[row.path][row.kind] = row.occurrences
-            self.member_count[row.path] += row.members
-            if member := _MEMBER_PATH.fullmatch(row.path):
-                self.member_paths[member["parent"]][json.loads(member["name"])] = row.path
+
+    def add(self, row: Row) -> None:
+        """Take in a row of the census, for the root, an element or a usual member."""
+        self.kinds[row.path][row.kind] = row.occurrences
+        self.member_count[row.path] += row.members
+        if row.path.endswith('"'):
+            self.member_paths[row.parent][json.loads(row.path[len(row.parent) + 1 :])] = row.path
+            self.usual_count[row.parent] += row.occurrences
+
+    def is_typed(self, path: str, kind: str) -> bool:
+        """Whether a place is nearly always this kind of container. The root is taken for an object."""
+        if path == "$":
+            return kind == "object"
+        return kind in ("array", "object") and self._nearly_all(self.kinds[path][kind], self._values(path).total())
+
+    def is_open(self, path: str) -> bool:
+        """Whether a typed container's contents get types, which those of an object with ever new members do not."""
+        if path == "$" or self.is_typed(path, "array"):
+            return True
+        return self._nearly_all(self.usual_count[path], self.member_count[path])
 
     def record(self, path: str, depth: int = 0) -> T.StructType:
         objects = self.kinds[path]["object"]
         return T.StructType(
             [
                 T.StructField(name, self._type(inner, depth + 1), self._values(inner).total() < objects)
-                for name, inner in self._usual_members(path).items()
+                for name, inner in sorted(self.member_paths[path].items())
             ]
         )
 
     def _type(self, path: str, depth: int) -> T.DataType:
-        values = self._values(path)
-        if values["number"]:
-            values["number"] += values.pop("integer", 0)
-        kind = next((kind for kind, count in values.items() if self._nearly_all(count, values.total())), None)
-        if kind == "array" and depth < MAX_TYPED_DEPTH:
+        if depth < _DEEPEST_TYPE and self.is_typed(path, "array"):
             return T.ArrayType(self._type(path + "[]", depth + 1))
-        if kind == "object" and depth < MAX_TYPED_DEPTH:
-            usual = sum(self.kinds[inner].total() for inner in self._usual_members(path).values())
-            if usual and self._nearly_all(usual, self.member_count[path]):
-                return self.record(path, depth)
-        return _LEAF_TYPES.get(kind, T.VariantType())
+        if depth < _DEEPEST_TYPE and self.is_typed(path, "object") and self.is_open(path):
+            return self.record(path, depth)
+        values = self._values(path)
+        for kind in ("string", "boolean"):
+            if self._nearly_all(values[kind], values.total()):
+                return _LEAF_TYPES[kind]
+        numbers = {kind: values[kind] for kind in ("integer", "long", "number", "wide") if values[kind]}
+        if self._nearly_all(sum(numbers.values()), values.total()):
+            # A double would take any number and round it, so one that it cannot hold rules it out.
+            for kind in ("long", "number"):
+                if numbers.keys() <= {"integer", kind}:
+                    return _LEAF_TYPES[kind]
+        return T.VariantType()
 
     def _values(self, path: str) -> Counter:
         return Counter({kind: count for kind, count in self.kinds[path].items() if kind != "null"})
 
-    def _usual_members(self, path: str) -> dict[str, str]:
-        least = self.tolerance * self.kinds[path]["object"]
-        return {
-            name: inner for name, inner in sorted(self.member_paths[path].items()) if self.kinds[inner].total() > least
-        }
-
     def _nearly_all(self, part: int, whole: int) -> bool:
-        return part >= (1 - self.tolerance) * whole
+        return part > 0 and part >= (1 - self.tolerance) * whole
