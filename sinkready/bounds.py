@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 10_000
 MAX_BROADCAST_ROWS = 500_000
-MAX_HOT_KEYS = 1_000
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
@@ -41,10 +40,6 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict[object, int]:
-    """The row counts of the busiest keys with ``more_than`` rows, from a scan of that one column.
-
-    A key that is left out for lack of room holds less than a thousandth of all rows.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > more_than)
-    return {row[0]: row[1] for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()}
+def busy_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
+    """All keys with ``more_than`` rows, and their ``count``, from a scan of that one column."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > more_than)

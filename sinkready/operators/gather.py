@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinkready.bounds import hot_keys
+from sinkready.bounds import broadcast_if_small, busy_keys
 from sinkready.functions.render import to_text
 from sinkready.functions.sql import identifier
 from sinkready.settings import Dialect
+from sinkready.storage import stored
 
 MAX_GATHERED_ROWS = 100_000
 
@@ -26,13 +27,13 @@ def gather_children(
     """
     members = [identifier(column) for column in children.columns if column != key]
     items = children.select(key, F.struct(*members).alias("_item"))
-    crowded = list(hot_keys(children, key, max_gathered))
-    if crowded:
-        is_crowded = F.col(key).isin(crowded)
-        many = items.where(is_crowded).join(parents.where(is_crowded), key, "left_semi")
-        texts = _in_one_piece(items.where(~is_crowded), key).union(_in_stretches(many, key))
-    else:
+    crowded = busy_keys(children, key, max_gathered).select(key)
+    if crowded.isEmpty():
         texts = _in_one_piece(items, key)
+    else:
+        crowded = broadcast_if_small(stored(crowded, "crowded-parents"))
+        many = items.join(broadcast_if_small(parents.select(key).join(crowded, key, "left_semi")), key, "left_semi")
+        texts = _in_one_piece(items.join(crowded, key, "left_anti"), key).union(_in_stretches(many, key))
     # The texts are partitioned by the key already, and far larger than Spark would guess from their source.
     joined = parents.join(texts.hint("merge"), key, "left")
     return joined.withColumn(name, F.coalesce("_text", F.lit("null"))).drop("_text")

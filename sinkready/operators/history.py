@@ -1,8 +1,8 @@
 """Follow each key of a change topic through time: what changed, and which versions there were.
 
 Both jobs compare a message with the one before it. A window per key would put a key that has much
-of the traffic on a single task. So busy keys are cut into slices of consecutive offsets, windows
-run per slice, and one summary row per slice carries what its neighbours need to know.
+of the traffic on a single task. So each busy key is cut into slices at quantiles of its own offsets,
+windows run per slice, and one summary row per slice carries what its neighbours need to know.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sinkready.bounds import hot_keys
-from sinkready.messages import MESSAGE_ORDER, latest_per_key
+from sinkready.bounds import MAX_BROADCAST_ROWS, broadcast_if_small, busy_keys
+from sinkready.messages import MESSAGE_ORDER
 from sinkready.operators.stringify import stringify_value
 from sinkready.settings import DEFAULTS, Settings
+from sinkready.storage import staged, stored
 
 BUSY_ROWS = 20_000  # a key with more rows is cut into slices
 
@@ -54,13 +55,11 @@ def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_
     """
     timeline = _Timeline(messages, key, settings, busy_rows)
     within = timeline.within
-    numbered = timeline.rows.withColumn("_n", F.dense_rank().over(within))
-    numbered = numbered.withColumn("_size", F.max("_n").over(_whole(within)))
-    changes = numbered.where(_is_change()).withColumns(
+    changes = timeline.rows.where(_is_change()).withColumns(
         {"_end": F.lead(_mark()).over(within), "version_no": F.count("msg_value").over(_so_far(within))}
     )
-    if timeline.hot:
-        changes = changes.join(_across_slices(timeline, numbered), [key, "_slice"], "left").withColumns(
+    if timeline.is_sliced:
+        changes = changes.join(_across_slices(timeline), [key, "_slice"], "left").withColumns(
             {"_end": F.coalesce("_end", "_later_end"), "version_no": F.col("version_no") + F.zeroifnull("_earlier")}
         )
     end = F.coalesce("_end", _no_end(F.col("_size")))
@@ -76,49 +75,78 @@ def versions(messages: DataFrame, key: str, settings: Settings = DEFAULTS, busy_
 
 
 class _Timeline:
-    """The keyed messages in ``rows``, converted, each with its ``_slice`` and its ``_previous`` value.
+    """The keyed messages in ``rows``, converted, each with its ``_previous`` value.
 
-    Redeliveries need no shuffle of their own: they sort next to their message, and so are no change.
+    A message is number ``_n`` of the ``_size`` in its ``_slice``. Only busy keys have slices other than 0.
+    Values are read and converted once, whether or not there are busy keys.
     """
 
     def __init__(self, messages: DataFrame, key: str, settings: Settings, busy_rows: int):
         self.key = key
         self.settings = settings
-        self.hot = hot_keys(messages, key, busy_rows)
-        self.is_hot = F.col(key).isin(list(self.hot))
         self.within = Window.partitionBy(key, "_slice").orderBy(*MESSAGE_ORDER)
         self.across = Window.partitionBy(key).orderBy("_slice")
 
-        # The square root keeps both the slices and their number small, however large a key is.
-        width = math.isqrt(max(self.hot.values(), default=1))
-        slice_no = F.when(self.is_hot, F.expr(f"msg_offset DIV {width}")).otherwise(0).alias("_slice")
-        sliced = messages.where(F.isnotnull(key)).select(key, *MESSAGE_ORDER, "msg_value", slice_no)
-        self.rows = self._linked_across_slices(sliced) if self.hot else self._linked(sliced)
+        keyed = messages.where(F.isnotnull(key)).select(key, *MESSAGE_ORDER, "msg_value")
+        largest = busy_keys(keyed, key, busy_rows).select(F.max("count")).first()[0]
+        self.is_sliced = largest is not None
+        if self.is_sliced:
+            with staged(slice_starts(keyed, key, busy_rows, largest)) as starts:
+                # A key may be busy with copies of one message, which no slicing would part.
+                sliced = with_slices(keyed.dropDuplicates([key, *MESSAGE_ORDER]), key, starts)
+                self.rows = self._joined_up(stored(self._linked(sliced), "timeline"))
+        else:
+            # Redeliveries need no shuffle of their own: they sort next to their message, and so are no change.
+            self.rows = self._linked(keyed.withColumn("_slice", F.lit(0)))
 
     def _linked(self, sliced: DataFrame) -> DataFrame:
-        converted = stringify_value(sliced, "msg_value", self.settings)
-        return converted.withColumn("_previous", F.lag("msg_value").over(self.within))
-
-    def _linked_across_slices(self, sliced: DataFrame) -> DataFrame:
-        busy = sliced.where(self.is_hot)
-        last_of_slice = stringify_value(latest_per_key(busy, [self.key, "_slice"]), "msg_value", self.settings)
-        before = last_of_slice.select(self.key, "_slice", F.lag("msg_value").over(self.across).alias("_before"))
-        # A key may be busy with copies of one message, which no slicing would part.
-        thinned = sliced.where(~self.is_hot).union(busy.dropDuplicates([self.key, *MESSAGE_ORDER]))
         return (
-            self._linked(thinned)
-            .withColumn("_opens_slice", self.is_hot & (F.row_number().over(self.within) == 1))
-            .join(before, [self.key, "_slice"], "left")
-            .withColumn("_previous", F.expr("IF(_opens_slice, _before, _previous)"))
-            .drop("_opens_slice", "_before")
+            stringify_value(sliced, "msg_value", self.settings)
+            .withColumns({"_previous": F.lag("msg_value").over(self.within), "_n": F.dense_rank().over(self.within)})
+            .withColumn("_size", F.max("_n").over(_whole(self.within)))
         )
 
+    def _joined_up(self, linked: DataFrame) -> DataFrame:
+        """Give the first message of each slice the last value of the slice before."""
+        lasts = linked.where("_slice > 0 AND _n = _size")
+        before = lasts.select(self.key, "_slice", F.lag("msg_value").over(self.across).alias("_previous"))
+        opens = F.expr("_slice > 0 AND _n = 1")
+        return linked.where(~opens).unionByName(linked.where(opens).drop("_previous").join(before, [self.key, "_slice"]))
 
-def _across_slices(timeline: _Timeline, numbered: DataFrame) -> DataFrame:
+
+def slice_starts(messages: DataFrame, key: str, busy_rows: int, largest: int) -> DataFrame:
+    """Per busy key, the ascending offsets ``_starts`` that cut its distinct messages into equal slices.
+
+    A slice has about half of ``busy_rows``, or the square root of the ``largest`` key's rows if that
+    is more, which keeps both the slices and their number small however large a key is.
+    """
+    width = max(busy_rows // 2, math.isqrt(largest))
+    slices = largest // width + 1
+    busy = broadcast_if_small(busy_keys(messages, key, busy_rows))
+    positions = messages.select(key, *MESSAGE_ORDER).join(busy, key, "left_semi").distinct()
+    shares = F.expr(f"array({', '.join(f'{number / slices}D' for number in range(1, slices))})")
+    quantiles = positions.groupBy(key).agg(
+        F.percentile_approx("msg_offset", shares, 10 * slices).alias("_starts"),
+        F.floor(slices * width / F.count("*")).alias("_step"),
+    )
+    return quantiles.select(key, F.filter("_starts", lambda _, i: (i + 1) % F.col("_step") == 0).alias("_starts"))
+
+
+def with_slices(messages: DataFrame, key: str, starts: DataFrame) -> DataFrame:
+    """Add ``_slice``: from 1 for a key that has ``starts``, by a binary search among them, and otherwise 0."""
+    most, total = starts.select(F.max(F.size("_starts")), F.sum(F.size("_starts") + 1)).first()
+    rows = messages.join(F.broadcast(starts) if total <= MAX_BROADCAST_ROWS else starts, key, "left")
+    rows = rows.withColumn("_slice", F.isnotnull("_starts").cast("int"))
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF(get(_starts, _slice + {step - 2}) <= msg_offset, {step}, 0)"))
+    return rows.drop("_starts")
+
+
+def _across_slices(timeline: _Timeline) -> DataFrame:
     """Per slice of a busy key: the versions that began earlier, and the first change after it."""
     key, across = timeline.key, timeline.across
     slices = (
-        numbered.where(timeline.is_hot)
+        timeline.rows.where("_slice > 0")
         .groupBy(key, "_slice")
         .agg(
             F.count("*").alias("_size"),

@@ -49,6 +49,16 @@ def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as a table in the shared folder, for a lazy result that still has to read it.
+
+    It stays until that folder's retention takes it. Steps that end within a job use :func:`staged`.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_all(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent writes side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:

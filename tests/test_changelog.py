@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sinkready import PLAIN_JSON
+from sinkready import PLAIN_JSON, storage
+from sinkready.operators import history
 from sinkready.operators.changelog import CurrentState, merge_into_copy
-from sinkready.operators.history import changed_fields, versions
+from sinkready.operators.history import changed_fields, slice_starts, versions, with_slices
 from sinkready.operators.offsets import pending, resume_load
 from sinkready.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from tests.helpers import physical_plan, tuples_of
@@ -94,6 +95,27 @@ def test_slicing_busy_keys_changes_no_result(spark, operator, count, busy_rows):
     assert tuples_of(sliced) == tuples_of(whole)
 
 
+def test_slices_stay_small_with_sparse_offsets_and_over_a_thousand_busy_keys(spark):
+    messages = spark.range(70_000).selectExpr(
+        "IF(id < 400, -1, id % 1200) AS entity_id", "0 AS msg_partition", "id * id * 1000 AS msg_offset"
+    )
+    with storage.staged(slice_starts(messages, "entity_id", busy_rows=40, largest=400)) as starts:
+        slices = with_slices(messages, "entity_id", starts).groupBy("entity_id", "_slice").count()
+        keys = slices.groupBy("entity_id").agg(F.max("count").alias("rows"), F.count("*").alias("slices")).collect()
+    assert len(keys) == 1_201 and all(key.rows <= 40 and 1 < key.slices <= 40 for key in keys)
+
+
+@pytest.mark.parametrize("operator", [changed_fields, versions])
+def test_values_are_scanned_once_although_a_key_is_busy(spark, folder, monkeypatch, operator):
+    topic(spark, *random_messages(200, seed=1)).write.parquet(folder)
+    messages, written = spark.read.parquet(folder), []
+    monkeypatch.setattr(history, "stored", lambda rows, name: written.append(rows) or storage.stored(rows, name))
+    result = operator(messages, "entity_id", busy_rows=20)
+    (plan,) = map(physical_plan, written)
+    assert sum("msg_value" in line for line in plan.splitlines() if "FileScan" in line) == 1
+    assert not set(result.inputFiles()) & set(messages.inputFiles())
+
+
 @pytest.mark.parametrize("max_pushed", [0, 10], ids=["joined", "pushed"])
 def test_pending_messages(spark, folder, max_pushed):
     rows = [(name, partition, offset) for name in ("a", "it's") for partition in (0, 1) for offset in (4, 6)]
