@@ -36,11 +36,14 @@ def decode_json(
 
 
 def decode_avro(messages: DataFrame, schemas: Sequence[MessageSchema]) -> tuple[DataFrame, list[Sql]]:
-    """Payloads in Avro's binary encoding, without a header. Only id and payload leave the JVM."""
+    """Payloads in Avro's binary encoding, without a header. Only id and payload leave the JVM.
+
+    Beside its ``value``, a decoded record has the ``ends`` of its fields in the payload.
+    """
     if not schemas:
         return messages, []
     resolved = [(schema.schema_id, resolve(schema.text)) for schema in schemas]
-    datums = (f"_{i} STRUCT<value: {type_name(schema.root.dataType)}>" for i, schema in enumerate(schemas))
+    datums = (f"_{i} STRUCT<value: {type_name(s.root.dataType)}, ends: ARRAY<INT>>" for i, s in enumerate(schemas))
     result_type = StructType.fromDDL(", ".join(datums))
     arrow_type = to_arrow_type(result_type)
 

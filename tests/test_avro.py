@@ -125,3 +125,16 @@ def test_a_flat_schema_still_defines_the_named_types_it_uses(spark):
     flat = with_string_fields(json.dumps(original), ["stages"])
     parsed = spark._jvm.org.apache.avro.Schema.Parser().parse(flat)
     assert [field.schema().getType().getName() for field in parsed.getFields()] == ["string", "enum", "union"]
+
+
+def test_long_runs_of_nulls_repeated_keys_and_padded_decimals_are_valid(spark):
+    cases = [
+        (array("null"), b"\x80\x80\xa0\x01\x00", ",".join(["null"] * (2**20 + 2**18)).join("[]")),
+        (array(record("Empty")), b"\x04\x00", "[{},{}]"),
+        ({"type": "map", "values": "int"}, b"\x06\x02b\x02\x02a\x04\x02b\x06\x00", '{"b":3,"a":2}'),
+        (array(logical("bytes", "decimal", precision=3)), b"\x02\x28" + b"\xff" * 19 + b"\x9c\x00", "[-100]"),
+    ]
+    schemas = registry(spark, *(("t", record(v=kind)) for kind, _, _ in cases)).versions_of("t")
+    messages = undecoded(spark, *(("t", n, case[1]) for n, case in enumerate(cases, start=1)), payload_type="BINARY")
+    converted = convert_payloads(messages, schemas, PLAIN_JSON, decode_avro).collect()
+    assert [json.loads(row.payload)["v"] for row in converted] == [text for _, _, text in cases]
