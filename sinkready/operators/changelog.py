@@ -28,14 +28,22 @@ class CurrentState:
     to ``<output>/rejects``. Neither the order in which messages are applied nor repeats matter.
     """
 
-    def __init__(self, spark: SparkSession, output: str, schema: StructType, key: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        schema: StructType,
+        key: str,
+        settings: Settings = DEFAULTS,
+        buckets: int = 16,
+    ):
         self.spark = spark
         self.output = output
         self.key = key
         self.settings = settings
         key_columns = member_columns(schema, key) if key == "msg_key" else [key]
         topic = ["topic"] if "topic" in schema.names else []
-        self.table = KeyedTable(spark, f"{output}/table", [*topic, *key_columns])
+        self.table = KeyedTable(spark, f"{output}/table", [*topic, *key_columns], buckets=buckets)
 
     def apply(self, messages: DataFrame) -> None:
         keyed = messages.where(F.isnotnull(self.key))
@@ -53,7 +61,7 @@ class CurrentState:
 def reject_keyless(messages: DataFrame, key: str, path: str) -> None:
     """Add the messages that have no key to a table that holds each of them once."""
     keyless = distinct_messages(messages.where(F.isnull(key)))
-    KeyedTable(messages.sparkSession, path, position(messages)).apply(stringify(keyless, _REJECT_SETTINGS))
+    KeyedTable(messages.sparkSession, path, position(messages), buckets=1).apply(stringify(keyless, _REJECT_SETTINGS))
 
 
 def merge_into_copy(
