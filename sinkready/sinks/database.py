@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -14,31 +15,34 @@ from pyspark.sql.types import IntegralType, StringType
 
 from sinkready.functions.sql import identifier
 from sinkready.operators.flatten import require_flat
+from sinkready.storage import new_folder
 
 URL_SETTING = "spark.sinkready.jdbc.url"
 
-# Databases index only text of a bounded length. A longer key fails the load; it is never cut.
-KEY_TEXT_TYPE = "VARCHAR(1024)"
-
 _COPY = "staged_copy"
+_COPY_TYPE = "VARCHAR(36)"
 
 
-def default_url(spark: SparkSession) -> str:
-    """The database that the session names, or else an in-memory one inside Spark's own process."""
+def default_url(spark: SparkSession, output: str | None = None) -> str:
+    """The database that the session names, or else one that Spark's own process keeps in a job's ``output``."""
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return url
     master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError(f"executors cannot reach an embedded database; pass a JDBC URL or set {URL_SETTING}")
-    return f"jdbc:derby:memory:sinkready_{uuid.uuid4().hex};create=true"
+    if master == "local" or master.startswith("local["):
+        folder = urlsplit(output or new_folder(spark, "database"))
+        if folder.scheme in ("", "file"):
+            return f"jdbc:derby:{folder.path}/database;create=true"
+    raise RuntimeError(f"an embedded database needs local mode and a local folder; pass a JDBC URL or set {URL_SETTING}")
 
 
 class DatabaseTable:
     """A table with a unique key, created from the schema of the first rows written to it.
 
-    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``connections`` limits
-    how many tasks talk to the database at once.
+    Later rows may bring new columns, which are added. ``options`` are Spark's JDBC options, such as
+    ``user`` and ``password``. ``connections`` limits how many tasks talk to the database at once.
+    Databases index only text of a bounded length, so text in the key gets ``key_text_type``. A
+    longer key fails the load and is never cut; for keys of any length, use a digest as the key.
     """
 
     def __init__(
@@ -49,6 +53,7 @@ class DatabaseTable:
         key: Sequence[str],
         options: Mapping[str, str] | None = None,
         connections: int = 8,
+        key_text_type: str = "VARCHAR(1024)",
     ):
         self.spark = spark
         self.url = url
@@ -56,7 +61,9 @@ class DatabaseTable:
         self.key = key
         self.options = dict(options or {})
         self.connections = connections
-        self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        self.key_text_type = key_text_type
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._quote = self._dialect.quoteIdentifier
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct, non-null keys. Doing it again changes nothing.
@@ -65,21 +72,41 @@ class DatabaseTable:
         transaction. A task that is lost after its commit runs again and stages its rows twice, so
         each staged row carries a random mark by which the database picks one copy.
         """
-        self._create(require_flat(rows))
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        marked = rows.withColumn(_COPY, F.expr("java_method('java.util.UUID', 'randomUUID')"))
-        self._write(marked.limit(0), staging)
-        try:
-            self._write(marked, staging)
-            self._execute(self._index(staging, "INDEX"))
-            self._execute(*self._merge_statements(staging, rows.columns))
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        self.prepare(rows)
+        with self._staged(rows) as staging:
+            self._execute(*self._merge_statements(staging, self.name, rows.columns))
+
+    def apply(self, changes: DataFrame, order: Sequence[str]) -> None:
+        """Upsert at most one row per key, or delete the key where the boolean ``tombstone`` is true.
+
+        A change counts only if it is greater by ``order`` than all earlier ones of its key. These
+        are remembered in the table ``<name>_seen``, in the same transaction, so changes may come in
+        any order and any number of times, and an old one never revives a deleted key.
+        """
+        seen, rows, marks = f"{self.name}_seen", changes.drop("tombstone"), changes.select(*self.key, *order)
+        self.prepare(rows)
+        self._prepare(seen, marks)
+        is_later = "1 = 0"
+        for column in map(self._quote, reversed(order)):
+            is_later = f"s.{column} > p.{column} OR (s.{column} = p.{column} AND ({is_later}))"
+        is_stale = f"EXISTS (SELECT 1 FROM {seen} p WHERE {self._same_key('p', 's')} AND NOT ({is_later}))"
+        is_live = f"s.{self._quote('tombstone')} = 0"
+        with self._staged(changes.withColumn("tombstone", F.col("tombstone").cast("int"))) as staging:
+            self._execute(
+                f"DELETE FROM {staging} s WHERE {is_stale}",
+                *self._merge_statements(staging, self.name, rows.columns, is_live),
+                *self._merge_statements(staging, seen, marks.columns),
+            )
 
-    def read(self) -> DataFrame:
-        """The table, read in parallel by ranges of the key's last integer column, if it has one."""
-        table = self._load()
-        integers = [name for name in self.key if isinstance(table.schema[name].dataType, IntegralType)]
+    def prepare(self, rows: DataFrame) -> None:
+        """Create the table for the columns of ``rows``, or add those that it lacks. Stored rows stay."""
+        self._prepare(self.name, require_flat(rows))
+
+    def read(self, split_by: str | None = None) -> DataFrame:
+        """The table, read in parallel by ranges of an integer column: by default the key's last, if it has one."""
+        table = self._load(self.name)
+        names = [split_by] if split_by else self.key
+        integers = [name for name in names if isinstance(table.schema[name].dataType, IntegralType)]
         if not integers:
             return table
         column = self._quote(integers[-1])
@@ -88,46 +115,58 @@ class DatabaseTable:
             bounds.next()
             low, high = bounds.getLong(1), bounds.getLong(2)
         return self._load(
-            partitionColumn=integers[-1], lowerBound=low, upperBound=high, numPartitions=self.connections
+            self.name, partitionColumn=integers[-1], lowerBound=low, upperBound=high, numPartitions=self.connections
         )
 
-    def _create(self, rows: DataFrame) -> None:
-        if not self._exists():
-            self._write(rows.limit(0), self.name)
-            self._execute(self._index(self.name, "UNIQUE INDEX"))
-
-    def _exists(self) -> bool:
+    def _prepare(self, table: str, rows: DataFrame) -> None:
         try:
-            self._load()
+            stored = self._load(table).columns
         except (AnalysisException, Py4JJavaError):
-            return False  # any other cause of the error comes up again when the table is created
-        return True
+            # Any other cause of the error than a missing table comes up again here.
+            self._write(rows.limit(0), table)
+            self._execute(self._index(table, "UNIQUE INDEX"))
+            return
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        for name in (name for name in rows.columns if name not in stored):
+            sink_type = jdbc.getJdbcType(rows._jdf.schema().apply(name).dataType(), self._dialect)
+            self._execute(self._dialect.getAddColumnQuery(table, name, sink_type.databaseTypeDefinition()))
 
-    def _load(self, **partitioning) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, fetchsize=1000)
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        marked = rows.withColumn(_COPY, F.expr("java_method('java.util.UUID', 'randomUUID')"))
+        self._write(marked.limit(0), staging)
+        try:
+            self._write(marked, staging)
+            self._execute(self._index(staging, "INDEX"))
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _load(self, table: str, **partitioning) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=1000)
         return reader.options(**self.options).load(**partitioning)
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        indexed = [f.name for f in rows.schema if f.name in (*self.key, _COPY) and isinstance(f.dataType, StringType)]
+        bounded = dict.fromkeys(self.key, self.key_text_type) | {_COPY: _COPY_TYPE}
+        texts = [f.name for f in rows.schema if f.name in bounded and isinstance(f.dataType, StringType)]
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, numPartitions=self.connections)
-        if indexed:
-            writer.option(
-                "createTableColumnTypes", ", ".join(f"{identifier(name)} {KEY_TEXT_TYPE}" for name in indexed)
-            )
+        if texts:
+            writer.option("createTableColumnTypes", ", ".join(f"{identifier(name)} {bounded[name]}" for name in texts))
         writer.options(**self.options).mode("append").save()
 
     def _index(self, table: str, kind: str) -> str:
         return f"CREATE {kind} {table.rpartition('.')[2]}_key ON {table} ({', '.join(map(self._quote, self.key))})"
 
-    def _merge_statements(self, staging: str, columns: Sequence[str]) -> list[str]:
-        def same_key(left: str, right: str) -> str:
-            return " AND ".join(f"{left}.{name} = {right}.{name}" for name in map(self._quote, self.key))
+    def _same_key(self, left: str, right: str) -> str:
+        return " AND ".join(f"{left}.{name} = {right}.{name}" for name in map(self._quote, self.key))
 
+    def _merge_statements(self, staging: str, table: str, columns: Sequence[str], inserted: str = "1 = 1") -> list[str]:
         names, copy = ", ".join(map(self._quote, columns)), self._quote(_COPY)
         return [
-            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key('s', self.name)})",
-            f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} s WHERE NOT EXISTS"
-            f" (SELECT 1 FROM {staging} t WHERE {same_key('t', 's')} AND t.{copy} > s.{copy})",
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key('s', table)})",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} s WHERE {inserted} AND NOT EXISTS"
+            f" (SELECT 1 FROM {staging} t WHERE {self._same_key('t', 's')} AND t.{copy} > s.{copy})",
         ]
 
     def _execute(self, *statements: str) -> None:
