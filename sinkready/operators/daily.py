@@ -1,15 +1,27 @@
-"""A flat table with one folder per UTC day of ``msg_ts``, and one for rows without a day."""
+"""A flat table with one folder per UTC day of ``msg_ts``, and one for rows without a day.
+
+Within a day's folder, each load has a folder of its own. A log in ``_loads`` says which days a
+finished load covers, and a day's rows are those of the latest load that covers it. So a load takes
+effect whole or not at all, also on days for which it has no rows, and no file is changed or removed.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from sinkready.bounds import collect_metadata, metadata_frame
+from sinkready.functions import sql
 from sinkready.operators.flatten import flatten_value
 from sinkready.settings import DEFAULTS, Settings
-from sinkready.sinks.files import read_stored, replace_partitions, write_table
+from sinkready.sinks.files import read_stored, replace_partitions
+from sinkready.sinks.tables import VersionedTable
+
+_LOG_COLUMNS = "number INT, load_id STRING, first DATE, last DATE, columns STRING"
 
 
 def with_utc_day(messages: DataFrame) -> DataFrame:
@@ -17,9 +29,14 @@ def with_utc_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("msg_day", F.expr("date_from_unix_date(int(floor(unix_seconds(msg_ts) / 86400)))"))
 
 
+def is_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether a load of all days has finished."""
+    return _log(spark, path).exists()
+
+
 def load_days(messages: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write all messages that have a value, and return the table as stored."""
-    return write_table(_day_rows(messages, settings), path, partition_by=["msg_day"])
+    """Load all messages that have a value, and return the table as stored."""
+    return _load(messages, path, settings, [], None, None)
 
 
 def backfill_days(
@@ -27,13 +44,38 @@ def backfill_days(
 ) -> DataFrame:
     """Reload the days from ``first`` to ``last`` inclusive, and return the whole table as stored.
 
-    Only that range is read. A day for which there are no messages any more keeps its stored rows.
+    Only that range is read. A day in it for which there are no messages any more ends up empty.
     """
     start, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (first, last + dt.timedelta(days=1)))
-    rows = _day_rows(messages.where((F.col("msg_ts") >= start) & (F.col("msg_ts") < end)), settings)
-    replace_partitions(rows, path, "msg_day")
-    return read_stored(messages.sparkSession, path, rows.schema)
+    whole, *backfills = _loads(messages.sparkSession, path)
+    earlier = [whole, *(load for load in backfills if load.first < first or load.last > last)]
+    in_range = messages.where((F.col("msg_ts") >= start) & (F.col("msg_ts") < end))
+    return _load(in_range, path, settings, earlier, first, last)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The table. Folders of replaced or unfinished loads are pruned, not read."""
+    whole, *backfills = loads = _loads(spark, path)
+    covering = [(f"msg_day BETWEEN '{b.first}' AND '{b.last}'", sql.literal(b.load_id)) for b in reversed(backfills)]
+    schema = StructType.fromDDL(loads[-1].columns).add("load_id", StringType())
+    current = sql.case(covering, sql.literal(whole.load_id))
+    return read_stored(spark, path, schema).where(f"load_id = {current}").drop("load_id")
+
+
+def _load(
+    messages: DataFrame, path: str, settings: Settings, earlier: list, first: dt.date | None, last: dt.date | None
+) -> DataFrame:
+    spark, load_id = messages.sparkSession, uuid.uuid4().hex
+    rows = flatten_value(with_utc_day(messages.where(F.isnotnull("msg_value"))), settings)
+    replace_partitions(rows.withColumn("load_id", F.lit(load_id)), path, "msg_day", "load_id")
+    entry = (earlier[-1].number + 1 if earlier else 1, load_id, first, last, sql.type_name(rows.schema))
+    _log(spark, path).replace(metadata_frame(spark, [*earlier, entry], _LOG_COLUMNS))
+    return read_days(spark, path)
+
+
+def _loads(spark: SparkSession, path: str) -> list:
+    return sorted(collect_metadata(_log(spark, path).read(), "backfills"))
 
 
-def _day_rows(messages: DataFrame, settings: Settings) -> DataFrame:
-    return flatten_value(with_utc_day(messages.where(F.isnotnull("msg_value"))), settings)
+def _log(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{path}/_loads")

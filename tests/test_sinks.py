@@ -13,7 +13,7 @@ from sinkready.operators.overflow import load_with_overflow
 from sinkready.sinks.database import DatabaseTable, default_url
 from sinkready.sinks.files import export_csv, write_table
 from sinkready.sinks.tables import AppendTable, KeyedTable
-from tests.helpers import assert_same_rows, rows_of, tuples_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of, tuples_of
 from tests.topic import topic
 
 AWKWARD = [
@@ -122,18 +122,39 @@ def test_oversize_texts_move_to_the_overflow_table_whole(spark, folder):
     ]
 
 
+def test_a_backfill_empties_a_day_that_has_no_messages_any_more(spark, folder):
+    messages = topic(spark, *((1, 0, day, ("a", [])) for day in range(4)))
+    messages = messages.withColumn("msg_ts", F.timestamp_seconds(F.col("msg_offset") * 86_400))
+    load_days(messages, folder)
+    backfill_days(messages.where("msg_offset != 1"), folder, dt.date(1970, 1, 2), dt.date(1970, 1, 3), PLAIN_JSON)
+    table = backfill_days(messages.limit(0), folder, dt.date(1970, 1, 4), dt.date(1970, 1, 9))
+    assert tuples_of(table, "msg_offset", "tags") == [(0, '{"tags": []}'), (2, "[]")]
+
+
+def test_a_small_batch_and_the_rewrite_after_it_touch_only_their_bucket(spark, folder):
+    KeyedTable(spark, folder, ["id"], order=["version"], buckets=4).apply(spark.range(400).selectExpr("int(id)", "0 AS version"))
+    table = KeyedTable(spark, folder, ["id"], order=["version"], max_deltas=1)
+    for version in (1, 2):
+        table.apply(spark.sql(f"SELECT 7L AS id, {version} AS version"))
+    first, *later = ({path.name for path in commit.glob("bucket*")} for commit in sorted(Path(folder).iterdir()))
+    assert len(first) == 4 and len(later) == 3 and len(set().union(*later)) == 1
+    assert "Exchange" not in physical_plan(table.read())
+    assert tuples_of(table.read().where("id = 7")) == [(7, 2)] and table.read().count() == 400
+
+
+def test_a_keyed_table_without_rows_has_its_columns(spark, folder):
+    table = KeyedTable(spark, folder, ["id"], order=["version"])
+    table.apply(spark.sql("SELECT 1 AS id, 1 AS version LIMIT 0"))
+    assert (table.read().columns, table.read().count()) == (["id", "version"], 0)
+
+
 def test_a_keyed_table_is_rewritten_only_now_and_then(spark, folder):
-    table = KeyedTable(spark, folder, ["id"], order=["version"], max_deltas=2)
+    table = KeyedTable(spark, folder, ["id"], order=["version"], max_deltas=2, buckets=1)
     table.apply(spark.range(5_000).withColumn("version", F.lit(0)))
     for version in (1, 2, 3):
         table.apply(spark.sql(f"SELECT {version}L AS id, {version} AS version, {version == 2} AS tombstone"))
-    assert [name.partition("-")[2] for name in storage.children(spark, folder)] == [
-        "snapshot",
-        "delta",
-        "delta",
-        "snapshot",
-    ]
-    assert len(table.obsolete_folders()) == 3
+    assert [name.partition("-")[2] for name in storage.children(spark, folder)] == ["snapshot", *["delta"] * 3, "snapshot"]
+    assert len(table.obsolete_folders()) == 4
     table.apply(spark.sql("SELECT 2L AS id, 1 AS version"))
     assert tuples_of(table.read().where("id < 4")) == [(0, 0), (1, 1), (3, 3)]
 
@@ -169,6 +190,12 @@ def test_rows_that_a_retried_task_stages_twice_reach_the_database_once(spark):
     assert tuples_of(table.read()) == tuples_of(spark.range(50))
 
 
+def test_the_type_of_a_text_key_can_be_chosen(spark):
+    table = DatabaseTable(spark, default_url(spark), "things", key=["name"], key_text_type="VARCHAR(1500)")
+    table.upsert(spark.sql("SELECT repeat('k', 1500) AS name"))
+    assert table.read().first().name == "k" * 1500
+
+
 def test_a_cluster_is_given_no_local_folder_or_embedded_database():
     shared = session_of("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})
     assert storage.new_folder(shared, "load").startswith("hdfs:///shared/load-")
