@@ -7,7 +7,6 @@ a branch per schema, and all branches hand over their record in one common form.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,14 +51,19 @@ def route(
     """Add each message's ``outcome`` and, if that is ``converted``, its ``record``.
 
     More than ``schemas_per_pass`` schemas are spread over several projections, to bound their size.
+    These follow one another in a single scan, each taking the messages that are still unknown.
     """
-    first, others = schemas[:schemas_per_pass], schemas[schemas_per_pass:]
-    if not others:
-        return _route(messages, first, form, decode)
-    groups = [others[i : i + schemas_per_pass] for i in range(0, len(others), schemas_per_pass)]
-    passes = [_route(messages.where(_names_one_of(group)), group, form, decode) for group in groups]
-    rest = messages.where(F.isnull("schema_id") | ~_names_one_of(others))
-    return reduce(DataFrame.union, passes, _route(rest, first, form, decode))
+    unchecked = [("payload IS NULL", _result(form, TOMBSTONE)), ("schema_id IS NULL", _result(form, SCHEMALESS))]
+    routed, so_far = messages, sql.case(unchecked, _result(form, UNKNOWN_SCHEMA))
+    for start in range(0, max(len(schemas), 1), schemas_per_pass):
+        group = schemas[start : start + schemas_per_pass]
+        prepared, datums = decode(routed, group)
+        judged = sql.case((_branch(form, schema, datum) for schema, datum in zip(group, datums)), so_far)
+        # As a generator the expression stays put. In a projection, each later filter on the outcome
+        # would be given a copy of it and decode the payload again.
+        routed = prepared.selectExpr(*map(sql.identifier, messages.columns), f"inline(array({judged}))")
+        so_far = "named_struct('outcome', outcome, 'record', record)"
+    return routed
 
 
 def convert_payloads(
@@ -100,27 +104,16 @@ def flat_json(value: sql.Sql, schema: MessageSchema, settings: Settings) -> sql.
     return sql.bind(record, lambda built: text_sql(built, StructField("record", flat), Dialect.PLAIN))
 
 
-def _names_one_of(schemas: Sequence[MessageSchema]) -> Column:
-    return F.expr(f"schema_id IN ({', '.join(str(schema.schema_id) for schema in schemas)})")
+def _result(form: RecordForm, outcome: str, record: sql.Sql = "NULL") -> sql.Sql:
+    return f"named_struct('outcome', '{outcome}', 'record', CAST({record} AS {form.type_name}))"
 
 
-def _route(messages: DataFrame, schemas: Sequence[MessageSchema], form: RecordForm, decode: Decoder) -> DataFrame:
-    def result(outcome: str, record: sql.Sql = "NULL") -> sql.Sql:
-        return f"named_struct('outcome', '{outcome}', 'record', CAST({record} AS {form.type_name}))"
+def _branch(form: RecordForm, schema: MessageSchema, datum: sql.Sql) -> tuple[sql.Sql, sql.Sql]:
+    def judged(decoded: sql.Sql) -> sql.Sql:
+        value = f"{decoded}.value"
+        unusable = [(f"{decoded} IS NULL", _result(form, MALFORMED)), (f"{value} IS NULL", _result(form, TOMBSTONE))]
+        if schema.record is None:
+            return sql.case(unusable, _result(form, NOT_STRUCT))
+        return sql.case(unusable, _result(form, CONVERTED, form.build(value, schema)))
 
-    def branch(schema: MessageSchema, datum: sql.Sql) -> tuple[sql.Sql, sql.Sql]:
-        def judged(decoded: sql.Sql) -> sql.Sql:
-            value = f"{decoded}.value"
-            fitting = result(NOT_STRUCT) if schema.record is None else result(CONVERTED, form.build(value, schema))
-            return sql.case(
-                [(f"{decoded} IS NULL", result(MALFORMED)), (f"{value} IS NULL", result(TOMBSTONE))], fitting
-            )
-
-        return f"schema_id = {schema.schema_id}", sql.bind(datum, judged)
-
-    prepared, datums = decode(messages, schemas)
-    unchecked = [("payload IS NULL", result(TOMBSTONE)), ("schema_id IS NULL", result(SCHEMALESS))]
-    routed = sql.case([*unchecked, *map(branch, schemas, datums)], result(UNKNOWN_SCHEMA))
-    # As a generator the expression stays put. In a projection, each later filter on the outcome
-    # would be given a copy of it and decode the payload again.
-    return prepared.selectExpr(*map(sql.identifier, messages.columns), f"inline(array({routed}))")
+    return f"schema_id = {schema.schema_id} AND payload IS NOT NULL", sql.bind(datum, judged)
