@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sinkready.operators.chain import SIDES
 from sinkready.operators.flatten import NotFlatError
 from sinkready.operators.folders import load_with_chain
 from sinkready.operators.stringify import stringify
@@ -64,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     chain.add_argument("source")
     chain.add_argument("output")
     chain.add_argument("settings_file")
+    for side in SIDES:
+        chain.add_argument(f"--{side}-type", default=side, help=f"another name of the step type that converts {side}s")
     chain.set_defaults(command=_chain)
 
     run = commands.add_parser("run", help="run a ready-made job and show the start of its result")
@@ -87,7 +90,8 @@ def _convert(arguments: argparse.Namespace) -> None:
 
 
 def _chain(arguments: argparse.Namespace) -> None:
-    load_with_chain(_session(), arguments.source, arguments.output, arguments.settings_file)
+    types = {arguments.key_type: "key", arguments.value_type: "value"}
+    load_with_chain(_session(), arguments.source, arguments.output, arguments.settings_file, types)
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -7,12 +7,14 @@ The file is a connector configuration, as JSON or as ``name=value`` lines::
     transforms.keys.json.writer=mjson
     transforms.values.type=value
     transforms.values.json.writer.output.mode=EXTENDED
+
+A step's type is its side. ``key.converter.schemas.enable=false`` declares the keys schemaless, and
+likewise for values; steps then leave that side as it is.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -32,8 +34,7 @@ PROPERTY_NAMES = {
     "exclude": "exclude.field.names",
 }
 
-# A step's type is its side, or the name of a converter class for that side, as a connector has it.
-_STEP_TYPE = re.compile(r"(key|value)|[\w.]*(key|value)\w*converter")
+SIDES = ("key", "value")
 
 
 class Step(NamedTuple):
@@ -46,34 +47,57 @@ class Chain:
     """Steps that are applied in order. Spark folds them into the stage that reads the messages."""
 
     steps: tuple[Step, ...]
+    schemaless: frozenset[str] = frozenset()
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Chain:
+    def from_file(cls, path: str | Path, types: Mapping[str, str] | None = None) -> Chain:
         text = Path(path).read_text(encoding="utf-8")
         if text.lstrip().startswith("{"):
             document = json.loads(text)
-            return cls.from_properties(document.get("config", document))
+            return cls.from_properties(document.get("config", document), types)
         lines = (line.strip() for line in text.splitlines())
         pairs = (line.partition("=") for line in lines if line and not line.startswith(("#", "!")))
-        return cls.from_properties({name.strip(): value.strip() for name, _, value in pairs})
+        return cls.from_properties({name.strip(): value.strip() for name, _, value in pairs}, types)
 
     @classmethod
-    def from_properties(cls, properties: Mapping[str, str | None]) -> Chain:
-        """Read the steps that ``transforms`` lists. Settings that are not given take their defaults."""
+    def from_properties(cls, properties: Mapping[str, str | None], types: Mapping[str, str] | None = None) -> Chain:
+        """Read the steps that ``transforms`` lists. Settings that are not given take their defaults.
+
+        ``types`` names further step types, such as a connector's class names, and the side of each.
+        Any other type, and any step property that has no meaning here, is an error.
+        """
         aliases = [alias.strip() for alias in (properties.get("transforms") or "").split(",") if alias.strip()]
         if not aliases:
             raise SettingsError("the property 'transforms' must list at least one step")
-        return cls(tuple(_step(properties, f"transforms.{alias}.") for alias in aliases))
+        steps = tuple(_step(properties, f"transforms.{alias}.", types or {}) for alias in aliases)
+        return cls(steps, frozenset(side for side in SIDES if not _has_schemas(properties, side)))
+
+    def settings_of(self, side: str) -> list[Settings]:
+        return [step.settings for step in self.steps if step.side == side]
 
     def apply(self, messages: DataFrame, key: str = "msg_key", value: str = "msg_value") -> DataFrame:
-        for side, settings in self.steps:
-            messages = stringify_value(messages, key if side == "key" else value, settings)
+        return self.apply_to_side(self.apply_to_side(messages, "key", key), "value", value)
+
+    def apply_to_side(self, messages: DataFrame, side: str, column: str) -> DataFrame:
+        for settings in self.settings_of(side):
+            messages = stringify_value(messages, column, settings, schemaless=side in self.schemaless)
         return messages
 
 
-def _step(properties: Mapping[str, str | None], prefix: str) -> Step:
-    step_type = _STEP_TYPE.fullmatch((properties.get(prefix + "type") or "").lower())
-    if not step_type:
-        raise SettingsError(f"{prefix}type must be key or value")
-    given = {setting: properties.get(prefix + name) for setting, name in PROPERTY_NAMES.items()}
-    return Step(step_type[1] or step_type[2], Settings.with_defaults(**given))
+def _step(properties: Mapping[str, str | None], prefix: str, types: Mapping[str, str]) -> Step:
+    own = {name.removeprefix(prefix): value for name, value in properties.items() if name.startswith(prefix)}
+    step_type = own.pop("type", None) or ""
+    side = types.get(step_type, step_type.lower())
+    if side not in SIDES:
+        raise SettingsError(f"{prefix}type must be key or value, or be declared as one of them")
+    if unknown := sorted(own.keys() - PROPERTY_NAMES.values()):
+        raise SettingsError(f"{prefix}{unknown[0]} is not a known property")
+    return Step(side, Settings.with_defaults(**{setting: own.get(name) for setting, name in PROPERTY_NAMES.items()}))
+
+
+def _has_schemas(properties: Mapping[str, str | None], side: str) -> bool:
+    name = f"{side}.converter.schemas.enable"
+    answer = str(properties.get(name, True)).lower()
+    if answer not in ("true", "false"):
+        raise SettingsError(f"{name} must be true or false")
+    return answer == "true"

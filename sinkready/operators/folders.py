@@ -1,20 +1,26 @@
-"""From a folder of nested files to a folder of flat ones, in a single stage."""
+"""From a folder of nested files to a folder of flat ones."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sinkready.messages import position
 from sinkready.operators.chain import Chain
+from sinkready.operators.flat_tables import DEAD_LETTERS, with_flat_fields
 from sinkready.operators.flatten import unnest
+from sinkready.operators.routing import FAILED, SCHEMALESS
 from sinkready.operators.stringify import stringify
 from sinkready.settings import Settings
-from sinkready.sinks.files import write_table
+from sinkready.sinks.files import write_table, write_tables
 from sinkready.sources.files import read_json_lines, read_parquet
+from sinkready.sources.registry import Registry
+from sinkready.storage import staged
 
 
 def convert_json_lines(
@@ -24,11 +30,43 @@ def convert_json_lines(
     return write_table(stringify(read_json_lines(spark, source, schema), settings), output)
 
 
-def load_with_chain(spark: SparkSession, source: str, output: str, settings_file: str | Path) -> DataFrame:
+def load_with_chain(
+    spark: SparkSession, source: str, output: str, settings_file: str | Path, types: Mapping[str, str] | None = None
+) -> DataFrame:
     """Convert a stored topic as a settings file says, into one table of position, key and value fields."""
-    chain = Chain.from_file(settings_file)
+    chain = Chain.from_file(settings_file, types)
     stored = read_parquet(spark, source)
     sides = [stored.schema[name] for name in ("msg_key", "msg_value") if name in stored.columns]
     messages = chain.apply(stored.select(*position(stored), *(side.name for side in sides)))
     structs = [side.name for side in sides if isinstance(side.dataType, StructType)]
     return write_table(reduce(unnest, structs, messages), output)
+
+
+def load_undecoded_with_chain(
+    spark: SparkSession,
+    source: str,
+    registry: Registry,
+    topic: str,
+    output: str,
+    settings_file: str | Path,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The same for one topic of JSON payloads, into ``<output>/table``, with a row per delivery.
+
+    ``outcome`` is ``converted``, ``tombstone`` or ``schemaless``; for the last, ``raw_payload`` holds
+    the payload untouched. Other messages go to ``<output>/dead`` with their ``reason``. Raw keys
+    have no schema, so a key step fails on them unless the settings declare them schemaless.
+    """
+    chain = Chain.from_file(settings_file, types)
+    stored = read_parquet(spark, source).where(F.col("topic") == topic)
+    messages = chain.apply_to_side(stored.select(*position(stored), "msg_key", "schema_id", "payload"), "key", "msg_key")
+    if "value" in chain.schemaless:
+        messages = messages.withColumn("schema_id", F.lit(None).cast("bigint"))
+    with staged(with_flat_fields(messages, registry.versions_of(topic), chain.settings_of("value"))) as rows:
+        has_failed = F.col("outcome").isin(*FAILED)
+        table = rows.where(~has_failed).withColumn("payload", F.when(F.col("outcome") == SCHEMALESS, F.col("payload")))
+        outputs = {
+            "table": table.withColumnRenamed("payload", "raw_payload"),
+            DEAD_LETTERS: rows.where(has_failed).select(*messages.columns, F.col("outcome").alias("reason")),
+        }
+        return write_tables(outputs, output)["table"]

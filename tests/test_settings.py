@@ -16,6 +16,7 @@ PROPERTIES = {
     "transforms.values.include.field.names": "n, m",
     "transforms.values.exclude.field.names": "tags",
 }
+TYPES = {"org.example.keystone.NestedValueConverter": "value"}
 STEPS = (("key", Settings("mjson")), ("value", Settings("bson", "SHELL", "a=b", ["n", " m"], ["tags"])))
 
 
@@ -56,18 +57,33 @@ def test_an_unknown_mode_warns_and_means_relaxed():
 )
 def test_settings_files(tmp_path, text):
     (tmp_path / "settings").write_text(text)
-    assert Chain.from_file(tmp_path / "settings").steps == STEPS
+    assert Chain.from_file(tmp_path / "settings", TYPES).steps == STEPS
 
 
 @pytest.mark.parametrize(
-    "change", [{"transforms": ""}, {"transforms": "keys,other"}, {"transforms.keys.type": "org.example.Mask$Key"}]
+    "change",
+    [
+        {"transforms": ""},
+        {"transforms": "keys,other"},
+        {"transforms.keys.type": "org.example.Mask$Key"},
+        {"transforms.values.type": "org.example.MaskValueConverter"},
+        {"transforms.keys.predicate": "isOrder"},
+        {"transforms.keys.json.writter": "mjson"},
+        {"key.converter.schemas.enable": "no"},
+    ],
 )
 def test_incomplete_chains_are_refused(change):
     with pytest.raises(SettingsError):
-        Chain.from_properties({**PROPERTIES, **change})
+        Chain.from_properties({**PROPERTIES, **change}, TYPES)
 
 
 def test_settings_are_checked_before_any_data_is_read(spark, tmp_path, folder):
     (tmp_path / "settings").write_text(json.dumps({**PROPERTIES, "transforms.keys.json.writer": "xml"}))
     with pytest.raises(SettingsError):
-        load_with_chain(spark, str(tmp_path / "no-such-table"), folder, tmp_path / "settings")
+        load_with_chain(spark, str(tmp_path / "no-such-table"), folder, tmp_path / "settings", TYPES)
+
+
+def test_a_side_that_is_declared_schemaless_stays_as_it_is(spark):
+    messages = spark.sql("SELECT 'raw' AS msg_key, named_struct('n', 1L) AS msg_value")
+    chain = Chain.from_properties({**PROPERTIES, "key.converter.schemas.enable": "false"}, TYPES)
+    assert tuple(chain.apply(messages).first()) == ("raw", ('{"a=b": NumberLong(1)}',))
