@@ -1,4 +1,4 @@
-"""Load undecoded topics as messages again, with flat records for payloads, under two error policies."""
+"""Load undecoded topics as messages again, with flat records for payloads, under three error policies."""
 
 from __future__ import annotations
 
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from sinkready import storage
 from sinkready.bounds import broadcast_if_small, metadata_frame
 from sinkready.messages import distinct_messages
+from sinkready.operators.offsets import pending
 from sinkready.operators.routing import FAILED, convert_payloads
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.files import write_table
+from sinkready.sinks.tables import AppendTable, VersionedTable
 from sinkready.sources.avro_schema import with_string_fields
 from sinkready.sources.registry import MessageSchema, Registry, all_schemas
 
@@ -58,23 +60,77 @@ def load_until_failure(
 
     The result, stored in ``<output>/progress``, has a row per partition: ``halt_offset`` and its
     ``cause``, how many messages are ``loaded`` and ``waiting``, ``last_loaded``, and the
-    ``next_offset`` at which to restart.
+    ``next_offset`` at which to restart. Another run into the same ``output`` restarts there, for
+    example once a missing schema is registered. Progress is derived from the stored messages, so a
+    run that failed between the two writes is completed by the next, which doubles nothing.
     """
+    spark = messages.sparkSession
+    table, progress = AppendTable(spark, f"{output}/messages"), VersionedTable(spark, f"{output}/progress")
+    run = progress.version()
+    if run:
+        messages = pending(messages, progress.read())
     schemas = all_schemas(registry.used_by(messages))
+    offset, failing = F.col("msg_offset"), F.when(F.col("outcome").isin(*FAILED), F.col("msg_offset"))
     with storage.staged(convert_payloads(distinct_messages(messages), schemas, settings)) as converted:
-        halts = (
-            converted.where(F.col("outcome").isin(*FAILED))
-            .groupBy(_LOG)
-            .agg(F.min("msg_offset").alias("halt_offset"), F.min_by("outcome", "msg_offset").alias("cause"))
-        )
-        placed = converted.join(broadcast_if_small(halts), _LOG, "left")
-        is_loaded = F.isnull("halt_offset") | (F.col("msg_offset") < F.col("halt_offset"))
-        write_table(placed.where(is_loaded).select(*converted.columns), f"{output}/messages", partition_by=["topic"])
-
-        progress = placed.groupBy(*_LOG, "halt_offset", "cause").agg(
-            F.count_if(is_loaded).alias("loaded"),
-            F.count_if(~is_loaded).alias("waiting"),
-            F.max(F.when(is_loaded, F.col("msg_offset"))).alias("last_loaded"),
+        halts = converted.groupBy(_LOG).agg(F.min(failing).alias("halt_offset"))
+        placed = converted.join(broadcast_if_small(halts), _LOG)
+        table.append(placed.where("halt_offset IS NULL OR msg_offset < halt_offset").select(*converted.columns), run)
+
+        reached = table.read(run).groupBy(_LOG).agg(F.max(offset).alias("last_loaded"))
+        is_waiting = F.isnull("last_loaded") | (offset > F.col("last_loaded"))
+        made = (
+            converted.join(broadcast_if_small(reached), _LOG, "left")
+            .groupBy(*_LOG, "last_loaded")
+            .agg(
+                F.min(failing).alias("halt_offset"),
+                F.min_by("outcome", failing).alias("cause"),
+                F.count_if(~is_waiting).alias("loaded"),
+                F.count_if(is_waiting).alias("waiting"),
+                F.coalesce(F.min(F.when(is_waiting, offset)), F.max(offset) + 1).alias("next_offset"),
+            )
         )
-        next_offset = F.coalesce("halt_offset", F.col("last_loaded") + 1)
-        return write_table(progress.withColumn("next_offset", next_offset), f"{output}/progress")
+        progress.replace(_continued(progress.read(), made) if run else made)
+    return progress.read()
+
+
+def _continued(earlier: DataFrame, made: DataFrame) -> DataFrame:
+    """Each partition's latest standing, with what was loaded summed over both runs."""
+    both = earlier.withColumn("run", F.lit(0)).unionByName(made.withColumn("run", F.lit(1)))
+    latest = (F.max_by(name, "run").alias(name) for name in ("halt_offset", "cause", "waiting", "next_offset"))
+    return both.groupBy(_LOG).agg(F.max("last_loaded").alias("last_loaded"), F.sum("loaded").alias("loaded"), *latest)
+
+
+class RetryingLoad:
+    """A load whose dead letters can be tried again, as schemas reach the registry.
+
+    Each run stores the messages that it judged, with their ``outcome`` and its ``run_no``, in one
+    write that counts only when complete. The dead letters are those of the latest run. So a failed
+    replay changes nothing, and a repeated one finds no converted message to convert again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
+        self.runs = AppendTable(spark, f"{output}/messages")
+        self.settings = settings
+
+    def load(self, messages: DataFrame, registry: Registry) -> None:
+        """The first run, over the topic's distinct messages. Once it has finished, this does nothing."""
+        if self.runs.last_batch() is None:
+            self._run(distinct_messages(messages), all_schemas(registry.used_by(messages)), 1)
+
+    def replay(self, registry: Registry) -> None:
+        """A further run, over the stored dead letters alone."""
+        dead = self.dead_letters().drop("outcome", "destination", "run_no")
+        self._run(dead, all_schemas(registry.used_by(dead)), self.runs.last_batch() + 1)
+
+    def dead_letters(self) -> DataFrame:
+        """The messages that still fail, with their payloads, and as ``outcome`` their current reason."""
+        return self.runs.read(self.runs.last_batch()).where(F.col("destination") == "dead")
+
+    def messages(self) -> DataFrame:
+        """Every message once, as it stands now."""
+        return self.runs.read().where((F.col("destination") != "dead") | (F.col("run_no") == self.runs.last_batch()))
+
+    def _run(self, messages: DataFrame, schemas: Sequence[MessageSchema], run_no: int) -> None:
+        judged = convert_payloads(messages, schemas, self.settings).withColumn("run_no", F.lit(run_no))
+        # Dead letters lie together in each file, so a replay skips the pages of all other messages.
+        self.runs.append(judged.sortWithinPartitions("destination"), run_no)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinkready.messages import distinct_messages
 from sinkready.operators.adoption import adopt
 from sinkready.operators.census import path_census
+from sinkready.operators.chain import SIDES
 from sinkready.operators.connectors import converted_texts, dry_run, read_connectors, run_connectors
-from sinkready.operators.flat_tables import field_rows, load_topic, split_into_tables, table_name
-from sinkready.operators.republish import load_until_failure, republish
-from sinkready.operators.routing import TOMBSTONE
+from sinkready.operators.flat_tables import load_topic
+from sinkready.operators.folders import load_undecoded_with_chain
+from sinkready.operators.framed import SchemasBySide, load_frames, republish_frames
+from sinkready.operators.inline_tables import load_inline
+from sinkready.operators.republish import RetryingLoad, load_until_failure, republish
+from sinkready.operators.routing import CONVERTED, TOMBSTONE
 from sinkready.operators.sink_types import column_types
-from sinkready.plans.tables import read_registry, read_table
+from sinkready.plans.tables import read_registry, read_table, table_path
 from sinkready.settings import DEFAULTS, PLAIN_JSON
-from sinkready.sinks.files import write_tables
-from sinkready.sources.inline import carried_schemas, open_envelopes
+from sinkready.sources.kafka import frame_body, frame_schema_id
 from sinkready.sources.payloads import decode_avro
-from sinkready.sources.registry import all_schemas
+from sinkready.sources.registry import Registry, all_schemas
 from sinkready.storage import new_folder
 
+ACCOUNTS_SETTINGS = Path(__file__).with_name("accounts.properties")
+
 _POSITION = ("topic", "msg_partition", "msg_offset")
 
 
@@ -42,17 +49,45 @@ def schema_versions_load(spark: SparkSession, data_dir: str, output: str | None
 
 def inline_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load self-describing messages into a table per distinct schema, and list their fields as stored."""
-    messages = read_table(spark, data_dir, "inline_messages")
-    schemas = carried_schemas(messages)
-    opened = open_envelopes(distinct_messages(messages))
-    with split_into_tables(opened, "schema_id", {schema.schema_id: [schema] for schema in schemas}) as outputs:
-        stored = write_tables(outputs, output or new_folder(spark, "inline"))
-    return field_rows(messages, [stored[table_name(s.schema_id)] for s in schemas if s.record is not None])
+    messages = distinct_messages(read_table(spark, data_dir, "inline_messages"))
+    return load_inline(messages, output or new_folder(spark, "inline"))
+
+
+def kafka_frames_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the stock counts, whose keys and values are Avro behind a registry header, into one flat table."""
+    messages, schemas = read_table(spark, data_dir, "kafka_frames"), _frame_schemas(spark, data_dir)
+    return load_frames(messages, schemas, output or new_folder(spark, "stock")).select(
+        *("msg_partition", "msg_offset", "msg_ts", "key_schema_id", "value_schema_id", "sku", "depot", "lots"),
+        *("caption", "quantity", "price", "counted_at", "grade", "bins", "listed", "vendor", "kilos", "counts"),
+    )
+
+
+def kafka_frames_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Republish the stock counts as flat Avro records under new schemas, and return the frames taken apart."""
+    messages, schemas = read_table(spark, data_dir, "kafka_frames"), _frame_schemas(spark, data_dir)
+    stored = republish_frames(messages, schemas, output or new_folder(spark, "flat-stock"), PLAIN_JSON, PLAIN_JSON)
+    sides = (
+        f"{part(f'{side}_bytes')} AS {side}_{name}"
+        for side in SIDES
+        for name, part in (("schema_id", frame_schema_id), ("datum", frame_body))
+    )
+    return stored.selectExpr("msg_partition", "msg_offset", "msg_ts", *sides)
+
+
+def schemaless_key_chain_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings_file: str | Path = ACCOUNTS_SETTINGS
+) -> DataFrame:
+    """Load the accounts topic by a settings file, leaving its raw keys and schemaless values as they are."""
+    source, registry = table_path(data_dir, "raw_messages"), read_registry(spark, data_dir)
+    output = output or new_folder(spark, "accounts")
+    table = load_undecoded_with_chain(spark, source, registry, "accounts", output, settings_file)
+    fields = ("account", "active", "profile", "roles", "limits")
+    return table.select("msg_partition", "msg_offset", "msg_key", "outcome", "raw_payload", *fields)
 
 
 def registry_topic_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Republish every delivery of the JSON topics with a flat record, or as it is if it has no schema or value."""
-    messages = read_table(spark, data_dir, "raw_messages", spread=True)
+    messages = read_table(spark, data_dir, "raw_messages")
     schemas = all_schemas(read_registry(spark, data_dir).used_by(messages))
     stored = republish(messages, schemas, output or new_folder(spark, "republished"), PLAIN_JSON)
     return stored.where(~F.col("quarantined")).select(*_POSITION, "msg_ts", "msg_key", "payload")
@@ -67,6 +102,17 @@ def dead_letter_split(spark: SparkSession, data_dir: str, output: str | None = N
     return stored.select(*_POSITION, "schema_id", "outcome", dead_payload)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the JSON topics, retry the dead letters with the schemas registered since, and return each outcome."""
+    registry = read_registry(spark, data_dir)
+    load = RetryingLoad(spark, output or new_folder(spark, "retried"), PLAIN_JSON)
+    load.load(read_table(spark, data_dir, "raw_messages"), registry)
+    load.replay(Registry(registry.table.unionByName(read_table(spark, data_dir, "late_schemas"))))
+    is_converted = F.col("outcome") == CONVERTED
+    results = F.when(is_converted, F.col("run_no")).alias("run_no"), F.when(is_converted, F.col("payload")).alias("flat_record")
+    return load.messages().where(F.col("destination") != "passed").select(*_POSITION, "outcome", *results)
+
+
 def strict_load_until_failure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load without skipping errors, and return where each partition stopped."""
     messages, registry = read_table(spark, data_dir, "raw_messages"), read_registry(spark, data_dir)
@@ -103,5 +149,10 @@ def schemaless_adoption(spark: SparkSession, data_dir: str, output: str | None =
     return adopt(_schemaless(spark, data_dir), output or new_folder(spark, "adopted"))
 
 
+def _frame_schemas(spark: SparkSession, data_dir: str) -> SchemasBySide:
+    registry = Registry(read_table(spark, data_dir, "frame_schemas").withColumnRenamed("side", "topic"))
+    return {side: registry.versions_of(side) for side in SIDES}
+
+
 def _schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_messages(read_table(spark, data_dir, "raw_messages").where(F.isnull("schema_id")))

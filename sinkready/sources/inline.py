@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sinkready.bounds import collect_metadata
+from sinkready.functions import sql
+from sinkready.functions.json_limits import with_long_names, within_limits
 from sinkready.functions.json_values import as_object, whole_value
+from sinkready.functions.parse import parse_payload
+from sinkready.functions.sql import Sql
 from sinkready.functions.temporal import TIME_OF_DAY
 from sinkready.sources.avro_schema import decimal_type
 from sinkready.sources.registry import MessageSchema
@@ -33,41 +38,53 @@ _DATE = "org.apache.kafka.connect.data.Date"
 _TIME = "org.apache.kafka.connect.data.Time"
 _TIMESTAMP = "org.apache.kafka.connect.data.Timestamp"
 
+# Schemas are fetched to plan a load. One beyond the usual limit of a whole message is not.
+MAX_SCHEMA_BYTES = 2**20
+
 # An envelope that cannot be opened is given this schema, which no payload fits.
 _UNOPENED = MessageSchema(0, T.StructField("value", T.NullType(), False))
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add ``payload`` and, as ``schema_id``, a hash of the schema, as if there were a registry."""
-    is_whole = F.expr(f"{as_object(whole_value('envelope'))} IS NOT NULL")
-    opened = F.struct(_schema_id(_member("schema")).alias("schema_id"), _member("payload").alias("payload"))
-    unopened = F.struct(
-        F.lit(_UNOPENED.schema_id).cast("bigint").alias("schema_id"), F.col("envelope").alias("payload")
-    )
-    contents = F.when(is_whole, opened).when(F.isnotnull("envelope"), unopened)
-    return messages.withColumn("_contents", contents).select(*messages.columns, "_contents.*")
-
-
-def carried_schemas(messages: DataFrame) -> list[MessageSchema]:
-    """The distinct schemas in the envelopes. One that cannot be read is left out, and so is unknown."""
-    texts = messages.select(_member("schema").alias("text")).distinct()
+    """Add ``payload``, ``schema_text`` and, as ``schema_id``, a hash of that text, as if there were a registry."""
+
+    def contents(schema_id: Sql, schema: Sql, payload: Sql) -> Sql:
+        return sql.named_struct([("schema_id", schema_id), ("schema_text", schema), ("payload", payload)])
+
+    def opened(envelope: Sql) -> Sql:
+        payload = with_long_names(_member(envelope, "payload"), "envelope")
+        whole = sql.bind(_member(envelope, "schema"), lambda text: contents(_schema_id(text), text, payload))
+        unopened = contents(f"IF(envelope IS NULL, NULL, {_UNOPENED.schema_id}L)", "string(NULL)", "envelope")
+        return f"IF({as_object(whole_value(envelope))} IS NULL, {unopened}, {whole})"
+
+    return messages.selectExpr("*", f"inline(array({sql.bind(within_limits('envelope'), opened)}))")
+
+
+def carried_schemas(opened: DataFrame) -> list[MessageSchema]:
+    """The distinct schemas of opened envelopes. One that cannot be read is left out, and so is unknown."""
+    texts = opened.select("schema_id", "schema_text").where(F.octet_length("schema_text") <= MAX_SCHEMA_BYTES)
     schemas = [_UNOPENED]
-    for schema_id, text in collect_metadata(texts.select(_schema_id(F.col("text")), "text"), "inline schemas"):
+    for schema_id, text in collect_metadata(texts.distinct(), "inline schemas"):
         try:
             schemas.append(MessageSchema(schema_id, _to_field(json.loads(text), "value"), text=text))
-        except (KeyError, TypeError, ValueError):
+        except (KeyError, TypeError, ValueError, RecursionError):
             continue
     return sorted(schemas, key=lambda schema: schema.schema_id)
 
 
-def _member(name: str) -> Column:
+def decode_inline(messages: DataFrame, schemas: Sequence[MessageSchema]) -> tuple[DataFrame, list[Sql]]:
+    """The decoder for these payloads: JSON in which maps without string keys are arrays of ``[key, value]``."""
+    return messages, [parse_payload("payload", schema.root, pairs=True) for schema in schemas]
+
+
+def _member(envelope: Sql, name: str) -> Sql:
     """A member of the envelope as compact JSON in its own order; NULL if it is null or absent."""
     # Under a wildcard a string keeps its quotes, so it cannot pass for the JSON that it may hold.
-    return F.get_json_object(F.concat(F.lit("["), "envelope", F.lit("]")), f"$[*].{name}")
+    return f"get_json_object({sql.enclose('[', envelope, ']')}, '$[*].{name}')"
 
 
-def _schema_id(text: Column) -> Column:
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+def _schema_id(text: Sql) -> Sql:
+    return f"bigint(conv(substr(md5({text}), 1, 15), 16, 10))"
 
 
 def _to_field(schema: dict, name: str) -> T.StructField:
@@ -78,9 +95,9 @@ def _to_field(schema: dict, name: str) -> T.StructField:
         case "array":
             item = _to_field(schema["items"], name)
             data_type, metadata = T.ArrayType(item.dataType, item.nullable), item.metadata
-        case "map" if schema["keys"]["type"] == "string":
-            item = _to_field(schema["values"], name)
-            data_type, metadata = T.MapType(T.StringType(), item.dataType, item.nullable), item.metadata
+        case "map" if schema["keys"]["type"] in _PRIMITIVES:
+            key, item = _to_field(schema["keys"], name), _to_field(schema["values"], name)
+            data_type, metadata = T.MapType(key.dataType, item.dataType, item.nullable), item.metadata
         case "bytes" if schema.get("name") == _DECIMAL:
             data_type = decimal_type(38, int(schema["parameters"]["scale"]))
         case "int32" if schema.get("name") == _DATE:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sinkready.functions.sql import Sql, concat
+
 
 def from_kafka(records: DataFrame, *, text: bool = False) -> DataFrame:
     """Give Kafka records the envelope of :mod:`sinkready.messages`.
@@ -18,20 +20,26 @@ def from_kafka(records: DataFrame, *, text: bool = False) -> DataFrame:
         "CAST(partition AS BIGINT) AS msg_partition",
         "offset AS msg_offset",
         "timestamp AS msg_ts",
-        f"{_schema_id('key')} AS key_schema_id",
-        f"CAST({_body('key')} AS {kind}) AS msg_key",
-        f"{_schema_id('value')} AS schema_id",
-        f"CAST({_body('value')} AS {kind}) AS payload",
+        f"{frame_schema_id('key')} AS key_schema_id",
+        f"CAST({frame_body('key')} AS {kind}) AS msg_key",
+        f"{frame_schema_id('value')} AS schema_id",
+        f"CAST({frame_body('value')} AS {kind}) AS payload",
     )
 
 
-def _has_header(side: str) -> str:
-    return f"length({side}) >= 5 AND substr({side}, 1, 1) = X'00'"
-
-
-def _schema_id(side: str) -> str:
+def frame_schema_id(side: Sql) -> Sql:
+    """The id in a key's or value's header; NULL if it has none."""
     return f"IF({_has_header(side)}, CAST(conv(hex(substr({side}, 2, 4)), 16, 10) AS BIGINT), NULL)"
 
 
-def _body(side: str) -> str:
+def frame_body(side: Sql) -> Sql:
     return f"IF({_has_header(side)}, substr({side}, 6), {side})"
+
+
+def frame(schema_id: int, *body: Sql) -> Sql:
+    """The parts of a body behind the header for a schema."""
+    return concat(f"X'00{schema_id.to_bytes(4, 'big').hex()}'", *body)
+
+
+def _has_header(side: Sql) -> Sql:
+    return f"length({side}) >= 5 AND substr({side}, 1, 1) = X'00'"

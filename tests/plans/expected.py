@@ -55,14 +55,14 @@ def inline_field(schema):
     return pa.field(schema.get("field", "item"), arrow_type, schema["optional"])
 
 
-def registry(data_dir):
-    schemas = load(data_dir, "topic_schemas")[0]
+def registry(data_dir, tables=("topic_schemas",)):
+    schemas = [schema for table in tables for schema in load(data_dir, table)[0]]
     return {s["schema_id"]: {**s, "root": avro_field(json.loads(s["schema_text"]))} for s in schemas}
 
 
-def judged_messages(data_dir):
+def judged_messages(data_dir, tables=("topic_schemas",)):
     """Every delivery of the JSON topics with its outcome, its parsed value and its registered schema."""
-    schemas = registry(data_dir)
+    schemas = registry(data_dir, tables)
     messages = load(data_dir, "raw_messages")[0]
     for message in messages:
         schema = message["schema"] = schemas.get(message["schema_id"])

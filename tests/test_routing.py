@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -6,11 +7,13 @@ from sinkready import PLAIN_JSON, Settings, UnknownModeWarning
 from sinkready.bounds import collect_metadata, metadata_frame
 from sinkready.operators.connectors import InvalidConnectorWarning, converted_texts, read_connectors, run_connectors
 from sinkready.operators.flat_tables import field_rows, load_topic, split_into_tables, table_name
+from sinkready.operators.inline_tables import load_inline
 from sinkready.operators.offsets import pending
-from sinkready.operators.republish import load_until_failure, republish
+from sinkready.operators.republish import RetryingLoad, load_until_failure, republish
 from sinkready.operators.routing import RecordForm, convert_payloads, flat_json, route
 from sinkready.operators.sink_types import column_types
 from sinkready.plans.tables import SCHEMAS
+from sinkready.sinks.tables import AppendTable
 from sinkready.sources.inline import carried_schemas, open_envelopes
 from sinkready.sources.registry import Registry
 from tests.helpers import physical_plan, tuples_of
@@ -82,9 +85,40 @@ def test_a_strict_load_writes_nothing_from_the_first_failure_on(spark, messages,
         ("a", 4, "malformed", 4, 6, 4),
         ("b/c", None, None, 1, 0, 11),
     ]
-    assert {row.msg_offset for row in spark.read.parquet(f"{folder}/messages").collect()} == {0, 1, 2, 3, 10}
+    assert {row.msg_offset for row in AppendTable(spark, f"{folder}/messages").read().collect()} == {0, 1, 2, 3, 10}
     assert pending(messages, progress).count() == 6
 
+    progress = load_until_failure(messages.where("msg_offset NOT IN (4, 5)"), schemas, folder)
+    assert tuples_of(progress, "topic", "halt_offset", "loaded", "waiting") == [("a", 6, 4, 4), ("b/c", None, 1, 0)]
+    progress = load_until_failure(messages.where("msg_offset NOT BETWEEN 4 AND 8"), schemas, folder)
+    assert tuples_of(progress, "topic", "halt_offset", "loaded", "last_loaded") == [("a", None, 5, 9), ("b/c", None, 1, 10)]
+    assert AppendTable(spark, f"{folder}/messages").read().count() == 6
+
+
+def test_replays_convert_dead_letters_once_and_update_the_reasons_of_the_rest(spark, folder):
+    versions = [("a", record(id="int")), ("a", record(tags=array("int")))]
+    messages = undecoded(spark, ("a", 1, '{"id": 1}'), ("a", 2, '{"tags": []}'), ("a", 2, "{}"), ("a", 3, "{}"), ("a", 2, None))
+    load = RetryingLoad(spark, folder, PLAIN_JSON)
+    for _ in range(2):
+        load.load(messages.union(messages), registry(spark, versions[0]))
+        Path(folder, "messages", "batch-0000000002-attempt-00000").mkdir(exist_ok=True)  # as a failed replay leaves it
+        load.replay(registry(spark, *versions))
+    assert tuples_of(load.messages(), "msg_offset", "outcome", "run_no", "payload") == [
+        (0, "converted", 1, '{"id":1}'),
+        (1, "converted", 2, '{"tags":"[]"}'),
+        (2, "malformed", 3, "{}"),
+        (3, "unknown_schema", 3, "{}"),
+        (4, "tombstone", 1, None),
+    ]
+
+
+def test_200_schemas_cost_one_scan(spark, folder):
+    many = registry(spark, *(("a", record(**{f"f{number}": "int"})) for number in range(1, 201))).versions_of("a")
+    undecoded(spark, *(("a", number, f'{{"f{number}":1}}') for number in (1, 100, 200))).write.parquet(folder)
+    converted = convert_payloads(spark.read.parquet(folder), many, PLAIN_JSON)
+    assert physical_plan(converted).count("FileScan") == 1
+    assert [row.outcome for row in converted.collect()] == ["converted"] * 3
+
 
 def test_a_topic_table_has_the_columns_of_all_versions(spark, messages, schemas, folder):
     table = load_topic(messages, schemas, "a", folder, PLAIN_JSON)
@@ -157,7 +191,7 @@ def test_inline_schemas(spark):
     ]
     columns = "msg_partition BIGINT, msg_offset BIGINT, envelope STRING"
     messages = metadata_frame(spark, [(0, offset, envelope) for offset, envelope in enumerate(envelopes)], columns)
-    carried = {schema.schema_id: [schema] for schema in carried_schemas(messages)}
+    carried = {schema.schema_id: [schema] for schema in carried_schemas(open_envelopes(messages))}
     with split_into_tables(open_envelopes(messages), "schema_id", carried) as outputs:
         passed, dead = outputs.pop("passed"), outputs.pop("dead")
         assert len(outputs) == 3
@@ -188,12 +222,35 @@ def test_inline_logical_types_are_written_as_dates_and_decimals(spark):
     payload = {"inner": {"Decimal": "AaQ=", "Date": 19226, "Time": 11655000, "Timestamp": 1661138055000}}
     envelope = json.dumps({"schema": schema, "payload": payload})
     messages = metadata_frame(spark, [(0, 0, envelope)], "msg_partition BIGINT, msg_offset BIGINT, envelope STRING")
-    converted = convert_payloads(open_envelopes(messages), carried_schemas(messages), PLAIN_JSON).first().payload
+    opened = open_envelopes(messages)
+    converted = convert_payloads(opened, carried_schemas(opened), PLAIN_JSON).first().payload
     assert json.loads(converted) == {
         "inner": '{"Decimal":4.20,"Date":"2022-08-22","Time":"03:14:15","Timestamp":"2022-08-22T03:14:15Z"}'
     }
 
 
+def test_inline_maps_of_any_key_load_in_several_passes(spark, folder):
+    def envelope(keys, values, entries):
+        field = {"field": "m", "type": "map", "keys": {"type": keys}, "values": {"optional": True, **values}}
+        return json.dumps({"schema": {"type": "struct", "fields": [field]}, "payload": {"m": entries}})
+
+    text, long_key = {"type": "string"}, "é" * 77_000
+    envelopes = [
+        envelope("int32", text, [[2, "[1]"], [-1, None], [0, "null"]]),
+        envelope("boolean", {"type": "map", "keys": text, "values": text}, [[True, {"b": "1", "a": "2"}]]),
+        envelope("string", text, {long_key: long_key}),
+        *(envelope("int32", text, bad) for bad in ([[1, "a"], [1, "b"]], [[None, "a"]], [["1", "a"]], [[1]], [[1, 2]], {})),
+    ]
+    columns = "msg_partition BIGINT, msg_offset BIGINT, envelope STRING"
+    messages = metadata_frame(spark, [(0, offset, envelope) for offset, envelope in enumerate(envelopes)], columns)
+    assert tuples_of(load_inline(messages, folder, PLAIN_JSON, schemas_per_pass=2), "msg_offset", "field_text") == [
+        (0, '{"2":"[1]","-1":null,"0":"null"}'),
+        (1, '{"true":{"b":"1","a":"2"}}'),
+        (2, f'{{"{long_key}":"{long_key}"}}'),
+    ]
+    assert tuples_of(spark.read.parquet(f"{folder}/dead"), "reason") == [("malformed",)] * 6
+
+
 def test_column_types_follow_the_field_lists(spark):
     fields = record(
         id="int",
