@@ -42,7 +42,7 @@ def lossy_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a source is retired: how many values of each nested column extended text would not give back."""
-    return round_trip_losses(read_table(spark, data_dir, "nested_rows", spread=True), Settings(mode="EXTENDED"))
+    return round_trip_losses(read_table(spark, data_dir, "nested_rows"), Settings(mode="EXTENDED"))
 
 
 def key_text_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def frequent_key_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live_values(read_table(spark, data_dir, "entity_records", spread=True))
+    return live_values(read_table(spark, data_dir, "entity_records"))

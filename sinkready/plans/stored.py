@@ -36,7 +36,7 @@ def archived_shell_to_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_dialect_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the entity sink, which was filled under changing settings, as plain JSON throughout."""
     texts = [field for field in StructType.fromDDL(ENTITY) if PLAIN_JSON.converts(field)]
-    sink = read_table(spark, data_dir, "sink_entities", spread=True)
+    sink = read_table(spark, data_dir, "sink_entities")
     migrated = migrate(sink, "entity_id", texts, output or new_folder(spark, "migrated"), PLAIN_JSON)
     return migrated.drop("text_form", "wrapper_name", "loaded_at")
 
@@ -44,14 +44,14 @@ def sink_dialect_migration(spark: SparkSession, data_dir: str, output: str | Non
 def sink_child_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild a relational child table from the sub-elements that the sink stores as text."""
     elements = StructType.fromDDL(ENTITY)["sub_elements"]
-    children = child_rows(read_table(spark, data_dir, "sink_entities", spread=True), "entity_id", elements)
+    children = child_rows(read_table(spark, data_dir, "sink_entities"), "entity_id", elements)
     return write_table(children, output or new_folder(spark, "elements"))
 
 
 def sink_attr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attribute keys the sink's entities use, how often, and with how many different values."""
     usage = map_key_usage(
-        read_table(spark, data_dir, "sink_entities", spread=True), StructType.fromDDL(ENTITY)["attrs"]
+        read_table(spark, data_dir, "sink_entities"), StructType.fromDDL(ENTITY)["attrs"]
     )
     return usage.withColumnsRenamed({"key": "attr_key", "rows": "entities"})
 

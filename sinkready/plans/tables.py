@@ -30,6 +30,7 @@ SCHEMAS = {
     "raw_messages": f"{_ENVELOPE}, topic STRING, msg_key STRING, schema_id BIGINT, payload STRING",
     "avro_messages": f"{_ENVELOPE}, schema_id BIGINT, payload BINARY",
     "inline_messages": f"{_ENVELOPE}, envelope STRING",
+    "kafka_frames": f"{_ENVELOPE}, key_bytes BINARY, value_bytes BINARY",
     "typed_rows": """
         row_id BIGINT, f_bool BOOLEAN, f_int8 TINYINT, f_int16 SMALLINT, f_int32 INT, f_int64 BIGINT,
         f_float32 FLOAT, f_float64 DOUBLE, f_string STRING, f_bytes BINARY, f_decimal DECIMAL(12, 2),
@@ -53,6 +54,8 @@ SCHEMAS = {
     """,
     "archived_texts": "text_id BIGINT, field_name STRING, text_form STRING, stored_text STRING",
     "topic_schemas": "schema_id BIGINT, topic STRING, version_no INT, schema_text STRING",
+    "late_schemas": "schema_id BIGINT, topic STRING, version_no INT, schema_text STRING",
+    "frame_schemas": "schema_id BIGINT, side STRING, version_no INT, schema_text STRING",
     "connector_settings": """
         connector STRING, topic STRING, writer STRING, output_mode STRING, wrapper_name STRING,
         include_names STRING, exclude_names STRING
@@ -65,16 +68,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name), spread=spread)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name))
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     return Registry(read_table(spark, data_dir, "topic_schemas"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
-    """A stored topic as a stream, in about that many batches."""
-    if batches > 1:
-        return replay(spark, table_path(data_dir, name), SCHEMAS[name], batches)
+def stream_table(spark: SparkSession, data_dir: str, name: str, output: str, batches: int | None = None) -> DataFrame:
+    """A stored topic as the source of the load in ``output``: followed in place, or replayed in ``batches``."""
+    if batches:
+        return replay(spark, table_path(data_dir, name), SCHEMAS[name], batches, f"{output}/replay")
     return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])

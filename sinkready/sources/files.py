@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sinkready import storage
 
-# Spark splits files no finer than 4 MiB, while far less compressed input is worth a task here.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
-
 _BATCH_BYTES_PER_CORE = 2**30
 _LINE_HASH = "_line_hash"
 
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, spread: bool = False
-) -> DataFrame:
-    """A Parquet table, under a declared schema or else the one in its files.
-
-    ``spread`` is for jobs that do much per row. It deals out evenly a table that is too small
-    for Spark to split among the cores. A larger table is never shuffled.
-    """
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if spread:
-        size = _size_in_bytes(rows)
-        if size < _SMALLEST_SPLIT_BYTES * spark.sparkContext.defaultParallelism and (tasks := _tasks(spark, size)) > 1:
-            return rows.repartition(tasks)
-    return rows
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet table, under a declared schema or else the one in its files."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -66,29 +53,22 @@ def read_stream(
     return reader.parquet(path)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int) -> DataFrame:
-    """Catch up on a stored topic in at least ``batches`` steps, with progress recorded after each.
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int, folder: str) -> DataFrame:
+    """A stored topic as a stream of at least ``batches`` steps, however few files it lies in.
 
-    The topic is read in place. Only one that lies in too few files for that is first dealt into more.
+    A stream advances by whole files, so the topic is cut into parts under ``folder``. That happens
+    once: a restarted load finds the same files that its progress names. To follow a topic that
+    still grows, or one that has enough files anyway, use :func:`read_stream`, which copies nothing.
     """
-    stored = read_parquet(spark, path, schema)
-    files, size = len(stored.inputFiles()), _size_in_bytes(stored)
-    batches = max(batches, size // _batch_bytes(spark))
-    if files < batches:
-        files = batches * _tasks(spark, size // batches)
-        path = storage.new_folder(spark, "replay")
-        stored.repartition(files).write.parquet(path)
-    return read_stream(spark, path, schema, files // batches)
+    attempts = storage.children(spark, folder)
+    parts = f"{folder}/{attempts[-1]}" if attempts else None
+    if not parts or not storage.is_complete(spark, parts):
+        parts, topic = f"{folder}/attempt-{len(attempts):05}", read_parquet(spark, path, schema)
+        topic.write.option("maxRecordsPerFile", math.ceil(topic.count() / batches)).parquet(parts)
+    files = sum(name.endswith(".parquet") for name in storage.children(spark, parts))
+    batches = max(batches, storage.size_in_bytes(spark, parts) // _batch_bytes(spark))
+    return read_stream(spark, parts, schema, max(files // batches, 1))
 
 
 def _batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table's files, from the listing that Spark has made already."""
-    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
-def _tasks(spark: SparkSession, size: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sinkready.operators.profiles import text_bytes
 from sinkready.settings import DEFAULTS, Settings
 from sinkready.sinks.tables import KeyedTable
-from sinkready.streaming.control import UNTIL_CAUGHT_UP, Trigger, state_partitions, stream_writer
+from sinkready.streaming.control import UNTIL_CAUGHT_UP, Trigger, stream_writer, with_state_stores
 
 # Each task sends on one row per hour, so a few stores suffice for any volume.
 _STATE_STORES = 4
@@ -41,12 +41,12 @@ class VolumeMonitor:
         self.output = output
         self.settings = settings
         # An hour's count only grows, so its greatest count marks its latest figures.
-        self.table = KeyedTable(spark, f"{output}/table", ["hour_start"], order=["row_count"])
+        self.table = KeyedTable(spark, f"{output}/table", ["hour_start"], order=["row_count"], buckets=1)
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        writer = stream_writer(hourly_volume(messages, self.settings), self.output, trigger).outputMode("update")
-        with state_partitions(messages.sparkSession, _STATE_STORES):
-            return writer.foreachBatch(lambda hours, _: self.table.apply(hours)).start()
+        volume = hourly_volume(with_state_stores(messages, _STATE_STORES), self.settings)
+        writer = stream_writer(volume, self.output, trigger).outputMode("update")
+        return writer.foreachBatch(lambda hours, _: self.table.apply(hours)).start()
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,24 +1,7 @@
-import pytest
-from pyspark.sql import functions as F
-
-from sinkready.sources import files
+from sinkready.sources.files import read_parquet
 from tests.helpers import physical_plan
 
 
-@pytest.fixture
-def one_file(spark, folder):
-    """Some 2 MB in a single file, with the same key in every row."""
-    spark.range(60_000, numPartitions=1).selectExpr("0 AS key", "md5(string(id)) AS text").write.parquet(folder)
-    return folder
-
-
-def test_a_small_table_is_spread_evenly_whatever_its_keys(spark, one_file):
-    rows = files.read_parquet(spark, one_file, spread=True)
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 8)
-    assert max(sizes) - min(sizes) <= 1
-
-
-def test_a_table_that_spark_splits_by_itself_is_not_shuffled(spark, one_file, monkeypatch):
-    monkeypatch.setattr(files, "_SMALLEST_SPLIT_BYTES", 1024)
-    assert "Exchange" not in physical_plan(files.read_parquet(spark, one_file, spread=True))
+def test_a_small_table_gets_the_plan_of_a_large_one(spark, folder):
+    spark.range(60_000, numPartitions=1).selectExpr("md5(string(id)) AS text").write.parquet(folder)
+    assert "Exchange" not in physical_plan(read_parquet(spark, folder))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from sinkready.sinks.tables import AppendTable
 from sinkready.sources.files import read_stream, replay
 from sinkready.sources.kafka import from_kafka
 from sinkready.sources.payloads import decode_avro
-from sinkready.streaming.control import for_each_batch
+from sinkready.streaming.control import for_each_batch, with_state_stores
 from sinkready.streaming.fanout import TopicTables
 from sinkready.streaming.loads import OnceOnlyLog, append_to_files, upsert_current_state, upsert_into_database
+from sinkready.streaming.mirror import DatabaseMirror
 from sinkready.streaming.volume import VolumeMonitor
 from tests.helpers import tuples_of
 from tests.schemas import array, record, registry, undecoded
@@ -130,10 +133,50 @@ def test_hourly_figures_take_in_late_rows_after_a_restart(spark, arrive, folder)
 
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, folder, files):
-    topic(
-        spark, *((1, 0, offset, None) for offset in range(70))
-    ).repartition(files).write.parquet(str(tmp_path / "stored"))
+    messages = topic(spark, *((1, 0, offset, None) for offset in range(70)))
+    messages.repartition(files).write.parquet(str(tmp_path / "stored"))
+    (tmp_path / "parts" / "attempt-00000").mkdir(parents=True)  # as an interrupted first start leaves it
     sizes = []
-    stream = replay(spark, str(tmp_path / "stored"), COLUMNS, batches=3)
-    for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), folder).awaitTermination()
+    for _ in range(2):
+        stream = replay(spark, str(tmp_path / "stored"), COLUMNS, 3, str(tmp_path / "parts"))
+        for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), folder).awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == 70
+
+
+def test_a_batch_is_checked_only_against_its_own_partitions_blocks(spark, folder):
+    def rows(*positions):
+        return spark.createDataFrame(list(positions), "topic STRING, msg_partition INT, msg_offset INT")
+
+    log = OnceOnlyLog(spark, folder)
+    log.insert(rows(("a", 1, 5), ("b", 0, 5)))
+    others = list(Path(log.path).rglob("*.parquet"))
+    for file in others:
+        file.write_bytes(b"damaged for the test, so that reading it fails")
+    log.insert(rows(("a", 0, 5)))
+    log.insert(rows(("a", 0, 5), ("a", 0, 6)))
+    own = [str(file) for file in Path(log.path).rglob("*.parquet") if file not in others]
+    assert tuples_of(spark.read.parquet(*own)) == [("a", 0, 5), ("a", 0, 6)]
+
+
+def test_state_stores_are_set_without_touching_the_callers_session(spark, arrive):
+    stream = with_state_stores(arrive(topic(spark, (1, 0, 0, None))), 3)
+    assert stream.isStreaming and stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_mirror_deletes_grows_and_ignores_stale_changes(spark, folder):
+    schemas = registry(spark, ("a", record(id="int", old="string")), ("a", record(id="int", tags=array("int"))))
+    mirror = DatabaseMirror(spark, default_url(spark), "things", folder, PLAIN_JSON)
+    first, second, long_key = '{"id": 1, "old": "x"}', '{"id": 2, "tags": [7]}', "k" * 77_000
+
+    def apply(batch_id, *messages):
+        columns = "msg_offset BIGINT, msg_key STRING, schema_id BIGINT, payload STRING"
+        batch = spark.createDataFrame(list(messages), columns).selectExpr("*", "'a' AS topic", "0L AS msg_partition")
+        mirror.apply(batch.coalesce(1), batch_id, schemas, "a")
+
+    apply(0, (5, "k", 1, first), (6, "k ", 1, first), (7, long_key, 1, first), (8, "gone", None, None), (9, None, 1, first))
+    assert "tags" not in mirror.read().columns
+    for _ in range(2):
+        apply(1, (10, "k", 2, second), (11, long_key, 9, None), (1, "gone", 1, first), (2, "k ", 1, None), (3, "k", 1, "{}"))
+    assert tuples_of(mirror.read(), "msg_key", "id", "old", "tags") == [("k ", 1, "x", None), ("k", 2, None, "[7]")]
+    assert tuples_of(mirror.dead_letters.read(), "msg_offset", "reason") == [(3, "malformed"), (9, "no_key")]
