@@ -32,9 +32,13 @@ def within_limits(text: Sql) -> Sql:
     """The text, or its rewritten form if it is long and the parser refuses it."""
     is_refused = f"octet_length({text}) > {_SAFE_BYTES} AND try_parse_json({sql.enclose('[', text, ']')}) IS NULL"
     swap = sql.function(lambda so_far, name: f"replace({so_far}, {name}, {_stand_in(name)})", arity=2)
-    renamed = sql.function(lambda token: f"aggregate({_long_names(token)}, {token}, {swap})")
-    tokens = f"transform(regexp_extract_all({text}, {sql.literal(_TOKEN)}, 0), {renamed})"
-    return f"IF({is_refused}, {_flattened(tokens)}, {text})"
+
+    def shortened(token: Sql) -> Sql:
+        renamed = f"IF(octet_length({token}) > {_LONG_NAME}, aggregate({_long_names(token)}, {token}, {swap}), {token})"
+        return f"""IF(startswith({token}, '"'), {renamed}, regexp_replace({token}, '([0-9]{{400}})[0-9]++', '$1'))"""
+
+    tokens = f"transform(regexp_extract_all({text}, {sql.literal(_TOKEN)}, 0), {sql.function(shortened)})"
+    return f"IF({is_refused}, {sql.bind(tokens, _flattened)}, {text})"
 
 
 def with_long_names(part: Sql, text: Sql) -> Sql:
@@ -47,7 +51,8 @@ def with_long_keys(value: Sql, data_type: T.DataType, text: Sql) -> Sql:
     """A value that was read from the rewritten form of ``text``, with the original keys in its maps."""
     if not _has_named_entries(data_type):
         return value
-    return sql.bind(value, lambda read: f"IF(octet_length({text}) > {_LONG_NAME}, {_restored(read, data_type, text)}, {read})")
+    is_long = f"octet_length({text}) > {_LONG_NAME}"
+    return sql.bind(value, lambda read: f"IF({is_long}, {_restored(read, data_type, text)}, {read})")
 
 
 def _restored(value: Sql, data_type: T.DataType, text: Sql) -> Sql:
@@ -62,7 +67,8 @@ def _restored(value: Sql, data_type: T.DataType, text: Sql) -> Sql:
         return sql.unless_null(value, sql.named_struct((f.name, _restored(m, f.dataType, text)) for f, m in members))
     if isinstance(data_type, T.ArrayType):
         return f"transform({value}, {sql.function(lambda item: _restored(item, data_type.elementType, text))})"
-    entries = f"transform_values({value}, {sql.function(lambda _, item: _restored(item, data_type.valueType, text), 2)})"
+    restored = sql.function(lambda _, item: _restored(item, data_type.valueType, text), arity=2)
+    entries = f"transform_values({value}, {restored})"
     if isinstance(data_type.keyType, T.StringType):
         return f"transform_keys({entries}, {sql.function(original, arity=2)})"
     return entries
@@ -84,28 +90,33 @@ def _stand_in(name: Sql) -> Sql:
 
 
 def _flattened(tokens: Sql) -> Sql:
-    """The tokens as a text without long numbers and deep layers. ``above`` has the unfinished texts of outer layers."""
+    """The tokens as a text without deep layers.
+
+    The state has the current layer's ``text`` up to token number ``copied``, and in ``above`` the
+    unfinished texts of outer layers. Tokens are copied only where a layer begins or ends.
+    """
+
+    def text_until(state: Sql, stop: Sql) -> Sql:
+        return f"concat({state}.text, array_join(slice({tokens}, {state}.copied + 1, {stop} - {state}.copied), ''))"
 
     def step(state: Sql, token: Sql) -> Sql:
-        depth, text, above = (f"{state}.{name}" for name in ("depth", "text", "above"))
-        opens, closes = f"{token} IN ('[', '{{')", f"{token} IN (']', '}}')"
-        verdict = f"IF(try_parse_json(concat({text}, {token})) IS NULL, '?', ' 0 ')"
-        short = f"""IF(startswith({token}, '"'), {token}, regexp_replace({token}, '([0-9]{{400}})[0-9]++', '$1'))"""
+        depth, seen, above = (f"{state}.{name}" for name in ("depth", "seen", "above"))
+        opens, closes, now = f"{token} IN ('[', '{{')", f"{token} IN (']', '}}')", f"{seen} + 1"
+        verdict = f"IF(try_parse_json({text_until(state, now)}) IS NULL, '?', ' 0 ')"
+        entered = _state(f"{depth} + 1", now, seen, "''", f"concat(array({text_until(state, seen)}), {above})")
+        left = _state(f"{depth} - 1", now, now, f"concat({above}[0], {verdict})", f"slice({above}, 2, size({above}))")
         return sql.case(
             [
-                (f"{opens} AND {depth} % {_LAYER} = {_LAYER - 1}", _state(f"{depth} + 1", token, f"concat(array({text}), {above})")),
-                (
-                    f"{closes} AND {depth} % {_LAYER} = 0 AND {depth} > 0",
-                    _state(f"{depth} - 1", f"concat({above}[0], {verdict})", f"slice({above}, 2, size({above}))"),
-                ),
+                (f"{opens} AND {depth} % {_LAYER} = {_LAYER - 1}", entered),
+                (f"{closes} AND {depth} % {_LAYER} = 0 AND {depth} > 0", left),
             ],
-            _state(f"{depth} + int({opens}) - int({closes})", f"concat({text}, {short})", above),
+            _state(f"{depth} + int({opens}) - int({closes})", now, f"{state}.copied", f"{state}.text", above),
         )
 
-    start = _state("0", "''", "CAST(array() AS ARRAY<STRING>)")
-    finish = sql.function(lambda state: f"IF({state}.depth = 0, {state}.text, '?')")
+    start = _state("0", "0", "0", "''", "CAST(array() AS ARRAY<STRING>)")
+    finish = sql.function(lambda state: f"IF({state}.depth = 0, {text_until(state, f'{state}.seen')}, '?')")
     return f"aggregate({tokens}, {start}, {sql.function(step, arity=2)}, {finish})"
 
 
-def _state(depth: Sql, text: Sql, above: Sql) -> Sql:
-    return sql.named_struct([("depth", depth), ("text", text), ("above", above)])
+def _state(*values: Sql) -> Sql:
+    return sql.named_struct(zip(("depth", "seen", "copied", "text", "above"), values))

@@ -21,7 +21,7 @@ def nested(levels, core="1"):
 
 
 def texts(spark, *values):
-    return metadata_frame(spark, [(str(number), value) for number, value in enumerate(values)], "id STRING, text STRING")
+    return metadata_frame(spark, [(str(n), value) for n, value in enumerate(values)], "id STRING, text STRING")
 
 
 @pytest.mark.parametrize("dialect", list(Dialect))
@@ -34,7 +34,8 @@ def test_very_long_map_keys_convert_and_read_back(spark, dialect):
 
 def test_unknown_members_are_ignored_whatever_their_size_but_must_be_valid(spark):
     valid = [nested(1_100), nested(2_400, '"]}"'), "9" * 1_100, f"-0.{'3' * 1_100}", json.dumps({LONG: 1})]
-    damaged = [nested(1_100, "1,"), nested(1_100)[:-1], nested(1_100) + "]", "0" * 1_100, '{"\\x' + "k" * 60_000 + '":1}']
+    damaged = [nested(1_100, "1,"), nested(1_100)[:-1], nested(1_100) + "]", "0" * 1_100]
+    damaged += ["[" + '"cut short",' * 100_000, '{"\\x' + "k" * 60_000 + '":1}']
     payloads = [f'{{"extra": {member}, "id": 7}}' for member in valid + damaged] + [f'{{"id": {"9" * 1_100}}}']
     field = StructType.fromDDL("value STRUCT<id: BIGINT>")["value"]
     parsed = texts(spark, *payloads).select(F.expr(parse_payload("text", field))["value"]["id"])
