@@ -6,7 +6,7 @@ import json
 from collections import Counter, defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,7 @@ _DEEPEST_TYPE = 32
 _MAX_PATHS = 500_000
 
 _LEAF_TYPES = {"string": T.StringType(), "boolean": T.BooleanType(), "long": T.LongType(), "number": T.DoubleType()}
-_STEP = r'(?:\[\]|\."[^"\\]*+(?:\\.[^"\\]*+)*+")'
-_PARENT = rf"^(\$(?:{_STEP}(?!\z))*+){_STEP}\z"
+_STEP = r'^\$|\[\]|\."[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def propose_schemas(messages: DataFrame, tolerance: float = 0.02) -> dict[str, T.StructType]:
@@ -39,26 +38,12 @@ def propose_schemas(messages: DataFrame, tolerance: float = 0.02) -> dict[str, T
     A place with no such kind, with ever new members, or with numbers that no one type holds exactly
     becomes a variant, which holds any JSON whole. A member is required if it is never null or absent.
 
-    The census stays in Spark. Level by level, only the usual members of typed containers are fetched.
+    The census is thinned in Spark, and only what lies under usual members is fetched.
     """
-    census = path_census(messages, "topic", "payload", detailed=True)
-    census = census.withColumn("_values", F.sum("occurrences").over(Window.partitionBy("topic", "path")))
     shapes: dict[str, _Shape] = defaultdict(lambda: _Shape(tolerance))
-    with staged(census.withColumn("parent", F.regexp_extract("path", _PARENT, 1))) as census:
-        level = census.where("path = '$'")
-        for depth in range(_DEEPEST_TYPE + 1):
-            rows = collect_metadata(level, "usual members", _MAX_PATHS)
-            for row in rows:
-                shapes[row.topic].add(row)
-            containers = [
-                (row.topic, row.path, tolerance * row.occurrences if row.kind == "object" else 0.0)
-                for row in rows
-                if shapes[row.topic].is_typed(row.path, row.kind) and (not depth or shapes[row.topic].is_open(row.parent))
-            ]
-            if not containers:
-                break
-            wanted = metadata_frame(messages.sparkSession, containers, "topic STRING, parent STRING, _least DOUBLE")
-            level = census.join(wanted, ["topic", "parent"]).where("_values > _least")
+    with staged(path_census(messages, "topic", "payload", detailed=True)) as census:
+        for row in collect_metadata(_usual_paths(census, tolerance), "usual members", _MAX_PATHS):
+            shapes[row.topic].add(row)
     records = {topic: shape.record("$") for topic, shape in sorted(shapes.items())}
     return {topic: record for topic, record in records.items() if record.fields}
 
@@ -96,6 +81,21 @@ def adopt(messages: DataFrame, output: str, tolerance: float = 0.02) -> DataFram
     )
 
 
+def _usual_paths(census: DataFrame, tolerance: float) -> DataFrame:
+    """The census with each path's ``parent``, without the members that are rare in theirs and all below them."""
+    steps = census.withColumn("steps", F.regexp_extract_all("path", F.lit(_STEP), 0))
+    lineage = "transform(steps, (step, depth) -> array_join(slice(steps, 1, depth + 1), ''))"
+    paths = steps.where(F.size("steps") <= _DEEPEST_TYPE + 1).withColumn("lineage", F.expr(lineage))
+    paths = paths.withColumn("parent", F.try_element_at("lineage", F.lit(-2)))
+
+    objects = census.where("kind = 'object'").selectExpr("topic", "path AS parent", "occurrences AS objects")
+    members = paths.where(F.col("path").endswith('"')).groupBy("topic", "parent", "path").sum("occurrences")
+    strays = members.join(objects, ["topic", "parent"]).where(F.col("sum(occurrences)") <= tolerance * F.col("objects"))
+    ancestry = paths.select("topic", "path", F.explode("lineage").alias("ancestor"))
+    below_strays = ancestry.join(strays.selectExpr("topic", "path AS ancestor"), ["topic", "ancestor"], "left_semi")
+    return paths.join(below_strays, ["topic", "path"], "left_anti").select(*census.columns, "parent")
+
+
 class _WithVariants(Settings):
     """Settings that convert variant fields too, as a flat sink has no type for them either."""
 
@@ -121,18 +121,6 @@ class _Shape:
             self.member_paths[row.parent][json.loads(row.path[len(row.parent) + 1 :])] = row.path
             self.usual_count[row.parent] += row.occurrences
 
-    def is_typed(self, path: str, kind: str) -> bool:
-        """Whether a place is nearly always this kind of container. The root is taken for an object."""
-        if path == "$":
-            return kind == "object"
-        return kind in ("array", "object") and self._nearly_all(self.kinds[path][kind], self._values(path).total())
-
-    def is_open(self, path: str) -> bool:
-        """Whether a typed container's contents get types, which those of an object with ever new members do not."""
-        if path == "$" or self.is_typed(path, "array"):
-            return True
-        return self._nearly_all(self.usual_count[path], self.member_count[path])
-
     def record(self, path: str, depth: int = 0) -> T.StructType:
         objects = self.kinds[path]["object"]
         return T.StructType(
@@ -143,14 +131,15 @@ class _Shape:
         )
 
     def _type(self, path: str, depth: int) -> T.DataType:
-        if depth < _DEEPEST_TYPE and self.is_typed(path, "array"):
+        values = self._values(path)
+        kind = next((kind for kind, count in values.items() if self._nearly_all(count, values.total())), None)
+        if kind in ("string", "boolean"):
+            return _LEAF_TYPES[kind]
+        if kind == "array" and depth < _DEEPEST_TYPE:
             return T.ArrayType(self._type(path + "[]", depth + 1))
-        if depth < _DEEPEST_TYPE and self.is_typed(path, "object") and self.is_open(path):
+        has_fixed_members = self._nearly_all(self.usual_count[path], self.member_count[path])
+        if kind == "object" and depth < _DEEPEST_TYPE and has_fixed_members:
             return self.record(path, depth)
-        values = self._values(path)
-        for kind in ("string", "boolean"):
-            if self._nearly_all(values[kind], values.total()):
-                return _LEAF_TYPES[kind]
         numbers = {kind: values[kind] for kind in ("integer", "long", "number", "wide") if values[kind]}
         if self._nearly_all(sum(numbers.values()), values.total()):
             # A double would take any number and round it, so one that it cannot hold rules it out.
