@@ -44,10 +44,10 @@ def from_text(column: str, field: T.StructField, dialect: Dialect) -> Column:
     return F.expr(parse_text(sql.identifier(column), field, dialect))
 
 
-def parse_text(text: Sql, field: T.StructField, dialect: Dialect) -> Sql:
-    """The expression behind :func:`from_text`."""
+def parse_text(text: Sql, field: T.StructField, dialect: Dialect, *, check: bool = True) -> Sql:
+    """The expression behind :func:`from_text`. A text that has only just been written needs no ``check``."""
     if dialect is Dialect.SHELL:
-        return sql.bind(extended_sql(text), lambda extended: parse_text(extended, field, Dialect.EXTENDED))
+        return sql.bind(extended_sql(text), lambda extended: parse_text(extended, field, Dialect.EXTENDED, check=check))
     reader = _Reader(partial(text_encoding, dialect=dialect), Members.EXACT, dialect.wrapped)
 
     def parsed(usable: Sql) -> Sql:
@@ -55,7 +55,8 @@ def parse_text(text: Sql, field: T.StructField, dialect: Dialect) -> Sql:
             readable = f"{_writes_back(usable, value, field, dialect)} OR {reader.is_readable(usable, field)}"
             return f"IF({readable}, named_struct('value', {value}), NULL)"
 
-        return sql.bind(reader.value(usable, field), checked)
+        value = reader.value(usable, field)
+        return sql.bind(value, checked) if check else f"named_struct('value', {value})"
 
     return _beyond_limits(parsed, text, field)
 
@@ -195,13 +196,14 @@ class _Reader:
 
             return f"transform({wire}, {sql.function(read)})"
 
-        values = each(1, mapping.valueType)
-        return sql.bind(each(0, mapping.keyType), lambda keys: f"IF({_are_keys(keys)}, map_from_arrays({keys}, {values}), NULL)")
+        keys, values = each(0, mapping.keyType), each(1, mapping.valueType)
+        return sql.bind(keys, lambda bound: f"IF({_are_keys(bound)}, map_from_arrays({bound}, {values}), NULL)")
 
     def _pairs_fit(self, pairs: Sql, mapping: T.MapType) -> Sql:
         def fits(pair: Sql) -> Sql:
             key = self.fits(f"get({pair}, 0)", mapping.keyType, False)
-            return f"size({pair}) = 2 AND {key} AND {self.fits(f'get({pair}, 1)', mapping.valueType, mapping.valueContainsNull)}"
+            value = self.fits(f"get({pair}, 1)", mapping.valueType, mapping.valueContainsNull)
+            return f"size({pair}) = 2 AND {key} AND {value}"
 
         keys = f"transform({pairs}, {sql.function(lambda pair: f'to_json(get({pair}, 0))')})"
         return f"forall({pairs}, {sql.function(fits)}) AND {sql.bind(keys, _are_keys)}"
@@ -214,7 +216,8 @@ class _Reader:
             element = sql.function(lambda item: self.fits(item, data_type.elementType, data_type.containsNull))
             return f"forall({as_array(variant)}, {element})"
         if self._is_in_pairs(data_type):
-            return sql.bind(f"try_cast({variant} AS ARRAY<ARRAY<VARIANT>>)", lambda pairs: self._pairs_fit(pairs, data_type))
+            pairs = f"try_cast({variant} AS ARRAY<ARRAY<VARIANT>>)"
+            return sql.bind(pairs, lambda bound: self._pairs_fit(bound, data_type))
         check = self._members_fit if isinstance(data_type, T.StructType) else self._entries_fit
         return sql.bind(as_object(variant), lambda members: check(members, data_type))
 

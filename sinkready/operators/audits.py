@@ -43,10 +43,9 @@ def round_trip_losses(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     def is_altered(field: T.StructField) -> sql.Sql:
         value = sql.identifier(field.name)
-        read_back = sql.bind(text_sql(value, field, dialect), lambda text: parse_text(text, field, dialect))
-        return sql.bind(
-            read_back, lambda back: f"{back} IS NULL OR NOT {_same(f'{back}.value', value, field.dataType)}"
-        )
+        written = text_sql(value, field, dialect)
+        read_back = sql.bind(written, lambda text: parse_text(text, field, dialect, check=False))
+        return sql.bind(read_back, lambda back: f"NOT {_same(f'{back}.value', value, field.dataType)}")
 
     fields = [field for field in rows.schema if settings.converts(field)]
     checked = rows.selectExpr(*(f"{is_altered(field)} AS _{i}" for i, field in enumerate(fields)))
