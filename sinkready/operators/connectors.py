@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sinkready import storage
-from sinkready.bounds import collect_metadata, metadata_frame
+from sinkready.bounds import MAX_BROADCAST_ROWS, collect_metadata, metadata_frame
 from sinkready.functions import sql
 from sinkready.messages import count_messages, distinct_messages
 from sinkready.operators.routing import RecordForm, destination, flat_json, route
@@ -101,6 +101,8 @@ def dry_run(connectors: Sequence[Connector], messages: DataFrame, registry: Regi
             if schema and connector.settings:
                 fields = (",".join(connector.converted_fields(schema)), ",".join(connector.nested_left(schema)))
             rows.append((connector.name, connector.topic, schema and schema.schema_id, dialect, *fields))
+        if len(rows) > MAX_BROADCAST_ROWS:
+            raise ValueError(f"more than {MAX_BROADCAST_ROWS} pairs of connector and schema; preview fewer at once")
     preview = metadata_frame(messages.sparkSession, rows, _PREVIEW)
     counts = count_messages(messages.where(F.col("topic").isin(topics) & F.isnotnull("payload")), "topic", "schema_id")
     counted = preview.join(counts, ["topic", "schema_id"], "left").fillna(0, ["messages"])
