@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinkready.llm.decontamination import drop_contaminated
-from sinkready.llm.frames import WORD, stored
+from sinkready.llm.frames import WORD
 from sinkready.llm.jobs import MIXTURE, table
 from sinkready.llm.mixing import mix_sources
 from sinkready.llm.near_duplicates import drop_near_duplicates
 from sinkready.llm.quality import score_quality, train_quality
 from sinkready.llm.repeated_lines import remove_repeated_lines
+from sinkready.storage import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
