@@ -168,7 +168,6 @@ def _shortest_digits(value: Sql, data_type: T.DataType) -> Sql:
 def _many_digits(positive: Sql) -> Sql:
     """A double in scientific notation. Java's own digits are already rounded, so large integers are spelt exactly."""
     high, low = (f"CAST(bigint({positive} {operation} {2.0**62}D) AS DECIMAL(19))" for operation in "/%")
-    exact = bind(
-        f"string({high} * {2**62} + {low})", lambda n: f"concat(left({n}, 1), '.', substr({n}, 2), 'e', length({n}) - 1)"
-    )
+    integer = f"string({high} * {2**62} + {low})"
+    exact = bind(integer, lambda n: f"concat(left({n}, 1), '.', substr({n}, 2), 'e', length({n}) - 1)")
     return f"IF({positive} >= {2.0**53}D AND {positive} < 1e37D, {exact}, format_string('%.20e', {positive}))"

@@ -59,7 +59,8 @@ def load_undecoded_with_chain(
     """
     chain = Chain.from_file(settings_file, types)
     stored = read_parquet(spark, source).where(F.col("topic") == topic)
-    messages = chain.apply_to_side(stored.select(*position(stored), "msg_key", "schema_id", "payload"), "key", "msg_key")
+    messages = stored.select(*position(stored), "msg_key", "schema_id", "payload")
+    messages = chain.apply_to_side(messages, "key", "msg_key")
     if "value" in chain.schemaless:
         messages = messages.withColumn("schema_id", F.lit(None).cast("bigint"))
     with staged(with_flat_fields(messages, registry.versions_of(topic), chain.settings_of("value"))) as rows:

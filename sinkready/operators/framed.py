@@ -46,7 +46,8 @@ def load_frames(
     rows = distinct_messages(messages)
     for side, settings in (("key", key), ("value", value)):
         rows = _closed(with_flat_fields(_opened(rows, side), schemas[side], [settings], decode_avro), side)
-    return _write(rows, messages, {}, output, rows.drop("key_bytes", "value_bytes", "key_outcome", "value_outcome").columns)
+    columns = rows.drop("key_bytes", "value_bytes", "key_outcome", "value_outcome").columns
+    return _write(rows, messages, {}, output, columns)
 
 
 def republish_frames(
@@ -78,7 +79,8 @@ def republish_frames(
 
 
 def _opened(rows: DataFrame, side: str) -> DataFrame:
-    return rows.selectExpr("*", f"{frame_schema_id(f'{side}_bytes')} AS schema_id", f"{frame_body(f'{side}_bytes')} AS payload")
+    column = f"{side}_bytes"
+    return rows.selectExpr("*", f"{frame_schema_id(column)} AS schema_id", f"{frame_body(column)} AS payload")
 
 
 def _closed(rows: DataFrame, side: str) -> DataFrame:

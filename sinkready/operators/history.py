@@ -111,7 +111,8 @@ class _Timeline:
         lasts = linked.where("_slice > 0 AND _n = _size")
         before = lasts.select(self.key, "_slice", F.lag("msg_value").over(self.across).alias("_previous"))
         opens = F.expr("_slice > 0 AND _n = 1")
-        return linked.where(~opens).unionByName(linked.where(opens).drop("_previous").join(before, [self.key, "_slice"]))
+        openers = linked.where(opens).drop("_previous").join(before, [self.key, "_slice"])
+        return linked.where(~opens).unionByName(openers)
 
 
 def slice_starts(messages: DataFrame, key: str, busy_rows: int, largest: int) -> DataFrame:
@@ -138,7 +139,8 @@ def with_slices(messages: DataFrame, key: str, starts: DataFrame) -> DataFrame:
     rows = messages.join(F.broadcast(starts) if total <= MAX_BROADCAST_ROWS else starts, key, "left")
     rows = rows.withColumn("_slice", F.isnotnull("_starts").cast("int"))
     for step in (2**bit for bit in reversed(range(most.bit_length()))):
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF(get(_starts, _slice + {step - 2}) <= msg_offset, {step}, 0)"))
+        is_further = f"get(_starts, _slice + {step - 2}) <= msg_offset"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_further}, {step}, 0)"))
     return rows.drop("_starts")
 
 

@@ -16,7 +16,9 @@ from sinkready.sources.inline import carried_schemas, decode_inline, open_envelo
 FIELDS = "fields"
 
 
-def load_inline(messages: DataFrame, output: str, settings: Settings = DEFAULTS, schemas_per_pass: int = 48) -> DataFrame:
+def load_inline(
+    messages: DataFrame, output: str, settings: Settings = DEFAULTS, schemas_per_pass: int = 48
+) -> DataFrame:
     """Write the tables under ``<output>/tables``, and return their contents as a row per message and field.
 
     Tombstones and schemaless messages go to ``<output>/passed`` and the rest to ``<output>/dead``.
@@ -26,7 +28,8 @@ def load_inline(messages: DataFrame, output: str, settings: Settings = DEFAULTS,
     with storage.staged(open_envelopes(messages)) as opened:
         groups = opened.select("schema_id").distinct().count() // schemas_per_pass + 1
         grouped = opened.withColumn("_group", F.pmod(F.zeroifnull("schema_id"), F.lit(groups)))
-        with storage.staged(grouped.hint("rebalance", "_group"), "_group") if groups > 1 else nullcontext(grouped) as filed:
+        filing = storage.staged(grouped.hint("rebalance", "_group"), "_group") if groups > 1 else nullcontext(grouped)
+        with filing as filed:
             for group in range(groups):
                 _load_group(filed.where(F.col("_group") == group).drop("_group"), group, output, settings)
     return messages.sparkSession.read.parquet(f"{output}/{FIELDS}").drop("group")

@@ -109,8 +109,9 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
     load.load(read_table(spark, data_dir, "raw_messages"), registry)
     load.replay(Registry(registry.table.unionByName(read_table(spark, data_dir, "late_schemas"))))
     is_converted = F.col("outcome") == CONVERTED
-    results = F.when(is_converted, F.col("run_no")).alias("run_no"), F.when(is_converted, F.col("payload")).alias("flat_record")
-    return load.messages().where(F.col("destination") != "passed").select(*_POSITION, "outcome", *results)
+    run_no, record = (F.when(is_converted, F.col(name)) for name in ("run_no", "payload"))
+    judged = load.messages().where(F.col("destination") != "passed")
+    return judged.select(*_POSITION, "outcome", run_no.alias("run_no"), record.alias("flat_record"))
 
 
 def strict_load_until_failure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def default_url(spark: SparkSession, output: str | None = None) -> str:
         folder = urlsplit(output or new_folder(spark, "database"))
         if folder.scheme in ("", "file"):
             return f"jdbc:derby:{folder.path}/database;create=true"
-    raise RuntimeError(f"an embedded database needs local mode and a local folder; pass a JDBC URL or set {URL_SETTING}")
+    raise RuntimeError(f"an embedded database needs a local master and folder; pass a JDBC URL or set {URL_SETTING}")
 
 
 class DatabaseTable:

@@ -69,7 +69,7 @@ def read_avro(stream, schema):
 
 
 def good_frames(data_dir):
-    """The deliveries with two good sides. ``key`` and ``value`` are None, or the schema, record and each field's bytes."""
+    """Deliveries with two good sides. ``key`` and ``value`` are None, or schema, record and each field's bytes."""
     schemas = registry(data_dir, ["frame_schemas"])
 
     def opened(data, side):
@@ -160,7 +160,8 @@ def test_kafka_frames_republish(spark, data_dir, folder):
     assert_same_rows(result, expected, ["msg_partition", "msg_offset", "msg_ts", "key_datum", "value_datum"])
     assert spark.read.parquet(f"{folder}/dead").count() == len(load(data_dir, "kafka_frames")[0]) - len(expected)
 
-    published = {(row.side, row.schema_id): row.schema_text for row in spark.read.parquet(f"{folder}/schemas").collect()}
+    entries = spark.read.parquet(f"{folder}/schemas").collect()
+    published = {(entry.side, entry.schema_id): entry.schema_text for entry in entries}
     assert len(set(published.values())) == len(published)
     for row, side in product(result, ("key", "value")):
         if row[f"{side}_datum"] is not None:
@@ -175,15 +176,17 @@ def test_schemaless_key_chain_load(result_of, data_dir):
         if m["outcome"] in ("tombstone", "schemaless"):
             expected.append(defaultdict(lambda: None, m, raw_payload=m["payload"]))
         elif m["outcome"] == "converted" and m["schema"]["topic"] == "accounts":
-            expected.append(defaultdict(lambda: None, m | model.convert(m["value"], m["schema"]["root"].type, wrapper="value")))
+            flat = model.convert(m["value"], m["schema"]["root"].type, wrapper="value")
+            expected.append(defaultdict(lambda: None, m | flat))
     columns = f"{POSITION}, msg_key string, outcome string, raw_payload string, account bigint, active boolean"
-    assert_rows(result_of(topics.schemaless_key_chain_load), expected, columns + ", profile string, roles string, limits string")
+    columns += ", profile string, roles string, limits string"
+    assert_rows(result_of(topics.schemaless_key_chain_load), expected, columns)
 
 
 def test_dead_letter_replay(result_of, data_dir):
     early = registry(data_dir)
     messages = distinct(judged_messages(data_dir, ["topic_schemas", "late_schemas"]))
-    expected = [m | {"run_no": None, "flat_record": None} for m in messages if m["outcome"] not in ("tombstone", "schemaless")]
+    expected = [defaultdict(lambda: None, m) for m in messages if m["outcome"] not in ("tombstone", "schemaless")]
     for row in (row for row in expected if row["outcome"] == "converted"):
         flat = model.convert(row["value"], row["schema"]["root"].type, "plain")
         row["flat_record"] = model.json_of(flat, pa.map_(pa.string(), pa.string()), "plain")

@@ -91,13 +91,15 @@ def test_a_strict_load_writes_nothing_from_the_first_failure_on(spark, messages,
     progress = load_until_failure(messages.where("msg_offset NOT IN (4, 5)"), schemas, folder)
     assert tuples_of(progress, "topic", "halt_offset", "loaded", "waiting") == [("a", 6, 4, 4), ("b/c", None, 1, 0)]
     progress = load_until_failure(messages.where("msg_offset NOT BETWEEN 4 AND 8"), schemas, folder)
-    assert tuples_of(progress, "topic", "halt_offset", "loaded", "last_loaded") == [("a", None, 5, 9), ("b/c", None, 1, 10)]
+    standing = tuples_of(progress, "topic", "halt_offset", "loaded", "last_loaded")
+    assert standing == [("a", None, 5, 9), ("b/c", None, 1, 10)]
     assert AppendTable(spark, f"{folder}/messages").read().count() == 6
 
 
 def test_replays_convert_dead_letters_once_and_update_the_reasons_of_the_rest(spark, folder):
     versions = [("a", record(id="int")), ("a", record(tags=array("int")))]
-    messages = undecoded(spark, ("a", 1, '{"id": 1}'), ("a", 2, '{"tags": []}'), ("a", 2, "{}"), ("a", 3, "{}"), ("a", 2, None))
+    sent = [(1, '{"id": 1}'), (2, '{"tags": []}'), (2, "{}"), (3, "{}"), (2, None)]
+    messages = undecoded(spark, *(("a", *message) for message in sent))
     load = RetryingLoad(spark, folder, PLAIN_JSON)
     for _ in range(2):
         load.load(messages.union(messages), registry(spark, versions[0]))
@@ -239,8 +241,9 @@ def test_inline_maps_of_any_key_load_in_several_passes(spark, folder):
         envelope("int32", text, [[2, "[1]"], [-1, None], [0, "null"]]),
         envelope("boolean", {"type": "map", "keys": text, "values": text}, [[True, {"b": "1", "a": "2"}]]),
         envelope("string", text, {long_key: long_key}),
-        *(envelope("int32", text, bad) for bad in ([[1, "a"], [1, "b"]], [[None, "a"]], [["1", "a"]], [[1]], [[1, 2]], {})),
     ]
+    misfits = [[[1, "a"], [1, "b"]], [[None, "a"]], [["1", "a"]], [[1]], [[1, 2]], {}]
+    envelopes += [envelope("int32", text, entries) for entries in misfits]
     columns = "msg_partition BIGINT, msg_offset BIGINT, envelope STRING"
     messages = metadata_frame(spark, [(0, offset, envelope) for offset, envelope in enumerate(envelopes)], columns)
     assert tuples_of(load_inline(messages, folder, PLAIN_JSON, schemas_per_pass=2), "msg_offset", "field_text") == [

@@ -132,7 +132,8 @@ def test_a_backfill_empties_a_day_that_has_no_messages_any_more(spark, folder):
 
 
 def test_a_small_batch_and_the_rewrite_after_it_touch_only_their_bucket(spark, folder):
-    KeyedTable(spark, folder, ["id"], order=["version"], buckets=4).apply(spark.range(400).selectExpr("int(id)", "0 AS version"))
+    rows = spark.range(400).selectExpr("int(id)", "0 AS version")
+    KeyedTable(spark, folder, ["id"], order=["version"], buckets=4).apply(rows)
     table = KeyedTable(spark, folder, ["id"], order=["version"], max_deltas=1)
     for version in (1, 2):
         table.apply(spark.sql(f"SELECT 7L AS id, {version} AS version"))
@@ -153,7 +154,8 @@ def test_a_keyed_table_is_rewritten_only_now_and_then(spark, folder):
     table.apply(spark.range(5_000).withColumn("version", F.lit(0)))
     for version in (1, 2, 3):
         table.apply(spark.sql(f"SELECT {version}L AS id, {version} AS version, {version == 2} AS tombstone"))
-    assert [name.partition("-")[2] for name in storage.children(spark, folder)] == ["snapshot", *["delta"] * 3, "snapshot"]
+    kinds = [name.partition("-")[2] for name in storage.children(spark, folder)]
+    assert kinds == ["snapshot", *["delta"] * 3, "snapshot"]
     assert len(table.obsolete_folders()) == 4
     table.apply(spark.sql("SELECT 2L AS id, 1 AS version"))
     assert tuples_of(table.read().where("id < 4")) == [(0, 0), (1, 1), (3, 3)]

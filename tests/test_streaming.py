@@ -174,9 +174,11 @@ def test_a_mirror_deletes_grows_and_ignores_stale_changes(spark, folder):
         batch = spark.createDataFrame(list(messages), columns).selectExpr("*", "'a' AS topic", "0L AS msg_partition")
         mirror.apply(batch.coalesce(1), batch_id, schemas, "a")
 
-    apply(0, (5, "k", 1, first), (6, "k ", 1, first), (7, long_key, 1, first), (8, "gone", None, None), (9, None, 1, first))
+    inserts = [(5, "k", 1, first), (6, "k ", 1, first), (7, long_key, 1, first)]
+    apply(0, *inserts, (8, "gone", None, None), (9, None, 1, first))
     assert "tags" not in mirror.read().columns
+    stale = [(1, "gone", 1, first), (2, "k ", 1, None)]
     for _ in range(2):
-        apply(1, (10, "k", 2, second), (11, long_key, 9, None), (1, "gone", 1, first), (2, "k ", 1, None), (3, "k", 1, "{}"))
+        apply(1, (10, "k", 2, second), (11, long_key, 9, None), *stale, (3, "k", 1, "{}"))
     assert tuples_of(mirror.read(), "msg_key", "id", "old", "tags") == [("k ", 1, "x", None), ("k", 2, None, "[7]")]
     assert tuples_of(mirror.dead_letters.read(), "msg_offset", "reason") == [(3, "malformed"), (9, "no_key")]
