@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from sinkready.bounds import broadcast_if_small
 from sinkready.llm.batches import bounds_of, chunks, code_points, distinct_sorted, ngram_hashes, ranges, run_starts
-from sinkready.llm.frames import identified, stored, with_results
-from sinkready.storage import staged
+from sinkready.llm.frames import identified, with_results
+from sinkready.storage import staged, stored
 
 _TABLE_BITS = 22
 _CHARACTERS_AT_ONCE = 2**16

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from sinkready.llm.attention import Architecture, Network, Trainer
 from sinkready.llm.batches import bounds_of, chunks, owners, words
-from sinkready.llm.frames import identified, stored, with_results
+from sinkready.llm.frames import identified, with_results
 from sinkready.llm.subwords import Subwords, end_id, id_type, read_vocabulary
-from sinkready.storage import staged
+from sinkready.storage import staged, stored
 
 _COUNTED_TOGETHER_BYTES = 2**23
 _FREQUENT_WORD_BYTES = 32

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sinkready.bounds import broadcast_if_small
-from sinkready.llm.frames import WORD, identified, stored, unused_name
-from sinkready.storage import staged
+from sinkready.llm.frames import WORD, identified, unused_name
+from sinkready.storage import staged, stored
 
 LEVELS = ("domain", "lang", "source")
 

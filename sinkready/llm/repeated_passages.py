@@ -25,11 +25,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sinkready.bounds import broadcast_if_small
 from sinkready.llm.batches import MULTIPLIER, bounds_of, chunks, is_repeated, run_starts
-from sinkready.llm.frames import identified, stored, unused_name, with_fields
+from sinkready.llm.frames import identified, unused_name, with_fields
 from sinkready.llm.sorted_runs import front_code, merge
+from sinkready.storage import stored
 
 _ANCHOR_BYTES = 64
 _WINDOWS_AT_ONCE = 2**16
@@ -37,7 +39,9 @@ _COUNTED_TOGETHER_BYTES = 2**22
 
 _SPANS_DDL = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-_RUN_DDL = "bucket BIGINT, shared ARRAY<INT>, remainders ARRAY<BINARY>, befores ARRAY<BINARY>, places BINARY, settled BINARY"
+
+# A sorted run. Per suffix it has the front code (shared, remainders), the bytes before it, and in
+# places the doc_id, start and stop of its windows. settled has such triples that are known to repeat.
 _RUN = pa.schema(
     {
         "bucket": pa.int64(),
@@ -82,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, suffixes_per
 
     described = F.array("first", "windows", F.when(F.col("crowded"), -1).otherwise(F.col("lead")))
     by_document = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list(described)).alias("anchors"))
-    runs = texts.join(by_document, "doc_id").mapInArrow(sort_runs, _RUN_DDL)
+    runs = texts.join(by_document, "doc_id").mapInArrow(sort_runs, from_arrow_schema(_RUN))
     matches = runs.groupBy("bucket").applyInArrow(merge_runs, "doc_id BIGINT, start BIGINT, stop BIGINT")
     return _without(docs, matches)
 
@@ -133,13 +137,15 @@ def _anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[tuple[n
             width += step
         firsts = run_starts(least)
         places = (least[firsts] & place_bits).astype(np.int64)
-        yield hashes[places].view(np.int64), firsts + offset, np.append(firsts[1:], len(least)) - firsts, places - firsts
+        windows = np.append(firsts[1:], len(least)) - firsts
+        yield hashes[places].view(np.int64), firsts + offset, windows, places - firsts
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[tuple]:
     """(suffix, bytes before it, length of its routing prefix) and (doc_id, start, stop) of the windows it serves."""
     for batch in batches:
-        for doc_id, text, anchors in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["anchors"]):
+        texts = batch["text"].cast(pa.binary())
+        for doc_id, text, anchors in zip(batch["doc_id"].to_pylist(), texts, batch["anchors"]):
             data = text.as_py()
             for first, windows, lead in sorted(anchors.values.to_numpy().reshape(-1, 3).tolist()):
                 if lead >= 0:

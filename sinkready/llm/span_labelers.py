@@ -29,7 +29,7 @@ _LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
 _IBAN_COUNTRIES = frozenset("AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE".split())
 _KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 # Words before a number or code that is about a thing and not a person.
-_IMPERSONAL_CUES = frozenset("build checksum commit digest doi hash isbn md5 order release serial sha sku version".split())
+_IMPERSONAL_CUES = frozenset("build checksum commit digest doi hash isbn order release serial sha sku version".split())
 
 _CONTEXT_CHARS = 32
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
@@ -204,7 +204,7 @@ KINDS = (
     ),
 )
 
-# How many values each number of ``Candidate.shape`` can take.
+# How many values the parts of a candidate's shape can take: its length class and its two edges.
 SHAPE_SIZES = (6, 3, 3)
 
 
@@ -217,7 +217,8 @@ def candidates(text: str) -> Iterator[Candidate]:
                 start, stop = match.span(kind.pattern.groups)
                 valid = kind.is_valid(span)
                 votes = ({True: 1, False: -1, None: 0}[valid], kind.gazetteer(span), _context_vote(kind, text, start))
-                shape = (min(len(span).bit_length(), 6) - 1, _edge(text[start - 1 : start]), _edge(text[stop : stop + 1]))
+                length = min(len(span).bit_length(), SHAPE_SIZES[0]) - 1
+                shape = (length, _edge(text[start - 1 : start]), _edge(text[stop : stop + 1]))
                 yield Candidate(number, start, stop, kind.is_base and valid, votes, shape)
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from sinkready.bounds import broadcast_if_small, metadata_frame
 from sinkready.llm.batches import chunks, words
-from sinkready.llm.frames import stored, unused_name
-from sinkready.storage import staged
+from sinkready.llm.frames import unused_name
+from sinkready.storage import staged, stored
 
 # Words in the names of gambling, adult, pharmacy, spam, advertising and piracy sites.
 UNWANTED_WORDS = (
@@ -102,7 +102,8 @@ def count_page_words(pages: DataFrame) -> DataFrame:
                 token, n = tokens.value_counts().flatten()
                 yield pa.record_batch({"token": token.dictionary_decode(), "n": n})
 
-    tokens = pages.select("html").mapInArrow(count, "token STRING, n BIGINT").groupBy("token").agg(F.sum("n").alias("n"))
+    partial = pages.select("html").mapInArrow(count, "token STRING, n BIGINT")
+    tokens = partial.groupBy("token").agg(F.sum("n").alias("n"))
     letters = tokens.select(F.explode(_letter_runs("token")).alias("word"), "n")
     return letters.groupBy("word").agg(F.sum("n").alias("count"))
 
@@ -121,14 +122,15 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
         return pa.array(paths, pa.list_(pa.string()))
 
     heads = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{_LONGEST_WORD}}}))"))
-    starts = names.select("name", F.explode(heads).alias("head"))
     prefixes = F.transform(F.sequence(F.lit(1), F.length("head")), lambda length: F.left("head", length))
     # Names may be long, so their substrings carry a digest of them instead.
     digest = F.unhex(F.md5("name")).alias("digest")
-    found = starts.select(digest, "head").select("digest", F.explode(prefixes).alias("word")).join(lexicon, "word")
+    starts = names.select(digest, "name").select("digest", F.explode(heads).alias("head"))
+    found = starts.select("digest", F.explode(prefixes).alias("word")).join(lexicon, "word")
     lattices = found.groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("known"))
     known = F.coalesce("known", F.create_map().cast("map<string, bigint>"))
-    return names.select("name", digest).join(lattices, "digest", "left").select("name", best_path("name", known).alias("words"))
+    joined = names.select("name", digest).join(lattices, "digest", "left")
+    return joined.select("name", best_path("name", known).alias("words"))
 
 
 def viterbi(name: str, counts: dict[str, int], total: int) -> list[str]:
@@ -165,13 +167,15 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block: {rule}")
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        choices.append(F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))))
+        outcome = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        choices.append(F.when(fits, outcome))
     return F.coalesce(*choices)
 
 
 def _lexicon(word_counts: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
     """The usable counts, plus one for each unwanted word, so that these are found even if no page has them."""
-    seeds = metadata_frame(word_counts.sparkSession, [(word, 1) for word in unwanted_words], "word STRING, count BIGINT")
+    once = [(word, 1) for word in unwanted_words]
+    seeds = metadata_frame(word_counts.sparkSession, once, "word STRING, count BIGINT")
     usable = word_counts.select("word", "count").where((F.length("word") <= _LONGEST_WORD) & (F.col("count") > 0))
     return usable.union(seeds).groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -183,7 +187,8 @@ def _letter_runs(column: str) -> Column:
 def _names(addresses: DataFrame) -> DataFrame:
     """(address, in_host, place, name) for each run of letters in a host or path."""
     runs = addresses.select(_address_id(), _letter_runs("host").alias("hosts"), _letter_runs("path").alias("paths"))
-    names = runs.select("address", F.size("hosts").alias("n"), F.posexplode(F.concat("hosts", "paths")).alias("place", "name"))
+    each = F.posexplode(F.concat("hosts", "paths")).alias("place", "name")
+    names = runs.select("address", F.size("hosts").alias("n"), each)
     return names.select("address", (F.col("place") < F.col("n")).alias("in_host"), "place", "name")
 
 

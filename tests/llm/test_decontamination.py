@@ -35,13 +35,14 @@ def test_the_filter_loses_no_match_and_the_bands_give_exact_distances():
         passage = chance.choice(passages)
         edits = max(overlap.edits(len(passage)) + chance.randint(-2, 2), 0)
         texts.append(prose(n + 10, n % 7) + mistyped(passage, edits, chance) + prose(n + 200, n % 5))
-    texts += [passages[0][:20], passages[0][20:], "", "".join("#" if i % 10 == 6 else c for i, c in enumerate(passages[6]))]
+    texts += [passages[0][:20], passages[0][20:], ""]
+    texts += ["".join("#" if i % 10 == 6 else c for i, c in enumerate(passages[6]))]
 
     found = {}
     for match in PassageIndex(passages, overlap).search(texts):
         for text, passage, edits in zip(*match):
             found[text, passage] = min(edits, found.get((text, passage), edits))
-    distances = {(t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    distances = {(t, p): fewest_edits(one, text) for t, text in enumerate(texts) for p, one in enumerate(passages)}
     assert found == {(t, p): edits for (t, p), edits in distances.items() if edits <= overlap.edits(len(passages[p]))}
     assert 60 < len(found) < 150
 
@@ -50,7 +51,8 @@ def test_the_filter_loses_no_match_and_the_bands_give_exact_distances():
 def test_whole_partial_and_reformatted_items_are_found(spark, passages_per_scan):
     first, second, unnamed = prose(1, 60), prose(2, 12), prose(3, 20)
     items = [(1, first), (1, first), (2, second), (3, "yes"), (4, None), (None, unnamed)]
-    texts = [f"{prose(4, 50_000)} {first[150:]}", second.upper().replace(" ", " \n") + first, unnamed, first[:60], "yes", None]
+    texts = [f"{prose(4, 50_000)} {first[150:]}", second.upper().replace(" ", " \n") + first]
+    texts += [unnamed, first[:60], "yes", None]
     benchmark = frame(spark, items, "item_id BIGINT, text STRING")
     found = by_id(find_contamination(documents(spark, texts), benchmark, passages_per_scan=passages_per_scan))
     expected = [(True, [1]), (True, [1, 2]), (True, []), (False, []), (False, []), (False, [])]

@@ -41,7 +41,7 @@ def items_of(docs):
 
 
 def as_pages(docs):
-    return docs.withColumns({"page_id": F.col("doc_id"), "url": F.concat(F.lit("http://"), "source"), "html": F.col("text")})
+    return docs.selectExpr("*", "doc_id AS page_id", "'http://' || source AS url", "text AS html")
 
 
 EACH_ROW, EACH_ID, WITH_WORDS = [1, 1, 2, 2, 3, 4, None], [1, 2, 3, 4], [1, 2]
@@ -56,7 +56,9 @@ OPERATORS = {
     "personal data": (lambda docs: find_personal_data(docs, train_span_model(docs)), EACH_ROW),
     "repeated passages": (remove_repeated_passages, EACH_ID),
 }
-STAGE_IDS = {"quality": [1, 1, 2, None], "mixing": WITH_WORDS}
+
+# The mixture favours English, so it uses document 1 in a second epoch.
+STAGE_IDS = {"quality": [1, 1, 2, None], "mixing": [1, 1, 2]}
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,8 @@ def tables(spark, tmp_path_factory):
     docs = frame(spark, ROWS, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT", 2)
     docs = docs.withColumns({name: F.lit("mine") for name in INNER_NAMES + RESULT_NAMES})
     labels = labels_of(docs).withColumn("quality", F.lit(1))
-    for name, rows in {"documents": docs, "empty": docs.limit(0), "labels": labels, "benchmark": items_of(docs)}.items():
+    contents = {"documents": docs, "empty": docs.limit(0), "labels": labels, "benchmark": items_of(docs)}
+    for name, rows in contents.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
     return folder
 

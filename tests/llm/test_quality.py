@@ -38,7 +38,8 @@ def test_measures_of_odd_texts(spark):
 def test_held_out_documents_get_the_verdict_of_their_labels(spark, large_data_dir):
     docs, labels = (jobs.table(spark, large_data_dir, name) for name in ("documents", "labels"))
     is_test = F.col("doc_id") % 4 == 0
-    scored = score_quality(docs.join(labels.where(is_test).dropna(), "doc_id"), train_quality(docs, labels.where(~is_test)))
+    classifiers = train_quality(docs, labels.where(~is_test))
+    scored = score_quality(docs.join(labels.where(is_test).dropna(), "doc_id"), classifiers)
     rows = [row for row in rows_of(scored) if not row["base_failed"]]
     assert np.mean([row["kept"] for row in rows if row["quality"] and not row["toxic"]]) >= 0.98
     assert np.mean([row["kept"] for row in rows if not row["quality"]]) <= 0.1

@@ -34,8 +34,8 @@ def test_overlapping_and_touching_windows_merge_into_spans(spark):
 
 
 def test_random_and_odd_texts_with_extreme_ids(spark):
-    chance = random.Random(1)
-    texts = {n: "\n".join(chance.choices(["a", "b", "A", "a ", "", "é\r"], k=chance.randint(1, 15))) for n in range(-30, 30)}
+    chance, lines = random.Random(1), ["a", "b", "A", "a ", "", "é\r"]
+    texts = {n: "\n".join(chance.choices(lines, k=chance.randint(1, 15))) for n in range(-30, 30)}
     texts |= {-(2**63): "p\nq\nr", 2**63 - 1: "p\nq\nr\ns", 40: None, 41: "", 42: "\n" * 9, 43: "same\n" * 30_000}
     result = remove_repeated_lines(frame(spark, texts.items(), "doc_id BIGINT, text STRING"))
     assert outcome(result) == brute_force(texts)

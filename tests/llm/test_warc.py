@@ -18,7 +18,8 @@ def sha1(data):
 
 
 def member(block, length=None, extra=""):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\n{extra}Content-Length: {len(block) if length is None else length}\r\n\r\n"
+    length = len(block) if length is None else length
+    head = f"WARC/1.0\r\nwarc-type: resource\r\n{extra}Content-Length: {length}\r\n\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
 
