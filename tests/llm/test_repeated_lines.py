@@ -1,8 +1,8 @@
 import random
 
-from sinkready.llm import jobs
+from sinkready.llm import jobs, jobs_sql
 from sinkready.llm.repeated_lines import remove_repeated_lines
-from tests.helpers import load, physical_plan
+from tests.helpers import assert_matches_sql, load, physical_plan
 from tests.llm.corpus import by_id, documents, frame, words_of
 
 
@@ -44,4 +44,5 @@ def test_random_and_odd_texts_with_extreme_ids(spark):
 def test_the_job_matches_brute_force_without_python_workers(spark, data_dir):
     result = jobs.repeated_lines(spark, data_dir)
     assert outcome(result) == brute_force({row["doc_id"]: row["text"] for row in load(data_dir, "documents")[0]})
+    assert_matches_sql(result, jobs_sql.REPEATED_LINES, data_dir)
     assert "Python" not in physical_plan(result)
