@@ -16,7 +16,7 @@ Hashes only choose and route suffixes. Every match is one of bytes, so the resul
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -34,6 +34,7 @@ from sinkready.llm.sorted_runs import front_code, merge
 from sinkready.storage import stored
 
 _ANCHOR_BYTES = 64
+_CROWDED = -1
 _WINDOWS_AT_ONCE = 2**16
 _COUNTED_TOGETHER_BYTES = 2**22
 
@@ -79,12 +80,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, suffixes_per
     buckets = max(suffixes // suffixes_per_task + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sorted_runs(_suffixes(batches, min_bytes, anchor_bytes), buckets, suffixes_per_task)
+        return _sorted_runs(_suffixes(batches, min_bytes, anchor_bytes, suffixes_per_task), buckets, suffixes_per_task)
 
     def merge_runs(runs: pa.Table) -> pa.Table:
         return _matches(runs, min_bytes)
 
-    described = F.array("first", "windows", F.when(F.col("crowded"), -1).otherwise(F.col("lead")))
+    described = F.array("first", "windows", F.when(F.col("crowded"), _CROWDED).otherwise(F.col("lead")))
     by_document = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list(described)).alias("anchors"))
     runs = texts.join(by_document, "doc_id").mapInArrow(sort_runs, from_arrow_schema(_RUN))
     matches = runs.groupBy("bucket").applyInArrow(merge_runs, "doc_id BIGINT, start BIGINT, stop BIGINT")
@@ -141,27 +142,38 @@ def _anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> Iterator[tuple[n
         yield hashes[places].view(np.int64), firsts + offset, windows, places - firsts
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[tuple]:
-    """(suffix, bytes before it, length of its routing prefix) and (doc_id, start, stop) of the windows it serves."""
+def _suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int, limit: int) -> Iterator[tuple]:
+    """Triples of an entry, the (doc_id, start, stop) of the windows it serves, and whether these are known to repeat.
+
+    An entry is a suffix, the bytes before it, and the length of the prefix by which it is routed.
+    The windows of a crowded anchor are entries of their own, until the task has had them all twice.
+    """
+    seen = Counter()
     for batch in batches:
         texts = batch["text"].cast(pa.binary())
         for doc_id, text, anchors in zip(batch["doc_id"].to_pylist(), texts, batch["anchors"]):
             data = text.as_py()
             for first, windows, lead in sorted(anchors.values.to_numpy().reshape(-1, 3).tolist()):
-                if lead >= 0:
-                    anchor, stop = first + lead, first + windows - 1 + min_bytes
-                    yield (data[anchor:stop], data[first:anchor], anchor_bytes), (doc_id, first, stop)
+                stop = first + windows - 1 + min_bytes
+                excerpt = data[first:stop]
+                if lead != _CROWDED:
+                    yield (excerpt[lead:], excerpt[:lead], anchor_bytes), (doc_id, first, stop), False
+                elif seen[excerpt] == 2:
+                    yield (excerpt, b"", len(excerpt)), (doc_id, first, stop), True
                 else:
-                    for start in range(first, first + windows):
-                        yield (data[start : start + min_bytes], b"", min_bytes), (doc_id, start, start + min_bytes)
+                    seen[excerpt] += 1
+                    for start, end in enumerate(range(first + min_bytes, stop + 1), first):
+                        yield (data[start:end], b"", min_bytes), (doc_id, start, end), False
+            if len(seen) > limit:
+                seen.clear()
 
 
 def _sorted_runs(suffixes: Iterator[tuple], buckets: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Sort ``limit`` suffixes at a time. Equal ones settle their windows at once, and one of them is sent."""
+    """Sort ``limit`` entries at a time. Equal ones settle their windows at once, and one of them is sent."""
     places, twins, settled = {}, set(), []
-    for suffix, place in suffixes:
-        earlier = places.setdefault(suffix, place)
-        if earlier is not place:
+    for entry, place, is_known in suffixes:
+        earlier = places.setdefault(entry, place)
+        if is_known or earlier is not place:
             twins.add(earlier)
             doc_id, start, stop = place
             if settled and settled[-1][0] == doc_id and start <= settled[-1][2]:

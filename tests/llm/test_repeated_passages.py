@@ -65,7 +65,7 @@ def test_passages_count_from_exactly_200_bytes_on(spark):
 
 @pytest.mark.parametrize("suffixes_per_task", [50_000, 40])
 def test_overlapping_excerpts_and_a_passage_in_every_document(spark, suffixes_per_task):
-    chance, source, common = random.Random(2), prose(2, 400), prose(3, 8)
+    chance, source, common = random.Random(2), prose(2, 400), prose(3, 16)
 
     def excerpt():
         start = chance.randrange(len(source))
