@@ -226,7 +226,8 @@ def _naive_bayes(addresses: DataFrame) -> DataFrame:
     def log_likelihood(count: str, total: int | None) -> Column:
         return F.log((F.col(count) + _SMOOTHING) / ((total or 0) + _SMOOTHING * (vocabulary + 1)))
 
-    weights = counts.select("token", (log_likelihood("bad", bad_tokens) - log_likelihood("good", good_tokens)).alias("weight"))
+    weight = log_likelihood("bad", bad_tokens) - log_likelihood("good", good_tokens)
+    weights = counts.select("token", weight.alias("weight"))
     evidence = uses.join(weights, "token").groupBy("address").agg(F.sum("weight").alias("evidence"))
     log_odds = F.coalesce("evidence", F.lit(0.0)) + math.log(n_bad / (n_good + 1))
     return addresses.join(evidence, "address", "left").select(
