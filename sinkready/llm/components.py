@@ -21,7 +21,9 @@ def connected_components(links: DataFrame, steps: ExitStack) -> DataFrame:
     """
     a, b = (F.col(name) for name in links.columns)
     edges = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    is_moving = not edges.isEmpty()
+    if edges.isEmpty():
+        return edges.limit(0).toDF("doc_id", "component_id")  # Spark drops joins with what it knows to be empty
+    is_moving = True
     while is_moving:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
         both = edges.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")

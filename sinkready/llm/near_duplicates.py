@@ -5,10 +5,12 @@ No bucket is ever expanded into all its pairs, and none is capped:
 
 1. Documents with equal shingle sets are represented by the least of their ids.
 2. Each member of a band's bucket is verified against the least member only.
-3. A bucket whose other members are then connected cannot hold a link that matters. Members of
-   the remaining buckets are verified against those of another component with which they share one
-   of their rarest shingles. By the prefix-filter principle that loses no link, and a passage that
-   many documents share yields no pairs.
+3. A bucket whose other members are then connected cannot hold a link that matters. Among members
+   of the remaining buckets, a link needs a common shingle among the rarest of both, with enough
+   commoner ones behind it (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+   2008). That bound loses no link, and rules out documents that merely share a passage.
+4. Those it leaves are verified against the most central holder of the shingle, which connects a
+   group of near copies, and then against whatever holders still lie in other components.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from sinkready.bounds import broadcast_if_small
 from sinkready.llm.batches import MULTIPLIER, bounds_of, chunks, distinct_sorted, ngram_hashes, word_hashes
 from sinkready.llm.components import connected_components
-from sinkready.llm.frames import identified, stored, with_results
-from sinkready.storage import staged
+from sinkready.llm.frames import identified, with_results
+from sinkready.storage import staged, stored
 
 _UNIVERSE_BITS = 21
 _SHINGLES_AT_ONCE = 512
@@ -106,26 +108,29 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         def step(rows: DataFrame) -> DataFrame:
             return steps.enter_context(staged(rows))
 
+        def connect(pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
+            """The components that verified pairs make of the ``earlier`` ones."""
+            links = _verified(step(_candidates(pairs, similarity)), texts, similarity)
+            return connected_components(step(_relabelled(_relabelled(links, "a", *earlier), "b", *earlier)), steps)
+
         sketches = step(_sketches(texts, similarity))
         originals = step(
             sketches.where("size > 0")
             .groupBy("digest")
             .agg(F.min("doc_id").alias("original"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
         )
-        members = step(_shared_buckets(originals))
-        followers = members.where("doc_id != leader")
-        stars = followers.select("leader", "leader_size", "doc_id", "size")
-        first = connected_components(step(_verified(step(_candidates(stars, similarity)), texts, similarity)), steps)
-
-        unsettled = step(_unsettled(followers, first))
-        rare = step(_rare_shingles(unsettled, texts, similarity))
-        links = _verified(step(_candidates(_pairs_across_components(rare), similarity)), texts, similarity)
-        second = connected_components(step(_relabelled(_relabelled(links, "a", first), "b", first)), steps)
+        followers = step(_shared_buckets(originals).where("doc_id != leader"))
+        first = connect(followers.select("leader", "leader_size", "doc_id", "size"))
+        rare = step(_rare_shingles(step(_unsettled(followers, first)), texts, similarity))
+        holders = step(_possible_holders(rare, step(_centres(rare))))
+        second = connect(_pairs_with_centres(holders), first)
+        holders = _relabelled(holders.drop("centre"), "component", second)
+        third = connect(_pairs_across_components(holders, step(_largest_components(holders))), first, second)
 
         classes = sketches.join(originals.select("digest", "original"), "digest", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original", "doc_id").alias("component_id")
         )
-        classes = _relabelled(_relabelled(classes, "component_id", first), "component_id", second)
+        classes = _relabelled(classes, "component_id", first, second, third)
         return stored(classes.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates")
 
 
@@ -186,7 +191,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     volume = pairs.select(F.sum(F.col("a_size") + F.col("b_size"))).first()[0]
     if not volume:
-        return pairs.select("a", "b")
+        return pairs.select("a", "b").limit(0)
     groups = max(volume // _SHINGLES_PER_VERIFIER + 1, pairs.sparkSession.sparkContext.defaultParallelism)
     sides = pairs.select(F.pmod(F.xxhash64("a", "b"), F.lit(groups)).alias("group"), "b", F.explode(F.array("a", "b")))
     sides = sides.withColumnRenamed("col", "doc_id")
@@ -206,7 +211,9 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
 def _rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Of each document, so many of its rarest shingles that it has one in common with any linked document.
 
-    Shingles that no other document has take up room among the rarest, but are not returned.
+    Shingles that no other document has take up room among the rarest, but are not returned. If a
+    shingle is the rarest that two documents share, their overlap is at most its rank in either. Its
+    ``reach`` is the size of the largest partner for which that is enough.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,23 +231,50 @@ def _rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity: Similarit
     shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
-    return ranked.where(100 * F.col("rank") >= similarity.percent * F.col("size")).drop("count", "rank")
+    rarest = ranked.where(100 * F.col("rank") >= similarity.percent * F.col("size"))
+    reach = F.expr(f"rank * {100 + similarity.percent} DIV {similarity.percent} - size")
+    return rarest.withColumn("reach", reach).drop("count", "rank")
+
+
+def _centres(rare: DataFrame) -> DataFrame:
+    """Per shingle of several components: bounds on its holders, and the one with the least text of its own."""
+    holder = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "doc_id", "component", "size", "reach")
+    summary = rare.groupBy("shingle").agg(
+        F.max(holder).alias("centre"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+        (F.min("component") != F.max("component")).alias("mixed"),
+    )
+    return summary.where("mixed")
 
 
-def _pairs_across_components(rare: DataFrame) -> DataFrame:
-    """Documents of different components with a rare shingle in common.
+def _possible_holders(rare: DataFrame, centres: DataFrame) -> DataFrame:
+    """The holders of a shingle that may have a partner among the others, each with the ``centre``."""
+    possible = rare.join(centres, "shingle").where("reach >= least_size AND size <= most_reach")
+    return possible.select(*rare.columns, "centre")
 
-    Only those outside a shingle's largest component look for partners, so a large group of near
-    copies is never joined with itself.
-    """
-    holders = rare.groupBy("shingle", "component").count()
-    largest = holders.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = rare.join(largest, "shingle").where("component != largest").alias("a")
-    pairs = outsiders.join(rare.alias("b"), "shingle").where("b.component = a.largest OR b.component < a.component")
+
+def _pairs_with_centres(holders: DataFrame) -> DataFrame:
+    pairs = holders.where("component != centre.component AND size <= centre.reach AND centre.size <= reach")
+    return pairs.select("centre.doc_id", "centre.size", "doc_id", "size")
+
+
+def _largest_components(holders: DataFrame) -> DataFrame:
+    sizes = holders.groupBy("shingle", "component").count()
+    return sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+
+
+def _pairs_across_components(holders: DataFrame, largest: DataFrame) -> DataFrame:
+    """Only holders outside a shingle's largest component look for partners, so that one is never joined with itself."""
+    outsiders = holders.join(largest, "shingle").where("component != largest").hint("rebalance")
+    pairs = outsiders.alias("a").join(holders.alias("b"), "shingle").where("a.size <= b.reach AND b.size <= a.reach")
+    pairs = pairs.where("b.component = a.largest OR b.component < a.component")
     return pairs.select("a.doc_id", "a.size", "b.doc_id", "b.size")
 
 
-def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """``rows`` with each id in ``column`` replaced by the id of its component."""
-    joined = rows.join(components.toDF(column, "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+def _relabelled(rows: DataFrame, column: str, *merges: DataFrame) -> DataFrame:
+    """``rows`` with each id in ``column`` replaced by its component, in each of the ``merges`` in turn."""
+    for components in merges:
+        joined = rows.join(components.toDF(column, "root"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    return rows

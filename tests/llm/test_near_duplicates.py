@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from sinkready.llm import jobs, near_duplicates
 from sinkready.llm.components import connected_components
@@ -29,7 +30,7 @@ def brute_force(texts):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     common = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     links = [(a, b) for (a, b), n in common.items() if n and 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)]
-    return {(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()}
+    return {(n, len(sets[n]), least, n == least) for n, least in least_reachable(sets, links).items()}
 
 
 def edited(text, seed, edits):
@@ -39,6 +40,19 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each pass verifies."""
+    counts, verify = [], near_duplicates._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
 def test_signatures_are_the_minima_under_circular_shifts_of_one_permutation():
     minhash = CirculantMinHash(6, seed=3)
     (hashes,) = Similarity().shingle_sets(pa.array([prose(1, 1_200)]))
@@ -55,22 +69,28 @@ def test_components_of_a_shuffled_path_a_star_and_repeated_links(spark):
     assert found == {node: least for node, least in expected.items() if node != least}
 
 
-def test_copies_chains_threshold_cases_and_a_common_passage(spark, monkeypatch):
+def test_copies_chains_threshold_cases_and_a_common_passage(spark, verified):
     base, passage = prose(1, 150), prose(2, 60)
     numbered = [f"w{number}" for number in range(400)]
     texts = [f"{passage} {prose(100 + n, 25)}" for n in range(80)]
     texts += [edited(texts[70], 1, 1), *(edited(base, n, 1 + n % 5) for n in range(40)), base, base.upper(), base]
     texts += [" ".join(numbered[start : start + 104]) for start in (36, 0, 24, 12, 48)]
-    texts += [" ".join(numbered[200:stop]) for stop in (244, 234)] + [" ".join(numbered[300:stop]) for stop in (344, 333)]
+    texts += [" ".join(numbered[200:stop]) for stop in (244, 234)]
+    texts += [" ".join(numbered[300:stop]) for stop in (344, 333)]
     texts += [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a b", "a b"]
 
-    verified, verify = [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
     found = find_near_duplicates(documents(spark, texts)).drop("text")
     assert set(tuples_of(found)) == brute_force(dict(enumerate(texts)))
     assert sum(verified) < 80 * 79 / 2 / 2
 
 
+def test_documents_on_both_sides_of_the_threshold_around_one_passage_are_not_paired_off(spark, verified):
+    texts = [" ".join([prose(3, 104), *(f"own{n}-{k}" for k in range(32 - n % 23))]) for n in range(300)]
+    found = find_near_duplicates(documents(spark, texts)).drop("text")
+    assert set(tuples_of(found)) == brute_force(dict(enumerate(texts)))
+    assert sum(verified[1:]) < len(texts)
+
+
 def test_a_link_is_found_although_its_only_bucket_is_led_by_a_stranger(spark):
     passage = prose(5, 100)
     texts = [f"{passage} {prose(6, 50)}", f"{passage} {prose(7, 50)}", f"{passage} {prose(7, 49)}"]
