@@ -1,12 +1,10 @@
-"""Conventions that all corpus operators share: identity of rows, result columns and stored steps."""
+"""Conventions that all corpus operators share: the identity of rows, and the place of result columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinkready import storage
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -19,9 +17,9 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     rows = rows.where(F.col(key).isNotNull())
     if not rows.groupBy(key).count().where("count > 1").count():
         return rows
-    whole = F.struct("*")
+    packed = rows.select(key, F.struct("*").alias("row"))
     chosen = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row")))
-    return rows.select(key, whole.alias("row")).groupBy(key).agg(chosen.alias("row")).select("row.*")
+    return packed.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
 def unused_name(rows: DataFrame, name: str = "_step") -> str:
@@ -42,14 +40,3 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``results``, which has at most one row per ``doc_id``."""
     return docs.drop(*results.drop("doc_id").columns).join(results, "doc_id", "left")
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` as a table in the shared folder, where it survives executors.
-
-    This is for tables that a lazy result still reads. It stays until that folder's retention
-    takes it; steps that end within an operator use ``storage.staged`` instead.
-    """
-    folder = storage.new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
