@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ LABELS = ("quality", "toxic")
 _SYMBOLS = list(b"#*$%&|<>")
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 _BUCKET_BITS = 24
+_PAGE_BITS = 7
 _CHARACTERS_AT_ONCE = 2**18
 _CALIBRATION_SHARE = 4
 _PENALTIES = np.array([0.3, 0.1, 0.03, 0.01])
@@ -125,7 +126,9 @@ def score_quality(
     return with_fields(docs, score.asNondeterministic()("text"))
 
 
-def _scored(texts: list, counter: _BucketCounter, classifiers: Sequence[Classifier], thresholds: Thresholds) -> pa.Array:
+def _scored(
+    texts: list, counter: _BucketCounter, classifiers: Sequence[Classifier], thresholds: Thresholds
+) -> pa.Array:
     columns = dict(zip(MEASURES, np.array([_measures(*text) for text in texts], np.int64).T))
     probabilities = dict.fromkeys(LABELS, np.full(len(texts), np.nan))
     for classifier, counts in zip(classifiers, counter.count(texts)):
@@ -161,15 +164,30 @@ def _buckets(text: str, words: np.ndarray) -> Iterator[np.ndarray]:
                 yield (ngram_hashes(items[start : start + _CHARACTERS_AT_ONCE + n - 1], n) >> shift).view(np.int64)
 
 
+def _distinct_buckets(text: str, words: np.ndarray) -> np.ndarray:
+    parts = (distinct_sorted(buckets.astype(np.int32)) for buckets in _buckets(text, words))
+    return distinct_sorted(np.concatenate([np.empty(0, np.int32), *parts]))
+
+
 class _BucketCounter:
-    """Counts n-grams in several lists of buckets, in one pass over a text."""
+    """Counts n-grams in several lists of buckets, in one pass over a text.
+
+    The column of a bucket is looked up in two steps, since few pages of buckets hold a wanted one.
+    Page 0 and column 0 take all others.
+    """
 
     def __init__(self, lists: Sequence[np.ndarray]):
         wanted = np.unique(np.concatenate([np.empty(0, np.int64), *lists]))
+        pages = np.unique(wanted >> _PAGE_BITS)
         self._width = len(wanted) + 1
-        self._column = np.zeros(2**_BUCKET_BITS, np.min_scalar_type(self._width))
-        self._column[wanted] = np.arange(1, self._width)
-        self._lists = [self._column[buckets] for buckets in lists]
+        self._page_start = np.zeros(2 ** (_BUCKET_BITS - _PAGE_BITS), np.int32)
+        self._page_start[pages] = np.arange(1, len(pages) + 1) << _PAGE_BITS
+        self._column = np.zeros((len(pages) + 1) << _PAGE_BITS, np.min_scalar_type(self._width))
+        self._column[self._slots(wanted)] = np.arange(1, self._width)
+        self._lists = [self._column[self._slots(buckets)] for buckets in lists]
+
+    def _slots(self, buckets: np.ndarray) -> np.ndarray:
+        return self._page_start.take(buckets >> _PAGE_BITS) + (buckets & (2**_PAGE_BITS - 1))
 
     def count(self, texts: Sequence[tuple[str, np.ndarray]]) -> list[np.ndarray]:
         """For each list, a matrix of texts by buckets."""
@@ -178,7 +196,7 @@ class _BucketCounter:
         counts = np.zeros((len(texts), self._width), np.int64)
         for row, text in zip(counts, texts):
             for buckets in _buckets(*text):
-                row += np.bincount(self._column.take(buckets), minlength=self._width)
+                row += np.bincount(self._column.take(self._slots(buckets)), minlength=self._width)
         return [counts[:, columns].astype(np.float32) for columns in self._lists]
 
 
@@ -199,11 +217,12 @@ def _telling_buckets(sample: DataFrame, labels: Sequence[str], limit: int) -> di
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                sets = [distinct_sorted(np.concatenate([[0], *_buckets(*text)])) for text in _with_words(texts)]
-                buckets, places = np.unique(np.concatenate(sets), return_inverse=True)
-                members = (np.repeat(batch[name][rows].to_pylist(), [*map(len, sets)]) for name in classes)
-                counts = [np.bincount(places[member], minlength=len(buckets)) for member in members]
-                yield pa.record_batch([buckets, *counts], ["bucket", *classes])
+                sets = [_distinct_buckets(*text) for text in _with_words(texts)]
+                buckets, counts = distinct_sorted(np.concatenate(sets)), []
+                for name in classes:
+                    members = np.sort(np.concatenate([buckets[:0], *compress(sets, batch[name][rows].to_pylist())]))
+                    counts.append(np.diff(np.searchsorted(members, buckets), append=len(members)))
+                yield pa.record_batch([buckets.astype(np.int64), *counts], ["bucket", *classes])
 
     partial = flagged.mapInArrow(count_documents, ", ".join(f"{name} BIGINT" for name in ["bucket", *classes]))
     telling = {}
