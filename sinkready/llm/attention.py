@@ -11,6 +11,7 @@ It is sized to be trained on and to score a whole corpus on CPUs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sinkready.llm.batches import bounds_of
 
 _WINDOWS_AT_ONCE = 128
-_MAX_LOGIT = 30
+_SAFE_TOTAL = 1e20
+_TINY = np.finfo(np.float32).tiny
+
+# A batch's dense products are made in this many slabs, each small enough for BLAS to skip its packing step.
+_SLABS = 16
 
 
 @dataclass(frozen=True)
@@ -38,21 +43,22 @@ class Architecture:
         if not 0 < self.stride < self.window or self.classes < 4:
             raise ValueError("windows must overlap, and there must be at least 4 classes")
 
-    def parts(self, flat: np.ndarray | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """A vector of all weights, by default zeros, and named views of it."""
-        shapes = {
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """Those of the weights. The last row of ``feed_forward`` is its bias."""
+        return {
             "embedding": (self.classes + self.embedded_subwords, self.width),
             "query": (self.width, self.width),
+            "feed_forward": (2 * self.width + 1, self.hidden),
+            "output": (self.hidden, self.classes),
+            "output_bias": (1, self.classes),
             "distance": (self.window,),
-            "own": (self.hidden, self.width),
-            "attended": (self.hidden, self.width),
-            "hidden_bias": (self.hidden, 1),
-            "output": (self.classes, self.hidden),
-            "output_bias": (self.classes, 1),
         }
-        bounds = bounds_of([np.prod(shape) for shape in shapes.values()])
-        flat = np.zeros(bounds[-1], np.float32) if flat is None else flat
-        return flat, {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, bounds[1:]))}
+
+    def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Named views of a vector of all weights."""
+        shapes = self.shapes()
+        pieces = np.split(flat, np.cumsum([*map(math.prod, shapes.values())]))
+        return {name: piece.reshape(shapes[name]) for name, piece in zip(shapes, pieces)}
 
 
 class Network:
@@ -67,17 +73,16 @@ class Network:
         self.row_of = self.class_of.copy()
         frequent = np.argsort(-mass, kind="stable")[: shape.embedded_subwords]
         self.row_of[frequent] = shape.classes + np.arange(len(frequent))
-        self._distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
 
-        self.weights, parts = shape.parts()
-        random = np.random.default_rng(seed)
-        for name, scale in (("embedding", 0.3), ("query", 0.05), ("own", 0.3), ("attended", 0.3), ("output", 0.05)):
+        self.weights = np.zeros(sum(map(math.prod, shape.shapes().values())), np.float32)
+        parts, random = shape.parts(self.weights), np.random.default_rng(seed)
+        for name, scale in (("embedding", 0.3), ("query", 0.05), ("feed_forward", 0.3), ("output", 0.05)):
             parts[name][:] = random.normal(0, scale, parts[name].shape)
         parts["distance"][:] = -0.7 * np.abs(np.arange(shape.window) - 1)
-        parts["output_bias"][:, 0] = np.log(class_mass / class_mass.mean())
+        parts["feed_forward"][-1], parts["output_bias"][:] = 0, np.log(class_mass / class_mass.mean())
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of ``window + 1`` ids, how many of the last ``stride`` in each are real, and the bounds of texts in rows.
+        """Rows of ``window + 1`` ids, how many of each row's last ``stride`` are real, and the texts' bounds.
 
         Every id is among these in exactly one row. End marks fill the room before and after a text.
         """
@@ -96,86 +101,92 @@ class Network:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows, real, row_bounds = self.windows(ids, bounds)
-        sums = np.empty(len(windows))
-        for rows in _blocks(len(windows)):
-            step = _Pass(self, windows[rows], real[rows])
-            sums[rows] = step.log_probabilities().reshape(-1, self.shape.stride).sum(axis=1, dtype=np.float64)
+        sums = np.concatenate([batch.log_probabilities() for batch in Batch(self).over(windows, real)])[: len(windows)]
         return np.add.reduceat(sums, row_bounds[:-1]) + np.add.reduceat(self.log_share[ids], bounds[:-1])
 
-    def gradient(self, windows: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """That of the mean negative log-probability of the real ids, as a vector like ``weights``."""
-        return _Pass(self, windows, real).gradient()
-
-    def attention_bias(self, by_distance: np.ndarray) -> np.ndarray:
-        """For each predicted place and each place of the window, the bias, or minus infinity for the future."""
-        return np.where(self._distances >= 0, by_distance[self._distances], np.float32(-np.inf))
-
-    def by_distance(self, values: np.ndarray) -> np.ndarray:
-        visible = self._distances >= 0
-        return np.bincount(self._distances[visible], values[visible], self.shape.window)
-
 
-class _Pass:
-    """The activations for a batch of windows. From the hidden layer on, each column is one predicted place."""
-
-    def __init__(self, network: Network, windows: np.ndarray, real: np.ndarray):
-        self.network, shape = network, network.shape
-        self.w = w = shape.parts(network.weights)[1]
-        self.is_real = (np.arange(shape.stride) < real[:, None]).ravel()
-        self.rows = network.row_of.take(windows[:, :-1])
+class Batch:
+    """The network's activations for a fixed number of windows. Views and buffers are set up once and reused."""
+
+    def __init__(self, network: Network):
+        self.network, self.shape, shape = network, network.shape, network.shape
+        self.flat_gradient = np.zeros_like(network.weights)
+        self.w, self.g = shape.parts(network.weights), shape.parts(self.flat_gradient)
+        self.distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        self.is_visible = self.distances >= 0
+        self.cells = np.arange(self.w["embedding"].size).reshape(-1, shape.width)
+
+        places, kind = (_WINDOWS_AT_ONCE, shape.stride), network.weights.dtype
+        self.first_logits = np.arange(math.prod(places)) * shape.classes
+        # Per place: its own embedding, what it attended to, and a 1 for the bias.
+        self.inputs = np.ones((*places, 2 * shape.width + 1), kind)
+        self.zeros = np.zeros((*places, shape.hidden), kind)
+        self.place_ones, self.window_ones = np.ones(math.prod(places), kind), np.ones((shape.window,) * 2, kind)
+
+    def over(self, windows: np.ndarray, real: np.ndarray) -> Iterator[Batch]:
+        """This batch, run forward on each stretch of windows in turn. The last is filled up with empty windows."""
+        filler = -len(windows) % _WINDOWS_AT_ONCE
+        windows = np.pad(windows, ((0, filler), (0, 0)))
+        is_real = np.arange(self.shape.stride) < np.pad(real, (0, filler))[:, None]
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            self.is_real = is_real[start : start + _WINDOWS_AT_ONCE]
+            self._forward(windows[start : start + _WINDOWS_AT_ONCE])
+            yield self
+
+    def _forward(self, windows: np.ndarray) -> None:
+        w, stride, width = self.w, self.shape.stride, self.shape.width
+        self.rows = self.network.row_of.take(windows[:, :-1])
         self.keys = w["embedding"].take(self.rows, axis=0)
-        self.own = self.keys[:, -shape.stride :].reshape(-1, shape.width)
-        self.queries = (self.own @ w["query"]).reshape(-1, shape.stride, shape.width)
-
-        scores = self.queries @ self.keys.transpose(0, 2, 1)
-        np.clip(scores, -_MAX_LOGIT, _MAX_LOGIT, out=scores)
-        scores += network.attention_bias(w["distance"])
-        self.attention = np.exp(scores, out=scores)
-        self.attention /= _row_sums(self.attention)
-        self.attended = (self.attention @ self.keys).reshape(-1, shape.width)
-
-        hidden = w["own"] @ self.own.T
-        hidden += w["attended"] @ self.attended.T
-        hidden += w["hidden_bias"]
-        self.hidden = np.clip(hidden, 0, np.inf, out=hidden)
-        logits = w["output"] @ self.hidden
-        logits += w["output_bias"]
-        self.odds = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        self.totals = np.ones(shape.classes, np.float32) @ self.odds
-        places = len(self.totals)
-        self.targets = network.class_of.take(windows[:, -shape.stride :]).ravel() * places + np.arange(places)
+        self.own = self.inputs[..., :width]
+        self.own[:] = self.keys[:, -stride:]
+        self.queries = _dense(self.own, w["query"])
+
+        self.keys_across = np.ascontiguousarray(self.keys.mT)
+        scores = self.queries @ self.keys_across
+        scores += np.where(self.is_visible, w["distance"][self.distances], -np.inf)
+        self.attention, totals = _softmax_parts(scores)
+        self.attention /= np.repeat(totals, self.shape.window).reshape(scores.shape)
+        np.matmul(self.attention, self.keys, out=self.inputs[..., width:-1])
+
+        self.hidden = _dense(self.inputs, w["feed_forward"])
+        np.maximum(self.hidden, self.zeros, out=self.hidden)
+        logits = _dense(self.hidden, w["output"])
+        logits += w["output_bias"].repeat(stride, axis=0)
+        self.odds, self.totals = _softmax_parts(logits)
+        self.targets = self.first_logits + self.network.class_of.take(windows[:, -stride:]).ravel()
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.odds.take(self.targets) / self.totals) * self.is_real
+        """Per window, that of the classes of its real ids."""
+        logs = np.log(np.maximum(self.odds.take(self.targets) / self.totals, _TINY), dtype=np.float64)
+        return logs.reshape(self.is_real.shape).sum(axis=1, where=self.is_real)
 
     def gradient(self) -> np.ndarray:
-        shape, w = self.network.shape, self.w
-        flat, g = shape.parts(np.zeros_like(self.network.weights))
-        share = self.is_real / self.is_real.sum(dtype=flat.dtype)
-        ones = np.ones_like(share)
-
+        """That of the mean negative log-probability of the real ids, as a vector like the network's weights."""
+        w, g, width = self.w, self.g, self.shape.width
+        share = self.is_real.ravel() / self.is_real.sum(dtype=self.odds.dtype)
         logits = self.odds
-        logits *= share / self.totals
+        logits *= (share / self.totals).reshape(*self.is_real.shape, 1)
         logits.ravel()[self.targets] -= share
-        g["output"][:], g["output_bias"][:, 0] = logits @ self.hidden.T, logits @ ones
-        hidden = w["output"].T @ logits
-        hidden *= self.hidden > 0
-        g["own"][:], g["attended"][:], g["hidden_bias"][:, 0] = hidden @ self.own, hidden @ self.attended, hidden @ ones
-
-        attended = (hidden.T @ w["attended"]).reshape(self.queries.shape)
-        scores = attended @ self.keys.transpose(0, 2, 1)
-        scores -= _row_sums(scores * self.attention)
+        g["output"][:] = _outer_sum(self.hidden, logits)
+        g["output_bias"][:] = self.place_ones @ logits.reshape(-1, self.shape.classes)
+        sums = _dense(logits, w["output"].T)
+        sums *= self.hidden > self.zeros
+        g["feed_forward"][:] = _outer_sum(self.inputs, sums)
+
+        attended = _dense(sums, w["feed_forward"][width:-1].T)
+        scores = attended @ self.keys_across
+        scores -= _dense(scores * self.attention, self.window_ones)
         scores *= self.attention
-        g["distance"][:] = self.network.by_distance(scores.sum(axis=0))
-        queries = (scores @ self.keys).reshape(self.own.shape)
-        g["query"][:] = self.own.T @ queries
+        g["distance"][:] = np.bincount(self.distances[self.is_visible], scores.sum(axis=0)[self.is_visible])
+        queries = scores @ self.keys
+        g["query"][:] = _outer_sum(self.own, queries)
 
-        keys = self.attention.transpose(0, 2, 1) @ attended
-        keys += scores.transpose(0, 2, 1) @ self.queries
-        keys[:, -shape.stride :] += (hidden.T @ w["own"] + queries @ w["query"].T).reshape(self.queries.shape)
-        for column, values in zip(g["embedding"].T, keys.reshape(-1, shape.width).T):
-            column[:] = np.bincount(self.rows.ravel(), values, len(column))
-        return flat
+        keys = self.attention.mT @ attended
+        keys += scores.mT @ self.queries
+        keys[:, -self.shape.stride :] += _dense(sums, w["feed_forward"][:width].T) + _dense(queries, w["query"].T)
+        g["embedding"][:] = 0
+        np.add.at(g["embedding"].ravel(), self.cells.take(self.rows, axis=0).ravel(), keys.ravel())
+        return self.flat_gradient
 
 
 class Trainer:
@@ -189,27 +200,40 @@ class Trainer:
         """One pass over all windows of these texts, in random order."""
         windows, real, _ = self.network.windows(ids, bounds)
         order = self._random.permutation(len(windows))
-        for rows in _blocks(len(windows)):
-            self._step(self.network.gradient(windows[order[rows]], real[order[rows]]))
+        for batch in Batch(self.network).over(windows[order], real[order]):
+            self._step(batch.gradient())
 
     def _step(self, gradient: np.ndarray) -> None:
+        """The moments are kept as decaying sums, and the rate turns them into means."""
         # The tiny offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
         gradient += 1e-15
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.network.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
+        self.network.weights -= rate * self._mean / (np.sqrt(self._square, out=gradient) + 1e-6)
+
+
+def _dense(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    slabs = inputs.reshape(_SLABS, -1, inputs.shape[-1])
+    return (slabs @ np.ascontiguousarray(weights)).reshape(*inputs.shape[:-1], -1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, repeated along it. For short rows a matrix product does this fastest."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones((size, size), values.dtype)).reshape(values.shape)
+def _outer_sum(inputs: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The gradient of a dense layer's weights, from its inputs and the gradient of its outputs."""
+    return (inputs.reshape(_SLABS, -1, inputs.shape[-1]).mT @ outputs.reshape(_SLABS, -1, outputs.shape[-1])).sum(0)
 
 
-def _blocks(count: int) -> Iterator[slice]:
-    return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, count, _WINDOWS_AT_ONCE))
+def _softmax_parts(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials, and their sums along the last axis. Rows are shifted only if one nears the range's ends."""
+    with np.errstate(over="ignore"):
+        odds = np.exp(logits)
+        totals = odds.reshape(-1, odds.shape[-1]) @ np.ones(odds.shape[-1], odds.dtype)
+    if totals.max() > _SAFE_TOTAL or totals.min() < 1 / _SAFE_TOTAL:
+        return _softmax_parts(logits - logits.max(axis=-1, keepdims=True))
+    return odds, totals
 
 
 def _classes(mass: np.ndarray, begins_word: np.ndarray, count: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sinkready.llm import jobs
-from sinkready.llm.attention import Architecture, Network, Trainer
+from sinkready.llm.attention import Architecture, Batch, Network, Trainer
 from sinkready.llm.batches import bounds_of, words
 from sinkready.llm.language_model import score_language
 from sinkready.llm.subwords import Subwords, read_vocabulary
@@ -67,7 +67,7 @@ def test_the_gradient_matches_finite_differences():
     network, random = tiny_network(), np.random.default_rng(2)
     network.weights = network.weights + random.normal(0, 0.3, len(network.weights))
     ids, start = random.integers(0, 12, 30), network.weights.copy()
-    gradient = network.gradient(*network.windows(ids, np.array([0, 30]))[:2])
+    gradient = next(Batch(network).over(*network.windows(ids, np.array([0, 30]))[:2])).gradient()
     for place in range(len(start)):
         losses = []
         for step in (1e-6, -1e-6):
