@@ -8,22 +8,23 @@ each task runs Adam on its own documents, and Spark averages the tasks' weights
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sinkready.llm.attention import Architecture, Network, Trainer
-from sinkready.llm.batches import bounds_of, chunks, owners, words
+from sinkready.llm.batches import bounds_of, chunks, words
 from sinkready.llm.frames import identified, with_results
 from sinkready.llm.subwords import Subwords, end_id, id_type, read_vocabulary
 from sinkready.storage import staged, stored
 
 _COUNTED_TOGETHER_BYTES = 2**23
-_FREQUENT_WORD_BYTES = 32
+_SPELT_KEY_BYTES = 32
 
 # Shares of the documents, in sixteenths, and learning rates. Tasks drift apart most at the start,
 # so early stages are short.
@@ -52,107 +53,138 @@ def score_language(
     training documents, the models are their priors. Null and repeated ids are treated as in
     ``identified``. The network depends a little on how the input is split into tasks.
 
-    The counts of the ``frequent_words`` commonest words travel to the tasks and all others are
-    joined, so no word is a busy key. That number does not affect the result.
+    Up to ``frequent_words`` of the commonest words are counted within the tasks. Only the others
+    are shuffled, and none of them makes up more than 2 / ``frequent_words`` of the corpus, so no
+    word is a busy key. That number does not affect the result.
     """
     docs = identified(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     ranks = read_vocabulary(vocabulary_path)
-
-    with staged(_word_counts(texts.where(~F.col("held_out")))) as counts:
-        total, distinct, ends = counts.select(
-            F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.sum(F.when(F.col("word") == "", F.col("count")))
-        ).first()
-        short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-        frequent = short.where(F.col("count") > total / frequent_words).toArrow()
-        with staged(_tokenised(texts, frequent, ranks, seed), "stage") as tokenised:
-            network = _trained(tokenised, ranks, shape, epochs, seed)
-            scores = _with_scores(tokenised, network).join(_rare_word_sums(tokenised, counts), "doc_id", "left")
-            scores = scores.fillna(0, ["rare_known", "rare_sum"]).select(
-                "doc_id",
-                "held_out",
-                "n_tokens",
-                (F.col("frequent_known") + F.col("rare_known") + int(bool(ends))).alias("n_known"),
-                F.lit(total).cast("long").alias("train_tokens"),
-                (
-                    F.col("frequent_sum")
-                    + F.col("rare_sum")
-                    + F.log10(F.lit((ends or 0) + 0.5))
-                    - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))
-                ).alias("base_score"),
-                "score",
-                "n_subwords",
-            )
-            return with_results(docs, stored(scores, "language-scores"))
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """(word, count), where the empty word is the end mark."""
+    frequent = _frequent_words(texts, frequent_words)
+
+    with (
+        staged(_tokenised(texts, frequent, ranks, seed), "stage") as tokenised,
+        staged(_rare_word_sums(tokenised)) as rare,
+    ):
+        counts = _training_counts(tokenised, "word_ids", len(frequent))
+        rare_total, rare_distinct = rare.select(F.sum("rare_trained"), F.sum("rare_firsts")).first()
+        total = int(counts.sum()) + (rare_total or 0)
+        distinct = int(np.count_nonzero(counts)) + (rare_distinct or 0)
+        log_mass = F.log10(F.lit(total + 0.5 * (distinct + 1)))
+
+        network = _trained(tokenised, ranks, shape, epochs, seed)
+        scores = _scored(tokenised, counts, network).join(rare, "doc_id", "left").fillna(0, ["rare_known", "rare_sum"])
+        scores = scores.select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            (F.col("frequent_known") + F.col("rare_known")).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("frequent_sum") + F.col("rare_sum") - F.col("n_tokens") * log_mass).alias("base_score"),
+            "score",
+            "n_subwords",
+        )
+        return with_results(docs, stored(scores, "language-scores"))
+
+
+def _frequent_words(texts: DataFrame, limit: int) -> pa.Array:
+    """The keys of at most ``limit`` words, among them all that make up over 2 / ``limit`` of the texts.
+
+    A chunk reports the words that exceed 1 / ``limit`` of it, so a sum lacks at most that share of all words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [pa.table({"word": [""], "count": [len(batch)]})]
             for _, chunk in chunks(batch["text"], _COUNTED_TOGETHER_BYTES):
                 encoded, _ = words(pc.ascii_lower(chunk))
-                parts.append(pa.table([encoded.dictionary, np.bincount(encoded.indices)], schema=parts[0].schema))
-            summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from summed.select(["word", "count_sum"]).to_batches()
+                counts = np.bincount(encoded.indices)
+                is_common = counts * limit > len(encoded)
+                yield pa.record_batch({"word": _keys(encoded.dictionary.filter(is_common)), "count": counts[is_common]})
+                yield pa.record_batch({"word": pa.nulls(1, encoded.dictionary.type), "count": [len(encoded)]})
+
+    partial = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")
+    with staged(partial.groupBy("word").agg(F.sum("count").alias("count"))) as sums:
+        total = sums.where(F.isnull("word")).select(F.sum("count")).first()[0] or 0
+        frequent = sums.where(F.isnotnull("word") & (F.col("count") > total / limit))
+        return frequent.toArrow()["word"].combine_chunks()
 
-    partial = texts.select("text").mapInArrow(count, "word STRING, count_sum BIGINT")
-    return partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
+def _keys(distinct: pa.Array) -> pa.Array:
+    """Names of bounded size: a word itself, or for a long one a space, which no word has, and a 128-bit digest."""
+    is_long = pc.greater(pc.binary_length(distinct), _SPELT_KEY_BYTES)
+    digests = [" " + xxhash.xxh3_128_hexdigest(word.encode()) for word in distinct.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type)) if digests else distinct
 
-def _tokenised(texts: DataFrame, frequent: pa.Table, ranks: dict[bytes, int], seed: int) -> DataFrame:
-    """Per document its subword ids, its part of the baseline for frequent words, its other words, and its stage."""
+
+def _tokenised(texts: DataFrame, frequent: pa.Array, ranks: dict[bytes, int], seed: int) -> DataFrame:
+    """Per document its subword ids, its words' places in ``frequent``, the keys of its other words, and its stage.
+
+    Both lists of ids close with an end mark, the id after the last.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, known = Subwords(ranks), frequent["word"].combine_chunks()
-        logs = np.append(np.log10(frequent["count"].to_numpy() + 0.5), 0)
+        subwords, end = Subwords(ranks), len(frequent)
         for batch in batches:
             for rows, chunk in chunks(batch["text"], _COUNTED_TOGETHER_BYTES):
                 encoded, bounds = words(pc.ascii_lower(chunk))
-                places = pc.index_in(encoded.dictionary, known).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
-                rare_bounds = bounds_of(places < 0)[bounds]
+                keys, used = _keys(encoded.dictionary), encoded.indices.to_numpy()
+                places = pc.index_in(keys, frequent).fill_null(end).to_numpy().astype(id_type(end))[used]
+                is_rare = places == end
+                rare_bounds = bounds_of(is_rare)[bounds]
+                word_bounds = bounds - rare_bounds
+                word_ids = np.insert(places[~is_rare], word_bounds[1:], end)
                 ids, id_bounds = subwords.encode(encoded, bounds)
                 columns = {
                     "doc_id": batch["doc_id"][rows],
                     "held_out": batch["held_out"][rows],
                     "n_tokens": np.diff(bounds) + 1,
-                    "frequent_known": np.diff(bounds - rare_bounds),
-                    "frequent_sum": np.bincount(owners(bounds), logs[places], len(chunk)).astype(np.float64),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, encoded.filter(places < 0).dictionary_decode()),
+                    "word_ids": _packed(word_ids, word_bounds + np.arange(len(bounds))),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, keys.take(used[is_rare])),
                     "n_subwords": np.diff(id_bounds),
-                    "ids": pa.array([part.tobytes() for part in np.split(ids, id_bounds[1:-1])], pa.binary()),
+                    "ids": _packed(ids, id_bounds),
                 }
                 yield pa.record_batch(columns)
 
     tokenised = texts.mapInArrow(
         tokenise,
-        "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, frequent_known BIGINT, frequent_sum DOUBLE,"
-        " rare ARRAY<STRING>, n_subwords BIGINT, ids BINARY",
+        "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, word_ids BINARY, rare ARRAY<STRING>,"
+        " n_subwords BIGINT, ids BINARY",
     )
     lots = [stage for stage, (share, _) in enumerate(_STAGES) for _ in range(share)]
     stage = F.get(F.lit(lots), F.pmod(F.hash(F.lit(seed), "doc_id"), F.lit(len(lots))))
     return tokenised.withColumn("stage", F.when(F.col("held_out"), -1).otherwise(stage))
 
 
-def _rare_word_sums(tokenised: DataFrame, counts: DataFrame) -> DataFrame:
-    rare = tokenised.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-    return rare.groupBy("doc_id").agg(
-        F.count("count").alias("rare_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_sum")
+def _rare_word_sums(tokenised: DataFrame) -> DataFrame:
+    """Per document, its rare words' part of the baseline, of the training tokens and of the distinct ones."""
+    training_first = Window.partitionBy("word").orderBy("held_out")
+    all_uses = training_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_trained = ~F.col("held_out")
+    uses = tokenised.select("doc_id", "held_out", F.explode("rare").alias("word")).withColumns(
+        {"count": F.count_if(is_trained).over(all_uses), "use": F.row_number().over(training_first)}
+    )
+    return uses.groupBy("doc_id").agg(
+        F.count_if(F.col("count") > 0).alias("rare_known"),
+        F.sum(F.log10(F.col("count") + 0.5)).alias("rare_sum"),
+        F.count_if(is_trained).alias("rare_trained"),
+        F.count_if(is_trained & (F.col("use") == 1)).alias("rare_firsts"),
     )
 
 
+def _training_counts(tokenised: DataFrame, column: str, end: int) -> np.ndarray:
+    """How often the training documents have each id up to ``end`` in a packed column."""
+
+    def count(texts: Iterator[tuple]) -> np.ndarray:
+        return sum((np.bincount(ids, minlength=end + 1) for ids, _ in texts), np.zeros(end + 1))
+
+    return _summed_over_tasks(tokenised.where("stage >= 0").select(F.col(column).alias("ids")), count, end, end + 1)
+
+
 def _trained(tokenised: DataFrame, ranks: dict[bytes, int], shape: Architecture, epochs: int, seed: int) -> Network:
     end = end_id(ranks)
     begins_word = np.zeros(end + 1, bool)
     begins_word[[end, *(rank for token, rank in ranks.items() if token.startswith(b" "))]] = True
-
-    def count_subwords(texts: Iterator[tuple]) -> np.ndarray:
-        return sum((np.bincount(ids, minlength=end + 1) for ids, _ in texts), np.zeros(end + 1))
-
-    counts = _summed_over_tasks(tokenised.where("stage >= 0"), count_subwords, end, end + 1)
-    network = Network(shape, counts, begins_word, seed)
+    network = Network(shape, _training_counts(tokenised, "ids", end), begins_word, seed)
     for stage, (_, rate) in [*enumerate(_STAGES)] * epochs:
         _train_stage(network, tokenised.where(F.col("stage") == stage), rate, seed)
     return network
@@ -173,7 +205,7 @@ def _train_stage(network: Network, share: DataFrame, rate: float, seed: int) ->
         network.weights[:] = sums[:-1] / sums[-1]
 
 
-def _summed_over_tasks(tokenised: DataFrame, work, end: int, size: int) -> np.ndarray:
+def _summed_over_tasks(tokenised: DataFrame, work: Callable, end: int, size: int) -> np.ndarray:
     """The sum of the vectors that ``work`` makes of each task's texts. Spark adds them up, element by element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,14 +218,29 @@ def _summed_over_tasks(tokenised: DataFrame, work, end: int, size: int) -> np.nd
     return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size)
 
 
-def _with_scores(tokenised: DataFrame, network: Network) -> DataFrame:
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _scored(tokenised: DataFrame, counts: np.ndarray, network: Network) -> DataFrame:
+    """Per document the network's score, and the part of the baseline for the words with these ``counts``."""
+    carried = ["doc_id", "held_out", "n_tokens", "n_subwords"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_word = {"frequent_known": (counts > 0).astype(np.int64), "frequent_sum": np.log10(counts + 0.5)}
         for batch in batches:
-            for ids, bounds in _unpacked(batch, network.end):
-                yield pa.array(network.log_probabilities(ids, bounds) / np.log(10))
+            scored, texts = batch.select(carried), list(_unpacked(batch["word_ids"], len(counts) - 1))
+            for name, values in per_word.items():
+                sums = [np.add.reduceat(values[ids], bounds[:-1]) for ids, bounds in texts]
+                scored = scored.append_column(name, pa.array(np.concatenate(sums)))
+            logs = [network.log_probabilities(*chunk) for chunk in _unpacked(batch["ids"], network.end)]
+            yield scored.append_column("score", pa.array(np.concatenate(logs) / np.log(10)))
+
+    return tokenised.select(*carried, "word_ids", "ids").mapInArrow(
+        score,
+        "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_subwords BIGINT,"
+        " frequent_known BIGINT, frequent_sum DOUBLE, score DOUBLE",
+    )
+
 
-    return tokenised.withColumn("score", score("ids"))
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(ids, bounds[1:-1])], pa.binary())
 
 
 def _unpacked(packed: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
