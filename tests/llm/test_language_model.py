@@ -93,6 +93,14 @@ def test_the_baseline_is_exact_for_odd_texts_wherever_counts_are_looked_up(spark
     assert_baseline(by_id(found), dict(enumerate(texts)), lambda doc_id: doc_id % 3 == 0)
 
 
+@pytest.mark.parametrize("frequent_words", [1, 20])
+def test_the_baseline_is_exact_for_busy_words_that_are_long_or_only_held_out(spark, frequent_words):
+    stem = "é" * 40
+    texts = [f"{stem}a " * 50 + f"{stem}{n % 4} " + ("unseen " * 60 if n % 3 == 0 else "seen") for n in range(12)]
+    found = score_language(documents(spark, texts), F.col("doc_id") % 3 == 0, frequent_words=frequent_words)
+    assert_baseline(by_id(found), dict(enumerate(texts)), lambda doc_id: doc_id % 3 == 0)
+
+
 def test_the_job_learns_from_four_fifths_and_generalises_to_the_rest(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in load(data_dir, "documents")[0]}
     found = by_id(jobs.language_scores(spark, data_dir))
