@@ -164,6 +164,17 @@ def test_state_stores_are_set_without_touching_the_callers_session(spark, arrive
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_state_stores_are_set_after_a_second_builder_named_other_launch_options(spark, arrive):
+    option = "spark.driver.extraJavaOptions"
+    at_launch = spark.conf.get(option)
+    spark.builder.config(option, "-Dasked.too.late=true").getOrCreate()
+    try:
+        own = with_state_stores(arrive(topic(spark, (1, 0, 0, None))), 3).sparkSession
+    finally:
+        spark.builder.config(option, at_launch).getOrCreate()
+    assert own.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_a_mirror_deletes_grows_and_ignores_stale_changes(spark, folder):
     schemas = registry(spark, ("a", record(id="int", old="string")), ("a", record(id="int", tags=array("int"))))
     mirror = DatabaseMirror(spark, default_url(spark), "things", folder, PLAIN_JSON)
