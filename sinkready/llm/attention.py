@@ -12,7 +12,7 @@ It is sized to be trained on and to score a whole corpus on CPUs:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sinkready.llm.batches import bounds_of
 
 _WINDOWS_AT_ONCE = 128
-_SAFE_TOTAL = 1e20
+_CACHE_LINE_BYTES = 64
+_SAFE_TOTAL = 1e15
 _TINY = np.finfo(np.float32).tiny
 
 # A batch's dense products are made in this many slabs, each small enough for BLAS to skip its packing step.
@@ -102,26 +103,39 @@ class Network:
         """The natural logarithm of each text's probability."""
         windows, real, row_bounds = self.windows(ids, bounds)
         sums = np.concatenate([batch.log_probabilities() for batch in Batch(self).over(windows, real)])[: len(windows)]
-        return np.add.reduceat(sums, row_bounds[:-1]) + np.add.reduceat(self.log_share[ids], bounds[:-1])
+        return np.add.reduceat(sums, row_bounds[:-1])
 
 
 class Batch:
-    """The network's activations for a fixed number of windows. Views and buffers are set up once and reused."""
+    """The network's activations for a fixed number of windows.
+
+    The layers are so small that moving their results costs more than computing them. Every step
+    therefore writes into an aligned buffer that is set up once and stays in the processor's cache.
+    """
 
     def __init__(self, network: Network):
         self.network, self.shape, shape = network, network.shape, network.shape
-        self.flat_gradient = np.zeros_like(network.weights)
+        self.flat_gradient = _aligned_zeros(network.weights.shape, network.weights.dtype)
         self.w, self.g = shape.parts(network.weights), shape.parts(self.flat_gradient)
-        self.distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
-        self.is_visible = self.distances >= 0
+        kind, places = network.weights.dtype, _WINDOWS_AT_ONCE * shape.stride
+
+        distances = (np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)).ravel()
+        self.distances, self.mask = np.maximum(distances, 0), np.where(distances < 0, -np.inf, 0).astype(kind)
         self.cells = np.arange(self.w["embedding"].size).reshape(-1, shape.width)
+        self.first_logits = np.arange(places) * shape.classes
+        self.place_ones, self.window_ones = np.ones(places, kind), np.ones(shape.window, kind)
+        self.width_to_window = np.ones((shape.width, shape.window), kind)
+
+        def buffers(count: int, rows: int, columns: int) -> list[np.ndarray]:
+            return [_aligned_zeros((_WINDOWS_AT_ONCE, rows, columns), kind) for _ in range(count)]
 
-        places, kind = (_WINDOWS_AT_ONCE, shape.stride), network.weights.dtype
-        self.first_logits = np.arange(math.prod(places)) * shape.classes
-        # Per place: its own embedding, what it attended to, and a 1 for the bias.
-        self.inputs = np.ones((*places, 2 * shape.width + 1), kind)
-        self.zeros = np.zeros((*places, shape.hidden), kind)
-        self.place_ones, self.window_ones = np.ones(math.prod(places), kind), np.ones((shape.window,) * 2, kind)
+        self.keys, self.spare_keys = buffers(2, shape.window, shape.width)
+        (self.keys_across,) = buffers(1, shape.width, shape.window)
+        self.own, self.queries, self.attended, self.spare_own = buffers(4, shape.stride, shape.width)
+        self.attention, self.scores, self.spare_scores = buffers(3, shape.stride, shape.window)
+        self.hidden, self.spare_hidden = buffers(2, shape.stride, shape.hidden)
+        (self.odds,) = buffers(1, shape.stride, shape.classes)
+        self.slab_bias, self.slab_zeros = _aligned_zeros((2, places // _SLABS, shape.hidden), kind)
 
     def over(self, windows: np.ndarray, real: np.ndarray) -> Iterator[Batch]:
         """This batch, run forward on each stretch of windows in turn. The last is filled up with empty windows."""
@@ -129,64 +143,97 @@ class Batch:
         windows = np.pad(windows, ((0, filler), (0, 0)))
         is_real = np.arange(self.shape.stride) < np.pad(real, (0, filler))[:, None]
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            self.is_real = is_real[start : start + _WINDOWS_AT_ONCE]
-            self._forward(windows[start : start + _WINDOWS_AT_ONCE])
+            stretch = slice(start, start + _WINDOWS_AT_ONCE)
+            self.is_real = is_real[stretch]
+            self._attend(windows[stretch, :-1].astype(np.intp))
+            self._predict(windows[stretch, -self.shape.stride :].astype(np.intp).ravel())
             yield self
 
-    def _forward(self, windows: np.ndarray) -> None:
-        w, stride, width = self.w, self.shape.stride, self.shape.width
-        self.rows = self.network.row_of.take(windows[:, :-1])
-        self.keys = w["embedding"].take(self.rows, axis=0)
-        self.own = self.inputs[..., :width]
-        self.own[:] = self.keys[:, -stride:]
-        self.queries = _dense(self.own, w["query"])
-
-        self.keys_across = np.ascontiguousarray(self.keys.mT)
-        scores = self.queries @ self.keys_across
-        scores += np.where(self.is_visible, w["distance"][self.distances], -np.inf)
-        self.attention, totals = _softmax_parts(scores)
-        self.attention /= np.repeat(totals, self.shape.window).reshape(scores.shape)
-        np.matmul(self.attention, self.keys, out=self.inputs[..., width:-1])
-
-        self.hidden = _dense(self.inputs, w["feed_forward"])
-        np.maximum(self.hidden, self.zeros, out=self.hidden)
-        logits = _dense(self.hidden, w["output"])
-        logits += w["output_bias"].repeat(stride, axis=0)
-        self.odds, self.totals = _softmax_parts(logits)
-        self.targets = self.first_logits + self.network.class_of.take(windows[:, -stride:]).ravel()
+    def _attend(self, context: np.ndarray) -> None:
+        w = self.w
+        self.rows = self.network.row_of.take(context)
+        w["embedding"].take(self.rows, axis=0, out=self.keys, mode="clip")
+        self.own[:] = self.keys[:, -self.shape.stride :]
+        self.keys_across[:] = self.keys.mT
+        _dense(self.own, w["query"], self.queries)
+
+        def scores() -> np.ndarray:
+            by_window = np.matmul(self.queries, self.keys_across, out=self.attention).reshape(_WINDOWS_AT_ONCE, -1)
+            by_window += w["distance"].take(self.distances) + self.mask
+            return self.attention
+
+        # Attention stays unnormalised, since its narrower result is cheaper to scale.
+        self.attention_scale = 1 / _exponentiate(scores, self.window_ones)
+        _scale(np.matmul(self.attention, self.keys, out=self.attended), self.attention_scale)
+
+    def _predict(self, next_ids: np.ndarray) -> None:
+        w, width = self.w, self.shape.width
+        _dense(self.own, w["feed_forward"][:width], self.hidden)
+        self.hidden += _dense(self.attended, w["feed_forward"][width:-1], self.spare_hidden)
+        self.slab_bias[:] = w["feed_forward"][-1]
+        hidden = _slabs(self.hidden)
+        hidden += self.slab_bias
+        np.maximum(hidden, self.slab_zeros, out=hidden)
+
+        # A class has the probability odds * prior / total, so the bias costs no pass over the logits.
+        self.priors = np.exp(w["output_bias"][0])
+        self.totals = _exponentiate(lambda: _dense(self.hidden, w["output"], self.odds), self.priors)
+        classes = self.network.class_of.take(next_ids)
+        self.next_ids, self.targets = next_ids, self.first_logits + classes
+        self.target_totals = self.totals / self.priors.take(classes)
 
     def log_probabilities(self) -> np.ndarray:
-        """Per window, that of the classes of its real ids."""
-        logs = np.log(np.maximum(self.odds.take(self.targets) / self.totals, _TINY), dtype=np.float64)
-        return logs.reshape(self.is_real.shape).sum(axis=1, where=self.is_real)
+        """Per window, that of its real ids."""
+        logs = self.network.log_share.take(self.next_ids)
+        logs += np.log(np.maximum(self.odds.take(self.targets) / self.target_totals, _TINY))
+        return np.vecdot(logs.reshape(self.is_real.shape), self.is_real)
 
     def gradient(self) -> np.ndarray:
-        """That of the mean negative log-probability of the real ids, as a vector like the network's weights."""
+        """That of the mean negative log-probability of the real ids, as a vector like the network's weights.
+
+        It uses up the activations, whose buffers take the gradients.
+        """
+        self._attention_gradient(self._prediction_gradient())
+        return self.flat_gradient
+
+    def _prediction_gradient(self) -> np.ndarray:
+        """Fill in that of the two dense layers, and return that of the hidden units' sums."""
         w, g, width = self.w, self.g, self.shape.width
-        share = self.is_real.ravel() / self.is_real.sum(dtype=self.odds.dtype)
-        logits = self.odds
-        logits *= (share / self.totals).reshape(*self.is_real.shape, 1)
-        logits.ravel()[self.targets] -= share
-        g["output"][:] = _outer_sum(self.hidden, logits)
-        g["output_bias"][:] = self.place_ones @ logits.reshape(-1, self.shape.classes)
-        sums = _dense(logits, w["output"].T)
-        sums *= self.hidden > self.zeros
-        g["feed_forward"][:] = _outer_sum(self.inputs, sums)
-
-        attended = _dense(sums, w["feed_forward"][width:-1].T)
-        scores = attended @ self.keys_across
-        scores -= _dense(scores * self.attention, self.window_ones)
+        # The logits' gradient is errors * priors * scale. The factors are applied to narrower matrices.
+        errors, scale = self.odds, self.is_real.ravel() / (self.totals * int(np.count_nonzero(self.is_real)))
+        errors.put(self.targets, errors.take(self.targets) - self.target_totals)
+        is_active = self.hidden > 0
+        g["output_bias"][:] = scale @ errors.reshape(len(scale), -1) * self.priors
+        g["output"][:] = _outer_sum(_scale(self.hidden, scale), errors) * self.priors
+
+        sums = _scale(_dense(errors, (w["output"] * self.priors).T, self.hidden), scale)
+        self.spare_hidden[:] = is_active.view(np.uint8)
+        sums *= self.spare_hidden
+        g["feed_forward"][:width] = _outer_sum(self.own, sums)
+        g["feed_forward"][width:-1] = _outer_sum(self.attended, sums)
+        g["feed_forward"][-1] = self.place_ones @ sums.reshape(len(scale), -1)
+        return sums
+
+    def _attention_gradient(self, sums: np.ndarray) -> None:
+        """Fill in that of the distances, the query and the embeddings."""
+        w, g, width = self.w, self.g, self.shape.width
+        attended = _scale(_dense(sums, w["feed_forward"][width:-1].T, self.spare_own), self.attention_scale)
+        scores = np.matmul(attended, self.keys_across, out=self.scores)
+        self.attended *= attended
+        scores -= _dense(self.attended, self.width_to_window, self.spare_scores)
         scores *= self.attention
-        g["distance"][:] = np.bincount(self.distances[self.is_visible], scores.sum(axis=0)[self.is_visible])
-        queries = scores @ self.keys
-        g["query"][:] = _outer_sum(self.own, queries)
+        by_pair = self.place_ones[:_WINDOWS_AT_ONCE] @ scores.reshape(_WINDOWS_AT_ONCE, -1)
+        g["distance"][:] = np.bincount(self.distances, by_pair)
 
-        keys = self.attention.mT @ attended
-        keys += scores.mT @ self.queries
-        keys[:, -self.shape.stride :] += _dense(sums, w["feed_forward"][:width].T) + _dense(queries, w["query"].T)
-        g["embedding"][:] = 0
+        queries = np.matmul(scores, self.keys, out=self.attended)
+        g["query"][:] = _outer_sum(self.own, queries)
+        keys = np.matmul(self.attention.mT, attended, out=self.keys)
+        keys += np.matmul(scores.mT, self.queries, out=self.spare_keys)
+        own = _dense(sums, w["feed_forward"][:width].T, self.own)
+        own += _dense(queries, w["query"].T, self.spare_own)
+        keys[:, -self.shape.stride :] += own
+        g["embedding"].fill(0)
         np.add.at(g["embedding"].ravel(), self.cells.take(self.rows, axis=0).ravel(), keys.ravel())
-        return self.flat_gradient
 
 
 class Trainer:
@@ -194,7 +241,8 @@ class Trainer:
 
     def __init__(self, network: Network, rate: float, seed: int):
         self.network, self._rate, self._random = network, rate, np.random.default_rng(seed)
-        self._mean, self._square, self._steps = np.zeros_like(network.weights), np.zeros_like(network.weights), 0
+        self._mean, self._square = (_aligned_zeros(network.weights.shape, network.weights.dtype) for _ in range(2))
+        self._steps = 0
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """One pass over all windows of these texts, in random order."""
@@ -213,27 +261,53 @@ class Trainer:
         self._square *= 0.99
         self._square += np.square(gradient, out=gradient)
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.network.weights -= rate * self._mean / (np.sqrt(self._square, out=gradient) + 1e-6)
+        step = np.sqrt(self._square, out=gradient)
+        step += 1e-6
+        np.divide(self._mean, step, out=step)
+        step *= rate
+        self.network.weights -= step
+
+
+def _aligned_zeros(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    size = math.prod(shape) * kind.itemsize
+    room = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE_BYTES
+    return room[start : start + size].view(kind).reshape(shape)
+
 
+def _slabs(values: np.ndarray) -> np.ndarray:
+    return values.reshape(_SLABS, -1, values.shape[-1])
 
-def _dense(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    slabs = inputs.reshape(_SLABS, -1, inputs.shape[-1])
-    return (slabs @ np.ascontiguousarray(weights)).reshape(*inputs.shape[:-1], -1)
+
+def _dense(inputs: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.matmul(_slabs(inputs), np.ascontiguousarray(weights), out=_slabs(out))
+    return out
 
 
 def _outer_sum(inputs: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """The gradient of a dense layer's weights, from its inputs and the gradient of its outputs."""
-    return (inputs.reshape(_SLABS, -1, inputs.shape[-1]).mT @ outputs.reshape(_SLABS, -1, outputs.shape[-1])).sum(0)
+    return (_slabs(inputs).mT @ _slabs(outputs)).sum(0)
+
+
+def _scale(values: np.ndarray, by_place: np.ndarray) -> np.ndarray:
+    rows = values.reshape(len(by_place), -1)
+    rows *= by_place[:, None]
+    return values
+
 
+def _exponentiate(logits: Callable[[], np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Exponentiate the buffer that ``logits`` fills, and return the weighted sums along its last axis.
 
-def _softmax_parts(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials, and their sums along the last axis. Rows are shifted only if one nears the range's ends."""
-    with np.errstate(over="ignore"):
-        odds = np.exp(logits)
-        totals = odds.reshape(-1, odds.shape[-1]) @ np.ones(odds.shape[-1], odds.dtype)
-    if totals.max() > _SAFE_TOTAL or totals.min() < 1 / _SAFE_TOTAL:
-        return _softmax_parts(logits - logits.max(axis=-1, keepdims=True))
-    return odds, totals
+    Only if a sum nears the ends of the number range is the buffer filled again and each row shifted.
+    """
+    rows = logits().reshape(-1, len(weights))
+    with np.errstate(over="ignore", invalid="ignore"):
+        totals = np.exp(rows, out=rows) @ weights
+    if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+        return totals
+    rows = logits().reshape(-1, len(weights))
+    rows -= rows.max(axis=1, keepdims=True)
+    return np.exp(rows, out=rows) @ weights
 
 
 def _classes(mass: np.ndarray, begins_word: np.ndarray, count: int) -> np.ndarray:
