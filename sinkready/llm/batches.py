@@ -45,6 +45,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def packed(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's numbers as one binary value, without a copy."""
+    offsets = pa.array(bounds * items.itemsize).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(items)])
+
+
+def unpacked(values: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in ``packed`` values, and their bounds."""
+    _, offsets, data = values.buffers()
+    width = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    bounds = np.frombuffer(offsets, width, values.offset + len(values) + 1)[values.offset :] // kind.itemsize
+    return np.frombuffer(data, kind, bounds[-1])[bounds[0] :], bounds - bounds[0]
+
+
 def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs between ASCII white space, and their bounds."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sinkready.llm.attention import Architecture, Network, Trainer
-from sinkready.llm.batches import bounds_of, chunks, words
+from sinkready.llm.batches import chunks, packed, unpacked, words
 from sinkready.llm.frames import identified, with_results
 from sinkready.llm.subwords import Subwords, end_id, id_type, read_vocabulary
 from sinkready.storage import staged, stored
@@ -130,7 +130,7 @@ def _tokenised(texts: DataFrame, frequent: pa.Array, ranks: dict[bytes, int], se
                 keys, used = _keys(encoded.dictionary), encoded.indices.to_numpy()
                 places = pc.index_in(keys, frequent).fill_null(end).to_numpy().astype(id_type(end))[used]
                 is_rare = places == end
-                rare_bounds = bounds_of(is_rare)[bounds]
+                rare_bounds = np.searchsorted(np.flatnonzero(is_rare), bounds)
                 word_bounds = bounds - rare_bounds
                 word_ids = np.insert(places[~is_rare], word_bounds[1:], end)
                 ids, id_bounds = subwords.encode(encoded, bounds)
@@ -138,10 +138,10 @@ def _tokenised(texts: DataFrame, frequent: pa.Array, ranks: dict[bytes, int], se
                     "doc_id": batch["doc_id"][rows],
                     "held_out": batch["held_out"][rows],
                     "n_tokens": np.diff(bounds) + 1,
-                    "word_ids": _packed(word_ids, word_bounds + np.arange(len(bounds))),
+                    "word_ids": packed(word_ids, word_bounds + np.arange(len(bounds))),
                     "rare": pa.ListArray.from_arrays(rare_bounds, keys.take(used[is_rare])),
                     "n_subwords": np.diff(id_bounds),
-                    "ids": _packed(ids, id_bounds),
+                    "ids": packed(ids, id_bounds),
                 }
                 yield pa.record_batch(columns)
 
@@ -239,12 +239,5 @@ def _scored(tokenised: DataFrame, counts: np.ndarray, network: Network) -> DataF
     )
 
 
-def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([part.tobytes() for part in np.split(ids, bounds[1:-1])], pa.binary())
-
-
-def _unpacked(packed: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    kind = id_type(end)
-    for _, chunk in chunks(packed, 2**22):
-        parts = chunk.to_pylist()
-        yield np.frombuffer(b"".join(parts), kind), bounds_of([*map(len, parts)]) // kind.itemsize
+def _unpacked(values: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (unpacked(chunk, id_type(end)) for _, chunk in chunks(values, 2**22))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from sinkready.llm.batches import bounds_of, ranges
+from sinkready.llm.batches import bounds_of, packed, unpacked
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -28,8 +28,10 @@ class Subwords:
     """Encodes words, each with a space before it. The id after the vocabulary's last ends a text."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
         self.end = end_id(ranks)
+        # No word holds a line break. Without any special token, the encoder would look for one at every character.
+        special = {"\n": self.end}
+        self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
         self._sizes = np.zeros(self.end, np.int64)
         self._sizes[list(ranks.values())] = [*map(len, ranks)]
 
@@ -38,15 +40,13 @@ class Subwords:
 
         Each distinct word is encoded once.
         """
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        spelt = " ".join(["", *distinct])
-        ids = self._encoding.encode_to_numpy(spelt).astype(id_type(self.end))
+        kind, spelt = id_type(self.end), " ".join(["", *words.dictionary.to_numpy(zero_copy_only=False).tolist()])
+        ids = self._encoding.encode_to_numpy(spelt, disallowed_special=()).astype(kind)
         begins_word = np.frombuffer(spelt.encode(), np.uint8)[bounds_of(self._sizes[ids])[:-1]] == ord(" ")
-        firsts = np.flatnonzero(begins_word)
-        used = words.indices.to_numpy()
-        lengths = np.diff(firsts, append=len(ids))[used]
-        bounds = bounds_of(lengths)[bounds]
-        return np.insert(ids[ranges(firsts[used], lengths)], bounds[1:], self.end), bounds + np.arange(len(bounds))
+        spellings = packed(ids, np.append(np.flatnonzero(begins_word), len(ids)))
+        ids, word_bounds = unpacked(spellings.take(words.indices), kind)
+        bounds = word_bounds[bounds]
+        return np.insert(ids, bounds[1:], self.end), bounds + np.arange(len(bounds))
 
 
 def end_id(ranks: dict[bytes, int]) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sinkready.llm import jobs
 from sinkready.llm.attention import Architecture, Batch, Network, Trainer
-from sinkready.llm.batches import bounds_of, words
+from sinkready.llm.batches import bounds_of, packed, unpacked, words
 from sinkready.llm.language_model import score_language
 from sinkready.llm.subwords import Subwords, read_vocabulary
 from tests.helpers import load
@@ -48,6 +48,13 @@ def test_subwords_spell_the_words_of_each_text():
         assert b"".join(spelling[token] for token in own[:-1]).decode() == "".join(f" {w}" for w in lower_words(text))
 
 
+@pytest.mark.parametrize("binary", [pa.binary(), pa.large_binary()])
+def test_a_slice_of_packed_ids_unpacks_to_its_own_texts(binary):
+    ids = np.arange(6, dtype=np.uint16)
+    found, bounds = unpacked(packed(ids, np.array([0, 2, 2, 5, 6])).cast(binary)[1:3], ids.dtype)
+    assert (found.tolist(), bounds.tolist()) == ([2, 3, 4], [0, 0, 3])
+
+
 def test_overlapping_windows_predict_each_id_once():
     lengths = [1, 4, 5, 23]
     ids = np.random.default_rng(1).integers(0, 11, sum(lengths))
@@ -63,6 +70,15 @@ def test_the_next_subword_has_a_distribution_that_depends_on_the_past_alone(leng
     assert continuations.sum() / np.exp(log_probability(network, past)) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("part, factor", [("query", 1e5), ("output", 2e3)])
+def test_logits_beyond_the_range_of_the_exponential_still_give_a_distribution(part, factor):
+    network = tiny_network()
+    TINY.parts(network.weights)[part][:] *= factor
+    assert np.exp([log_probability(network, [token]) for token in range(12)]).sum() == pytest.approx(1, abs=1e-4)
+    windows, real, _ = network.windows(np.arange(12), np.array([0, 12]))
+    assert np.isfinite(next(Batch(network).over(windows, real)).gradient()).all()
+
+
 def test_the_gradient_matches_finite_differences():
     network, random = tiny_network(), np.random.default_rng(2)
     network.weights = network.weights + random.normal(0, 0.3, len(network.weights))
