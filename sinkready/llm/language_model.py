@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from sinkready.storage import staged, stored
 
 _COUNTED_TOGETHER_BYTES = 2**23
 _SPELT_KEY_BYTES = 32
+_LEVELS_PER_DOUBLING = 8
 
 # Shares of the documents, in sixteenths, and learning rates. Tasks drift apart most at the start,
 # so early stages are short.
@@ -90,7 +92,8 @@ def score_language(
 def _frequent_words(texts: DataFrame, limit: int) -> pa.Array:
     """The keys of at most ``limit`` words, among them all that make up over 2 / ``limit`` of the texts.
 
-    A chunk reports the words that exceed 1 / ``limit`` of it, so a sum lacks at most that share of all words.
+    A chunk reports the words that repeat in it or exceed 1 / ``limit`` of it, so a sum lacks at most that
+    share of all words. The room that these busy words leave goes to the next most frequent levels of sums.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,14 +101,19 @@ def _frequent_words(texts: DataFrame, limit: int) -> pa.Array:
             for _, chunk in chunks(batch["text"], _COUNTED_TOGETHER_BYTES):
                 encoded, _ = words(pc.ascii_lower(chunk))
                 counts = np.bincount(encoded.indices)
-                is_common = counts * limit > len(encoded)
+                is_common = counts > min(1, len(encoded) / limit)
                 yield pa.record_batch({"word": _keys(encoded.dictionary.filter(is_common)), "count": counts[is_common]})
                 yield pa.record_batch({"word": pa.nulls(1, encoded.dictionary.type), "count": [len(encoded)]})
 
     partial = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")
     with staged(partial.groupBy("word").agg(F.sum("count").alias("count"))) as sums:
         total = sums.where(F.isnull("word")).select(F.sum("count")).first()[0] or 0
-        frequent = sums.where(F.isnotnull("word") & (F.col("count") > total / limit))
+        reported = sums.where(F.isnotnull("word"))
+        level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        levels = sorted(reported.groupBy(level).count().collect(), reverse=True)
+        running = accumulate(size for _, size in levels)
+        left_out = next((number for (number, _), size in zip(levels, running) if size > limit), -1)
+        frequent = reported.where((F.col("count") > total / limit) | (level > left_out))
         return frequent.toArrow()["word"].combine_chunks()
 
 
