@@ -2,6 +2,7 @@
 
 Names such as ``bestcasinobonus`` are segmented by the Viterbi algorithm under a unigram model. The
 model, the segmentations and the classifier are all tables, so none has to fit in one process.
+Joins with them are salted, since a name such as ``com`` is in a large share of all addresses.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinkready.bounds import broadcast_if_small, metadata_frame
+from sinkready.bounds import metadata_frame
 from sinkready.llm.batches import chunks, words
 from sinkready.llm.frames import unused_name
+from sinkready.llm.salting import salted_join
 from sinkready.storage import staged, stored
 
 # Words in the names of gambling, adult, pharmacy, spam, advertising and piracy sites.
@@ -73,7 +75,7 @@ def filter_urls(
     with staged(addresses) as addresses, staged(_lexicon(word_counts, unwanted_words)) as lexicon:
         names = _names(addresses)
         with staged(segment_names(names.select("name").distinct(), lexicon)) as segmentations:
-            segmented = _segmented(addresses, names.join(broadcast_if_small(segmentations), "name"))
+            segmented = _segmented(addresses, salted_join(names, segmentations, "name", "address"))
             if examples is None:
                 unwanted = F.lit(list(unwanted_words)).cast("array<string>")
                 segmented = segmented.withColumn("blocked", F.arrays_overlap("host_words", unwanted))
@@ -228,7 +230,8 @@ def _naive_bayes(addresses: DataFrame) -> DataFrame:
 
     weight = log_likelihood("bad", bad_tokens) - log_likelihood("good", good_tokens)
     weights = counts.select("token", weight.alias("weight"))
-    evidence = uses.join(weights, "token").groupBy("address").agg(F.sum("weight").alias("evidence"))
+    weighted = salted_join(uses.drop("blocked"), weights, "token", "address")
+    evidence = weighted.groupBy("address").agg(F.sum("weight").alias("evidence"))
     log_odds = F.coalesce("evidence", F.lit(0.0)) + math.log(n_bad / (n_good + 1))
     return addresses.join(evidence, "address", "left").select(
         "host", "path", "host_words", (1 / (1 + F.exp(-log_odds))).alias("block_probability")
