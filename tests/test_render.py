@@ -150,6 +150,22 @@ def test_floats_take_the_fewest_digits_that_read_back(spark, width):
         assert row["v"] == model.float_digits(value, single=width is np.float32)
 
 
+def test_only_the_floats_in_a_record_are_shortened(spark):
+    lookalike = "1.9999999999999998E23"
+    members = {
+        "x": pa.array([[2e23, -1e23, 1.5, -0.0, float("nan"), float("-inf"), None]]),
+        "X": pa.array([[2.0**30, 1e-10, 0.1]], pa.list_(pa.float32())),
+        lookalike: pa.array([f'"{lookalike}\\",[{lookalike}]\n\u2028😀' * 5_000]),
+        "by_name": pa.array([[(lookalike, {"v": 2e23})]], pa.map_(pa.string(), pa.struct({"v": pa.float64()}))),
+        "absent": pa.array([None], pa.struct({"v": pa.float64()})),
+        "bytes": pa.array([b"\xfb\xff"]),
+        "price": pa.array([Decimal("-12.50")]),
+    }
+    table = pa.table({"v": pa.StructArray.from_arrays(list(members.values()), list(members))})
+    expected = model.json_of(table["v"][0].as_py(), table["v"].type, Dialect.PLAIN.value)
+    assert text(spark.createDataFrame(table), Dialect.PLAIN) == expected
+
+
 def test_every_control_character_is_escaped(spark):
     value = "".join(map(chr, range(0x30))) + "\\\x7f 😀"
     rows = spark.createDataFrame([({value: [value]},)], "v MAP<STRING, ARRAY<STRING>>")
