near_duplicates: shuffle each text about once to verify its pairs

Symptom: Shuffle grew faster than the corpus: five times the documents moved 6.4 times the bytes.
Evidence: The texts shuffled for verification grew from 22 MB at 0.10 GB to 209 MB at 0.51 GB. Pairs were dealt by their own hash, so 32,973 texts were shuffled to meet their pairs and then again as 71,746 copies.
Fix: Pairs that need the same texts now share a group, split when it gets too large, and texts go to their groups without passing through the list of partners.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 486 -> 491 s, shuffle 1.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 134 MB; at 6 GB of input CPU 2769 -> 2328 s, shuffle 14.88 -> 7.14 GB, spill 5.26 -> 0.00 GB, read 41.74 -> 28.12 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 0.6 GB of input CPU 473 -> 460 s, shuffle 1.08 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 337 -> 134 MB.

@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sinkready.bounds import broadcast_if_small
@@ -37,6 +37,7 @@ from sinkready.storage import staged, stored
 _UNIVERSE_BITS = 21
 _SHINGLES_AT_ONCE = 512
 _SHINGLES_PER_VERIFIER = 2_000_000
+_SHINGLES_PER_BUNDLE = _SHINGLES_PER_VERIFIER // 8
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
         def connect(pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
             """The components that verified pairs make of the ``earlier`` ones."""
-            links = _verified(step(_candidates(pairs, similarity)), texts, similarity)
+            links = _verified(step(_grouped(step(_candidates(pairs, similarity)))), texts, similarity)
             return connected_components(step(_relabelled(_relabelled(links, "a", *earlier), "b", *earlier)), steps)
 
         sketches = step(_sketches(texts, similarity))
@@ -172,32 +173,46 @@ def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.toDF("a", "a_size", "b", "b_size").where(possible).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) that are linked, judged on their full shingle sets.
+def _grouped(pairs: DataFrame) -> DataFrame:
+    """(group, a, b): the pairs in groups of bounded size, with those that need the same texts together.
 
-    Pairs are dealt evenly into groups of bounded size, and a group gets each text it needs once.
+    All pairs of a document ``b`` form a bundle with those of other documents that have the same
+    least partner, its ``anchor``. A bundle that is too large is split by ``b``, and by ``a`` too
+    where the pairs of one document are too many.
     """
+    shingles = F.sum(F.col("a_size") + F.col("b_size"))
+    volume = pairs.select(shingles).first()[0]
+    if not volume:
+        return pairs.select(F.lit(0).alias("group"), "a", "b").limit(0)
+    groups = max(volume // _SHINGLES_PER_VERIFIER + 1, pairs.sparkSession.sparkContext.defaultParallelism)
+
+    def part(column: str, load: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.ceil(F.col(load) / _SHINGLES_PER_BUNDLE))
+
+    anchored = pairs.groupBy("b").agg(F.min("a").alias("anchor"), shingles.alias("own_load"))
+    loads = anchored.groupBy("anchor").agg(F.sum("own_load").alias("anchor_load"))
+    anchored = anchored.join(loads.where(F.col("anchor_load") > _SHINGLES_PER_BUNDLE), "anchor", "left")
+    bundle = F.xxhash64("anchor", part("b", "anchor_load"), part("a", "own_load"))
+    return pairs.join(anchored, "b").select(F.pmod(bundle, F.lit(groups)).alias("group"), "a", "b")
 
-    def verify(group: pa.Table) -> pa.Table:
-        ids = group["doc_id"].to_pylist()
-        sets = dict(zip(ids, similarity.shingle_sets(group["text"].combine_chunks())))
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) that are linked, judged on their full shingle sets. A group gets each text it needs once."""
+
+    def verify(group: pa.Table, needed: pa.Table) -> pa.Table:
+        sets = dict(zip(needed["doc_id"].to_pylist(), similarity.shingle_sets(needed["text"].combine_chunks())))
         links = []
-        for a, partners in zip(ids, group["partners"].to_pylist()):
-            for b in partners:
-                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common):
-                    links.append((a, b))
+        for a, b in zip(group["a"].to_pylist(), group["b"].to_pylist()):
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * common >= similarity.percent * (len(sets[a]) + len(sets[b]) - common):
+                links.append((a, b))
         return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
 
-    volume = pairs.select(F.sum(F.col("a_size") + F.col("b_size"))).first()[0]
-    if not volume:
+    if pairs.isEmpty():
         return pairs.select("a", "b").limit(0)
-    groups = max(volume // _SHINGLES_PER_VERIFIER + 1, pairs.sparkSession.sparkContext.defaultParallelism)
-    sides = pairs.select(F.pmod(F.xxhash64("a", "b"), F.lit(groups)).alias("group"), "b", F.explode(F.array("a", "b")))
-    sides = sides.withColumnRenamed("col", "doc_id")
-    wanted = sides.groupBy("group", "doc_id").agg(F.collect_list(F.nullif("b", "doc_id")).alias("partners"))
-    needed = texts.join(broadcast_if_small(sides.select("doc_id")), "doc_id", "left_semi")
-    return wanted.join(needed, "doc_id").groupBy("group").applyInArrow(verify, "a BIGINT, b BIGINT")
+    wanted = pairs.select(F.col("group").alias("reader"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = broadcast_if_small(wanted).join(texts, "doc_id")
+    return pairs.groupBy("group").cogroup(needed.groupBy("reader")).applyInArrow(verify, "a BIGINT, b BIGINT")
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:

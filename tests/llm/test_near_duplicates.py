@@ -53,6 +53,19 @@ def verified(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def counted(spark):
+    """The default similarity, and how many texts the tasks have cut into shingles with it."""
+    n_texts = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def shingle_sets(self, texts):
+            n_texts.add(len(texts))
+            return super().shingle_sets(texts)
+
+    return Counting(), n_texts
+
+
 def test_signatures_are_the_minima_under_circular_shifts_of_one_permutation():
     minhash = CirculantMinHash(6, seed=3)
     (hashes,) = Similarity().shingle_sets(pa.array([prose(1, 1_200)]))
@@ -104,6 +117,25 @@ def test_a_link_is_found_although_its_only_bucket_is_led_by_a_stranger(spark):
     assert tuples_of(found, "doc_id", "component_id") == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_near_copies_are_verified_with_each_text_sent_once_whatever_odd_rows_lie_between(spark, counted):
+    similarity, n_texts = counted
+    copies = dict(enumerate(edited(prose(family, 300), n, 1) for family in range(5) for n in range(12)))
+    texts = {**copies, -1: None, -2: ""}
+    rows = [*texts.items(), (3, texts[3]), (4, None), (None, texts[5])]
+
+    found = find_near_duplicates(frame(spark, rows, "doc_id BIGINT, text STRING"), similarity).drop("text")
+    assert tuples_of(found) == sorted(brute_force(texts), key=repr)
+    assert n_texts.value == len(texts) + len(copies)
+
+
+@pytest.mark.parametrize("a, b", [("0L", "id"), ("id", "0L")])
+def test_the_pairs_of_one_busy_document_are_spread_over_groups_of_bounded_size(spark, a, b):
+    pairs = spark.range(1, 5_001).selectExpr(f"{a} AS a", "5000L AS a_size", f"{b} AS b", "5000L AS b_size")
+    sizes = [row["count"] for row in near_duplicates._grouped(pairs).groupBy("group").count().collect()]
+    assert sum(sizes) == 5_000
+    assert max(sizes) * 5_000 < 1.25 * near_duplicates._SHINGLES_PER_VERIFIER
+
+
 def test_the_job_matches_brute_force(spark, small_data_dir):
     texts = {row["doc_id"]: row["text"] for row in load(small_data_dir, "documents")[0]}
     assert set(tuples_of(jobs.near_duplicates(spark, small_data_dir))) == brute_force(texts)
