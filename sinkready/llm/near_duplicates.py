near_duplicates: prepare and shuffle bands and shingles once, not twice

Symptom: Finding shared buckets and rare shingles made up most of the shuffle, and it grew faster than the corpus.
Evidence: At 0.51 GB, 13.2 million band rows were shuffled to be grouped (286 MB) and again to be joined back (230 MB). Shingles went the same two ways (91 MB), were listed twice from the whole corpus, and two later passes scanned it again.
Fix: One window over narrow rows replaces each grouping and join; the busiest keys bypass it through a bounded broadcast, so no task gathers them. Documents that stay unsettled are staged once with their shingles, and later passes read only those.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 486 -> 491 s, shuffle 1.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 134 MB; at 6 GB of input CPU 2769 -> 2328 s, shuffle 14.88 -> 7.14 GB, spill 5.26 -> 0.00 GB, read 41.74 -> 28.12 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 0.6 GB of input CPU 473 -> 460 s, shuffle 1.08 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 337 -> 134 MB.

@@ -32,6 +32,7 @@ from sinkready.bounds import broadcast_if_small
 from sinkready.llm.batches import MULTIPLIER, bounds_of, chunks, distinct_sorted, ngram_hashes, word_hashes
 from sinkready.llm.components import connected_components
 from sinkready.llm.frames import identified, with_results
+from sinkready.llm.salting import with_key_aggregate
 from sinkready.storage import staged, stored
 
 _UNIVERSE_BITS = 21
@@ -109,9 +110,10 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         def step(rows: DataFrame) -> DataFrame:
             return steps.enter_context(staged(rows))
 
-        def connect(pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
-            """The components that verified pairs make of the ``earlier`` ones."""
-            links = _verified(step(_grouped(step(_candidates(pairs, similarity)))), texts, similarity)
+        def connect(pairs: DataFrame, docs: DataFrame, *earlier: DataFrame) -> DataFrame:
+            """The components that verified pairs of ``docs`` make of the ``earlier`` ones."""
+            pairs = step(_grouped(step(_candidates(pairs, similarity))))
+            links = _verified(pairs, docs.select("doc_id", "text"), similarity)
             return connected_components(step(_relabelled(_relabelled(links, "a", *earlier), "b", *earlier)), steps)
 
         sketches = step(_sketches(texts, similarity))
@@ -120,13 +122,14 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             .groupBy("digest")
             .agg(F.min("doc_id").alias("original"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
         )
-        followers = step(_shared_buckets(originals).where("doc_id != leader"))
-        first = connect(followers.select("leader", "leader_size", "doc_id", "size"))
-        rare = step(_rare_shingles(step(_unsettled(followers, first)), texts, similarity))
+        followers = step(_followers(originals, steps))
+        first = connect(_pairs_with_leaders(followers, originals), texts)
+        unsettled = step(_with_shingles(step(_unsettled(followers, first)), texts, similarity))
+        rare = step(_rare_shingles(unsettled, similarity, steps))
         holders = step(_possible_holders(rare, step(_centres(rare))))
-        second = connect(_pairs_with_centres(holders), first)
+        second = connect(_pairs_with_centres(holders), unsettled, first)
         holders = _relabelled(holders.drop("centre"), "component", second)
-        third = connect(_pairs_across_components(holders, step(_largest_components(holders))), first, second)
+        third = connect(_pairs_across_components(holders, step(_largest_components(holders))), unsettled, first, second)
 
         classes = sketches.join(originals.select("digest", "original"), "digest", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original", "doc_id").alias("component_id")
@@ -157,20 +160,25 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of buckets that have several, each with the least of them as its leader."""
-    members = originals.select(F.explode("buckets").alias("bucket"), F.col("original").alias("doc_id"), "size")
-    leaders = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.min_by("size", "doc_id").alias("leader_size"), F.count("*").alias("n")
-    )
-    return members.join(leaders.where("n > 1").drop("n"), "bucket")
+def _followers(originals: DataFrame, steps: ExitStack) -> DataFrame:
+    """The members of each bucket but the least, which is their ``leader``."""
+    members = originals.select(F.explode("buckets").alias("bucket"), F.col("original").alias("doc_id"))
+    return with_key_aggregate(members, "bucket", "leader", F.min("doc_id"), steps).where("doc_id != leader")
+
+
+def _pairs_with_leaders(followers: DataFrame, originals: DataFrame) -> DataFrame:
+    """Sizes are looked up per distinct pair, so that they need not travel with every band of every document."""
+    sizes = originals.select("original", "size")
+    pairs = followers.select("leader", "doc_id").distinct()
+    pairs = pairs.join(sizes.toDF("leader", "leader_size"), "leader").join(sizes.toDF("doc_id", "size"), "doc_id")
+    return pairs.select("leader", "leader_size", "doc_id", "size")
 
 
 def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of (id, size, id, size) whose sizes allow a link."""
+    """The pairs of (id, size, id, size) whose sizes allow a link."""
     sizes = F.col("a_size"), F.col("b_size")
     possible = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
-    return pairs.toDF("a", "a_size", "b", "b_size").where(possible).distinct()
+    return pairs.toDF("a", "a_size", "b", "b_size").where(possible)
 
 
 def _grouped(pairs: DataFrame) -> DataFrame:
@@ -223,29 +231,33 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(mixed, "bucket").select("doc_id", "component").distinct()
 
 
-def _rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of each document, so many of its rarest shingles that it has one in common with any linked document.
-
-    Shingles that no other document has take up room among the rarest, but are not returned. If a
-    shingle is the rarest that two documents share, their overlap is at most its rank in either. Its
-    ``reach`` is the size of the largest partner for which that is enough.
-    """
+def _with_shingles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """These documents with their ``text``, its distinct ``shingles`` and their number, the ``size``."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in chunks(batch["text"]):
                 sets = list(similarity.shingle_sets(chunk))
                 lists = pa.ListArray.from_arrays(bounds_of([*map(len, sets)]), np.concatenate(sets).view(np.int64))
-                yield batch[rows].drop_columns("text").append_column("shingles", lists)
+                yield batch[rows].append_column("shingles", lists)
 
     chosen = broadcast_if_small(unsettled).join(texts, "doc_id").select("doc_id", "component", "text")
-    listed = chosen.mapInArrow(list_shingles, "doc_id BIGINT, component BIGINT, shingles ARRAY<BIGINT>")
-    shingles = listed.withColumn("size", F.size("shingles").cast("long")).select(
-        "doc_id", "component", "size", F.explode("shingles").alias("shingle")
-    )
-    shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    listed = chosen.mapInArrow(list_shingles, "doc_id BIGINT, component BIGINT, text STRING, shingles ARRAY<BIGINT>")
+    return listed.withColumn("size", F.size("shingles").cast("long"))
+
+
+def _rare_shingles(unsettled: DataFrame, similarity: Similarity, steps: ExitStack) -> DataFrame:
+    """Of each document, so many of its rarest shingles that it has one in common with any linked document.
+
+    Shingles that no other document has take up room among the rarest, but are not returned. If a
+    shingle is the rarest that two documents share, their overlap is at most its rank in either. Its
+    ``reach`` is the size of the largest partner for which that is enough.
+    """
+    shingles = unsettled.select("doc_id", F.explode("shingles").alias("shingle"))
+    shared = with_key_aggregate(shingles, "shingle", "count", F.count("*"), steps).where("count > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+    ranked = ranked.join(unsettled.select("doc_id", "component", "size"), "doc_id")
     rarest = ranked.where(100 * F.col("rank") >= similarity.percent * F.col("size"))
     reach = F.expr(f"rank * {100 + similarity.percent} DIV {similarity.percent} - size")
     return rarest.withColumn("reach", reach).drop("count", "rank")
@@ -271,7 +283,7 @@ def _possible_holders(rare: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _pairs_with_centres(holders: DataFrame) -> DataFrame:
     pairs = holders.where("component != centre.component AND size <= centre.reach AND centre.size <= reach")
-    return pairs.select("centre.doc_id", "centre.size", "doc_id", "size")
+    return pairs.select("centre.doc_id", "centre.size", "doc_id", "size").distinct()
 
 
 def _largest_components(holders: DataFrame) -> DataFrame:
@@ -284,7 +296,7 @@ def _pairs_across_components(holders: DataFrame, largest: DataFrame) -> DataFram
     outsiders = holders.join(largest, "shingle").where("component != largest").hint("rebalance")
     pairs = outsiders.alias("a").join(holders.alias("b"), "shingle").where("a.size <= b.reach AND b.size <= a.reach")
     pairs = pairs.where("b.component = a.largest OR b.component < a.component")
-    return pairs.select("a.doc_id", "a.size", "b.doc_id", "b.size")
+    return pairs.select("a.doc_id", "a.size", "b.doc_id", "b.size").distinct()
 
 
 def _relabelled(rows: DataFrame, column: str, *merges: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
-"""A lookup join for keys as unevenly used as words are."""
+"""A lookup join and a per-key aggregate for keys as unevenly used as words are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sinkready.bounds import MAX_BROADCAST_ROWS
+from sinkready.bounds import MAX_BROADCAST_ROWS, MAX_METADATA_ROWS, busy_keys
+from sinkready.storage import staged
 
 MIN_ROWS_PER_SALT = 100
+# A window moves a key with more rows than this into a second buffer, beside the sort's.
+MAX_WINDOW_ROWS = 4096
+_ROWS_PER_PROBE = 256
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -31,3 +37,19 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     dealt = with_parts(rows, "row").select("key", "row", own_salt.alias("salt"))
     copied = with_parts(table, "entry").select("key", "entry", F.explode(all_salts).alias("salt"))
     return dealt.join(copied, ["key", "salt"]).select(F.col("key").alias(key), "row.*", "entry.*")
+
+
+def with_key_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column, steps: ExitStack) -> DataFrame:
+    """All ``rows``, each with the ``aggregate`` of the rows that have its ``key``, which is never null.
+
+    A window does that in one shuffle, where grouping and joining back take two, but it gathers a
+    key's rows in one task. So the busiest keys are reduced within tasks and broadcast instead. They
+    are picked from a sample, which decides a key's route and never its value. ``rows`` is read up to
+    four times, so it should be cheap to compute, and the result lasts as long as ``steps``.
+    """
+    probes = rows.select(key).sample(1 / _ROWS_PER_PROBE, seed=0)
+    busy = busy_keys(probes, key, MAX_WINDOW_ROWS // _ROWS_PER_PROBE).orderBy(F.desc("count")).limit(MAX_METADATA_ROWS)
+    totals = rows.join(F.broadcast(busy), key, "left_semi").groupBy(key).agg(aggregate.alias(name))
+    totals = F.broadcast(steps.enter_context(staged(totals)))
+    others = rows.join(totals, key, "left_anti").withColumn(name, aggregate.over(Window.partitionBy(key)))
+    return others.unionByName(rows.join(totals, key))

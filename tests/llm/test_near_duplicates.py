@@ -128,6 +128,22 @@ def test_near_copies_are_verified_with_each_text_sent_once_whatever_odd_rows_lie
     assert n_texts.value == len(texts) + len(copies)
 
 
+def test_later_passes_neither_read_the_corpus_nor_list_shingles_again(spark, counted, monkeypatch):
+    similarity, n_texts = counted
+    texts = [f"{prose(3, 104)} {prose(100 + n, 60)}" for n in range(40)]
+    sources = []
+
+    def no_links(pairs, texts, _):
+        sources.append(texts.count())
+        return pairs.select("a", "b").limit(0)
+
+    monkeypatch.setattr(near_duplicates, "_verified", no_links)
+    find_near_duplicates(documents(spark, [*texts, prose(4, 50), None, ""]), similarity)
+    corpus, unsettled, last = sources
+    assert 0 < unsettled == last <= len(texts) < corpus
+    assert n_texts.value == corpus + unsettled
+
+
 @pytest.mark.parametrize("a, b", [("0L", "id"), ("id", "0L")])
 def test_the_pairs_of_one_busy_document_are_spread_over_groups_of_bounded_size(spark, a, b):
     pairs = spark.range(1, 5_001).selectExpr(f"{a} AS a", "5000L AS a_size", f"{b} AS b", "5000L AS b_size")
