@@ -29,5 +29,11 @@ def test_messages_are_reduced_before_their_only_shuffle(spark, data_dir):
     assert plan.count("Exchange hashpartitioning(entity_id") == plan.count("Exchange") == 2
 
 
+def test_messages_are_reconciled_without_shuffling_nested_values(spark, data_dir):
+    lines = physical_plan(stored.sink_reconcile(spark, data_dir)).splitlines()
+    (reduction,) = (line for line in lines if "partial_max_by" in line)
+    assert "msg_value" not in reduction
+
+
 def test_an_audit_of_keys_does_not_read_the_values(spark, data_dir):
     assert "msg_value" not in physical_plan(reports.key_text_split_audit(spark, data_dir))
