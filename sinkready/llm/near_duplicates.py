near_duplicates: share small verification passes evenly among tasks

Symptom: With one very common passage, a small verification pass left over a third of its work to one task.
Evidence: That task read 581 of 1,578 rows, against a median of 185. Bundles of pairs were split at a fixed size, which a small pass never reaches.
Fix: A bundle is now split when it would take more than an eighth of a group's load, whatever the size of the pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 486 -> 491 s, shuffle 1.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 134 MB; at 6 GB of input CPU 2769 -> 2328 s, shuffle 14.88 -> 7.14 GB, spill 5.26 -> 0.00 GB, read 41.74 -> 28.12 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 0.6 GB of input CPU 473 -> 460 s, shuffle 1.08 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 337 -> 134 MB.

@@ -38,7 +38,7 @@ from sinkready.storage import staged, stored
 _UNIVERSE_BITS = 21
 _SHINGLES_AT_ONCE = 512
 _SHINGLES_PER_VERIFIER = 2_000_000
-_SHINGLES_PER_BUNDLE = _SHINGLES_PER_VERIFIER // 8
+_BUNDLES_PER_VERIFIER = 8
 
 
 @dataclass(frozen=True)
@@ -185,21 +185,22 @@ def _grouped(pairs: DataFrame) -> DataFrame:
     """(group, a, b): the pairs in groups of bounded size, with those that need the same texts together.
 
     All pairs of a document ``b`` form a bundle with those of other documents that have the same
-    least partner, its ``anchor``. A bundle that is too large is split by ``b``, and by ``a`` too
-    where the pairs of one document are too many.
+    least partner, its ``anchor``. A bundle that would take more than its share of a group is split
+    by ``b``, and by ``a`` too where the pairs of one document are too many.
     """
     shingles = F.sum(F.col("a_size") + F.col("b_size"))
     volume = pairs.select(shingles).first()[0]
     if not volume:
         return pairs.select(F.lit(0).alias("group"), "a", "b").limit(0)
     groups = max(volume // _SHINGLES_PER_VERIFIER + 1, pairs.sparkSession.sparkContext.defaultParallelism)
+    bundle_load = volume / groups / _BUNDLES_PER_VERIFIER
 
     def part(column: str, load: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.ceil(F.col(load) / _SHINGLES_PER_BUNDLE))
+        return F.pmod(F.xxhash64(column), F.ceil(F.col(load) / bundle_load))
 
     anchored = pairs.groupBy("b").agg(F.min("a").alias("anchor"), shingles.alias("own_load"))
     loads = anchored.groupBy("anchor").agg(F.sum("own_load").alias("anchor_load"))
-    anchored = anchored.join(loads.where(F.col("anchor_load") > _SHINGLES_PER_BUNDLE), "anchor", "left")
+    anchored = anchored.join(loads.where(F.col("anchor_load") > bundle_load), "anchor", "left")
     bundle = F.xxhash64("anchor", part("b", "anchor_load"), part("a", "own_load"))
     return pairs.join(anchored, "b").select(F.pmod(bundle, F.lit(groups)).alias("group"), "a", "b")
 

@@ -119,7 +119,8 @@ def test_a_link_is_found_although_its_only_bucket_is_led_by_a_stranger(spark):
 
 def test_near_copies_are_verified_with_each_text_sent_once_whatever_odd_rows_lie_between(spark, counted):
     similarity, n_texts = counted
-    copies = dict(enumerate(edited(prose(family, 300), n, 1) for family in range(5) for n in range(12)))
+    families = range(10 * spark.sparkContext.defaultParallelism)
+    copies = dict(enumerate(edited(prose(family, 300), n, 1) for family in families for n in range(4)))
     texts = {**copies, -1: None, -2: ""}
     rows = [*texts.items(), (3, texts[3]), (4, None), (None, texts[5])]
 
@@ -152,6 +153,13 @@ def test_the_pairs_of_one_busy_document_are_spread_over_groups_of_bounded_size(s
     assert max(sizes) * 5_000 < 1.25 * near_duplicates._SHINGLES_PER_VERIFIER
 
 
+def test_a_few_pairs_of_one_document_are_still_shared_among_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pairs = spark.range(1, 1_001).selectExpr("0L AS a", "50L AS a_size", "id AS b", "50L AS b_size")
+    sizes = [row["count"] for row in near_duplicates._grouped(pairs).groupBy("group").count().collect()]
+    assert max(sizes) < 3 * 1_000 / cores
+
+
 def test_the_job_matches_brute_force(spark, small_data_dir):
     texts = {row["doc_id"]: row["text"] for row in load(small_data_dir, "documents")[0]}
     assert set(tuples_of(jobs.near_duplicates(spark, small_data_dir))) == brute_force(texts)
